@@ -13,16 +13,16 @@ from screentally.storage.versions import VersionedFolder, output_folder
 
 def merge_weekly_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the rating deliveries to the stored dump; per delivery, what became of its rows."""
-    return _merge(RatingStore(output_folder(spark, target)), data_dir)
+    store = RatingStore(output_folder(spark, target))
+    store.start(open_cleaned(spark, data_dir).ratings)
+    return store.merge(read_deliveries(spark, data_dir, "ratings"), movies_of(spark, data_dir))
 
 
 def incremental_movie_stats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the rating deliveries, and bring the stored per-movie summary up to date from the new ratings alone."""
-    store = RatingStore(output_folder(spark, target))
-    _merge(store, data_dir)
-    summary = MovieSummary(VersionedFolder(spark, (store.folder.root / "movie_summary").uri))
-    summary.catch_up(store)
-    return summary.read(movies_of(spark, data_dir))
+    ratings = output_folder(spark, target)
+    merge_weekly_ratings(spark, data_dir, ratings.root.uri)
+    return update_movie_summary(ratings).read(movies_of(spark, data_dir))
 
 
 def upsert_movie_catalogue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -33,12 +33,13 @@ def upsert_movie_catalogue(spark: SparkSession, data_dir: str, target: str | Non
     return catalogue.read()
 
 
+def update_movie_summary(ratings: VersionedFolder) -> MovieSummary:
+    """Catch up the per-movie summary that is kept in the folder of the stored ratings."""
+    summary = MovieSummary(VersionedFolder(ratings.spark, (ratings.root / "movie_summary").uri))
+    summary.catch_up(RatingStore(ratings))
+    return summary
+
+
 def movies_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies of the dump and of the deliveries, each with the time since which it is known."""
     return known_movies(RawTables(spark, data_dir)["movies"], read_deliveries(spark, data_dir, "movies"))
-
-
-def _merge(store: RatingStore, data_dir: str) -> DataFrame:
-    spark = store.folder.spark
-    store.start(open_cleaned(spark, data_dir).ratings)
-    return store.merge(read_deliveries(spark, data_dir, "ratings"), movies_of(spark, data_dir))

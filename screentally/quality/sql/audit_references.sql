@@ -9,7 +9,9 @@ mentions(tbl, parent, mention) AS (
     UNION ALL
     SELECT 'raw_tags', 'movies', movie_id::VARCHAR FROM raw_tags
     UNION ALL
-    SELECT 'raw_links', 'movies', coalesce(trunc(exact_key)::VARCHAR, rough_key::VARCHAR) FROM numeric_links
+    SELECT 'raw_links', 'movies', coalesce(trunc(exact_key)::VARCHAR, rough_key::VARCHAR)
+    FROM numeric_links
+    WHERE isfinite(rough_key)
     UNION ALL
     SELECT 'raw_genome_scores', 'movies', movie_id::VARCHAR FROM raw_genome_scores
     UNION ALL

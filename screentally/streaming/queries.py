@@ -1,56 +1,69 @@
-"""The streaming jobs, backfilled from the tables of a data folder."""
+"""The streaming jobs, set up with the catalogue of a data folder and backfilled from its tables."""
 
 from __future__ import annotations
 
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
 
 from screentally.cleaning.transform import open_cleaned
 from screentally.incremental.queries import movies_of
 from screentally.sources.raw_tables import read_deliveries
 from screentally.storage.scratch import scratch_folder
-from screentally.storage.versions import output_folder
+from screentally.storage.versions import VersionedFolder, output_folder
 from screentally.streaming.backfill import backfill
 from screentally.streaming.ratings import CurrentRatings, IngestRatings, RatingStream
 from screentally.streaming.sessions import RatingSessions
 from screentally.streaming.summaries import DailyVolume, GenreSummary, TrendingMovies
 from screentally.streaming.tag_matches import TagRatingMatches
 
-Job = TypeVar("Job", bound=RatingStream)
+RATING_STREAMS = {
+    "ingest": IngestRatings,
+    "current": CurrentRatings,
+    "genres": GenreSummary,
+    "daily": DailyVolume,
+    "trending": TrendingMovies,
+    "sessions": RatingSessions,
+}
+
+
+def open_rating_stream(name: str, folder: VersionedFolder, inbox: str, data_dir: str) -> RatingStream:
+    """One of ``RATING_STREAMS`` on ``inbox``, with the movies and any starting rows that it needs."""
+    kind = RATING_STREAMS[name]
+    dump = open_cleaned(folder.spark, data_dir)
+    movies = dump.genre_sets if kind is GenreSummary else movies_of(folder.spark, data_dir).select("movie_id")
+    job = kind(folder, inbox, movies)
+    if isinstance(job, CurrentRatings):
+        job.seed(dump.ratings)
+    return job
 
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table to which every delivered, cleaned rating was appended exactly once."""
-    return _deliver(_new_job(IngestRatings, spark, data_dir), data_dir)
+    return _backfill_ratings("ingest", spark, data_dir)
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each movie: the dump with the deliveries upserted."""
-    job = _new_job(CurrentRatings, spark, data_dir)
-    job.seed(open_cleaned(spark, data_dir).ratings)
-    return _deliver(job, data_dir)
+    return _backfill_ratings("current", spark, data_dir)
 
 
 def stream_genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running figures per genre of the delivered ratings, for the movies of the dump."""
-    job = GenreSummary(output_folder(spark), scratch_folder(spark).uri, open_cleaned(spark, data_dir).genre_sets)
-    return _deliver(job, data_dir)
+    return _backfill_ratings("genres", spark, data_dir)
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered ratings per day on which they were given, with those over 14 days late counted apart."""
-    return _deliver(_new_job(DailyVolume, spark, data_dir), data_dir)
+    return _backfill_ratings("daily", spark, data_dir)
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most rated movies of every sliding week."""
-    return _deliver(_new_job(TrendingMovies, spark, data_dir), data_dir)
+    return _backfill_ratings("trending", spark, data_dir)
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sittings: runs of delivered ratings with no pause of over half an hour."""
-    return _deliver(_new_job(RatingSessions, spark, data_dir), data_dir)
+    return _backfill_ratings("sessions", spark, data_dir)
 
 
 def stream_tag_rating_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +74,6 @@ def stream_tag_rating_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(job, {tag_inbox: tables.raw["tags"], rating_inbox: tables.raw["ratings"]}, "line_no")
 
 
-def _new_job(kind: type[Job], spark: SparkSession, data_dir: str) -> Job:
-    return kind(output_folder(spark), scratch_folder(spark).uri, movies_of(spark, data_dir).select("movie_id"))
-
-
-def _deliver(job: RatingStream, data_dir: str) -> DataFrame:
-    return backfill(job, {job.inbox: read_deliveries(job.spark, data_dir, "ratings")}, "delivered_at")
+def _backfill_ratings(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    job = open_rating_stream(name, output_folder(spark), scratch_folder(spark).uri, data_dir)
+    return backfill(job, {job.inbox: read_deliveries(spark, data_dir, "ratings")}, "delivered_at")

@@ -33,13 +33,13 @@ def joined_names(names: Column) -> Column:
 
 def genre_bit(name: Column) -> Column:
     """The set that holds only this genre."""
-    place = F.array_position(F.lit(list(KNOWN_GENRES)), name).cast("int")
+    place = F.find_in_set(name, F.lit(",".join(KNOWN_GENRES)))
     return F.when(place > 0, F.call_function("shiftleft", F.lit(1), place - 1)).otherwise(0)
 
 
 def pack_genres(names: Column) -> Column:
-    """An array of genres as a set."""
-    return F.aggregate(names, F.lit(0), lambda bits, name: bits.bitwiseOR(genre_bit(name)))
+    """An array of genres as a set. It is never null, or Spark would compute it once more just to test that."""
+    return F.coalesce(F.aggregate(names, F.lit(0), lambda bits, name: bits.bitwiseOR(genre_bit(name))), F.lit(0))
 
 
 def unpack_genres(bits: Column) -> Column:

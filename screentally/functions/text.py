@@ -30,9 +30,9 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-# All Unicode white space, of which the ideographic space U+3000 is the last.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-
+# Unicode white space: the separators, and the control characters that act as such.
+_WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
+_INNER_TEXT = rf"(?s)\A[{_WHITE_SPACE}]*+(.*[^{_WHITE_SPACE}])?"
 _FINAL_YEAR = r"\(([0-9]{4})\)\z"
 
 
@@ -43,7 +43,7 @@ def unless_missing(text: Column) -> Column:
 
 def trimmed(text: Column) -> Column:
     """The text without outer Unicode white space. Spark's own ``trim`` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, _INNER_TEXT, 1)
 
 
 def trimmed_or_empty(text: Column) -> Column:

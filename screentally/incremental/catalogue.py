@@ -9,7 +9,7 @@ from screentally.cleaning.catalogue import explode_genres, parse_entries
 from screentally.functions.genres import joined_names
 from screentally.operators.ranking import top_per_group
 from screentally.storage.keyed_table import KeyedTable
-from screentally.storage.scratch import materialize
+from screentally.storage.scratch import materialize, scratch_scope
 from screentally.storage.versions import VersionedFolder
 
 
@@ -27,6 +27,7 @@ class Catalogue:
             original = F.struct("title", "release_year", joined_names(F.col("genres")).alias("genres"))
             self._publish(entries.withColumns({"updated_at": F.lit(None).cast("timestamp_ntz"), "original": original}))
 
+    @scratch_scope()
     def upsert(self, deliveries: DataFrame) -> None:
         """Insert or replace the delivered movies, each with all its genres.
 

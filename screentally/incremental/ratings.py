@@ -14,7 +14,7 @@ from screentally.functions.times import wall_time
 from screentally.operators.frames import small_frame
 from screentally.operators.joins import join_lookup
 from screentally.operators.ranking import top_per_group
-from screentally.storage.scratch import materialize
+from screentally.storage.scratch import materialize, scratch_scope
 from screentally.storage.versions import VersionedFolder
 
 _KEY = ["user_id", "movie_id", "rating_date"]
@@ -51,6 +51,7 @@ class RatingStore:
             raise FileNotFoundError(f"no ratings are stored in {self.folder.root.uri}")
         return stored
 
+    @scratch_scope()
     def merge(self, deliveries: DataFrame, movies: DataFrame) -> DataFrame:
         """Append each delivery's valid, new ratings, oldest delivery first, and account for all its rows.
 

@@ -15,7 +15,7 @@ CHUNK_SIZE = 256
 
 
 def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """``set_a, set_b, shared, size_a, size_b`` for all sets a < b with at least ``min_shared`` common members.
+    """``set_a, set_b, size_a, size_b, shared`` for all sets a < b with at least ``min_shared`` common members.
 
     ``memberships`` has distinct rows ``set_id, member``. Listing all pairs of every member's sets would be
     quadratic in the busiest members, so a prefix filter is used (J. Wang, G. Li and J. Feng, "Can We Beat the

@@ -13,11 +13,12 @@ from screentally.plans.load import load_cleaned
 from screentally.quality.profile import checksums, row_counts
 from screentally.reports.queries import SNAPSHOT_TIME
 from screentally.storage.database import Database, embedded_database
-from screentally.storage.scratch import materialize, materialize_all
+from screentally.storage.scratch import materialize, materialize_all, scratch_scope
 from screentally.storage.versions import output_folder
 from screentally.storage.warehouse import Warehouse
 
 
+@scratch_scope()
 def load_data_folder(spark: SparkSession, data_dir: str, target: str | None = None) -> Warehouse:
     """Clean the raw tables of a data folder and load them into the warehouse at ``target``."""
     warehouse = Warehouse(spark, target)

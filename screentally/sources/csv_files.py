@@ -18,7 +18,7 @@ from screentally.session import run_together
 from screentally.sources.csv_lines import MixedHeadersError, read_header_line, read_records
 from screentally.sources.csv_records import parse_records
 from screentally.storage.files import Location
-from screentally.storage.scratch import materialize
+from screentally.storage.scratch import materialize_result
 
 SAMPLED_SOURCES = ("ratings", "genome_scores")
 
@@ -95,10 +95,13 @@ class CsvSource:
     @cached_property
     def _parsed(self) -> DataFrame:
         """The parsed records, written out so that the text is parsed only once."""
+        return materialize_result(self._spark, self._parse)
+
+    def _parse(self) -> DataFrame:
         numeric = {field.header for field in self._source.fields if field.type != "string"}
         multi_line = not numeric.issuperset(self._header)
         records = read_records(self._spark, self._location.uri, self._header_line, multi_line)
-        return materialize(parse_records(records, self._source, self._header))
+        return parse_records(records, self._source, self._header)
 
 
 def extract(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

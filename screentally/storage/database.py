@@ -55,8 +55,8 @@ class Database:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert rows, which have the stored table's columns, in batches."""
-        writer = self._writer(rows, name).options(batchsize=INSERT_BATCH_ROWS, numPartitions=self._connections)
-        writer.mode("append").save()
+        writer = self._writer(rows.repartition(self._connections, *TABLES[name].key), name)
+        writer.option("batchsize", INSERT_BATCH_ROWS).mode("append").save()
 
     def read(self, name: str) -> DataFrame:
         """A table, read over several connections by ranges of its key."""

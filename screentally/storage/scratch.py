@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from screentally.session import run_together
 from screentally.storage.files import Location, NewFolder
 
+_scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
@@ -32,6 +35,19 @@ def scratch_folder(spark: SparkSession) -> NewFolder:
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are materialized in this block, or this decorated function, as soon as it ends."""
+    folders: list[NewFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def write_parquet(rows: DataFrame, location: Location) -> DataFrame:
     """Write a new Parquet table and return it as read from there."""
     rows.write.parquet(location.uri)
@@ -40,19 +56,18 @@ def write_parquet(rows: DataFrame, location: Location) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once. This cuts their lineage and tells the optimizer their real size."""
-    return write_parquet(rows, scratch_folder(rows.sparkSession) / "rows")
+    return materialize_result(rows.sparkSession, lambda: rows)
+
+
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the tables that it needed on the way."""
+    folder = scratch_folder(spark)
+    if (folders := _scope.get()) is not None:
+        folders.append(folder)
+    with scratch_scope():
+        return write_parquet(build(), folder / "rows")
 
 
 def materialize_all(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """:func:`materialize` several tables side by side."""
     return run_together(spark, lambda name: materialize(tables[name]), tables)
-
-
-@contextmanager
-def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """:func:`materialize` for the length of a ``with`` block, read back through ``spark``."""
-    folder = scratch_folder(spark)
-    try:
-        yield write_parquet(rows, folder / "rows")
-    finally:
-        folder.remove()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from screentally.storage.scratch import temporary_table
+from screentally.storage.scratch import materialize_result, scratch_scope
 from screentally.storage.versions import Draft, VersionedFolder
 
 # A repeat may come years late, so keys are never evicted. That much state belongs on disk and not on the heap.
@@ -64,12 +64,15 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files at every ``interval``, such as '1 hour'; without one, take what is there and stop."""
+        checkpoint = self.folder.root / "checkpoint"
+        if self._last_published() >= 0 and not checkpoint.exists():
+            raise FileNotFoundError(f"{checkpoint.uri} is gone, so rows already taken in could not be told from new")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with _default_settings(self.spark, STATE_SETTINGS):
             return (
                 self.arrivals()
                 .writeStream.outputMode("update")
-                .option("checkpointLocation", (self.folder.root / "checkpoint").uri)
+                .option("checkpointLocation", checkpoint.uri)
                 .foreachBatch(self._publish)
                 .trigger(**trigger)
                 .start()
@@ -79,17 +82,18 @@ class StreamJob(ABC):
         """Process everything that has arrived, and stop."""
         self.start().awaitTermination()
 
+    @scratch_scope()
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch out runs the stateful plan exactly once, however often the job then reads it.
-        with temporary_table(self.spark, batch) as rows:
-            latest = self.folder.latest()
-            published = latest.notes.get("batch_id", -1) if latest else -1
-            if published > batch_id:
-                raise RuntimeError(f"the checkpoint in {self.folder.root.uri} is behind its tables")
-            if published < batch_id:
-                with self.folder.draft() as draft:
-                    draft.notes["batch_id"] = batch_id
-                    self.apply(rows, draft)
+        rows = materialize_result(self.spark, lambda: batch)
+        if batch_id > self._last_published():
+            with self.folder.draft() as draft:
+                draft.notes["batch_id"] = batch_id
+                self.apply(rows, draft)
+
+    def _last_published(self) -> int:
+        latest = self.folder.latest()
+        return latest.notes.get("batch_id", -1) if latest else -1
 
 
 @contextmanager

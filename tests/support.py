@@ -50,6 +50,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Run the query and return the plan that was really run, without the ones that adaptive execution replaced."""
+    rows.collect()
+    kept, skipped_depth = [], None
+    for line in physical_plan(rows).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped_depth is None or depth < skipped_depth:
+            skipped_depth = depth if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

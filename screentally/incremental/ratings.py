@@ -14,6 +14,7 @@ from screentally.functions.times import wall_time
 from screentally.operators.frames import small_frame
 from screentally.operators.joins import join_lookup
 from screentally.operators.ranking import top_per_group
+from screentally.storage.history_table import HistoryTable
 from screentally.storage.scratch import materialize, scratch_scope
 from screentally.storage.versions import VersionedFolder
 
@@ -39,6 +40,7 @@ class RatingStore:
 
     def __init__(self, folder: VersionedFolder):
         self.folder = folder
+        self._table = HistoryTable(folder, "ratings", _KEY)
 
     def start(self, cleaned: DataFrame) -> None:
         """Store the cleaned dump, unless the table exists already."""
@@ -46,7 +48,7 @@ class RatingStore:
             self._append(cleaned.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz")))
 
     def read(self) -> DataFrame:
-        stored = self.folder.read_appended("ratings")
+        stored = self._table.read()
         if stored is None:
             raise FileNotFoundError(f"no ratings are stored in {self.folder.root.uri}")
         return stored
@@ -77,15 +79,12 @@ class RatingStore:
 
     def _not_yet_stored(self, valid: DataFrame) -> DataFrame:
         first = materialize(top_per_group(valid, _KEY, ["delivered_at", "line_no"], 1).drop("rank"))
-        # Looking the delivered keys up in the table lets Spark broadcast them, when they are few enough, and leave
-        # the table unshuffled. A direct anti join could only broadcast the table.
-        already_stored = self.read().select(*_KEY).join(first, _KEY, "semi")
-        new = first.join(already_stored, _KEY, "anti").select(*valid.columns)
+        new = first.join(self._table.find(first), _KEY, "anti").select(*valid.columns)
         return materialize(new.sortWithinPartitions("delivered_at"))
 
     def _append(self, rows: DataFrame) -> None:
         with self.folder.draft() as draft:
-            draft.write("ratings", rows)
+            self._table.append(draft, rows)
 
 
 class MovieSummary:

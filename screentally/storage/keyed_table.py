@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screentally.operators.frames import union_all
+from screentally.operators.ranking import top_per_group
 from screentally.storage.versions import Draft, VersionedFolder
 
 # After this many sets of changes the table is written whole again, which keeps reading it cheap.
@@ -58,7 +59,26 @@ class KeyedTable:
 
     def _apply(self, whole: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
         changes = union_all(change_sets)
-        newest = F.max("_version").over(Window.partitionBy(*self._key))
-        changed = changes.withColumn("_newest", newest).where((F.col("_version") == F.col("_newest")) & F.col("_present"))
         untouched = whole.join(changes.select(*self._key), self._key, "anti")
-        return union_all(part.select(*whole.columns) for part in (untouched, changed))
+        return union_all(part.select(*whole.columns) for part in (untouched, self._winners(whole, changes)))
+
+    def _winners(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``changes``."""
+        newest = F.max("_version").over(Window.partitionBy(*self._key))
+        return changes.withColumn("_newest", newest).where("_version = _newest AND _present")
+
+
+class LatestRowTable(KeyedTable):
+    """One row per key, which an upserted row replaces only if its ``time`` is strictly later.
+
+    The contest is decided when the table is read or written whole, so an upsert never has to search the table.
+    """
+
+    def __init__(self, folder: VersionedFolder, name: str, key: Sequence[str], time: str):
+        super().__init__(folder, name, key)
+        self._time = time
+
+    def _winners(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
+        holders = whole.join(changes.select(*self._key), self._key, "semi").withColumn("_version", F.lit(0))
+        rivals = holders.unionByName(changes.drop("_present"))
+        return top_per_group(rivals, self._key, [F.desc(self._time), "_version"], 1)

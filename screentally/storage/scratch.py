@@ -48,12 +48,6 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_parquet(rows: DataFrame, location: Location) -> DataFrame:
-    """Write a new Parquet table and return it as read from there."""
-    rows.write.parquet(location.uri)
-    return location.spark.read.schema(rows.schema).parquet(location.uri)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once. This cuts their lineage and tells the optimizer their real size."""
     return materialize_result(rows.sparkSession, lambda: rows)
@@ -64,8 +58,11 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
     folder = scratch_folder(spark)
     if (folders := _scope.get()) is not None:
         folders.append(folder)
+    path = (folder / "rows").uri
     with scratch_scope():
-        return write_parquet(build(), folder / "rows")
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_all(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from screentally.storage.files import Location, NewFolder
-from screentally.storage.scratch import scratch_folder, write_parquet
+from screentally.storage.scratch import scratch_folder
 
 MANIFEST = "_PUBLISHED.json"
 
@@ -55,9 +55,13 @@ class Draft:
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Add a table, and return it as read from its files."""
-        written = write_parquet(rows, self.location / table)
-        self._schemas[table] = written.schema.jsonValue()
-        return written
+        rows.write.parquet((self.location / table).uri)
+        return self.add(table, rows.schema)
+
+    def add(self, table: str, schema: StructType) -> DataFrame:
+        """Like :meth:`write`, for Parquet files that are in place already."""
+        self._schemas[table] = schema.jsonValue()
+        return self.location.spark.read.schema(schema).parquet((self.location / table).uri)
 
     def __enter__(self) -> Draft:
         return self

@@ -12,7 +12,7 @@ from screentally.cleaning.activity import convert_ratings, has_rating_key
 from screentally.model import RATING_KEY
 from screentally.operators.joins import join_lookup
 from screentally.sources.raw_tables import delivery_schema
-from screentally.storage.keyed_table import KeyedTable
+from screentally.storage.keyed_table import LatestRowTable
 from screentally.storage.versions import Draft, VersionedFolder
 from screentally.streaming.job import StreamJob, first_arrivals
 
@@ -66,8 +66,8 @@ class CurrentRatings(RatingStream):
     KEY = ["user_id", "movie_id"]
 
     @property
-    def _table(self) -> KeyedTable:
-        return KeyedTable(self.folder, "current_ratings", self.KEY)
+    def _table(self) -> LatestRowTable:
+        return LatestRowTable(self.folder, "current_ratings", self.KEY, "rating_date")
 
     def seed(self, cleaned: DataFrame) -> None:
         """Start the table from the cleaned dump, unless it exists already."""
@@ -81,14 +81,6 @@ class CurrentRatings(RatingStream):
             F.max("rating_date").alias("rating_date"),
             F.max_by("delivered_at", "rating_date").alias("delivered_at"),
         )
-        stored = self._table.read()
-        if stored is not None:
-            rivals = stored.join(latest, self.KEY, "semi").select(*self.KEY, F.col("rating_date").alias("stored_date"))
-            latest = (
-                latest.join(rivals, self.KEY, "left")
-                .where(F.col("stored_date").isNull() | (F.col("stored_date") < F.col("rating_date")))
-                .drop("stored_date")
-            )
         self._table.upsert(draft, latest)
 
     def result(self) -> DataFrame:

@@ -9,23 +9,28 @@ from screentally.cleaning.activity import convert_ratings, convert_tags, has_rat
 from screentally.functions.times import to_epoch
 from screentally.model import SOURCE_FILES, TAG_KEY
 from screentally.operators.joins import join_lookup
+from screentally.storage.history_table import HistoryTable
 from screentally.storage.versions import Draft, VersionedFolder
 from screentally.streaming.job import StreamJob, first_arrivals
 
 MAX_SECONDS_APART = 3_600
 
+_SLOT_KEY = ["user_id", "movie_id", "slot"]
+
 
 class TagRatingMatches(StreamJob):
     """Appends every pair of a tag and a rating once, in the batch that brings the later of the two.
 
-    No row is ever too late, so both sides must be kept for good. They are kept as Parquet tables; only the keys
-    needed for deduplication are held as streaming state.
+    No row is ever too late, so both sides are kept for good, as Parquet tables. The join key includes a two-hour
+    slot, and a tag is filed under the two slots that its range touches. So a long history of one user and movie is
+    spread over tasks and never compared pair by pair.
     """
 
     def __init__(self, folder: VersionedFolder, tag_inbox: str, rating_inbox: str, movie_ids: DataFrame):
         super().__init__(folder)
         self._inboxes = {"tags": tag_inbox, "ratings": rating_inbox}
         self._movie_ids = movie_ids
+        self._ratings = HistoryTable(folder, "ratings", _SLOT_KEY)
 
     def arrivals(self) -> DataFrame:
         tags, ratings = (
@@ -39,36 +44,40 @@ class TagRatingMatches(StreamJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         known = join_lookup(batch, self._movie_ids, ["movie_id"], "semi")
-        tags = draft.write("tags", convert_tags(known.where("is_tag")))
-        ratings = draft.write("ratings", convert_ratings(known.where(~F.col("is_tag")).drop("is_tag", "tag")))
-        if self.folder.latest() is None:
-            draft.write("matches", match_tags(tags, ratings))
-            return
-        for_new_tags = match_tags(tags, self.folder.read_appended("ratings").unionByName(ratings))
-        for_old_tags = match_tags(self.folder.read_appended("tags"), ratings)
-        draft.write("matches", for_new_tags.unionByName(for_old_tags))
+        tags = draft.write("tags", _slotted_tags(known.where("is_tag")))
+        ratings = self._ratings.append(draft, _slotted_ratings(known.where("NOT is_tag").drop("is_tag", "tag")))
+        earlier_tags = self.folder.read_appended("tags")
+        if earlier_tags is None:
+            matches = _pairs(tags, ratings)
+        else:
+            earlier_ratings = self._ratings.find(tags.select(*_SLOT_KEY).distinct())
+            matches = _pairs(earlier_tags.unionByName(tags), ratings).unionByName(_pairs(tags, earlier_ratings))
+        draft.write("matches", matches)
 
     def result(self) -> DataFrame:
         return self.folder.read_appended("matches")
 
 
-def match_tags(tags: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Pair cleaned tags and ratings of one user and movie that are at most an hour apart.
+def _slot(second: Column) -> Column:
+    return F.floor(second / (2 * MAX_SECONDS_APART))
 
-    The join key includes a two-hour slot, and a tag looks in the two slots that its range touches. So a long
-    history of one user and movie is spread over tasks and never compared pair by pair.
-    """
-    tagged_at, rated_at = to_epoch(F.col("tag_date")), to_epoch(F.col("rating_date"))
-    slots = F.array(_slot(tagged_at - MAX_SECONDS_APART), _slot(tagged_at + MAX_SECONDS_APART))
-    tag_side = tags.withColumnRenamed("line_no", "tag_line_no").withColumn("slot", F.explode(slots))
-    rating_side = ratings.withColumnRenamed("line_no", "rating_line_no").withColumn("slot", _slot(rated_at))
+
+def _slotted_tags(raw_tags: DataFrame) -> DataFrame:
+    second = to_epoch(F.col("tag_date"))
+    slots = F.array(_slot(second - MAX_SECONDS_APART), _slot(second + MAX_SECONDS_APART))
+    return convert_tags(raw_tags).withColumnRenamed("line_no", "tag_line_no").withColumn("slot", F.explode(slots))
+
+
+def _slotted_ratings(raw_ratings: DataFrame) -> DataFrame:
+    slot = _slot(to_epoch(F.col("rating_date")))
+    return convert_ratings(raw_ratings).withColumnRenamed("line_no", "rating_line_no").withColumn("slot", slot)
+
+
+def _pairs(tags: DataFrame, ratings: DataFrame) -> DataFrame:
+    """A slot has at most one rating per second. One with very many tags is left to Spark's adaptive skew join."""
     return (
-        tag_side.join(rating_side, ["user_id", "movie_id", "slot"])
-        .withColumn("seconds_after", tagged_at - rated_at)
+        tags.join(ratings, _SLOT_KEY)
+        .withColumn("seconds_after", (F.col("tag_date") - F.col("rating_date")).cast("bigint"))
         .where(F.abs("seconds_after") <= MAX_SECONDS_APART)
         .select("tag_line_no", "rating_line_no", "user_id", "movie_id", "tag", "rating", "seconds_after")
     )
-
-
-def _slot(second: Column) -> Column:
-    return F.floor(second / (2 * MAX_SECONDS_APART))

@@ -37,7 +37,16 @@ def test_on_awkward_rows(spark, awkward_data, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["clean_genome_scores", "rating_rejects", "genre_year_totals", "tag_rating_at_time", "top_movie_tags"]
+    "name",
+    [
+        "clean_genome_scores",
+        "rating_rejects",
+        "genre_year_totals",
+        "tag_rating_at_time",
+        "top_movie_tags",
+        "merge_weekly_ratings",
+        "stream_tag_rating_matches",
+    ],
 )
 def test_when_nothing_can_be_broadcast(spark, awkward_data, no_broadcast, name):
     check(spark, awkward_data, name)

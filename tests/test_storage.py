@@ -10,19 +10,20 @@ import pytest
 
 from screentally.model import TABLES
 from screentally.operators.frames import small_frame
-from screentally.storage import keyed_table
+from screentally.storage import history_table, keyed_table
 from screentally.storage.database import SETTINGS_PREFIX, Database, embedded_database
 from screentally.storage.files import Location, NewFolder
+from screentally.storage.history_table import HistoryTable
 from screentally.storage.keyed_table import KeyedTable
 from screentally.storage.scratch import materialize, materialize_all, scratch_scope, shared_root
 from screentally.storage.versions import VersionedFolder
 from tests.datasets import HUGE
-from tests.support import settings, tuples
+from tests.support import physical_plan, settings, tuples
 
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    return VersionedFolder(spark, str(tmp_path / "with space"))
+    return VersionedFolder(spark, str(tmp_path / "it's odd"))
 
 
 def test_only_a_finished_version_counts(spark, folder):
@@ -62,6 +63,22 @@ def test_upserts_replace_and_clear_keys_across_a_rewrite(spark, folder, monkeypa
     assert [version.number for version in folder.history() if "letters" in version.schemas] == [4, 1]
 
 
+def test_history_is_searched_without_shuffling_it(spark, folder, no_broadcast, monkeypatch):
+    table = HistoryTable(folder, "numbers", ["id"])
+    for start in (0, 100):
+        with folder.draft() as draft:
+            table.append(draft, spark.range(start, start + 100))
+    table.append(folder.draft(), spark.range(200, 300))
+
+    plans = []
+    monkeypatch.setattr(history_table, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows))
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        assert tuples(table.find(spark.range(0, 300, 7))) == [(n,) for n in range(0, 200, 7)]
+    assert "Bucketed: true" in plans[0] and plans[0].count("Exchange") == 1
+    assert table.read().count() == 200
+    assert all(entry.isTemporary for entry in spark.catalog.listTables())
+
+
 def test_scratch_tables_last_as_long_as_their_scope(spark):
     def file_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)

@@ -7,6 +7,7 @@ import pytest
 from screentally.cli import main
 from screentally.storage.versions import VersionedFolder
 from screentally.streaming.job import STATE_SETTINGS
+from screentally.streaming.queries import open_rating_stream
 from screentally.streaming.ratings import IngestRatings
 from screentally.streaming.sessions import RatingSessions
 from screentally.streaming.summaries import DailyVolume
@@ -120,5 +121,10 @@ def test_only_a_later_rating_replaces_the_current_one(spark, inbox, tmp_path):
     inbox.deliver((1, 5.0, -1), (2, 5.0, 0), (3, 5.0, 1), (4, 5.0, 0))
     output = str(tmp_path / "out")
     assert main(["stream", "current", "--data", data, "--inbox", str(inbox.path), "--output", output]) == 0
-    changes = VersionedFolder(spark, output).current().read("current_ratings_changes")
-    assert tuples(changes.select("user_id", "rating")) == [(3, 5.0), (4, 5.0)]
+    current = open_rating_stream("current", VersionedFolder(spark, output), str(inbox.path), data).result()
+    assert current.select("user_id", "rating", "delivered_at").orderBy("user_id").collect() == [
+        (1, 1.0, None),
+        (2, 1.0, None),
+        (3, 5.0, SUNDAY),
+        (4, 5.0, SUNDAY),
+    ]

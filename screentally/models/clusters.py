@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from screentally.models.descriptors import descriptor_profiles, sum_of_squares
 from screentally.operators.frames import small_frame
 from screentally.operators.sampling import DEFAULT_SEED
+from screentally.session import run_together
 from screentally.storage.scratch import materialize
 from screentally.tables import Tables
 
+# One run of k-means can end in a poor local optimum.
+STARTS = 3
+
 
 def cluster_movies(tables: Tables, k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every scored movie with its cluster, that cluster's size and the squared distance to its mean profile.
@@ -21,17 +25,11 @@ def cluster_movies(tables: Tables, k: int = 10, seed: int = DEFAULT_SEED) -> Dat
     There are ``k`` non-empty clusters, or one per distinct profile if those are fewer.
     """
     profiles = materialize(descriptor_profiles(tables))
-    if profiles.isEmpty():
-        clustered = profiles.withColumn("cluster_id", F.lit(0))
-    else:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        clustered = KMeans(k=k, seed=seed, predictionCol="cluster_id").fit(points).transform(points).drop("features")
-
+    clustered = profiles.withColumn("cluster_id", F.lit(0)) if profiles.isEmpty() else _k_means(profiles, k, seed)
     measured, used = _measure(clustered)
     # k-means can leave a cluster empty. It then takes the profile that fits its own cluster worst.
     for vacant in sorted(set(range(k)) - used):
-        mixed = clustered.groupBy("cluster_id").agg((F.min("profile") != F.max("profile")).alias("mixed"))
-        misfit = measured.join(mixed.where("mixed"), "cluster_id").orderBy(F.desc("squared_distance"), "movie_id").first()
+        misfit = _worst_fit(measured)
         if misfit is None:
             break
         moved = F.when(F.col("profile") == F.lit(misfit.profile), vacant).otherwise(F.col("cluster_id"))
@@ -40,6 +38,24 @@ def cluster_movies(tables: Tables, k: int = 10, seed: int = DEFAULT_SEED) -> Dat
     return measured.select("movie_id", "cluster_id", "cluster_size", "squared_distance")
 
 
+def _k_means(profiles: DataFrame, k: int, seed: int) -> DataFrame:
+    """Add the ``cluster_id`` of the tightest of several fits."""
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    models = run_together(
+        profiles.sparkSession,
+        lambda start: KMeans(k=k, seed=seed + start, predictionCol="cluster_id").fit(points),
+        range(STARTS),
+    )
+    best = min(models.values(), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
+
+
+def _worst_fit(measured: DataFrame) -> Row | None:
+    """The movie farthest from its cluster's mean, in a cluster that has other profiles too."""
+    mixed = measured.groupBy("cluster_id").agg((F.min("profile") != F.max("profile")).alias("mixed")).where("mixed")
+    return measured.join(F.broadcast(mixed), "cluster_id").orderBy(F.desc("squared_distance"), "movie_id").first()
+
+
 def _measure(clustered: DataFrame) -> tuple[DataFrame, set[int]]:
     """Add ``cluster_size`` and ``squared_distance``; also returns the clusters that have members."""
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("profile"))))

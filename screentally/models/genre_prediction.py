@@ -39,7 +39,8 @@ class GenreModel:
         count = rows.count()
         if count < 2:
             return cls(None, np.full(len(REAL_GENRES), -np.log(len(REAL_GENRES) - 1)))
-        mean, deviation = (v.toArray() for v in rows.agg(Summarizer.metrics("mean", "std").summary(rows.row)).first()[0])
+        summary = rows.agg(Summarizer.metrics("mean", "std").summary(F.col("row"))).first()[0]
+        mean, deviation = (vector.toArray() for vector in summary)
         correlation = np.nan_to_num(Correlation.corr(rows, "row").first()[0].toArray())
         scatter = correlation * np.outer(deviation, deviation) * (count - 1)
 

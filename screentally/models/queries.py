@@ -39,7 +39,7 @@ def predict_ratings(spark: SparkSession, data_dir: str, target: str | None = Non
 
 
 def recommend_movies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write ten recommendations per user to ``target``. Every tenth rating line is kept back, to judge them by."""
+    """Write ten recommendations per user to ``target``. Every tenth rating line is kept back, to evaluate them."""
     training = tastes.split_ratings(open_cleaned(spark, data_dir).ratings).training
     return output_folder(spark, target).replace("recommendations", recommend.recommend_movies(training))
 

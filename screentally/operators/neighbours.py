@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from screentally.operators import kernels
@@ -66,7 +66,8 @@ def _closest_cells(points: DataFrame, candidates: DataFrame, cell_size: int, pro
         centres = materialize(_divide(join_lookup(homes, crowded, ["cell"]), cell_size))
         refined = _match_within_cells(visits.join(points, "id"), centres, probes).withColumnRenamed("other_id", "cell")
         settled = join_lookup(visits.drop("rank"), crowded, ["cell"], "anti")
-        visits = materialize(top_per_group(settled.unionByName(refined), ["id"], [F.desc("similarity"), "cell"], probes))
+        closest = top_per_group(settled.unionByName(refined), ["id"], [F.desc("similarity"), "cell"], probes)
+        visits = materialize(closest)
     return visits
 
 
@@ -77,8 +78,9 @@ def _homes(visits: DataFrame, candidates: DataFrame) -> DataFrame:
 def _divide(members: DataFrame, cell_size: int) -> DataFrame:
     """``cell, id, vector`` for the centres into which each cell of ``count`` members is divided."""
     ticket = F.xxhash64("id", "cell")
+    parts = F.least(F.ceil(F.col("count") / cell_size), F.lit(FAN_OUT))
     sample = members.where(F.pmod(ticket, F.col("count")) < TRAINING_POINTS).select(
-        "cell", "vector", ticket.alias("rank"), F.least(F.ceil(F.col("count") / cell_size), F.lit(FAN_OUT)).alias("parts")
+        "cell", "vector", ticket.alias("ticket"), parts.alias("parts")
     )
     centres = sample.groupBy("cell").applyInArrow(
         kernels.spherical_centres, "cell bigint, place bigint, vector array<double>"
@@ -95,7 +97,7 @@ def _match_within_cells(queries: DataFrame, members: DataFrame, keep: int) -> Da
     layout = materialize(blocks(queries, "query").join(blocks(members, "member"), "cell"))
     tile = ["cell", "query_block", "member_block"]
 
-    def tiled(rows: DataFrame, side: str, other: str):
+    def tiled(rows: DataFrame, side: str, other: str) -> GroupedData:
         return (
             join_lookup(rows.select("cell", "id", "vector"), layout, ["cell"])
             .withColumn(f"{side}_block", F.pmod(F.xxhash64("id"), F.col(f"{side}_blocks")) + 1)

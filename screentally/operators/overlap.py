@@ -48,11 +48,12 @@ def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
 
 def _meetings(prefixes: DataFrame) -> DataFrame:
     """How many members each two sets share. A busy member's work is spread over tasks, two chunks at a time."""
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     chunks = (
         prefixes.withColumn("chunks", F.ceil(F.col("degree") / CHUNK_SIZE))
         .groupBy("member", "chunks", F.pmod(F.xxhash64("set_id"), F.col("chunks")).alias("chunk"))
         .agg(F.collect_list("set_id").alias("sets"))
-        .select("member", "chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)), "sets")
+        .select("member", "chunk", every_chunk.alias("other_chunk"), "sets")
     )
     tile = ["member", "chunk_a", "chunk_b"]
     # Few bytes stand for much work here, so the number of tasks is fixed rather than adapted to the size.
@@ -72,7 +73,8 @@ def _meetings(prefixes: DataFrame) -> DataFrame:
 def _completed(candidates: DataFrame, busy: DataFrame) -> DataFrame:
     """Add the members that were put aside: by both sets, or by one while they belong to the other."""
     pair = ["set_a", "set_b", "size_a", "size_b"]
-    certain = candidates.select(*pair, (F.col("shared") + F.size(F.array_intersect("aside_a", "aside_b"))).alias("shared"))
+    by_both = F.size(F.array_intersect("aside_a", "aside_b"))
+    certain = candidates.select(*pair, (F.col("shared") + by_both).alias("shared"))
     in_b = candidates.select(*pair, "set_b", F.explode(F.array_except("aside_a", "aside_b")))
     in_a = candidates.select(*pair, "set_a", F.explode(F.array_except("aside_b", "aside_a")))
     questions = in_b.toDF(*pair, "set_id", "member").union(in_a)

@@ -124,6 +124,8 @@ def _settle_splits(splits: list[Row]) -> Iterator[tuple]:
         if split.offset == 0:
             if not split.headed:
                 raise MixedHeadersError(f"{split.part} has another header than the other parts")
+            # Only the first header takes a number, so numbers and samples do not depend on the division into parts.
+            lines_before = max(lines_before - 1, 0)
             record = lines_before + 1
         shift = lines_before + 1 - split.first_id
         inside = record <= lines_before

@@ -18,7 +18,7 @@ from screentally.tables import TableSet
 
 log = logging.getLogger(__name__)
 
-# Session settings with this prefix are the JDBC options: url, user, password, driver and so on.
+# Session settings with this prefix are the JDBC options: url, user, password and so on.
 SETTINGS_PREFIX = "spark.screentally.jdbc."
 INSERT_BATCH_ROWS = 5_000
 FILL_ATTEMPTS = 3

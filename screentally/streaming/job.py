@@ -23,6 +23,11 @@ STATE_SETTINGS = {
 }
 
 
+def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
+    """The stream of Parquet files that arrive in a folder or below it."""
+    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+
+
 def first_arrivals(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key by ``order``, emitted once, for a query in update mode.
 

@@ -14,7 +14,7 @@ from screentally.operators.joins import join_lookup
 from screentally.sources.raw_tables import delivery_schema
 from screentally.storage.keyed_table import LatestRowTable
 from screentally.storage.versions import Draft, VersionedFolder
-from screentally.streaming.job import StreamJob, first_arrivals
+from screentally.streaming.job import StreamJob, first_arrivals, read_inbox
 
 ALLOWED_DELAY = timedelta(days=14)
 
@@ -43,7 +43,7 @@ class RatingStream(StreamJob):
         """Write what these new, cleaned ratings change."""
 
     def arrivals(self) -> DataFrame:
-        delivered = self.spark.readStream.schema(delivery_schema("ratings")).parquet(self.inbox, recursiveFileLookup=True)
+        delivered = read_inbox(self.spark, self.inbox, delivery_schema("ratings"))
         return first_arrivals(delivered.where(has_rating_key()), RATING_KEY, ["delivered_at", "line_no"])
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:

@@ -11,7 +11,7 @@ from screentally.model import SOURCE_FILES, TAG_KEY
 from screentally.operators.joins import join_lookup
 from screentally.storage.history_table import HistoryTable
 from screentally.storage.versions import Draft, VersionedFolder
-from screentally.streaming.job import StreamJob, first_arrivals
+from screentally.streaming.job import StreamJob, first_arrivals, read_inbox
 
 MAX_SECONDS_APART = 3_600
 
@@ -34,9 +34,7 @@ class TagRatingMatches(StreamJob):
 
     def arrivals(self) -> DataFrame:
         tags, ratings = (
-            self.spark.readStream.schema(SOURCE_FILES[name].schema)
-            .parquet(inbox, recursiveFileLookup=True)
-            .withColumn("is_tag", F.lit(name == "tags"))
+            read_inbox(self.spark, inbox, SOURCE_FILES[name].schema).withColumn("is_tag", F.lit(name == "tags"))
             for name, inbox in self._inboxes.items()
         )
         events = tags.unionByName(ratings, allowMissingColumns=True).where(has_rating_key())

@@ -27,6 +27,8 @@ NAN = float("nan")
 HUGE = 2**63 - 1
 FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
+ODD_YEARS = [" (1888)", " (1887)", "(2030) ", " (2031)", " (1984) (1956)", " (2007-2013)", " (١٩٩٩)", ""]
+ODD_RELEVANCES = [None, NAN, -0.0, 1.0, 1.01, 0.123456785, 0.8]
 ODD_TEXTS = [
     None,
     "",
@@ -34,7 +36,7 @@ ODD_TEXTS = [
     "NA",
     " NA ",
     "null",
-    "　padded\t",
+    "\u3000padded\t",
     "a,b",
     'say "hi"',
     '"',
@@ -47,9 +49,10 @@ ODD_TEXTS = [
     'fake record\n1,2,"x",3\nend',
     "blank\n\nline",
     "Ünïcode 🍿",
-    "é",
+    "e\u0301",
     "é",
     "#hash",
+    "nul\0, byte",
     "x" * 500,
     "🍿" * 500,
     "y" * 501,
@@ -98,7 +101,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     def movie_row(movie_id):
         name = pick([f"Film {n}" for n in range(40)], "FILM 1", "film 2")
-        ending = rng.choice([" (1888)", " (1887)", "(2030) ", " (2031)", " (1984) (1956)", " (2007-2013)", " (١٩٩٩)", ""])
+        ending = rng.choice(ODD_YEARS)
         title = rng.choice(ODD_TEXTS) if rng.random() < 0.3 else name + rng.choice([" (1999)", " (2004)", ending])
         names = [pick(list(KNOWN_GENRES), " War ", "comedy", "", "Noir") for _ in range(rng.randint(1, 4))]
         return movie_id, title, pick(["|".join(names)], None, " ", "NA", "Noir")
@@ -144,13 +147,13 @@ def awkward_tables() -> dict[str, list[tuple]]:
     outside_ids = [f"{n:07d}" for n in range(400)]
     relevances = [round(rng.random(), 3) for _ in range(50)]
     scores = [
-        (pick([movie], None, 999), pick([tag], None, 77), pick(relevances, None, NAN, -0.0, 1.0, 1.01, 0.123456785, 0.8))
+        (pick([movie], None, 999), pick([tag], None, 77), pick(relevances, *ODD_RELEVANCES))
         for movie in movies[:40]
         for tag in rng.choices(descriptors, k=14)
     ]
 
-    fields = ["1", " 2 ", "+3", "-4", "4.5", ".5e1", '"6"', "", "NA", '"NA"', "x", '"a,b"', '"a""b"', 'a"b', '"a"b', '"']
-    fields += [str(HUGE), str(HUGE + 1), "1f", "inf", "\t1", '"two\nlines"', "١"]
+    fields = ["1", " 2 ", "+3", "-4", "4.5", ".5e1", '"6"', "", "NA", '"NA"', "x", '"a,b"', '"a""b"']
+    fields += ['a"b', '"a"b', '"', str(HUGE), str(HUGE + 1), "1f", "inf", "\t1", '"two\nlines"', "١"]
     files = [source.file_name for source in SOURCE_FILES.values()] + ["other.csv"]
     records = [(rng.choice(files), ",".join(pick(fields) for _ in range(rng.randint(2, 4)))) for _ in range(2_500)]
 

@@ -50,7 +50,7 @@ def test_a_stray_quote_does_not_swallow_the_next_lines(spark, tmp_path):
 
 
 def test_columns_are_bound_by_name(spark, tmp_path):
-    content = '﻿timestamp,note,"rating",movieId,userId\n7,"a\nb", 4.5e0 ,"2",NA\n'
+    content = '\ufefftimestamp,note,"rating",movieId,userId\n7,"a\nb", 4.5e0 ,"2",NA\n'
     assert rows_of(source(spark, tmp_path, "ratings", content)) == [(2, None, 2, 4.5, 7)]
 
 
@@ -58,9 +58,10 @@ def test_part_files_count_as_one_file_in_natural_order(spark, tmp_path):
     parts = tmp_path / "genome-tags.csv"
     parts.mkdir()
     (parts / "part-10.csv").write_text("tagId,tag\n3,c\n")
-    (parts / "part-2.csv.gz").write_bytes(gzip.compress(b"tagId,tag\n1,a\n2,b\n"))
+    (parts / "part-2.csv.gz").write_bytes(gzip.compress(b'tagId,tag\n1,a\n2,"b\nb"\n'))
+    (parts / "part-3.csv").write_text("tagId,tag\n")
     (parts / "_SUCCESS").write_text("")
-    assert [row[1] for row in rows_of(source(spark, tmp_path, "genome_tags"))] == [1, 2, 3]
+    assert rows_of(source(spark, tmp_path, "genome_tags")) == [(2, 1, "a"), (3, 2, "b\nb"), (5, 3, "c")]
 
     (parts / "part-11.csv").write_text("tag,tagId\n4,5\n")
     assert source(spark, tmp_path, "genome_tags").check().status == "malformed"
@@ -68,7 +69,7 @@ def test_part_files_count_as_one_file_in_natural_order(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "record, reason",
-    [("1,x7,a,3", "bad_number"), ("1,2,a", "field_count"), ('1,2,"a"b,3', "quoting"), ('1,2,"never closed,3', "quoting")],
+    [("1,x7,a,3", "bad_number"), ("1,2,a", "field_count"), ('1,2,"a"b,3', "quoting"), ('1,2,"open,3', "quoting")],
 )
 def test_a_faulty_record_is_located(spark, tmp_path, monkeypatch, record, reason):
     monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 4)

@@ -17,8 +17,8 @@ QUERIES = {
     if name in FILES
 }
 # Jobs that write and read many tables. They run on the awkward rows here, and have test modules of their own.
-JOBS = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in ("incremental", "streaming", "plans")]
-PLAIN = [name for name in QUERIES if name not in JOBS]
+JOB_PACKAGES = ("incremental", "streaming", "plans")
+PLAIN = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] not in JOB_PACKAGES]
 
 
 def check(spark, data_dir, name):

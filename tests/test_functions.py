@@ -63,7 +63,7 @@ def test_title_and_year(spark):
 
 def test_genre_lists(spark):
     cases = {
-        "War| Drama　||War|comedy": ["War", "Drama"],
+        "War| Drama\u3000||War|comedy": ["War", "Drama"],
         "N/A": ["(no genres listed)"],
         None: ["(no genres listed)"],
         " ": [],
@@ -111,13 +111,16 @@ def test_statistics_hold_for_trillions_of_ratings(spark):
     groups = small_frame(
         spark, [(2 * n, 60 * n, 2600 * n), (n, 45 * n, 2025 * n)], "total_ratings bigint, tenths bigint, squares bigint"
     )
-    figures = ratings.with_global_totals(groups).select(ratings.rounded_mean(), ratings.deviation(), ratings.rounded_bias())
+    figures = ratings.with_global_totals(groups).select(
+        ratings.rounded_mean(), ratings.deviation(), ratings.rounded_bias()
+    )
     assert sorted(figures.collect()) == [(3.0, pytest.approx(statistics.pstdev([1, 5])), -0.5), (4.5, 0.0, 1.0)]
 
 
 def test_epoch_seconds_round_trip_in_any_zone(spark):
     seconds = [FIRST_SECOND, -1, 0, LAST_SECOND, *range(1_696_000_000, 1_696_200_000, 900)]
-    assert apply(spark, times.from_epoch, seconds, "bigint") == [datetime(1970, 1, 1) + timedelta(0, s) for s in seconds]
+    expected = [datetime(1970, 1, 1) + timedelta(seconds=second) for second in seconds]
+    assert apply(spark, times.from_epoch, seconds, "bigint") == expected
     assert apply(spark, lambda second: times.to_epoch(times.from_epoch(second)), seconds, "bigint") == seconds
     assert apply(spark, times.from_epoch, [FIRST_SECOND - 1, LAST_SECOND + 1, HUGE], "bigint") == [None] * 3
 

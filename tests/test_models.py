@@ -64,8 +64,9 @@ def test_predictions_beat_the_movie_means(spark, medium_data, tmp_path):
 def test_held_out_values_do_not_influence_predictions(spark, awkward_data):
     ratings = open_cleaned(spark, awkward_data).ratings
     altered = ratings.withColumn("rating", F.when(F.col("line_no") % 10 == 0, 0.5).otherwise(F.col("rating")))
-    one, other = (predict_held_out(split_ratings(rows))[0].select("line_no", "prediction") for rows in (ratings, altered))
-    assert dict(one.collect()) == pytest.approx(dict(other.collect()))
+    predictions = (predict_held_out(split_ratings(rows))[0] for rows in (ratings, altered))
+    one, other = (dict(rows.select("line_no", "prediction").collect()) for rows in predictions)
+    assert one == pytest.approx(other)
 
 
 def test_recommendations_beat_the_most_rated_movies(spark, medium_data):

@@ -38,7 +38,8 @@ def test_keep_first_keeps_the_whole_first_row(spark):
         spark, [(5, 1, "late"), (2, 1, None), (9, None, "b"), (7, None, "a")], "line_no bigint, key int, value string"
     )
     assert_same_rows(tuples(keep_first(rows.repartition(3), ["key"])), [(2, 1, None), (7, None, "a")])
-    assert {row.line_no: row.first_line_no for row in mark_repeats(rows, ["key"]).collect()} == {5: 2, 2: None, 9: 7, 7: None}
+    marked = mark_repeats(rows, ["key"]).collect()
+    assert {row.line_no: row.first_line_no for row in marked} == {5: 2, 2: None, 9: 7, 7: None}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -76,7 +77,8 @@ def test_rows_are_numbered_across_blocks_and_sections(spark):
 def test_ranks_follow_a_total_order_with_many_ties(spark):
     rows = spark.range(5_000).select((F.col("id") % 3).alias("score"), "id")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ranked = sorted(rank_rows(rows, [F.desc("score"), "id"], "rank").collect(), key=lambda row: (-row.score, row.id))
+        ranked = rank_rows(rows, [F.desc("score"), "id"], "rank").collect()
+    ranked.sort(key=lambda row: (-row.score, row.id))
     assert [row.rank for row in ranked] == list(range(1, 5_001))
 
 
@@ -150,7 +152,9 @@ class TestOverlap:
     def test_counts_are_exact_with_more_busy_members_than_are_put_aside(self, spark, monkeypatch, min_shared):
         monkeypatch.setattr(overlap, "CHUNK_SIZE", 6)
         rng = random.Random(4)
-        memberships = [(set_id, member) for member in range(80) for set_id in rng.sample(range(30), 30 // (1 + member // 5))]
+        memberships = [
+            (set_id, member) for member in range(80) for set_id in rng.sample(range(30), 30 // (1 + member // 5))
+        ]
         sets = defaultdict(set)
         for set_id, member in memberships:
             sets[set_id].add(member)

@@ -71,7 +71,12 @@ def test_history_is_searched_without_shuffling_it(spark, folder, no_broadcast, m
     table.append(folder.draft(), spark.range(200, 300))
 
     plans = []
-    monkeypatch.setattr(history_table, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows))
+
+    def record_plan(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(history_table, "materialize", record_plan)
     with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
         assert tuples(table.find(spark.range(0, 300, 7))) == [(n,) for n in range(0, 200, 7)]
     assert "Bucketed: true" in plans[0] and plans[0].count("Exchange") == 1

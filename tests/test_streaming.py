@@ -99,7 +99,8 @@ def test_a_later_rating_joins_two_sessions(inbox, new_job):
     def sessions():
         job = new_job(RatingSessions)
         job.catch_up()
-        return [(user, (start - SUNDAY).seconds, (end - SUNDAY).seconds, n) for user, start, end, n, _ in tuples(job.result())]
+        rows = tuples(job.result())
+        return [(user, (start - SUNDAY).seconds, (end - SUNDAY).seconds, n) for user, start, end, n, _ in rows]
 
     inbox.deliver((1, 1.0, 100), (1, 1.0, 3_700), (2, 1.0, 0), (2, 1.0, 1_801))
     assert sessions() == [(1, 100, 100, 1), (1, 3_700, 3_700, 1), (2, 0, 0, 1), (2, 1_801, 1_801, 1)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from screentally.functions.numbers import round_half_up
 from screentally.functions.text import lower_case, trimmed, unless_missing
 from screentally.functions.times import EPOCH_RANGE, from_epoch
-from screentally.model import RATING_KEY, RATING_RANGE, TAG_KEY
+from screentally.model import RATING_KEY, RATING_RANGE, SOURCE_FILES, TAG_KEY
 from screentally.operators.dedup import keep_first
 from screentally.operators.joins import join_lookup
 
@@ -26,15 +26,14 @@ def is_valid_rating() -> Column:
 
 
 def convert_ratings(raw_ratings: DataFrame) -> DataFrame:
-    """The valid rows, with one decimal and a ``rating_date``. Columns beyond the raw ones pass through."""
-    others = [name for name in raw_ratings.columns if name not in ("line_no", "rating", *RATING_KEY)]
+    """The valid rows, with one decimal and a ``rating_date``."""
     return raw_ratings.where(is_valid_rating()).select(
         "line_no",
         "user_id",
         "movie_id",
         round_half_up(F.col("rating"), 1).alias("rating"),
         from_epoch(F.col("epoch_s")).alias("rating_date"),
-        *others,
+        *_added_columns(raw_ratings, "ratings"),
     )
 
 
@@ -52,10 +51,20 @@ def convert_tags(raw_tags: DataFrame) -> DataFrame:
     """The rows with a user and a text, trimmed and in lower case, with a ``tag_date`` that may be null."""
     text = trimmed(unless_missing(F.col("tag")))
     return raw_tags.where(F.col("user_id").isNotNull() & (text != "")).select(
-        "line_no", "user_id", "movie_id", lower_case(text).alias("tag"), from_epoch(F.col("epoch_s")).alias("tag_date")
+        "line_no",
+        "user_id",
+        "movie_id",
+        lower_case(text).alias("tag"),
+        from_epoch(F.col("epoch_s")).alias("tag_date"),
+        *_added_columns(raw_tags, "tags"),
     )
 
 
 def clean_tags(raw_tags: DataFrame, movie_ids: DataFrame) -> DataFrame:
     """The normalised tags of known movies. Only exact copies go: 'Odd' and 'odd' at one second stay two rows."""
     return convert_tags(keep_first(join_lookup(raw_tags, movie_ids, ["movie_id"], "semi"), TAG_KEY))
+
+
+def _added_columns(rows: DataFrame, source: str) -> list[str]:
+    """The columns that a caller has added to raw rows. They pass through cleaning."""
+    return [name for name in rows.columns if name not in ("line_no", *SOURCE_FILES[source].columns)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_EXACT = "decimal(38,19)"
 
 
 def parse_integer(text: Column) -> Column:
@@ -23,7 +24,8 @@ def parse_exact(text: Column) -> Column:
     """A decimal number with 19 digits on either side of the point, which holds any 64-bit id; else null."""
     size = F.abs(parse_double(text))
     # Testing the size first spares the decimal cast from expanding exponents such as 1e-999999999.
-    return F.when(size < 1e-20, F.lit("0")).when(size < 1e19, text).try_cast("decimal(38,19)")
+    spelt_out = F.when(size < 1e-20, F.lit("0")).when(size < 1e19, text)
+    return F.coalesce(parse_integer(text).cast(_EXACT), spelt_out.try_cast(_EXACT))
 
 
 def round_half_up(value: Column, places: int) -> Column:

@@ -12,22 +12,24 @@ from screentally.tables import Tables
 MAX_DESCRIPTORS = 20_000
 
 
-def descriptor_profiles(tables: Tables) -> DataFrame:
-    """``movie_id, profile`` for every scored movie, in the order of ``tag_id`` and 0 where there is no score."""
+def descriptor_profiles(tables: Tables, scores: DataFrame | None = None) -> DataFrame:
+    """``movie_id, profile`` for every movie in ``scores``, by default all of them.
+
+    A profile is in the order of ``tag_id``, with 0 where the movie has no score.
+    """
+    scores = tables.first_scores if scores is None else scores
     ids = sorted(row.tag_id for row in tables.genome_tags.select("tag_id").take(MAX_DESCRIPTORS + 1))
     if len(ids) > MAX_DESCRIPTORS:
         raise ValueError(f"descriptor profiles support at most {MAX_DESCRIPTORS} descriptors")
     places = small_frame(tables.genome_tags.sparkSession, enumerate(ids), "place int, tag_id bigint")
 
-    scored = F.col("scores.place")
-
     def after_gap(score: Column, index: Column) -> Column:
         gap = score["place"] - F.coalesce(F.get("scores", index - 1)["place"], F.lit(-1)) - 1
         return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(score["relevance"]))
 
-    tail = F.array_repeat(F.lit(0.0), len(ids) - 1 - F.array_max(scored))
+    tail = F.array_repeat(F.lit(0.0), len(ids) - 1 - F.array_max("scores.place"))
     return (
-        tables.first_scores.join(F.broadcast(places), "tag_id")
+        scores.join(F.broadcast(places), "tag_id")
         .groupBy("movie_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "relevance"))).alias("scores"))
         .select("movie_id", F.concat(F.flatten(F.transform("scores", after_gap)), tail).alias("profile"))
@@ -36,3 +38,9 @@ def descriptor_profiles(tables: Tables) -> DataFrame:
 
 def sum_of_squares(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
+
+
+def unit_vector(vector: Column) -> Column:
+    """The vector scaled to length 1. Inside the lambda, its length would be computed anew for each element."""
+    lengths = F.array_repeat(F.sqrt(sum_of_squares(vector)), F.size(vector))
+    return F.zip_with(vector, lengths, lambda x, length: x / length)

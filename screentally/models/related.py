@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screentally.functions.text import lower_case
-from screentally.models.descriptors import descriptor_profiles, sum_of_squares
+from screentally.models.descriptors import descriptor_profiles, unit_vector
 from screentally.operators.components import connected_components
 from screentally.operators.joins import join_lookup
 from screentally.operators.neighbours import nearest_neighbours
@@ -43,12 +43,8 @@ def co_liked_movies(tables: Tables, min_shared: int = 20, k: int = 10) -> DataFr
 
 def similar_movies(tables: Tables, k: int = 10) -> DataFrame:
     """For each movie with a score above 0, those with nearly the most similar descriptor profiles, by cosine."""
-    points = (
-        descriptor_profiles(tables)
-        .withColumn("length", F.sqrt(sum_of_squares(F.col("profile"))))
-        .where(F.col("length") > 0)
-        .select(F.col("movie_id").alias("id"), F.transform("profile", lambda x: x / F.col("length")).alias("vector"))
-    )
+    profiles = descriptor_profiles(tables, tables.first_scores.where(F.col("relevance") > 0))
+    points = profiles.select(F.col("movie_id").alias("id"), unit_vector(F.col("profile")).alias("vector"))
     return nearest_neighbours(points, k).toDF("movie_id", "other_movie_id", "similarity", "neighbour_rank")
 
 

@@ -9,12 +9,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from screentally.operators.joins import estimated_bytes, fits_broadcast
+from screentally.session import shuffle_partitions
 from screentally.storage.scratch import materialize
 from screentally.storage.versions import Draft, Version, VersionedFolder
 
 BYTES_PER_BUCKET = 2**30
-# Spark's own limit.
-MAX_BUCKETS = 100_000
 
 
 class HistoryTable:
@@ -46,10 +45,10 @@ class HistoryTable:
         return draft.add(self._name, rows.schema)
 
     def find(self, keys: DataFrame) -> DataFrame:
-        """The published rows with one of ``keys``, which must be distinct."""
+        """The published rows with one of ``keys``, which must be distinct, from one scan of the table."""
         rows, keys = self.read(), keys.select(*self._key)
         if fits_broadcast(keys):
-            return rows.join(keys, self._key, "semi")
+            return materialize(rows.join(keys, self._key, "semi"))
         with self._as_bucketed_table(rows) as bucketed:
             return materialize(bucketed.join(keys.hint("shuffle_hash"), self._key, "semi"))
 
@@ -76,8 +75,10 @@ class HistoryTable:
 
 
 def _bucket_count(rows: DataFrame) -> int:
-    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // BYTES_PER_BUCKET)
-    return min(wanted, MAX_BUCKETS)
+    """Enough buckets for the cluster's cores and for the rows' size, but no more than a shuffle would have."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // BYTES_PER_BUCKET)
+    return min(wanted, shuffle_partitions(spark))
 
 
 def _quoted(text: str) -> str:

@@ -57,7 +57,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def arrivals(self) -> DataFrame:
-        """The stream of rows not seen before."""
+        """The job's input stream."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, draft: Draft) -> None:
@@ -89,7 +89,7 @@ class StreamJob(ABC):
 
     @scratch_scope()
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        # Writing the batch out runs the stateful plan exactly once, however often the job then reads it.
+        # Writing the batch out runs the stream's plan exactly once, however often the job then reads it.
         rows = materialize_result(self.spark, lambda: batch)
         if batch_id > self._last_published():
             with self.folder.draft() as draft:

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.cleaning.activity import convert_ratings, convert_tags, has_rating_key
-from screentally.functions.times import to_epoch
-from screentally.model import SOURCE_FILES, TAG_KEY
+from screentally.model import RATING_KEY, SOURCE_FILES, TAG_KEY
+from screentally.operators.dedup import keep_first
 from screentally.operators.joins import join_lookup
 from screentally.storage.history_table import HistoryTable
 from screentally.storage.versions import Draft, VersionedFolder
-from screentally.streaming.job import StreamJob, first_arrivals, read_inbox
+from screentally.streaming.job import StreamJob, read_inbox
 
 MAX_SECONDS_APART = 3_600
 
@@ -21,9 +21,11 @@ _SLOT_KEY = ["user_id", "movie_id", "slot"]
 class TagRatingMatches(StreamJob):
     """Appends every pair of a tag and a rating once, in the batch that brings the later of the two.
 
-    No row is ever too late, so both sides are kept for good, as Parquet tables. The join key includes a two-hour
-    slot, and a tag is filed under the two slots that its range touches. So a long history of one user and movie is
-    spread over tasks and never compared pair by pair.
+    No row is ever too late, so both sides must be kept for good. That is the whole dump, far too much for Spark's
+    state store, so the first arrivals are kept as tables, which serve to find both repeats and partners.
+
+    The join key includes a two-hour slot, and a tag looks in the two slots that its range touches. So a long
+    history of one user and movie is spread over tasks and never compared pair by pair.
     """
 
     def __init__(self, folder: VersionedFolder, tag_inbox: str, rating_inbox: str, movie_ids: DataFrame):
@@ -34,45 +36,44 @@ class TagRatingMatches(StreamJob):
 
     def arrivals(self) -> DataFrame:
         tags, ratings = (
-            read_inbox(self.spark, inbox, SOURCE_FILES[name].schema).withColumn("is_tag", F.lit(name == "tags"))
-            for name, inbox in self._inboxes.items()
+            read_inbox(self.spark, inbox, SOURCE_FILES[name].schema) for name, inbox in self._inboxes.items()
         )
-        events = tags.unionByName(ratings, allowMissingColumns=True).where(has_rating_key())
-        return first_arrivals(events, ["is_tag", *TAG_KEY], ["line_no"])
+        events = tags.where(F.col("tag").isNotNull()).unionByName(ratings, allowMissingColumns=True)
+        return events.where(has_rating_key())
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         known = join_lookup(batch, self._movie_ids, ["movie_id"], "semi")
-        tags = draft.write("tags", _slotted_tags(known.where("is_tag")))
-        ratings = self._ratings.append(draft, _slotted_ratings(known.where("NOT is_tag").drop("is_tag", "tag")))
+        sent_tags = known.where(F.col("tag").isNotNull()).drop("rating")
+        sent_ratings = known.where(F.col("tag").isNull()).drop("tag").withColumn("slot", _slot(0))
+        tags, ratings = keep_first(sent_tags, TAG_KEY), keep_first(sent_ratings, RATING_KEY)
+
         earlier_tags = self.folder.read_appended("tags")
         if earlier_tags is None:
-            matches = _pairs(tags, ratings)
+            earlier_tags, earlier_ratings = tags.limit(0), ratings.limit(0)
         else:
-            earlier_ratings = self._ratings.find(tags.select(*_SLOT_KEY).distinct())
-            matches = _pairs(earlier_tags.unionByName(tags), ratings).unionByName(_pairs(tags, earlier_ratings))
-        draft.write("matches", matches)
+            slots = _in_both_slots(sent_tags).select(*_SLOT_KEY).union(sent_ratings.select(*_SLOT_KEY))
+            earlier_ratings = self._ratings.find(slots.distinct())
+
+        tags = draft.write("tags", tags.join(earlier_tags, list(TAG_KEY), "anti"))
+        ratings = self._ratings.append(draft, ratings.join(earlier_ratings, list(RATING_KEY), "anti"))
+        draft.write("matches", _pairs(earlier_tags.unionByName(tags), ratings).union(_pairs(tags, earlier_ratings)))
 
     def result(self) -> DataFrame:
         return self.folder.read_appended("matches")
 
 
-def _slot(second: Column) -> Column:
-    return F.floor(second / (2 * MAX_SECONDS_APART))
-
-
-def _slotted_tags(raw_tags: DataFrame) -> DataFrame:
-    second = to_epoch(F.col("tag_date"))
-    slots = F.array(_slot(second - MAX_SECONDS_APART), _slot(second + MAX_SECONDS_APART))
-    return convert_tags(raw_tags).withColumnRenamed("line_no", "tag_line_no").withColumn("slot", F.explode(slots))
+def _slot(seconds_later: int) -> Column:
+    return F.floor((F.col("epoch_s") + seconds_later) / (2 * MAX_SECONDS_APART))
 
 
-def _slotted_ratings(raw_ratings: DataFrame) -> DataFrame:
-    slot = _slot(to_epoch(F.col("rating_date")))
-    return convert_ratings(raw_ratings).withColumnRenamed("line_no", "rating_line_no").withColumn("slot", slot)
+def _in_both_slots(raw_tags: DataFrame) -> DataFrame:
+    return raw_tags.withColumn("slot", F.explode(F.array(_slot(-MAX_SECONDS_APART), _slot(MAX_SECONDS_APART))))
 
 
-def _pairs(tags: DataFrame, ratings: DataFrame) -> DataFrame:
-    """A slot has at most one rating per second. One with very many tags is left to Spark's adaptive skew join."""
+def _pairs(raw_tags: DataFrame, raw_ratings: DataFrame) -> DataFrame:
+    """Clean both sides and pair them. A slot with very many tags is left to Spark's adaptive skew join."""
+    tags = convert_tags(_in_both_slots(raw_tags)).withColumnRenamed("line_no", "tag_line_no")
+    ratings = convert_ratings(raw_ratings).withColumnRenamed("line_no", "rating_line_no")
     return (
         tags.join(ratings, _SLOT_KEY)
         .withColumn("seconds_after", (F.col("tag_date") - F.col("rating_date")).cast("bigint"))

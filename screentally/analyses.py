@@ -1,10 +1,12 @@
-"""Every report, estimate and model that can be computed from the eight tables, by name."""
+"""What can be run by name: ``ANALYSES`` on the eight tables, and ``QUERIES`` on a data folder."""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
+from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from screentally.estimates import sampled, sketches
 from screentally.models import clusters, effects, genre_prediction, recommend, related, tastes
@@ -46,3 +48,15 @@ ANALYSES: dict[str, Callable[[Tables], DataFrame]] = {
     "cluster_movies": clusters.cluster_movies,
     "predict_genres": genre_prediction.predict_genres,
 }
+
+_QUERY_MODULES = [
+    import_module(f"screentally.{package}.queries")
+    for package in "sources cleaning quality plans reports incremental streaming estimates models".split()
+]
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: function
+    for module in _QUERY_MODULES
+    for name, function in vars(module).items()
+    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+}

@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screentally.cleaning.transform import open_cleaned
 from screentally.incremental.catalogue import Catalogue
-from screentally.incremental.ratings import MovieSummary, RatingStore, known_movies
-from screentally.sources.raw_tables import RawTables, read_deliveries
-from screentally.storage.versions import VersionedFolder, output_folder
+from screentally.incremental.ratings import RatingStore, read_known_movies
+from screentally.sources.raw_tables import read_deliveries
+from screentally.storage.versions import output_folder
 
 
 def merge_weekly_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the rating deliveries to the stored dump; per delivery, what became of its rows."""
     store = RatingStore(output_folder(spark, target))
     store.start(open_cleaned(spark, data_dir).ratings)
-    return store.merge(read_deliveries(spark, data_dir, "ratings"), movies_of(spark, data_dir))
+    return store.merge(read_deliveries(spark, data_dir, "ratings"), read_known_movies(spark, data_dir))
 
 
 def incremental_movie_stats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the rating deliveries, and bring the stored per-movie summary up to date from the new ratings alone."""
     ratings = output_folder(spark, target)
     merge_weekly_ratings(spark, data_dir, ratings.root.uri)
-    return update_movie_summary(ratings).read(movies_of(spark, data_dir))
+    return RatingStore(ratings).update_summary().read(read_known_movies(spark, data_dir))
 
 
 def upsert_movie_catalogue(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -31,15 +31,3 @@ def upsert_movie_catalogue(spark: SparkSession, data_dir: str, target: str | Non
     catalogue.start(open_cleaned(spark, data_dir).entries)
     catalogue.upsert(read_deliveries(spark, data_dir, "movies"))
     return catalogue.read()
-
-
-def update_movie_summary(ratings: VersionedFolder) -> MovieSummary:
-    """Catch up the per-movie summary that is kept in the folder of the stored ratings."""
-    summary = MovieSummary(VersionedFolder(ratings.spark, (ratings.root / "movie_summary").uri))
-    summary.catch_up(RatingStore(ratings))
-    return summary
-
-
-def movies_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies of the dump and of the deliveries, each with the time since which it is known."""
-    return known_movies(RawTables(spark, data_dir)["movies"], read_deliveries(spark, data_dir, "movies"))

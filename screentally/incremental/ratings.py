@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentally.cleaning.activity import convert_ratings, is_valid_rating
@@ -14,6 +14,7 @@ from screentally.functions.times import wall_time
 from screentally.operators.frames import small_frame
 from screentally.operators.joins import join_lookup
 from screentally.operators.ranking import top_per_group
+from screentally.sources.raw_tables import RawTables, read_deliveries
 from screentally.storage.history_table import HistoryTable
 from screentally.storage.scratch import materialize, scratch_scope
 from screentally.storage.versions import VersionedFolder
@@ -24,11 +25,11 @@ _REPORT = (
 )
 
 
-def known_movies(raw_movies: DataFrame, delivered_movies: DataFrame) -> DataFrame:
+def read_known_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """``movie_id, known_since`` for every movie. Those of the dump have been known from the beginning of time."""
+    dumped = RawTables(spark, data_dir)["movies"].select("movie_id", wall_time(datetime.min).alias("delivered_at"))
     return (
-        raw_movies.select("movie_id", wall_time(datetime.min).alias("delivered_at"))
-        .unionByName(delivered_movies.select("movie_id", "delivered_at"))
+        dumped.unionByName(read_deliveries(spark, data_dir, "movies").select("movie_id", "delivered_at"))
         .dropna()
         .groupBy("movie_id")
         .agg(F.min("delivered_at").alias("known_since"))
@@ -77,6 +78,12 @@ class RatingStore:
             report.append((delivered_at, received, received - valid, valid - added, added, table_rows))
         return small_frame(self.folder.spark, report, _REPORT)
 
+    def update_summary(self) -> MovieSummary:
+        """Catch up the per-movie summary that is kept beside the ratings."""
+        summary = MovieSummary(VersionedFolder(self.folder.spark, (self.folder.root / "movie_summary").uri))
+        summary.catch_up(self)
+        return summary
+
     def _not_yet_stored(self, valid: DataFrame) -> DataFrame:
         first = materialize(top_per_group(valid, _KEY, ["delivered_at", "line_no"], 1).drop("rank"))
         new = first.join(self._table.find(first), _KEY, "anti").select(*valid.columns)

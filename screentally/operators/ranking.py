@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screentally.storage.scratch import materialize
 
-# Positions are unique, so a block holds at most 2^16 rows, a section at most 2^24 blocks, and 64 bits leave room
-# for at most 2^24 sections.
+# Positions are unique, so dropping these bits in turn gives blocks of at most 2^16 rows, two levels of groups with
+# at most 2^20 members each, and at most 256 groups at the top.
 BLOCK_BITS = 16
-SECTION_BITS = 24
+GROUP_BITS = (20, 20)
 
 
 def top_per_group(
@@ -32,10 +32,9 @@ def number_rows(rows: DataFrame, position: str = "line_no", number: str = "row_i
     Rows are numbered within blocks of neighbouring positions. Each block adds the size of all blocks before it.
     """
     blocked = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
+    offsets = _offsets(blocked.groupBy("_block").count(), GROUP_BITS)
     in_block = F.row_number().over(Window.partitionBy("_block").orderBy(position))
-    return blocked.join(_block_offsets(blocked), "_block").select(
-        *rows.columns, (F.col("_offset") + in_block).alias(number)
-    )
+    return blocked.join(offsets, "_block").select(*rows.columns, (F.col("_offset") + in_block).alias(number))
 
 
 def rank_rows(rows: DataFrame, order: Sequence[Column | str], rank: str) -> DataFrame:
@@ -48,16 +47,16 @@ def rank_rows(rows: DataFrame, order: Sequence[Column | str], rank: str) -> Data
     return number_rows(placed, "_position", rank).drop("_position")
 
 
-def _block_offsets(blocked: DataFrame) -> DataFrame:
-    blocks = blocked.groupBy("_block").count().withColumn("_section", F.shiftright("_block", SECTION_BITS))
-    sections = (
-        blocks.groupBy("_section")
-        .agg(F.sum("count").alias("count"))
-        .select("_section", _count_before(Window.orderBy("_section")).alias("_base"))
+def _offsets(blocks: DataFrame, group_bits: Sequence[int]) -> DataFrame:
+    """``_block, _offset``: for each block, the summed ``count`` of all lower ones."""
+    if not group_bits:
+        top = blocks.agg(F.collect_list(F.struct("_block", "count")).alias("everything"))
+        lower = F.filter("everything", lambda other: other["_block"] < F.col("_block"))["count"]
+        offset = F.aggregate(lower, F.lit(0).cast("bigint"), lambda total, count: total + count)
+        return top.select("everything", F.inline("everything")).select("_block", offset.alias("_offset"))
+    grouped = blocks.withColumn("_group", F.shiftright("_block", group_bits[0]))
+    groups = grouped.groupBy("_group").sum("count").toDF("_block", "count")
+    in_group = F.sum("count").over(Window.partitionBy("_group").orderBy("_block")) - F.col("count")
+    return grouped.join(_offsets(groups, group_bits[1:]).toDF("_group", "_base"), "_group").select(
+        "_block", (F.col("_base") + in_group).alias("_offset")
     )
-    in_section = _count_before(Window.partitionBy("_section").orderBy("_block"))
-    return blocks.join(sections, "_section").select("_block", (F.col("_base") + in_section).alias("_offset"))
-
-
-def _count_before(window: WindowSpec) -> Column:
-    return F.sum("count").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("count")

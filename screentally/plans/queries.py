@@ -9,23 +9,15 @@ from pyspark.sql import functions as F
 
 from screentally.cleaning.transform import open_cleaned
 from screentally.plans import report_batch
-from screentally.plans.load import load_cleaned
+from screentally.plans.load import load_data_folder
 from screentally.quality.profile import checksums, row_counts
 from screentally.reports.queries import SNAPSHOT_TIME
 from screentally.storage.database import Database, embedded_database
-from screentally.storage.scratch import materialize, materialize_all, scratch_scope
+from screentally.storage.scratch import materialize
 from screentally.storage.versions import output_folder
 from screentally.storage.warehouse import Warehouse
 
 
-@scratch_scope()
-def load_data_folder(spark: SparkSession, data_dir: str, target: str | None = None) -> Warehouse:
-    """Clean the raw tables of a data folder and load them into the warehouse at ``target``."""
-    warehouse = Warehouse(spark, target)
-    load_cleaned(warehouse, materialize_all(spark, open_cleaned(spark, data_dir)))
-    return warehouse
-
-
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse, and count the rows of each stored table."""
     return row_counts(load_data_folder(spark, data_dir).tables())

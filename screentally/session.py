@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -22,9 +23,9 @@ SETTINGS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(extra_settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. No result of this library depends on a session setting."""
-    return SparkSession.builder.appName("screentally").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName("screentally").config(map={**SETTINGS, **(extra_settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -32,6 +33,36 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def lasting_partitions(spark: SparkSession) -> int:
+    """How many partitions to give buckets and streaming state, which Spark can never merge again.
+
+    A cluster may grow, so it gets as many as a shuffle. One machine gains nothing from more than its cores.
+    """
+    partitions = shuffle_partitions(spark)
+    return min(partitions, spark.sparkContext.defaultParallelism) if is_local(spark) else partitions
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = spark.conf.getAll
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            if key in before:
+                spark.conf.set(key, before[key])
+            else:
+                spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Call ``work`` for every item at once, so that small tables use the cores that large ones leave idle.
 

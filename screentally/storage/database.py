@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from screentally.model import TABLES
 from screentally.operators.frames import small_frame
+from screentally.session import is_local
 from screentally.storage.warehouse import complete_set, conform
 from screentally.tables import TableSet
 
@@ -46,7 +47,10 @@ class Database:
         return cls(spark, options, connections) if "url" in options else None
 
     def reload(self, tables: Mapping[str, DataFrame]) -> None:
-        """Recreate the tables, children first, then fill them, parents first."""
+        """Recreate the tables, children first, then fill them, parents first.
+
+        With the JDBC option ``truncate``, existing tables are only emptied, and so keep their indexes and grants.
+        """
         rows = complete_set(self._spark, tables)
         for name in reversed(TABLES):
             self._recreate(name)
@@ -123,7 +127,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
     It needs no server and opens no port, but only this process sees it, so it is for local sessions alone.
     """
-    if not spark.sparkContext._jsc.isLocal():
+    if not is_local(spark):
         raise RuntimeError(f"executors cannot see an embedded database; set {SETTINGS_PREFIX}url")
     url = f"jdbc:derby:memory:screentally-{uuid.uuid4().hex}"
     java = spark._jvm.java

@@ -8,13 +8,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screentally.operators.joins import estimated_bytes, fits_broadcast
-from screentally.session import shuffle_partitions
+from screentally.operators.joins import fits_broadcast
+from screentally.session import lasting_partitions
 from screentally.storage.scratch import materialize
 from screentally.storage.versions import Draft, Version, VersionedFolder
 
-BYTES_PER_BUCKET = 2**30
-
 
 class HistoryTable:
     """A table to which each version of a folder adds rows, all bucketed alike by ``key``.
@@ -37,7 +35,7 @@ class HistoryTable:
         """Add rows, and return them as read from their files."""
         spark = self._folder.spark
         previous = next(self._versions(), None)
-        buckets = previous.notes[self._note] if previous else _bucket_count(rows)
+        buckets = previous.notes[self._note] if previous else lasting_partitions(spark)
         draft.notes[self._note] = buckets
         writer = rows.repartition(buckets, *self._key).write.bucketBy(buckets, *self._key)
         with _catalog_entry(spark) as table:
@@ -74,13 +72,6 @@ class HistoryTable:
             yield spark.table(table).drop("_version")
 
 
-def _bucket_count(rows: DataFrame) -> int:
-    """Enough buckets for the cluster's cores and for the rows' size, but no more than a shuffle would have."""
-    spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // BYTES_PER_BUCKET)
-    return min(wanted, shuffle_partitions(spark))
-
-
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

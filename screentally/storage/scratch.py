@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screentally.session import run_together
+from screentally.session import is_local, run_together
 from screentally.storage.files import Location, NewFolder
 
 _scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -22,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="screentally-"))
     return context.getCheckpointDir()

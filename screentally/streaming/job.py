@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from screentally.session import lasting_partitions, settings
 from screentally.storage.scratch import materialize_result, scratch_scope
 from screentally.storage.versions import Draft, VersionedFolder
 
@@ -73,7 +73,7 @@ class StreamJob(ABC):
         if self._last_published() >= 0 and not checkpoint.exists():
             raise FileNotFoundError(f"{checkpoint.uri} is gone, so rows already taken in could not be told from new")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _default_settings(self.spark, STATE_SETTINGS):
+        with settings(self.spark, self._query_settings()):
             return (
                 self.arrivals()
                 .writeStream.outputMode("update")
@@ -96,19 +96,12 @@ class StreamJob(ABC):
                 draft.notes["batch_id"] = batch_id
                 self.apply(rows, draft)
 
+    def _query_settings(self) -> dict[str, str]:
+        """What the query copies from the session as it starts. The session's own state settings take precedence."""
+        own = self.spark.conf.getAll
+        state = {key: own.get(key, default) for key, default in STATE_SETTINGS.items()}
+        return {**state, "spark.sql.shuffle.partitions": str(lasting_partitions(self.spark))}
+
     def _last_published(self) -> int:
         latest = self.folder.latest()
         return latest.notes.get("batch_id", -1) if latest else -1
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session has not set itself. A query copies them as it starts."""
-    unset = [key for key in settings if key not in spark.conf.getAll]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

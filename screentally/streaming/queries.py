@@ -5,36 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from screentally.cleaning.transform import open_cleaned
-from screentally.incremental.queries import movies_of
 from screentally.sources.raw_tables import read_deliveries
 from screentally.storage.scratch import scratch_folder
-from screentally.storage.versions import VersionedFolder, output_folder
+from screentally.storage.versions import output_folder
 from screentally.streaming.backfill import backfill
-from screentally.streaming.ratings import CurrentRatings, IngestRatings, RatingStream
-from screentally.streaming.sessions import RatingSessions
-from screentally.streaming.summaries import DailyVolume, GenreSummary, TrendingMovies
+from screentally.streaming.deliveries import open_rating_stream
 from screentally.streaming.tag_matches import TagRatingMatches
 
-RATING_STREAMS = {
-    "ingest": IngestRatings,
-    "current": CurrentRatings,
-    "genres": GenreSummary,
-    "daily": DailyVolume,
-    "trending": TrendingMovies,
-    "sessions": RatingSessions,
-}
-
-
-def open_rating_stream(name: str, folder: VersionedFolder, inbox: str, data_dir: str) -> RatingStream:
-    """One of ``RATING_STREAMS`` on ``inbox``, with the movies and any starting rows that it needs."""
-    kind = RATING_STREAMS[name]
-    dump = open_cleaned(folder.spark, data_dir)
-    movies = dump.genre_sets if kind is GenreSummary else movies_of(folder.spark, data_dir).select("movie_id")
-    job = kind(folder, inbox, movies)
-    if isinstance(job, CurrentRatings):
-        job.seed(dump.ratings)
-    return job
-
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table to which every delivered, cleaned rating was appended exactly once."""

@@ -5,9 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from screentally.session import build_session
+from screentally.session import build_session, settings
 from tests.datasets import awkward_tables, write_data_folder
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

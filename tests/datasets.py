@@ -87,9 +87,9 @@ def write_csv_dump(data_dir: str, folder: Path) -> str:
     return str(folder)
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Tables with 64-bit ids, extreme times, hot keys, every kind of dirt, and scattered, unordered line numbers."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     movies = [HUGE, HUGE - 1, -HUGE - 1, 0, -7, *range(1, 56)]
     users = [HUGE, -HUGE - 1, *range(70)]
     descriptors = [HUGE, *range(11)]

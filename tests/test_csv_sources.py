@@ -5,14 +5,16 @@ import gzip
 import io
 import random
 
+import hypothesis
 import pytest
+from hypothesis import strategies
 
 from screentally.functions.text import MISSING_MARKERS
 from screentally.model import SOURCE_FILES
+from screentally.session import settings
 from screentally.sources import csv_lines
 from screentally.sources.csv_files import CsvSource, SourceError, extract, validate, validation_report
 from tests.datasets import HUGE, ODD_TEXTS, write_csv_dump
-from tests.support import settings
 
 TAG_HEADER = "userId,movieId,tag,timestamp"
 
@@ -44,6 +46,21 @@ def test_quoted_text_survives_any_split(spark, tmp_path, ending, split_bytes):
         assert rows_of(source(spark, tmp_path, "tags", ending.join(lines) + ending)) == expected
 
 
+@hypothesis.settings(max_examples=15, deadline=None, database=None, derandomize=True)
+@hypothesis.given(strategies.text('a,"\n', min_size=150, max_size=300), strategies.integers(8, 80))
+def test_records_begin_where_a_sequential_reader_begins_them(spark, tmp_path_factory, body, split_bytes):
+    content = f"header\n{body}."
+    lines, reader = content.split("\n"), csv.reader(io.StringIO(content))
+    ends = [reader.line_num for _ in reader]
+    records = [(start + 1, "\n".join(lines[start:end])) for start, end in zip(ends, ends[1:])]
+
+    path = tmp_path_factory.mktemp("records") / "file.csv"
+    path.write_text(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        found = csv_lines.read_records(spark, str(path), "header", multi_line=True).collect()
+    assert sorted(found) == [record for record in records if record[1]]
+
+
 def test_a_stray_quote_does_not_swallow_the_next_lines(spark, tmp_path):
     file = source(spark, tmp_path, "genome_tags", 'tagId,tag\n1,9" nails\n2,"two\nlines"\n\n3,12" single')
     assert rows_of(file) == [(2, 1, '9" nails'), (3, 2, "two\nlines"), (6, 3, '12" single')]

@@ -1,21 +1,13 @@
 """Every query that has a SQL definition returns what that definition returns."""
 
-import importlib
-import inspect
-
 import pytest
 
+from screentally import analyses
 from screentally.definitions import definition, definition_files
 from tests.support import assert_matches_sql
 
-PACKAGES = ("sources", "cleaning", "quality", "reports", "incremental", "streaming", "models", "plans")
 FILES = definition_files()
-QUERIES = {
-    name: query
-    for package in PACKAGES
-    for name, query in inspect.getmembers(importlib.import_module(f"screentally.{package}.queries"), inspect.isfunction)
-    if name in FILES
-}
+QUERIES = {name: query for name, query in analyses.QUERIES.items() if name in FILES}
 # Jobs that write and read many tables. They run on the awkward rows here, and have test modules of their own.
 JOB_PACKAGES = ("incremental", "streaming", "plans")
 PLAIN = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] not in JOB_PACKAGES]

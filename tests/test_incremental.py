@@ -8,8 +8,7 @@ from screentally.cleaning.transform import open_cleaned
 from screentally.definitions import definition
 from screentally.functions.times import wall_time
 from screentally.incremental.catalogue import Catalogue
-from screentally.incremental.queries import movies_of, update_movie_summary
-from screentally.incremental.ratings import RatingStore
+from screentally.incremental.ratings import RatingStore, read_known_movies
 from screentally.sources.raw_tables import read_deliveries
 from screentally.storage.versions import VersionedFolder
 from tests.datasets import numbered, write_data_folder
@@ -22,14 +21,14 @@ def in_two_halves(deliveries):
 
 
 def test_ratings_and_their_summary_survive_restarts_and_repeats(spark, awkward_data, tmp_path):
-    folder, movies = VersionedFolder(spark, str(tmp_path)), movies_of(spark, awkward_data)
+    folder, movies = VersionedFolder(spark, str(tmp_path)), read_known_movies(spark, awkward_data)
     deliveries = read_deliveries(spark, awkward_data, "ratings")
     reports = []
     for part in (*in_two_halves(deliveries), deliveries):
         store = RatingStore(folder)
         store.start(open_cleaned(spark, awkward_data).ratings)
         reports.append(store.merge(part, movies))
-        summary = update_movie_summary(folder)
+        summary = store.update_summary()
 
     assert_matches_sql(reports[0].union(reports[1]), awkward_data, definition("merge_weekly_ratings"))
     assert {row.inserted for row in reports[2].collect()} == {0}

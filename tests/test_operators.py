@@ -17,8 +17,9 @@ from screentally.operators.frames import small_frame
 from screentally.operators.joins import RepeatedLookupJoin, join_lookup
 from screentally.operators.ranking import number_rows, rank_rows, top_per_group
 from screentally.operators.sampling import Sample, sample_exact, sample_fraction
+from screentally.session import settings
 from tests.datasets import HUGE
-from tests.support import assert_same_rows, physical_plan, settings, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def skewed_facts(spark, rows=60_000):

@@ -6,7 +6,7 @@ import pytest
 
 from screentally.analyses import ANALYSES
 from screentally.cleaning.transform import open_cleaned
-from screentally.plans.queries import load_data_folder
+from screentally.plans.load import load_data_folder
 from screentally.plans.report_batch import standard_reports
 from tests.support import executed_plan, physical_plan
 

@@ -10,6 +10,7 @@ import pytest
 
 from screentally.model import TABLES
 from screentally.operators.frames import small_frame
+from screentally.session import settings
 from screentally.storage import history_table, keyed_table
 from screentally.storage.database import SETTINGS_PREFIX, Database, embedded_database
 from screentally.storage.files import Location, NewFolder
@@ -18,7 +19,7 @@ from screentally.storage.keyed_table import KeyedTable
 from screentally.storage.scratch import materialize, materialize_all, scratch_scope, shared_root
 from screentally.storage.versions import VersionedFolder
 from tests.datasets import HUGE
-from tests.support import physical_plan, settings, tuples
+from tests.support import physical_plan, tuples
 
 
 @pytest.fixture

@@ -5,14 +5,15 @@ from datetime import datetime, timedelta
 import pytest
 
 from screentally.cli import main
+from screentally.session import settings
 from screentally.storage.versions import VersionedFolder
+from screentally.streaming.deliveries import open_rating_stream
 from screentally.streaming.job import STATE_SETTINGS
-from screentally.streaming.queries import open_rating_stream
 from screentally.streaming.ratings import IngestRatings
 from screentally.streaming.sessions import RatingSessions
 from screentally.streaming.summaries import DailyVolume
 from tests.datasets import SCHEMAS, numbered, write_data_folder, write_table
-from tests.support import settings, tuples
+from tests.support import tuples
 
 SUNDAY = datetime(2024, 1, 7)
 MIDNIGHT = 1_704_585_600

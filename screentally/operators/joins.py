@@ -35,8 +35,8 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: st
 class LookupJoin:
     """Joins one fact table to lookups by one key.
 
-    A lookup within the broadcast threshold is left to Spark, which broadcasts it. For a larger one, the facts of
-    each hot key are dealt into pieces, and only that key's lookup rows are repeated, once per piece.
+    A lookup within the broadcast threshold is broadcast. For a larger one, the facts of each hot key are dealt
+    into pieces, and only that key's lookup rows are repeated, once per piece.
     """
 
     def __init__(self, facts: DataFrame, key: Sequence[str]):
@@ -47,7 +47,8 @@ class LookupJoin:
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a {how} join would return the repeated lookup rows")
         if fits_broadcast(lookup):
-            return self._facts.join(lookup, self._key, how)
+            # Without the hint, adaptive execution could still fall back to a shuffle, with the hot keys unsplit.
+            return self._facts.join(F.broadcast(lookup), self._key, how)
         every_piece = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_pieces") - 1))
         repeated = self._with_pieces(lookup).withColumn("_piece", every_piece).drop("_pieces")
         return self._dealt_facts().join(repeated, [*self._key, "_piece"], how).drop("_piece")

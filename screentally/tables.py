@@ -60,7 +60,7 @@ class Tables(Mapping[str, DataFrame]):
         """``movie_id, genre_bits`` for every movie; see :mod:`screentally.functions.genres`."""
         bits = self.genres.groupBy("genre_id").agg(F.bit_or(genre_bit(F.col("genre_name"))).alias("genre_bits"))
         return (
-            self.movie_genres.join(bits, "genre_id")
+            join_lookup(self.movie_genres, bits, ["genre_id"])
             .select("movie_id", "genre_bits")
             .unionByName(self.movies.select("movie_id", F.lit(0).alias("genre_bits")))
             .groupBy("movie_id")

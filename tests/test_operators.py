@@ -19,7 +19,7 @@ from screentally.operators.ranking import number_rows, rank_rows, top_per_group
 from screentally.operators.sampling import Sample, sample_exact, sample_fraction
 from screentally.session import settings
 from tests.datasets import HUGE
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, executed_plan, physical_plan, tuples
 
 
 def skewed_facts(spark, rows=60_000):
@@ -61,6 +61,13 @@ def test_a_small_lookup_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_broadcast_is_not_replanned_as_a_skewed_shuffle(spark):
+    lookup = even_keys(spark).groupBy("key").count()
+    with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1"}):
+        joined = join_lookup(skewed_facts(spark, 3_000), lookup, ["key"], "left")
+        assert "BroadcastHashJoin" in executed_plan(joined.groupBy("key", "line_no").sum("count"))
+
+
 def test_repeated_joins_shuffle_the_facts_once(spark, no_broadcast):
     facts, lookup = skewed_facts(spark, 3_000), even_keys(spark)
     with RepeatedLookupJoin(facts, ["key"]) as join:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from screentally.operators.frames import small_frame
+from screentally.session import shuffle_partitions
 from screentally.sources.csv_records import ends_inside_quotes
 from screentally.storage.scratch import materialize
 
@@ -80,12 +81,15 @@ def _mark_record_ends(lines: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     opens, stays_open = F.col("opens"), F.col("stays_open")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("id")
+    in_split = Window.partitionBy("task", *_SPLIT).orderBy("id")
     so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_split.rowsBetween(Window.unboundedPreceding, -1)
     last_set = F.last(F.when(opens == stays_open, opens.cast("int") - F.col("flips")), ignorenulls=True)
+    # Hashing a few large splits would put several into one partition, so they are dealt out in turn.
     marked = (
-        lines.withColumn("opens", ends_inside_quotes(text))
+        lines.withColumn("task", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(lines.sparkSession), "task")
+        .withColumn("opens", ends_inside_quotes(text))
         .withColumn("stays_open", ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text)))
         .withColumn("flips", F.count_if(opens & ~stays_open).over(so_far))
         .withColumn("last_set", last_set.over(so_far))

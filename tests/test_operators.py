@@ -18,6 +18,7 @@ from screentally.operators.joins import RepeatedLookupJoin, join_lookup
 from screentally.operators.ranking import number_rows, rank_rows, top_per_group
 from screentally.operators.sampling import Sample, sample_exact, sample_fraction
 from screentally.session import settings
+from screentally.storage.scratch import materialize
 from tests.datasets import HUGE
 from tests.support import assert_same_rows, executed_plan, physical_plan, tuples
 
@@ -62,9 +63,10 @@ def test_a_small_lookup_is_broadcast(spark):
 
 
 def test_a_broadcast_is_not_replanned_as_a_skewed_shuffle(spark):
-    lookup = even_keys(spark).groupBy("key").count()
-    with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1"}):
-        joined = join_lookup(skewed_facts(spark, 3_000), lookup, ["key"], "left")
+    # Compressed on disk this lookup is within the threshold; as measured in its shuffle it is not.
+    lookup = materialize(spark.range(20_000).toDF("key").coalesce(1)).groupBy("key").count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        joined = join_lookup(materialize(skewed_facts(spark, 3_000)), lookup, ["key"], "left")
         assert "BroadcastHashJoin" in executed_plan(joined.groupBy("key", "line_no").sum("count"))
 
 

@@ -58,7 +58,7 @@ class RatingStore:
     def merge(self, deliveries: DataFrame, movies: DataFrame) -> DataFrame:
         """Append each delivery's valid, new ratings, oldest delivery first, and account for all its rows.
 
-        ``movies`` is as :func:`known_movies` returns it. Each delivery is published by itself, but the stored table
+        ``movies`` comes from :func:`read_known_movies`. Each delivery is published by itself, but the stored table
         is searched only once for all of them.
         """
         known = F.coalesce(F.col("known_since") <= F.col("delivered_at"), F.lit(False))

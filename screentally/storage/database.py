@@ -31,6 +31,7 @@ class Database:
     """A database that every executor can reach. ``connections`` bounds how many tasks use it at once."""
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str], connections: int = 8):
+        self.url = options["url"]
         self._spark = spark
         self._options = {"preferTimestampNTZ": "true", **options}
         self._connections = connections
@@ -84,7 +85,7 @@ class Database:
         # Spark's text type for Derby is CLOB, which cannot be compared. A code point takes up to two of its units.
         # Optional text stays CLOB, since that is the only type of null that Spark would bind there.
         widths = [f"{c.name} VARCHAR({2 * c.max_length})" for c in columns if c.max_length and c.required]
-        if widths and self._options["url"].startswith("jdbc:derby:"):
+        if widths and self.url.startswith("jdbc:derby:"):
             writer = writer.option("createTableColumnTypes", ", ".join(widths))
         writer.mode("overwrite").save()
 
@@ -110,7 +111,7 @@ class Database:
     def _extent(self, name: str) -> tuple[int, int | None, int | None]:
         """A table's number of rows and its lowest and highest key, as the database computes them."""
         dialects = getattr(self._spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        key = dialects.get(self._options["url"]).quoteIdentifier(TABLES[name].key[0])
+        key = dialects.get(self.url).quoteIdentifier(TABLES[name].key[0])
         query = f"SELECT COUNT(*) AS n, MIN({key}) AS lowest, MAX({key}) AS highest FROM {name}"
         return tuple(self._reader().option("query", query).load().first())
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screentally.operators.joins import fits_broadcast
 from screentally.session import lasting_partitions
+from screentally.storage.files import Location
 from screentally.storage.scratch import materialize
 from screentally.storage.versions import Draft, Version, VersionedFolder
 
@@ -48,7 +49,7 @@ class HistoryTable:
         if fits_broadcast(keys):
             return materialize(rows.join(keys, self._key, "semi"))
         with self._as_bucketed_table(rows) as bucketed:
-            return materialize(bucketed.join(keys.hint("shuffle_hash"), self._key, "semi"))
+            return materialize(bucketed.join(keys, self._key, "semi"))
 
     def _versions(self) -> Iterator[Version]:
         return (version for version in self._folder.history() if self._name in version.schemas)
@@ -59,21 +60,22 @@ class HistoryTable:
         spark = self._folder.spark
         versions = list(self._versions())
         partitions = (
-            f"PARTITION (_version = {version.number}) LOCATION {_quoted((version.location / self._name).qualified())}"
+            f"PARTITION (_version = {version.number}) LOCATION {_quoted(version.location / self._name)}"
             for version in versions
         )
         with _catalog_entry(spark) as table:
             spark.sql(
                 f"CREATE TABLE {table} ({rows.schema.toDDL()}, _version INT) USING parquet PARTITIONED BY (_version)"
                 f" CLUSTERED BY ({', '.join(self._key)}) INTO {versions[0].notes[self._note]} BUCKETS"
-                f" LOCATION {_quoted(self._folder.root.qualified())}"
+                f" LOCATION {_quoted(self._folder.root / table)}"
             )
             spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
             yield spark.table(table).drop("_version")
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _quoted(location: Location) -> str:
+    """A location as a SQL string."""
+    return "'" + location.qualified().replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 @contextmanager

@@ -140,7 +140,13 @@ class TestDatabase:
             database.reload({"movies": tables["movies"]})
             assert database.read("movies").count() == 3
 
-    def test_the_connection_is_a_setting(self, spark):
+    def test_settings_name_the_database_and_can_keep_its_indexes(self, spark, tables):
         assert Database.from_settings(spark) is None
-        with settings(spark, {f"{SETTINGS_PREFIX}url": "jdbc:derby:memory:unused"}):
-            assert Database.from_settings(spark) is not None
+        with embedded_database(spark) as database:
+            database.reload(tables)
+            connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+            connection.createStatement().execute('CREATE INDEX by_year ON movies ("release_year")')
+            with settings(spark, {f"{SETTINGS_PREFIX}url": database.url, f"{SETTINGS_PREFIX}truncate": "true"}):
+                Database.from_settings(spark).reload({"movies": tables["movies"].limit(1)})
+            assert database.read("movies").count() == 1
+            connection.createStatement().execute("DROP INDEX by_year")

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from screentally.operators.frames import small_frame
 from screentally.reports import genres, links, movies, tags, trends, users
 from screentally.session import run_together
-from screentally.storage.csv_export import read_csv, write_csv
+from screentally.storage.csv_export import read_csv, write_csv, write_csv_file
 from screentally.storage.versions import VersionedFolder
 from screentally.tables import Tables
 
+# These reports grow with the data, so each is written in parallel, as a folder of ordered part files.
+UNBOUNDED_REPORTS = ("unrated_movies", "rolling_movie_rating")
+
 
 def standard_reports(as_of: datetime | None = None) -> dict[str, Callable[[Tables], DataFrame]]:
     """The reports by name, in the order that gives them their numbers."""
@@ -57,7 +60,8 @@ def export_reports(tables: Tables, output: VersionedFolder, as_of: datetime | No
         def export(numbered: tuple[int, str]) -> tuple[int, str, str, int]:
             number, name = numbered
             path = (draft.location / f"{number:02d}_{name}.csv").uri
-            write_csv(reports[name](tables), path)
+            write = write_csv if name in UNBOUNDED_REPORTS else write_csv_file
+            write(reports[name](tables), path)
             written = read_csv(spark, path)
             return number, name, ",".join(written.columns), written.count()
 

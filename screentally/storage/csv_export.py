@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from screentally.storage.files import Location, NewFolder
+
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write headed UTF-8 CSV to a new folder, with null as an empty field and '' as two quotes.
 
-    Every partition becomes a headed part file, and the parts' names keep the order of the rows. So a small report
-    is one file, while a large one never has to pass through a single task.
+    Every partition becomes a headed part file, and the parts' names keep the order of the rows.
     """
     rows.write.options(
         **_DIALECT,
@@ -21,6 +22,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     ).csv(path)
 
 
+def write_csv_file(rows: DataFrame, path: str) -> None:
+    """Like :func:`write_csv`, but as one plain file. One task writes it, so this is for results of bounded size."""
+    parts = NewFolder(Location(rows.sparkSession, f"{path}.parts"))
+    write_csv(rows.coalesce(1), (parts / "rows").uri)
+    (part,) = (name for name in (parts / "rows").names() if name.endswith(".csv"))
+    parts.hand_over(f"rows/{part}", Location(rows.sparkSession, path))
+    parts.remove()
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """What :func:`write_csv` wrote, with every column as text."""
+    """What either writer wrote, with every column as text."""
     return spark.read.options(**_DIALECT, multiLine=True).csv(path)

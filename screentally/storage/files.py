@@ -66,6 +66,11 @@ class NewFolder(Location):
             raise FileExistsError(self.uri)
         (self / "_STARTED").create()
 
+    def hand_over(self, name: str, target: Location) -> None:
+        """Move one of this folder's files to ``target``, which must not exist."""
+        if target.exists() or not self._system.rename((self / name)._path, target._path):
+            raise OSError(f"could not create {target.uri}")
+
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._path)
         self._system.delete(self._path, True)

@@ -47,6 +47,12 @@ def awkward_data(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(params=["medium_data", "awkward_data"])
+def data(request):
+    """The sample data and the awkward rows in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"))

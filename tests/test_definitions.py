@@ -3,7 +3,10 @@
 import pytest
 
 from screentally import analyses
+from screentally.cleaning.transform import open_cleaned
 from screentally.definitions import definition, definition_files
+from screentally.plans.report_batch import standard_reports
+from screentally.storage.warehouse import Warehouse
 from tests.support import assert_matches_sql
 
 FILES = definition_files()
@@ -13,6 +16,11 @@ JOB_PACKAGES = ("incremental", "streaming", "plans")
 PLAIN = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] not in JOB_PACKAGES]
 
 
+@pytest.fixture(scope="module")
+def stored(spark, awkward_data):
+    return Warehouse(spark).replace(open_cleaned(spark, awkward_data))
+
+
 def check(spark, data_dir, name):
     is_ordered = any(line.startswith("ORDER BY") for line in FILES[name].read_text(encoding="utf-8").splitlines())
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, definition(name), is_ordered)
@@ -28,6 +36,11 @@ def test_on_awkward_rows(spark, awkward_data, name):
     check(spark, awkward_data, name)
 
 
+@pytest.mark.parametrize("name", sorted(set(PLAIN) & set(analyses.ANALYSES) - set(standard_reports())))
+def test_on_stored_tables(stored, awkward_data, name):
+    assert_matches_sql(analyses.ANALYSES[name](stored), awkward_data, definition(name))
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -6,16 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from screentally.cleaning.transform import open_cleaned
 from screentally.estimates import queries
+from screentally.estimates.sampled import genre_estimates
 from tests.datasets import numbered, write_data_folder
 from tests.support import defined, physical_plan
 
 
-@pytest.fixture(params=["medium_data", "awkward_data"])
-def data(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_reach_is_within_five_percent(spark, data):
     ratings = defined(data, "genre_ratings")
     groups = pd.concat([ratings, ratings.assign(rating_year=0)]).groupby(["genre_name", "rating_year"]).user_id
@@ -69,6 +66,12 @@ def test_sampled_estimates_are_close(spark, medium_data):
         assert 0.5 <= estimate.std_error / standard_error <= 2
 
 
+def test_drawing_every_rating_gives_the_exact_figures(spark, awkward_data):
+    exact = defined(awkward_data, "genre_ratings").groupby("genre_name").rating.agg(["size", "mean", "sem"])
+    rows = genre_estimates(open_cleaned(spark, awkward_data), fraction=1.0).collect()
+    assert {row.genre_name: row[2:] for row in rows} == {row[0]: pytest.approx(row[1:]) for row in exact.itertuples()}
+
+
 def test_ratings_are_drawn_before_any_shuffle(spark, small_data):
     lines = physical_plan(queries.sampled_genre_estimates(spark, small_data)).splitlines()
     scan = next(place for place, line in enumerate(lines) if "FileScan" in line and "epoch_s" in line)

@@ -84,9 +84,9 @@ def test_recommendations_beat_the_most_rated_movies(spark, medium_data):
     assert len(recommended & liked) > 1.03 * len(by_popularity & liked)
 
 
-def test_recommendations_are_the_exact_top_of_all_unseen_movies(spark, small_data, monkeypatch):
+def test_recommendations_are_the_exact_top_of_all_unseen_movies(spark, awkward_data, monkeypatch):
     monkeypatch.setattr(recommend, "PAGE", 16)
-    training = split_ratings(open_cleaned(spark, small_data).ratings).training
+    training = split_ratings(open_cleaned(spark, awkward_data).ratings).training
     model = TasteModel.fit(training, iterations=1)
     found = recommend.recommend_movies(training, min_ratings=5, model=model).orderBy("user_id", "movie_rank").collect()
 
@@ -106,14 +106,14 @@ def test_recommendations_are_the_exact_top_of_all_unseen_movies(spark, small_dat
     assert_same_rows(list(map(tuple, found)), expected, ordered=True)
 
 
-def test_similar_movies_are_nearly_the_true_ones(spark, medium_data):
-    profiles = profiles_of(medium_data)
+def test_similar_movies_are_nearly_the_true_ones(spark, data):
+    profiles = profiles_of(data)
     profiles = profiles[profiles.sum(axis=1) > 0]
     unit = profiles.to_numpy() / np.linalg.norm(profiles, axis=1, keepdims=True)
     cosines = unit @ unit.T
     np.fill_diagonal(cosines, -1)
 
-    found = queries.approx_similar_movies(spark, medium_data).orderBy("movie_id", "neighbour_rank").toPandas()
+    found = queries.approx_similar_movies(spark, data).orderBy("movie_id", "neighbour_rank").toPandas()
     assert list(found.neighbour_rank) == list(range(1, 11)) * len(profiles)
     assert (found.groupby("movie_id").similarity.diff().dropna() <= 0).all()
     own, other = profiles.index.get_indexer(found.movie_id), profiles.index.get_indexer(found.other_movie_id)
@@ -121,9 +121,9 @@ def test_similar_movies_are_nearly_the_true_ones(spark, medium_data):
     assert (found.similarity >= np.sort(cosines)[own, -10] - 1e-12).mean() >= 0.95
 
 
-def test_clusters_are_tight(spark, medium_data):
-    profiles = profiles_of(medium_data)
-    found = queries.cluster_movies(spark, medium_data).toPandas().set_index("movie_id").sort_index()
+def test_clusters_are_tight(spark, data):
+    profiles = profiles_of(data)
+    found = queries.cluster_movies(spark, data).toPandas().set_index("movie_id").sort_index()
     assert found.index.equals(profiles.index) and set(found.cluster_id) == set(range(10))
     assert (found.cluster_size == found.groupby("cluster_id").cluster_id.transform("size")).all()
     distances = ((profiles - profiles.groupby(found.cluster_id).transform("mean")) ** 2).sum(axis=1)
@@ -160,6 +160,21 @@ def test_predicted_genres_beat_their_shares(spark, medium_data):
     assert ((held_out.probability - truth) ** 2).mean() <= 0.3 * ((shares - truth) ** 2).mean()
 
 
+@pytest.mark.parametrize("movies", [1, 39])
+def test_genres_are_proposed_from_constant_and_separating_scores(spark, tmp_path, movies):
+    data = write_data_folder(
+        tmp_path,
+        raw_movies=numbered(*((movie, "", ("War", "Drama")[movie % 2]) for movie in range(movies)), (-1, "", None)),
+        raw_genome_tags=numbered((1, "tears"), (2, "constant"), (3, "never scored")),
+        raw_genome_scores=numbered(
+            *((movie, tag, 0.5 if tag == 2 else movie % 2) for movie in range(-1, movies) for tag in (1, 2))
+        ),
+    )
+    proposed = queries.predict_genres(spark, data).where("movie_id = -1 AND listed IS NULL").collect()
+    assert len(proposed) == len(REAL_GENRES) and all(0 <= row.probability <= 1 for row in proposed)
+    assert [row.genre_name for row in proposed if row.probability > 0.5] == (["Drama"] if movies > 1 else [])
+
+
 @pytest.mark.parametrize(
     "query", [queries.predict_ratings, queries.approx_similar_movies, queries.cluster_movies, queries.predict_genres]
 )

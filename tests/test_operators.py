@@ -18,6 +18,8 @@ from screentally.operators.joins import RepeatedLookupJoin, join_lookup
 from screentally.operators.ranking import number_rows, rank_rows, top_per_group
 from screentally.operators.sampling import Sample, sample_exact, sample_fraction
 from screentally.session import settings
+from screentally.sources.queries import sample_exact as sample_rating_lines
+from screentally.sources.raw_tables import RawTables
 from screentally.storage.scratch import materialize
 from tests.datasets import HUGE
 from tests.support import assert_same_rows, executed_plan, physical_plan, tuples
@@ -106,6 +108,12 @@ class TestSampling:
     def test_the_size_is_exact(self, spark, size):
         assert len(set(self.drawn(skewed_facts(spark, 2_000), size))) == min(size, 2_000)
 
+    def test_odd_lines_are_drawn_unchanged(self, spark, awkward_data):
+        drawn = tuples(sample_rating_lines(spark, awkward_data))
+        lines = {row[0] for row in drawn}
+        assert len(lines) == 5_000
+        assert_same_rows(drawn, [row for row in tuples(RawTables(spark, awkward_data)["ratings"]) if row[0] in lines])
+
     def test_only_input_and_seed_decide(self, spark):
         rows = skewed_facts(spark, 5_000)
         assert self.drawn(rows, 300) == self.drawn(rows.orderBy(F.desc("key")).repartition(7), 300)

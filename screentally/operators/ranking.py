@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from screentally.storage.scratch import materialize
 
-# Positions are unique, so dropping these bits in turn gives blocks of at most 2^16 rows, two levels of groups with
-# at most 2^20 members each, and at most 256 groups at the top.
+# The bits of a position are a path in a tree. Positions are unique, so a block holds at most 2^16 rows, each node on
+# the two levels above has at most 2^20 children, and the top level has at most 256 nodes.
 BLOCK_BITS = 16
-GROUP_BITS = (20, 20)
+GROUP_BITS = 20
+LEVELS = 3
 
 
 def top_per_group(
@@ -32,7 +33,7 @@ def number_rows(rows: DataFrame, position: str = "line_no", number: str = "row_i
     Rows are numbered within blocks of neighbouring positions. Each block adds the size of all blocks before it.
     """
     blocked = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
-    offsets = _offsets(blocked.groupBy("_block").count(), GROUP_BITS)
+    offsets = _offsets(blocked.groupBy("_block").count())
     in_block = F.row_number().over(Window.partitionBy("_block").orderBy(position))
     return blocked.join(offsets, "_block").select(*rows.columns, (F.col("_offset") + in_block).alias(number))
 
@@ -47,16 +48,15 @@ def rank_rows(rows: DataFrame, order: Sequence[Column | str], rank: str) -> Data
     return number_rows(placed, "_position", rank).drop("_position")
 
 
-def _offsets(blocks: DataFrame, group_bits: Sequence[int]) -> DataFrame:
-    """``_block, _offset``: for each block, the summed ``count`` of all lower ones."""
-    if not group_bits:
-        top = blocks.agg(F.collect_list(F.struct("_block", "count")).alias("everything"))
-        lower = F.filter("everything", lambda other: other["_block"] < F.col("_block"))["count"]
-        offset = F.aggregate(lower, F.lit(0).cast("bigint"), lambda total, count: total + count)
-        return top.select("everything", F.inline("everything")).select("_block", offset.alias("_offset"))
-    grouped = blocks.withColumn("_group", F.shiftright("_block", group_bits[0]))
-    groups = grouped.groupBy("_group").sum("count").toDF("_block", "count")
-    in_group = F.sum("count").over(Window.partitionBy("_group").orderBy("_block")) - F.col("count")
-    return grouped.join(_offsets(groups, group_bits[1:]).toDF("_group", "_base"), "_group").select(
-        "_block", (F.col("_base") + in_group).alias("_offset")
+def _offsets(blocks: DataFrame) -> DataFrame:
+    """``_block, _offset``: the rows before a block are those in the earlier siblings of it and of its ancestors."""
+    path = F.array(*(F.shiftright("_block", level * GROUP_BITS) for level in range(LEVELS)))
+    paths = blocks.select("_block", "count", F.posexplode(path).alias("level", "node"))
+    parent = F.when(F.col("level") < LEVELS - 1, F.shiftright("node", GROUP_BITS))
+    through_node = F.sum("rows").over(Window.partitionBy("level", parent).orderBy("node"))
+    nodes = (
+        paths.groupBy("level", "node")
+        .agg(F.sum("count").alias("rows"))
+        .select("level", "node", (through_node - F.col("rows")).alias("before"))
     )
+    return paths.join(nodes, ["level", "node"]).groupBy("_block").agg(F.sum("before").alias("_offset"))

@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from screentally.session import is_local, run_together
+from screentally.session import run_together, settings
 from screentally.storage.files import Location, NewFolder
 
 _scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, NewFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="screentally-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder, or without one its warehouse, which all executors share too."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
 
 
 def scratch_folder(spark: SparkSession) -> NewFolder:
@@ -48,6 +46,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block Spark frees a query's shuffle files when it ends, and not at some later garbage collection."""
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once. This cuts their lineage and tells the optimizer their real size."""
     return materialize_result(rows.sparkSession, lambda: rows)
@@ -62,9 +65,24 @@ def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> D
     with scratch_scope():
         rows = build()
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folders[table] = folder
+    return table
 
 
 def materialize_all(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """:func:`materialize` several tables side by side."""
     return run_together(spark, lambda name: materialize(tables[name]), tables)
+
+
+def release(table: DataFrame) -> None:
+    """Remove the files of a table that :func:`materialize` returned. Any other DataFrame is left alone."""
+    if folder := _folders.pop(table, None):
+        folder.remove()
+
+
+def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
+    """One step of a loop: :func:`materialize` ``rows``, then :func:`release` the table of the step before."""
+    new = materialize(rows)
+    release(old)
+    return new

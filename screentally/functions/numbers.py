@@ -28,6 +28,12 @@ def parse_exact(text: Column) -> Column:
     return F.coalesce(parse_integer(text).cast(_EXACT), spelt_out.try_cast(_EXACT))
 
 
+def parse_whole_part(text: Column) -> Column:
+    """A decimal number without its fraction, as a bigint; null for anything else or beyond 64 bits."""
+    # An id has at most 19 digits. Any more in the fraction are dropped, so that they cannot round it up.
+    return parse_exact(F.regexp_replace(text, r"(\.0*+[0-9]{19})[0-9]++", "$1")).try_cast("bigint")
+
+
 def round_half_up(value: Column, places: int) -> Column:
     """Round a small non-negative double as its decimal spelling would round, so 1.15 gives 1.2.
 

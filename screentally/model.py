@@ -220,3 +220,5 @@ TABLES = {
 
 PARENT_TABLES = tuple(name for name, spec in TABLES.items() if not spec.references)
 CHILD_TABLES = tuple(name for name, spec in TABLES.items() if spec.references)
+# Cleaning leaves no two rows of these tables equal.
+DISTINCT_WHEN_CLEANED = ("movies", "genres", "movie_genres", "genome_tags", "ratings")

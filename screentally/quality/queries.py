@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from screentally.cleaning.transform import open_cleaned
+from screentally.model import DISTINCT_WHEN_CLEANED
 from screentally.quality import audits, profile, rejects
 from screentally.sources.raw_tables import RawTables
 from screentally.storage.versions import output_folder
@@ -17,7 +18,7 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all six raw tables, and profile the eight that result."""
-    return profile.profile_cleaned(open_cleaned(spark, data_dir))
+    return profile.profile_cleaned(open_cleaned(spark, data_dir), DISTINCT_WHEN_CLEANED)
 
 
 def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import csv
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import astuple, dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +17,13 @@ from screentally.model import SOURCE_FILES, SourceFile
 from screentally.operators.frames import small_frame
 from screentally.operators.sampling import Sample, sample_exact
 from screentally.session import run_together
-from screentally.sources.csv_lines import MixedHeadersError, read_header_line, read_records
+from screentally.sources.csv_lines import MixedHeadersError, read_header_line, read_parsed_lines, read_records
 from screentally.sources.csv_records import parse_records
 from screentally.storage.files import Location
 from screentally.storage.scratch import materialize_result
 
+log = logging.getLogger(__name__)
+
 SAMPLED_SOURCES = ("ratings", "genome_scores")
 
 
@@ -95,16 +99,32 @@ class CsvSource:
     @cached_property
     def _parsed(self) -> DataFrame:
         """The parsed records, written out so that the text is parsed only once."""
-        return materialize_result(self._spark, self._parse)
-
-    def _parse(self) -> DataFrame:
+        file = (self._spark, self._location.uri, self._header_line)
+        parse = partial(parse_records, source=self._source, header=self._header)
         numeric = {field.header for field in self._source.fields if field.type != "string"}
-        multi_line = not numeric.issuperset(self._header)
-        records = read_records(self._spark, self._location.uri, self._header_line, multi_line)
-        return parse_records(records, self._source, self._header)
+        if numeric.issuperset(self._header):
+            return read_parsed_lines(*file, parse)
+        return materialize_result(self._spark, lambda: parse(read_records(*file)))
+
+
+class Extract(NamedTuple):
+    """The six raw tables by name, and how many rows each has."""
 
+    tables: dict[str, DataFrame]
+    row_counts: dict[str, int]
 
-def extract(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    def sampled(self, sample: Sample | None) -> Extract:
+        """With each of the two large tables reduced to ``sample``; unchanged without one."""
+        cut = [name for name in SAMPLED_SOURCES if sample and self.row_counts[name] > sample.size]
+        for name in cut:
+            total = self.row_counts[name]
+            log.warning("The sample leaves out %d of the %d rows of %s.", total - sample.size, total, name)
+        spark = self.tables["ratings"].sparkSession
+        drawn = run_together(spark, lambda name: sample_exact(self.tables[name], sample, self.row_counts[name]), cut)
+        return Extract(self.tables | drawn, self.row_counts | {name: sample.size for name in cut})
+
+
+def extract(spark: SparkSession, folder: str) -> Extract:
     """The six raw tables of a source folder.
 
     Raises :class:`SourceError` before anything is read if a file or a column is absent, and after reading if any
@@ -113,20 +133,12 @@ def extract(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """
     files = _sources(spark, folder)
     for check in (CsvSource.check_header, CsvSource.check):
-        faults = [verdict for verdict in run_together(spark, check, files.values()).values() if not verdict.ok]
-        if faults:
+        verdicts = run_together(spark, check, files.values())
+        if faults := [verdict for verdict in verdicts.values() if not verdict.ok]:
             raise SourceError(faults)
     raw = {name: file.rows() for name, file in files.items()}
     raw["links"] = raw["links"].withColumn("movie_key", parse_double(F.col("movie_id")))
-    return raw
-
-
-def sample_sources(raw: Mapping[str, DataFrame], sample: Sample | None) -> dict[str, DataFrame]:
-    """The raw tables with each of the two large ones reduced to ``sample``; unchanged without one."""
-    if sample is None:
-        return dict(raw)
-    spark = raw["ratings"].sparkSession
-    return {**raw, **run_together(spark, lambda name: sample_exact(raw[name], sample), SAMPLED_SOURCES)}
+    return Extract(raw, {name: verdicts[file].row_count for name, file in files.items()})
 
 
 def validate(spark: SparkSession, folder: str) -> list[FileCheck]:

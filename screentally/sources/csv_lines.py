@@ -3,27 +3,24 @@
 Spark's ``multiLine`` option gives a whole file to one task. Here every input split is read by itself, and its
 record ends are worked out twice: as if it began outside a quoted field, and as if it began inside one. One summary
 row per split then settles which is true and how many lines came before.
+
+A path names a file, or a folder of headed part files, which count as one file in the natural order of their paths.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from screentally.operators.frames import small_frame
 from screentally.session import shuffle_partitions
 from screentally.sources.csv_records import ends_inside_quotes
 from screentally.storage.scratch import materialize
 
-# A quote that is never closed must not pull the rest of a file into one row. After this many lines the record is
-# cut, which leaves it badly quoted and so gets the file refused.
-MAX_RECORD_LINES = 100_000
-
 _SPLIT = ["part", "offset"]
 _BEGINNINGS = {"outside": 0, "inside": 1}
+_PATH_DIGITS = 40
 
 
 class MixedHeadersError(ValueError):
@@ -36,124 +33,157 @@ def read_header_line(spark: SparkSession, path: str) -> str:
     return first[0] if first else ""
 
 
-def read_records(spark: SparkSession, path: str, header_line: str, multi_line: bool) -> DataFrame:
+def read_parsed_lines(
+    spark: SparkSession, path: str, header_line: str, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``line_no`` and what ``parse`` makes of ``csv_text``, for a file in which every line is a record.
+
+    Lines are parsed in the scan, so their text is neither stored nor shuffled. Headers and empty lines are left out.
+    """
+    text = _without_return(F.col("text"))
+    lines = _identified_lines(spark, path, header_line).withColumns({"csv_text": text, "is_empty": text == ""})
+    parsed = materialize(parse(lines.drop("text")))
+    splits = _splits(parsed).select(*_SPLIT, "first_id", "shift")
+    return _numbered(parsed, splits).where(~F.col("is_empty")).drop(*lines.columns, *splits.columns)
+
+
+def read_records(spark: SparkSession, path: str, header_line: str) -> DataFrame:
     """``line_no, csv_text`` for every record but headers and empty lines; ``line_no`` is the line it starts on.
 
-    ``path`` is a file, or a folder of headed part files, which count as one file in the order of their names.
-    Without ``multi_line`` every line is taken as a record, which saves a shuffle.
+    A record may have any number of lines. If a part ends inside a quote, that last record is given as its first
+    line alone, which is badly quoted too, so the fault shows without the rest of the part being gathered.
     """
-    lines = _read_lines(spark, path).withColumn("id", F.monotonically_increasing_id())
-    # Written out because ids hold for one set of splits, and a second scan might be split differently.
-    if multi_line:
-        lines = materialize(_mark_record_ends(lines))
-    else:
-        lines = materialize(lines).withColumns({f"ends_{beginning}": F.lit(True) for beginning in _BEGINNINGS})
-    splits = small_frame(
-        spark,
-        _settle_splits(_summarize_splits(lines, header_line)),
-        "part string, offset bigint, shift bigint, inside boolean, first_record bigint",
-    )
-    lines = lines.join(splits, _SPLIT).withColumn("line_no", F.col("id") + F.col("shift"))
-    lines = lines.where((F.col("offset") > 0) | (F.col("line_no") > F.col("first_record")))
-    records = _join_continued_lines(lines) if multi_line else lines
+    lines = materialize(_mark_record_ends(_identified_lines(spark, path, header_line)))
+    last_ends = (F.max(F.when(F.col(f"ends_{name}"), F.col("id"))).alias(f"last_end_{name}") for name in _BEGINNINGS)
+    records = _join_continued_lines(_numbered(lines, _settle_beginnings(_splits(lines, *last_ends))))
     return records.where(~F.col("text").isin("", "\r")).select(
         "line_no", _without_return(F.col("text")).alias("csv_text")
     )
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("part"),
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.col("value").alias("text"),
     )
 
 
+def _identified_lines(spark: SparkSession, path: str, header_line: str) -> DataFrame:
+    """Ids hold for one set of splits, and a second scan might be split differently, so these must be written out."""
+    is_header = F.col("text").isin(header_line, header_line + "\r")
+    return _read_lines(spark, path).withColumns({"id": F.monotonically_increasing_id(), "is_header": is_header})
+
+
 def _without_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _mark_record_ends(lines: DataFrame) -> DataFrame:
-    """For either beginning of the split, add whether a line ends a record and which line last did before it.
+def _so_far(rows: WindowSpec) -> WindowSpec:
+    return rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _before(rows: WindowSpec) -> WindowSpec:
+    return rows.rowsBetween(Window.unboundedPreceding, -1)
 
-    A line keeps the state (inside or outside quotes), flips it, or sets it whatever it was. So the state after a
-    line is the last one that was set, plus the number of flips since.
+
+def _follow_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add ``ends_outside`` and ``ends_inside``: whether a record ends with a step, if the first step began so.
+
+    A step, be it a line or a split, ``opens`` a quote from outside or ``stays_open`` from inside. So it keeps the
+    state, flips it, or sets it whatever it was, and the state after it is the last one set, plus the flips since.
     """
-    text = F.col("text")
     opens, stays_open = F.col("opens"), F.col("stays_open")
-    in_split = Window.partitionBy("task", *_SPLIT).orderBy("id")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
     last_set = F.last(F.when(opens == stays_open, opens.cast("int") - F.col("flips")), ignorenulls=True)
+    ends = {
+        f"ends_{beginning}": F.pmod(F.coalesce("last_set", F.lit(state)) + F.col("flips"), F.lit(2)) == 0
+        for beginning, state in _BEGINNINGS.items()
+    }
+    return (
+        steps.withColumn("flips", F.count_if(opens & ~stays_open).over(_so_far(in_order)))
+        .withColumn("last_set", last_set.over(_so_far(in_order)))
+        .withColumns(ends)
+        .drop("opens", "stays_open", "flips", "last_set")
+    )
+
+
+def _mark_record_ends(lines: DataFrame) -> DataFrame:
+    """For either beginning of the split, add whether a line ends a record and which line last did before it."""
+    text, in_split = F.col("text"), Window.partitionBy("task", *_SPLIT).orderBy("id")
     # Hashing a few large splits would put several into one partition, so they are dealt out in turn.
-    marked = (
+    steps = (
         lines.withColumn("task", F.spark_partition_id())
         .repartitionById(shuffle_partitions(lines.sparkSession), "task")
         .withColumn("opens", ends_inside_quotes(text))
         .withColumn("stays_open", ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text)))
-        .withColumn("flips", F.count_if(opens & ~stays_open).over(so_far))
-        .withColumn("last_set", last_set.over(so_far))
     )
-    ends = {
-        beginning: F.pmod(F.coalesce("last_set", F.lit(state)) + F.col("flips"), F.lit(2)) == 0
-        for beginning, state in _BEGINNINGS.items()
+    after = {
+        f"after_{name}": F.max(F.when(F.col(f"ends_{name}"), F.col("id"))).over(_before(in_split))
+        for name in _BEGINNINGS
     }
-    return marked.select(
-        *lines.columns,
-        *(end.alias(f"ends_{beginning}") for beginning, end in ends.items()),
-        *(F.max(F.when(end, F.col("id"))).over(before).alias(f"after_{beginning}") for beginning, end in ends.items()),
+    return _follow_quotes(steps, in_split).withColumns(after).drop("task")
+
+
+def _splits(lines: DataFrame, *more: Column) -> DataFrame:
+    """One row per input split, as many as the scan had tasks, with the ``shift`` that turns its ids into lines."""
+    pieces = F.regexp_extract_all("part", F.lit(r"%[0-9A-F]{2}|[0-9]+|[^0-9%]+"), 0)
+    natural = F.transform(pieces, lambda x: F.when(x.rlike("^[0-9]"), F.lpad(x, _PATH_DIGITS, "0")).otherwise(x))
+    # Only the first header takes a number, so numbers and samples do not depend on the division into parts.
+    numbered = F.col("last_id") - F.col("first_id") + (F.col("offset") > 0).cast("int")
+    last_line = 1 + F.sum(numbered).over(_so_far(Window.orderBy(natural, *_SPLIT)))
+    splits = materialize(
+        lines.groupBy(*_SPLIT)
+        .agg(
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+            F.min_by("is_header", "id").alias("headed"),
+            *more,
+        )
+        .withColumn("shift", last_line - F.col("last_id"))
     )
-
-
-def _summarize_splits(lines: DataFrame, header_line: str) -> list[Row]:
-    """One row per input split, in file order: as many as the scan had tasks."""
-    summaries = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"),
-        F.min("id").alias("first_id"),
-        F.min_by(F.col("text").isin(header_line, header_line + "\r"), "id").alias("headed"),
-        *(F.max(F.when(F.col(f"ends_{name}"), F.col("id"))).alias(f"last_end_{name}") for name in _BEGINNINGS),
+    if stray := splits.where("offset = 0 AND NOT headed").first():
+        raise MixedHeadersError(f"{stray.part} has another header than the other parts")
+    return splits
+
+
+def _settle_beginnings(splits: DataFrame) -> DataFrame:
+    """For each split: whether it begins ``inside`` quotes, its ``first_record``, and its part's ``unclosed`` one."""
+    in_part = Window.partitionBy("part").orderBy("offset")
+    left_open = (~F.col(f"last_end_{name}").eqNullSafe(F.col("last_id")) for name in _BEGINNINGS)
+    next_record = _settled("last_end") + F.col("shift") + 1
+    first_line = F.first(F.col("first_id") + F.col("shift")).over(in_part)
+    return (
+        _follow_quotes(splits.withColumns(dict(zip(("opens", "stays_open"), left_open, strict=True))), in_part)
+        .withColumn("inside", ~F.lag("ends_outside", default=True).over(in_part))
+        .select(
+            *_SPLIT,
+            "first_id",
+            "shift",
+            "inside",
+            F.coalesce(F.max(next_record).over(_before(in_part)), first_line).alias("first_record"),
+            F.coalesce(F.max(next_record).over(Window.partitionBy("part")), first_line + 1).alias("unclosed"),
+        )
     )
-    return sorted(summaries.collect(), key=lambda split: (_natural_order(split.part), split.part, split.offset))
 
 
-def _natural_order(name: str) -> list[str | int]:
-    return [int(piece) if place % 2 else piece for place, piece in enumerate(re.split(r"([0-9]+)", name))]
+def _settled(name: str) -> Column:
+    return F.when(F.col("inside"), F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))
 
 
-def _settle_splits(splits: list[Row]) -> Iterator[tuple]:
-    """For each split: what turns its ids into line numbers, whether it begins inside quotes, and its first record."""
-    lines_before = 0
-    record = 1
-    for split in splits:
-        if split.offset == 0:
-            if not split.headed:
-                raise MixedHeadersError(f"{split.part} has another header than the other parts")
-            # Only the first header takes a number, so numbers and samples do not depend on the division into parts.
-            lines_before = max(lines_before - 1, 0)
-            record = lines_before + 1
-        shift = lines_before + 1 - split.first_id
-        inside = record <= lines_before
-        yield split.part, split.offset, shift, inside, record
-        last_end = split.last_end_inside if inside else split.last_end_outside
-        if last_end is not None:
-            record = last_end + shift + 1
-        lines_before += split.lines
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """All lines but the headers, with ``line_no`` first and the columns of their split."""
+    return (
+        lines.join(splits, _SPLIT)
+        .where((F.col("offset") > 0) | (F.col("id") > F.col("first_id")))
+        .select((F.col("id") + F.col("shift")).alias("line_no"), "*")
+    )
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
     """Lines as records. Only the lines of records that have several are shuffled."""
-
-    def settled(name: str) -> Column:
-        return F.when(F.col("inside"), F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))
-
-    line_no = F.col("line_no")
-    record = F.coalesce(settled("after") + F.col("shift") + 1, "first_record")
-    is_whole = (record == line_no) & settled("ends")
+    lines = lines.where(F.col("line_no") <= F.col("unclosed"))
+    record = F.coalesce(_settled("after") + F.col("shift") + 1, "first_record")
+    is_whole = (record == F.col("line_no")) & _settled("ends")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
-    joined = (
-        lines.where(~is_whole)
-        .groupBy((line_no - (line_no - record) % MAX_RECORD_LINES).alias("record"))
-        .agg(F.array_join(in_order, "\n").alias("text"))
-        .withColumnRenamed("record", "line_no")
-    )
-    return lines.where(is_whole).select("line_no", "text").unionByName(joined)
+    joined = lines.where(~is_whole).groupBy(record).agg(F.array_join(in_order, "\n"))
+    return lines.where(is_whole).select("line_no", "text").union(joined)

@@ -33,7 +33,7 @@ def ends_inside_quotes(text: Column) -> Column:
 
 
 def parse_records(records: DataFrame, source: SourceFile, header: Sequence[str] | None = None) -> DataFrame:
-    """Turn ``line_no, csv_text`` into ``line_no``, the file's typed columns and ``reason``.
+    """Replace ``csv_text`` by the file's typed columns and ``reason``.
 
     ``reason`` says why a record is faulty and is null for a sound one. ``header`` gives the order of the fields,
     if that differs from the declared one. Missing-value markers become null.
@@ -44,13 +44,14 @@ def parse_records(records: DataFrame, source: SourceFile, header: Sequence[str]
         {field.column: _PARSERS[field.type](_field(place)) for field, place in places.items()}
     )
     numbers = {place: F.col(field.column) for field, place in places.items() if field.type != "string"}
-    return typed.select("line_no", *source.columns, _fault(len(header), numbers).alias("reason"))
+    others = (name for name in records.columns if name != "csv_text")
+    return typed.select(*others, *source.columns, _fault(len(header), numbers).alias("reason"))
 
 
 def sound_records(records: DataFrame, source: SourceFile) -> DataFrame:
     """The typed rows of those records that come from this file, by their ``file_name``, and fit it."""
     parsed = parse_records(records.where(F.col("file_name") == source.file_name), source)
-    return parsed.where(F.col("reason").isNull()).drop("reason")
+    return parsed.where(F.col("reason").isNull()).drop("file_name", "reason")
 
 
 def faulty_records(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentally.functions.numbers import parse_double
+from screentally.functions.numbers import parse_double, parse_whole_part
 from screentally.model import SOURCE_FILES
 from screentally.operators import sampling
 from screentally.sources.csv_records import faulty_records, sound_records
@@ -31,9 +31,10 @@ def scan_tag_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_link_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sound link records. Outside ids keep their leading zeros; a key that is no number becomes null."""
+    """The sound link records: the key as a double and as an exact id, or null, and outside ids as they are spelt."""
     movie_key = parse_double(F.col("movie_id")).alias("movie_key")
-    return _scan(spark, data_dir, "links").select("line_no", movie_key, "imdb_id", "tmdb_id")
+    movie_id = parse_whole_part(F.col("movie_id")).alias("movie_id")
+    return _scan(spark, data_dir, "links").select("line_no", movie_key, movie_id, "imdb_id", "tmdb_id")
 
 
 def scan_genome_tag_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,13 @@ from hypothesis import strategies
 
 from screentally.functions.text import MISSING_MARKERS
 from screentally.model import SOURCE_FILES
+from screentally.quality.profile import describe_extract
 from screentally.session import settings
-from screentally.sources import csv_lines
+from screentally.sources import csv_files, csv_lines
 from screentally.sources.csv_files import CsvSource, SourceError, extract, validate, validation_report
+from screentally.storage.scratch import materialize
 from tests.datasets import HUGE, ODD_TEXTS, write_csv_dump
+from tests.support import physical_plan
 
 TAG_HEADER = "userId,movieId,tag,timestamp"
 
@@ -53,11 +56,14 @@ def test_records_begin_where_a_sequential_reader_begins_them(spark, tmp_path_fac
     lines, reader = content.split("\n"), csv.reader(io.StringIO(content))
     ends = [reader.line_num for _ in reader]
     records = [(start + 1, "\n".join(lines[start:end])) for start, end in zip(ends, ends[1:])]
+    ends_inside_a_quote = len(list(csv.reader(io.StringIO(f"{content}\nmore")))) == len(ends)
+    if ends_inside_a_quote:
+        records[-1] = (ends[-2] + 1, lines[ends[-2]])
 
     path = tmp_path_factory.mktemp("records") / "file.csv"
     path.write_text(content)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
-        found = csv_lines.read_records(spark, str(path), "header", multi_line=True).collect()
+        found = csv_lines.read_records(spark, str(path), "header").collect()
     assert sorted(found) == [record for record in records if record[1]]
 
 
@@ -66,6 +72,55 @@ def test_a_stray_quote_does_not_swallow_the_next_lines(spark, tmp_path):
     assert rows_of(file) == [(2, 1, '9" nails'), (3, 2, "two\nlines"), (6, 3, '12" single')]
 
 
+def test_a_record_may_have_any_number_of_lines(spark, tmp_path):
+    text = "a\n" * 100_001
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        file = source(spark, tmp_path, "genome_tags", f'tagId,tag\n1,"{text}"\n2,b')
+        assert rows_of(file) == [(2, 1, text), (100_004, 2, "b")]
+
+
+def test_an_unclosed_quote_is_reported_without_gathering_what_follows(spark, tmp_path):
+    (tmp_path / "part-1.csv").write_text('header\nsound\n"open\n' + "more\n" * 5_000)
+    (tmp_path / "part-2.csv").write_text("header\nnext part")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        records = csv_lines.read_records(spark, str(tmp_path), "header")
+    assert sorted(records.collect()) == [(2, "sound"), (3, '"open'), (5_004, "next part")]
+
+
+@pytest.mark.parametrize("name, values", [("links", ("7", "7")), ("genome_scores", (7, 7.0))])
+def test_parts_of_one_name_in_several_folders_stay_apart(spark, tmp_path, name, values):
+    for week in (1, 2, 10):
+        folder = tmp_path / SOURCE_FILES[name].file_name / f"week={week}"
+        folder.mkdir(parents=True)
+        (folder / "part-0.csv").write_text(",".join(SOURCE_FILES[name].header) + f"\n{week},7,7\n\n")
+    rows = [(line_no, int(week), *rest) for line_no, week, *rest in rows_of(source(spark, tmp_path, name))]
+    assert rows == [(2, 1, *values), (4, 2, *values), (6, 10, *values)]
+
+
+def test_a_numeric_file_is_written_once_and_its_text_is_never_shuffled(spark, tmp_path, no_broadcast, monkeypatch):
+    written = []
+    monkeypatch.setattr(csv_lines, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    monkeypatch.setattr(csv_files, "materialize_result", None)
+    content = "movieId,tagId,relevance\r\n" + "".join(f"{movie},1,0.5\r\n" for movie in range(300))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert rows_of(source(spark, tmp_path, "genome_scores", content)) == [(n + 2, n, 1, 0.5) for n in range(300)]
+    parsed, splits = written
+    assert "Exchange" not in physical_plan(parsed) and not {"text", "csv_text"} & {*parsed.columns, *splits.columns}
+
+
+def test_an_extract_is_described_column_by_column(spark, empty_data, tmp_path):
+    dump = write_csv_dump(empty_data, tmp_path)
+    (tmp_path / "links.csv").write_text("movieId,imdbId,tmdbId\n7,007,NA\n7.0,7,\nx7,é,1\n", encoding="utf-8")
+    figures = {row[:2]: row[2:] for row in describe_extract(extract(spark, dump).tables).collect()}
+    assert len(figures) == 19
+    assert [figures["links.csv", name] for name in SOURCE_FILES["links"].header] == [
+        (3, 1, 1, None),
+        (3, 0, 3, 5),
+        (3, 2, 1, 1),
+    ]
+    assert figures["tags.csv", "tag"] == (0, 0, 0, 0)
+
+
 def test_columns_are_bound_by_name(spark, tmp_path):
     content = '\ufefftimestamp,note,"rating",movieId,userId\n7,"a\nb", 4.5e0 ,"2",NA\n'
     assert rows_of(source(spark, tmp_path, "ratings", content)) == [(2, None, 2, 4.5, 7)]
@@ -88,8 +143,7 @@ def test_part_files_count_as_one_file_in_natural_order(spark, tmp_path):
     "record, reason",
     [("1,x7,a,3", "bad_number"), ("1,2,a", "field_count"), ('1,2,"a"b,3', "quoting"), ('1,2,"open,3', "quoting")],
 )
-def test_a_faulty_record_is_located(spark, tmp_path, monkeypatch, record, reason):
-    monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 4)
+def test_a_faulty_record_is_located(spark, tmp_path, record, reason):
     verdict = source(spark, tmp_path, "tags", "\n".join([TAG_HEADER, "1,2,a,3", record, *["1,2,a,3"] * 10])).check()
     assert (verdict.status, verdict.row_count) == ("malformed", None)
     assert f"{reason} on line 3" in verdict.detail

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from screentally.functions import ratings
 from screentally.operators.frames import union_all
 from screentally.operators.joins import RepeatedLookupJoin
-from screentally.storage.scratch import materialize
+from screentally.storage.scratch import materialize, release, supersede
 from screentally.tables import Tables
 
 
@@ -25,7 +25,7 @@ def fit_effects(tables: Tables, iterations: int = 10, damping: float = 10.0) ->
 
     def refit(with_other_effect: DataFrame, key: str) -> DataFrame:
         count = F.col("total_ratings")
-        return materialize(
+        return (
             with_other_effect.groupBy(key)
             .agg(*ratings.summed_totals(), F.sum(count * (global_mean + F.col("effect"))).alias("expected"))
             .withColumn("effect", (F.col("tenths") / 10 - F.col("expected")) / (count + damping))
@@ -34,10 +34,12 @@ def fit_effects(tables: Tables, iterations: int = 10, damping: float = 10.0) ->
 
     with RepeatedLookupJoin(pairs, ["user_id"]) as by_user, RepeatedLookupJoin(pairs, ["movie_id"]) as by_movie:
         with_user_effect = pairs.withColumn("effect", F.lit(0.0))
+        movies = users = None
         for _ in range(iterations):
-            movies = refit(with_user_effect, "movie_id")
-            users = refit(by_movie.join(movies.select("movie_id", "effect")), "user_id")
+            movies = supersede(movies, refit(with_user_effect, "movie_id"))
+            users = supersede(users, refit(by_movie.join(movies.select("movie_id", "effect")), "user_id"))
             with_user_effect = by_user.join(users.select("user_id", "effect"))
+    release(pairs)
 
     return union_all(
         fitted.select(

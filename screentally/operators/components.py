@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screentally.operators.joins import join_lookup
-from screentally.storage.scratch import materialize
+from screentally.storage.scratch import materialize, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low").distinct()
     )
     while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = supersede(edges, _large_star(edges))
+        edges = supersede(edges, _small_star(edges))
     centres = edges.select("low", F.col("low").alias("component")).distinct()
     return edges.union(centres).toDF("node", "component")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from screentally.operators.frames import small_frame
 from screentally.session import shuffle_partitions
+from screentally.storage.scratch import materialize
 
 # The share of rows that is looked at to find hot keys. It affects the balance of a join, never its result.
 PROBE_FRACTION = 0.02
@@ -27,8 +28,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``facts`` to ``lookup`` (inner, left, semi or anti) without sending a hot key to a single task."""
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
+    """Join ``facts`` to ``lookup`` (inner, left, semi or anti) without sending a hot key to a single task.
+
+    Looking for hot keys reads the facts a second time, so ``costly`` ones are then saved instead of computed twice.
+    """
+    if costly and not fits_broadcast(lookup):
+        facts = materialize(facts)
     return LookupJoin(facts, key).join(lookup, how)
 
 
@@ -55,7 +63,8 @@ class LookupJoin:
 
     def _dealt_facts(self) -> DataFrame:
         # The piece is a hash of the row and not a random number, so a retried task deals its rows the same way.
-        piece = F.pmod(F.xxhash64(*self._facts.columns), F.col("_pieces"))
+        hashable = [name for name, kind in self._facts.dtypes if "map<" not in kind and "variant" not in kind]
+        piece = F.pmod(F.xxhash64(*hashable), F.col("_pieces"))
         return self._with_pieces(self._facts).withColumn("_piece", piece).drop("_pieces")
 
     def _with_pieces(self, rows: DataFrame) -> DataFrame:

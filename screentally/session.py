@@ -24,7 +24,10 @@ SETTINGS = {
 
 
 def build_session(extra_settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or start a session. No exact result of this library depends on a session setting."""
+    """Get or start a session. No exact result of this library depends on a session setting.
+
+    Name a folder for intermediate tables in ``spark.checkpoint.dir``.
+    """
     return SparkSession.builder.appName("screentally").config(map={**SETTINGS, **(extra_settings or {})}).getOrCreate()
 
 

@@ -81,8 +81,9 @@ def release(table: DataFrame) -> None:
         folder.remove()
 
 
-def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
-    """One step of a loop: :func:`materialize` ``rows``, then :func:`release` the table of the step before."""
+def supersede(old: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """One step of a loop: :func:`materialize` ``rows``, then :func:`release` the table of the step before, if any."""
     new = materialize(rows)
-    release(old)
+    if old is not None:
+        release(old)
     return new

@@ -21,9 +21,18 @@ def clean_genome_tags(raw_genome_tags: DataFrame) -> DataFrame:
 
 def clean_genome_scores(raw_scores: DataFrame, movie_ids: DataFrame, tag_ids: DataFrame) -> DataFrame:
     """The distinct scores within range of known movies and descriptors. Two values for one cell both stay."""
+    return _first_valid(raw_scores, movie_ids, tag_ids, ["movie_id", "tag_id", "relevance"])
+
+
+def first_scores(raw_scores: DataFrame, movie_ids: DataFrame, tag_ids: DataFrame) -> DataFrame:
+    """The first of the cleaned scores of each cell, from one shuffle."""
+    return _first_valid(raw_scores, movie_ids, tag_ids, ["movie_id", "tag_id"])
+
+
+def _first_valid(raw_scores: DataFrame, movie_ids: DataFrame, tag_ids: DataFrame, key: list[str]) -> DataFrame:
     scores = raw_scores.where(F.col("relevance").between(*RELEVANCE_RANGE))
     scores = join_lookup(scores, tag_ids, ["tag_id"], "semi")
     scores = join_lookup(scores, movie_ids, ["movie_id"], "semi")
-    return keep_first(scores, ["movie_id", "tag_id", "relevance"]).select(
+    return keep_first(scores, key).select(
         "line_no", "movie_id", "tag_id", round_half_up(F.col("relevance"), 8).alias("relevance")
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentally.cleaning import activity, catalogue, genome
 from screentally.functions.genres import pack_genres
+from screentally.functions.times import to_epoch
 from screentally.operators.joins import join_lookup
 from screentally.sources.raw_tables import RawTables
 from screentally.tables import Tables
@@ -75,6 +76,15 @@ class CleanedTables(Tables):
     def ratings_with_genres(self) -> DataFrame:
         return activity.first_valid_ratings(join_lookup(self.raw["ratings"], self.genre_sets, ["movie_id"]))
 
+    @cached_property
+    def first_scores(self) -> DataFrame:
+        return genome.first_scores(self.raw["genome_scores"], self.movie_ids, self.genome_tags.select("tag_id"))
+
+    def ratings_since(self, start: Column) -> DataFrame:
+        # The time is part of the key by which ratings are deduplicated, so it may be tested first.
+        recent = self.raw["ratings"].where(F.col("epoch_s") >= to_epoch(start))
+        return activity.clean_ratings(recent, self.movie_ids).where(F.col("rating_date") >= start)
+
 
 def open_cleaned(spark: SparkSession, data_dir: str) -> CleanedTables:
     """The cleaned tables of a data folder."""

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screentally.functions.genres import per_genre
+from screentally.functions.genres import has_genre
+from screentally.model import KNOWN_GENRES
 from screentally.reports.genres import ALL_YEARS
 from screentally.tables import Tables
 
@@ -18,12 +19,29 @@ QUARTILE_ACCURACY = 2_000
 
 
 def reach_sketches(tables: Tables) -> DataFrame:
-    """Per genre and year: the exact number of ratings, and a HyperLogLog sketch of their users."""
-    rated = tables.ratings_with_genres.select("user_id", "genre_bits", F.year("rating_date").alias("rating_year"))
+    """Per genre and year: the exact number of ratings, and a HyperLogLog sketch of their users.
+
+    Ratings are reduced to one row per user and year first, and each year keeps its genres' sketches side by side. So
+    nothing is multiplied by genres until the end, and a task has few enough groups to aggregate without sorting.
+    """
+    counts = [f"ratings_{place}" for place in range(len(KNOWN_GENRES))]
+    per_user = tables.ratings_with_genres.groupBy("user_id", F.year("rating_date").alias("rating_year")).agg(
+        *(F.sum(has_genre(name)).alias(count) for name, count in zip(KNOWN_GENRES, counts, strict=True))
+    )
+    figures = (
+        F.struct(
+            F.lit(name).alias("genre_name"),
+            F.sum(count).alias("total_ratings"),
+            F.hll_sketch_agg(F.when(F.col(count) > 0, F.col("user_id")), REACH_PRECISION).alias("users"),
+        )
+        for name, count in zip(KNOWN_GENRES, counts, strict=True)
+    )
     return (
-        per_genre(rated)
-        .groupBy("genre_name", "rating_year")
-        .agg(F.count("*").alias("total_ratings"), F.hll_sketch_agg("user_id", REACH_PRECISION).alias("users"))
+        per_user.groupBy("rating_year")
+        .agg(F.array(*figures).alias("genres"))
+        .select("rating_year", F.inline("genres"))
+        .where(F.col("total_ratings") > 0)
+        .select("genre_name", "rating_year", "total_ratings", "users")
     )
 
 

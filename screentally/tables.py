@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.functions.genres import genre_bit
@@ -82,6 +82,10 @@ class Tables(Mapping[str, DataFrame]):
         """One relevance, as a double, per movie and descriptor: the one that comes first in its file."""
         return self._one_row_per_key("genome_scores").withColumn("relevance", F.col("relevance").cast("double"))
 
+    def ratings_since(self, start: Column) -> DataFrame:
+        """The ratings given at or after a wall time, filtered as they are read."""
+        return self.ratings.where(F.col("rating_date") >= start)
+
     def compute_once(self, *names: str) -> None:
         """Write the named tables or views out, so that the reports that follow share the work."""
         frames = {name: getattr(self, name) for name in names}

@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter at scale, and so would not show in any result."""
 
 import re
+from datetime import datetime
 
 import pytest
 
@@ -8,6 +9,8 @@ from screentally.analyses import ANALYSES
 from screentally.cleaning.transform import open_cleaned
 from screentally.plans.load import load_data_folder
 from screentally.plans.report_batch import standard_reports
+from screentally.quality.queries import transform_all
+from screentally.reports.trends import monthly_rating_volume
 from tests.support import executed_plan, physical_plan
 
 
@@ -45,3 +48,16 @@ def test_reports_read_only_the_columns_they_need(stored):
 def test_filters_reach_the_stored_files(stored, capsys, name, column):
     ANALYSES[name](stored).explain("formatted")
     assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({column},", capsys.readouterr().out)
+
+
+def test_the_monthly_cutoff_reaches_the_raw_files(spark, small_data, capsys):
+    monthly_rating_volume(open_cleaned(spark, small_data), datetime(2025, 1, 1)).explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(epoch_s,1577836800\)", capsys.readouterr().out)
+
+
+def test_the_score_matrix_is_shuffled_once(spark, small_data):
+    assert physical_plan(open_cleaned(spark, small_data).first_scores).count("hashpartitioning(movie_id") == 1
+
+
+def test_profiling_shuffles_the_ratings_only_to_clean_them(spark, small_data):
+    assert not re.search(r"hashpartitioning\([^)]*rating_date", physical_plan(transform_all(spark, small_data)))

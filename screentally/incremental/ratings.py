@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from screentally.cleaning.activity import convert_ratings, is_valid_rating
 from screentally.functions import ratings
-from screentally.functions.times import wall_time
+from screentally.functions.times import to_epoch, wall_time
 from screentally.operators.frames import small_frame
 from screentally.operators.joins import join_lookup
 from screentally.operators.ranking import top_per_group
@@ -41,7 +41,7 @@ class RatingStore:
 
     def __init__(self, folder: VersionedFolder):
         self.folder = folder
-        self._table = HistoryTable(folder, "ratings", _KEY)
+        self._table = HistoryTable(folder, "ratings", _KEY, to_epoch(F.col("rating_date")))
 
     def start(self, cleaned: DataFrame) -> None:
         """Store the cleaned dump, unless the table exists already."""
@@ -59,23 +59,19 @@ class RatingStore:
         """Append each delivery's valid, new ratings, oldest delivery first, and account for all its rows.
 
         ``movies`` comes from :func:`read_known_movies`. Each delivery is published by itself, but the stored table
-        is searched only once for all of them.
+        is searched only once for all of them, and only in the periods in which their ratings were given.
         """
         known = F.coalesce(F.col("known_since") <= F.col("delivered_at"), F.lit(False))
         judged = join_lookup(deliveries, movies, ["movie_id"], "left").withColumn("valid", is_valid_rating() & known)
         new = self._not_yet_stored(convert_ratings(judged.where("valid").select(*deliveries.columns)))
 
         tallies = judged.groupBy("delivered_at").agg(F.count("*"), F.count_if("valid")).collect()
-        inserted = _rows_per_delivery(new)
-        for delivered_at in sorted(inserted):
-            self._append(new.where(F.col("delivered_at") == wall_time(delivered_at)))
-
-        stored = _rows_per_delivery(self.read())
+        inserted = dict(new.groupBy("delivered_at").count().collect())
         report = []
         for delivered_at, received, valid in sorted(tallies):
-            added = inserted.get(delivered_at, 0)
-            table_rows = sum(rows for moment, rows in stored.items() if moment is None or moment <= delivered_at)
-            report.append((delivered_at, received, received - valid, valid - added, added, table_rows))
+            if added := inserted.get(delivered_at, 0):
+                self._append(new.where(F.col("delivered_at") == wall_time(delivered_at)))
+            report.append((delivered_at, received, received - valid, valid - added, added, self._table.size()))
         return small_frame(self.folder.spark, report, _REPORT)
 
     def update_summary(self) -> MovieSummary:
@@ -131,10 +127,6 @@ class MovieSummary:
         )
 
 
-def _rows_per_delivery(rows: DataFrame) -> dict[datetime | None, int]:
-    return dict(rows.groupBy("delivered_at").count().collect())
-
-
 def _combined(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy("movie_id").agg(
         *ratings.summed_totals(),

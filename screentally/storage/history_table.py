@@ -1,4 +1,4 @@
-"""An append-only table that can be searched by key without being shuffled."""
+"""An append-only table in which a delivery is looked up at a cost that follows the delivery."""
 
 from __future__ import annotations
 
@@ -6,71 +6,100 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from screentally.operators.frames import small_frame
 from screentally.operators.joins import fits_broadcast
 from screentally.session import lasting_partitions
 from screentally.storage.files import Location
 from screentally.storage.scratch import materialize
-from screentally.storage.versions import Draft, Version, VersionedFolder
+from screentally.storage.versions import Draft, VersionedFolder
+
+# Just over two years. Times lie in the years 1 to 9999, so there are fewer than 5,000 periods.
+PERIOD_SECONDS = 1 << 26
 
 
 class HistoryTable:
-    """A table to which each version of a folder adds rows, all bucketed alike by ``key``.
+    """A table to which versions of a folder add rows, in one folder per period of time and bucketed by ``key``.
 
-    Checking a delivery against years of history is a join. With the history bucketed, only the delivery moves.
-    No value of the key may hold more than a bounded number of rows. The first append fixes the number of buckets.
+    Checking a delivery against years of history is a join. It reads only the periods that the delivery touches, and
+    as these are bucketed, only the delivery moves. ``second`` is a row's time in epoch seconds, computed from the
+    key alone. The first append fixes the number of buckets. Each append notes the whole layout, so the latest says
+    all there is to know.
     """
 
-    def __init__(self, folder: VersionedFolder, name: str, key: Sequence[str]):
+    def __init__(self, folder: VersionedFolder, name: str, key: Sequence[str], second: Column):
         self._folder = folder
         self._name = name
         self._key = list(key)
-        self._note = f"{name}_buckets"
+        self._period = F.floor(second / PERIOD_SECONDS).alias("period")
 
     def read(self) -> DataFrame | None:
         """All published rows; None before the first append."""
-        return self._folder.read_appended(self._name)
+        layout = self._layout()
+        return self._read(layout, layout["parts"]) if layout else None
+
+    def size(self) -> int:
+        """The number of published rows, as counted in the files of each append."""
+        return layout["rows"] if (layout := self._layout()) else 0
 
     def append(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read from their files."""
-        spark = self._folder.spark
-        previous = next(self._versions(), None)
-        buckets = previous.notes[self._note] if previous else lasting_partitions(spark)
-        draft.notes[self._note] = buckets
-        writer = rows.repartition(buckets, *self._key).write.bucketBy(buckets, *self._key)
+        spark, location = self._folder.spark, draft.location / self._name
+        schema = rows.schema.toNullable().toDDL()
+        layout = self._layout() or {"buckets": lasting_partitions(spark), "schema": schema, "rows": 0, "parts": []}
+        dealt = rows.select("*", self._period).repartition(layout["buckets"], *self._key)
+        writer = dealt.write.partitionBy("period").bucketBy(layout["buckets"], *self._key)
         with _catalog_entry(spark) as table:
-            writer.saveAsTable(table, format="parquet", path=(draft.location / self._name).qualified())
-        return draft.add(self._name, rows.schema)
+            writer.saveAsTable(table, format="parquet", path=location.qualified())
+
+        periods = (int(name.removeprefix("period=")) for name in location.names() if name.startswith("period="))
+        parts = [[draft.number, period] for period in periods]
+        added = self._read(layout, parts)
+        draft.notes[self._name] = {**layout, "rows": layout["rows"] + added.count(), "parts": layout["parts"] + parts}
+        draft.declare(self._name, rows.schema)
+        return added
 
     def find(self, keys: DataFrame) -> DataFrame:
-        """The published rows with one of ``keys``, which must be distinct, from one scan of the table."""
-        rows, keys = self.read(), keys.select(*self._key)
-        if fits_broadcast(keys):
-            return materialize(rows.join(keys, self._key, "semi"))
-        with self._as_bucketed_table(rows) as bucketed:
+        """The published rows with one of ``keys``, which must be distinct. They are read twice, so pass saved ones."""
+        layout, keys = self._layout(), keys.select(*self._key)
+        touched = {period for (period,) in keys.select(self._period).distinct().collect()}
+        parts = [part for part in layout["parts"] if part[1] in touched]
+        if not parts or fits_broadcast(keys):
+            return materialize(self._read(layout, parts).join(keys, self._key, "semi"))
+        with self._as_bucketed_table(layout, parts) as bucketed:
             return materialize(bucketed.join(keys, self._key, "semi"))
 
-    def _versions(self) -> Iterator[Version]:
-        return (version for version in self._folder.history() if self._name in version.schemas)
+    def _layout(self) -> dict | None:
+        version = self._folder.latest_with(self._name)
+        return version.notes[self._name] if version else None
+
+    def _location(self, version: int, period: int) -> Location:
+        return self._folder.location_of(version) / f"{self._name}/period={period}"
+
+    def _read(self, layout: dict, parts: list[list[int]]) -> DataFrame:
+        spark = self._folder.spark
+        if not parts:
+            return small_frame(spark, [], layout["schema"])
+        return spark.read.schema(layout["schema"]).parquet(*(self._location(*part).uri for part in parts))
 
     @contextmanager
-    def _as_bucketed_table(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """The files as a catalog table with a partition per version, since only such a table can have buckets."""
+    def _as_bucketed_table(self, layout: dict, parts: list[list[int]]) -> Iterator[DataFrame]:
+        """The folders as the partitions of a catalog table, since only such a table can have buckets."""
         spark = self._folder.spark
-        versions = list(self._versions())
         partitions = (
-            f"PARTITION (_version = {version.number}) LOCATION {_quoted(version.location / self._name)}"
-            for version in versions
+            f"PARTITION (_part = {number}) LOCATION {_quoted(self._location(*part))}"
+            for number, part in enumerate(parts)
         )
         with _catalog_entry(spark) as table:
             spark.sql(
-                f"CREATE TABLE {table} ({rows.schema.toDDL()}, _version INT) USING parquet PARTITIONED BY (_version)"
-                f" CLUSTERED BY ({', '.join(self._key)}) INTO {versions[0].notes[self._note]} BUCKETS"
+                f"CREATE TABLE {table} ({layout['schema']}, _part INT) USING parquet PARTITIONED BY (_part)"
+                f" CLUSTERED BY ({', '.join(self._key)}) INTO {layout['buckets']} BUCKETS"
                 f" LOCATION {_quoted(self._folder.root / table)}"
             )
             spark.sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
-            yield spark.table(table).drop("_version")
+            yield spark.table(table).drop("_part")
 
 
 def _quoted(location: Location) -> str:

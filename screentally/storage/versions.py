@@ -28,17 +28,21 @@ MANIFEST = "_PUBLISHED.json"
 
 @dataclass(frozen=True)
 class Version:
-    """A published version: its tables' schemas, and the notes that its writer left."""
+    """A published version: its tables' schemas, and the notes that its writer left.
+
+    ``holders`` lists for every table the versions up to this one that have it, so that one manifest tells the history.
+    """
 
     number: int
     location: Location
     schemas: dict[str, dict]
     notes: dict[str, Any]
+    holders: dict[str, list[int]]
 
-    def read(self, table: str, *more: Version) -> DataFrame:
-        """The table in this version, together with the one of that name in ``more`` versions."""
+    def read(self, table: str, *more: Location) -> DataFrame:
+        """The table in this version, together with the one of that name in the folders of ``more`` versions."""
         reader = self.location.spark.read.schema(StructType.fromJson(self.schemas[table]))
-        return reader.parquet(*((version.location / table).uri for version in (self, *more)))
+        return reader.parquet(*(f"{location.uri}/{table}" for location in (self.location, *more)))
 
     def tables(self) -> dict[str, DataFrame]:
         return {table: self.read(table) for table in self.schemas}
@@ -47,28 +51,31 @@ class Version:
 class Draft:
     """A version being written. As a context manager it is published on success and discarded on failure."""
 
-    def __init__(self, location: NewFolder, number: int):
+    def __init__(self, location: NewFolder, number: int, holders: dict[str, list[int]]):
         self.location = location
         self.number = number
         self.notes: dict[str, Any] = {}
         self._schemas: dict[str, dict] = {}
+        self._holders = holders
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Add a table, and return it as read from its files."""
         rows.write.parquet((self.location / table).uri)
-        return self.add(table, rows.schema)
+        self.declare(table, rows.schema)
+        return self.location.spark.read.schema(rows.schema).parquet((self.location / table).uri)
 
-    def add(self, table: str, schema: StructType) -> DataFrame:
-        """Like :meth:`write`, for Parquet files that are in place already."""
+    def declare(self, table: str, schema: StructType) -> None:
+        """Add a table whose Parquet files are in place already."""
         self._schemas[table] = schema.jsonValue()
-        return self.location.spark.read.schema(schema).parquet((self.location / table).uri)
 
     def __enter__(self) -> Draft:
         return self
 
     def __exit__(self, error_type, *details) -> None:
         if error_type is None:
-            (self.location / MANIFEST).create_atomically(json.dumps({"notes": self.notes, "schemas": self._schemas}))
+            holders = self._holders | {table: [*self._holders.get(table, []), self.number] for table in self._schemas}
+            manifest = {"notes": self.notes, "schemas": self._schemas, "holders": holders}
+            (self.location / MANIFEST).create_atomically(json.dumps(manifest))
         else:
             self.location.remove()
 
@@ -81,20 +88,23 @@ class VersionedFolder:
         self.root = Location(spark, root)
 
     def draft(self) -> Draft:
-        number = max(self._numbers(), default=0) + 1
-        return Draft(NewFolder(self._location(number)), number)
+        number, latest = max(self._numbers(), default=0) + 1, self.latest()
+        return Draft(NewFolder(self.location_of(number)), number, latest.holders if latest else {})
 
     def history(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
-            location = self._location(number)
-            manifest = location / MANIFEST
-            if manifest.exists():
-                yield Version(number, location, **json.loads(manifest.read_text()))
+        return filter(None, map(self._version, sorted(self._numbers(), reverse=True)))
 
     def latest(self) -> Version | None:
         return next(self.history(), None)
 
+    def latest_with(self, table: str) -> Version | None:
+        """The latest version that has this table."""
+        latest = self.latest()
+        if latest is None or table in latest.schemas:
+            return latest
+        return self._version(latest.holders[table][-1]) if table in latest.holders else None
+
     def current(self) -> Version:
         """The latest version, which must exist."""
         version = self.latest()
@@ -109,14 +119,19 @@ class VersionedFolder:
 
     def read_appended(self, table: str) -> DataFrame | None:
         """A table to which versions add rows, as the union of them all; None if no version has it."""
-        versions = [version for version in self.history() if table in version.schemas]
-        return versions[0].read(table, *versions[1:]) if versions else None
+        latest = self.latest_with(table)
+        return latest.read(table, *map(self.location_of, latest.holders[table][:-1])) if latest else None
+
+    def location_of(self, number: int) -> Location:
+        return self.root / f"v{number:06d}"
 
     def _numbers(self) -> list[int]:
         return [int(name[1:]) for name in self.root.names() if re.fullmatch(r"v[0-9]{6,}", name)]
 
-    def _location(self, number: int) -> Location:
-        return self.root / f"v{number:06d}"
+    def _version(self, number: int) -> Version | None:
+        location = self.location_of(number)
+        manifest = location / MANIFEST
+        return Version(number, location, **json.loads(manifest.read_text())) if manifest.exists() else None
 
 
 def output_folder(spark: SparkSession, target: str | None = None) -> VersionedFolder:

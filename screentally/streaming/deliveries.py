@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from screentally.cleaning.transform import open_cleaned
 from screentally.incremental.ratings import read_known_movies
 from screentally.storage.versions import VersionedFolder
@@ -22,9 +24,13 @@ RATING_STREAMS = {
 def open_rating_stream(name: str, folder: VersionedFolder, inbox: str, data_dir: str) -> RatingStream:
     """One of ``RATING_STREAMS`` on ``inbox``, with the movies and any starting rows that it needs."""
     kind, spark = RATING_STREAMS[name], folder.spark
-    dump = open_cleaned(spark, data_dir)
-    movies = dump.genre_sets if kind is GenreSummary else read_known_movies(spark, data_dir).select("movie_id")
-    job = kind(folder, inbox, movies)
+
+    def read_movies() -> DataFrame:
+        if kind is GenreSummary:
+            return open_cleaned(spark, data_dir).genre_sets
+        return read_known_movies(spark, data_dir).select("movie_id")
+
+    job = kind(folder, inbox, read_movies)
     if isinstance(job, CurrentRatings):
-        job.seed(dump.ratings)
+        job.seed(open_cleaned(spark, data_dir).ratings)
     return job

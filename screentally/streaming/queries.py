@@ -6,51 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screentally.cleaning.transform import open_cleaned
 from screentally.sources.raw_tables import read_deliveries
-from screentally.storage.scratch import scratch_folder
 from screentally.storage.versions import output_folder
 from screentally.streaming.backfill import backfill
 from screentally.streaming.deliveries import open_rating_stream
 from screentally.streaming.tag_matches import TagRatingMatches
 
 
-def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The table to which every delivered, cleaned rating was appended exactly once."""
-    return _backfill_ratings("ingest", spark, data_dir)
+    return _backfill_ratings("ingest", spark, data_dir, target)
 
 
-def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each user's current rating of each movie: the dump with the deliveries upserted."""
-    return _backfill_ratings("current", spark, data_dir)
+    return _backfill_ratings("current", spark, data_dir, target)
 
 
-def stream_genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_genre_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The running figures per genre of the delivered ratings, for the movies of the dump."""
-    return _backfill_ratings("genres", spark, data_dir)
+    return _backfill_ratings("genres", spark, data_dir, target)
 
 
-def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_volume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The delivered ratings per day on which they were given, with those over 14 days late counted apart."""
-    return _backfill_ratings("daily", spark, data_dir)
+    return _backfill_ratings("daily", spark, data_dir, target)
 
 
-def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trending_movies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The ten most rated movies of every sliding week."""
-    return _backfill_ratings("trending", spark, data_dir)
+    return _backfill_ratings("trending", spark, data_dir, target)
 
 
-def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rating_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each user's sittings: runs of delivered ratings with no pause of over half an hour."""
-    return _backfill_ratings("sessions", spark, data_dir)
+    return _backfill_ratings("sessions", spark, data_dir, target)
 
 
-def stream_tag_rating_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tag_rating_matches(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every tag with each rating that its user gave the movie within an hour, from the dump as two streams."""
     tables = open_cleaned(spark, data_dir)
-    tag_inbox, rating_inbox = scratch_folder(spark).uri, scratch_folder(spark).uri
-    job = TagRatingMatches(output_folder(spark), tag_inbox, rating_inbox, tables.movie_ids)
+    folder = output_folder(spark, target)
+    tag_inbox, rating_inbox = (folder.root / "tag-inbox").uri, (folder.root / "inbox").uri
+    job = TagRatingMatches(folder, tag_inbox, rating_inbox, lambda: tables.movie_ids)
     return backfill(job, {tag_inbox: tables.raw["tags"], rating_inbox: tables.raw["ratings"]}, "line_no")
 
 
-def _backfill_ratings(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    job = open_rating_stream(name, output_folder(spark), scratch_folder(spark).uri, data_dir)
+def _backfill_ratings(name: str, spark: SparkSession, data_dir: str, target: str | None) -> DataFrame:
+    folder = output_folder(spark, target)
+    job = open_rating_stream(name, folder, (folder.root / "inbox").uri, data_dir)
     return backfill(job, {job.inbox: read_deliveries(spark, data_dir, "ratings")}, "delivered_at")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -30,13 +31,14 @@ def is_late() -> Column:
 class RatingStream(StreamJob):
     """A job on the cleaned ratings that arrive as Parquet files in ``inbox``, a whole delivery at a time.
 
-    ``movies`` has one row per known ``movie_id``. Any further columns are added to that movie's ratings.
+    ``read_movies`` gives one row per known ``movie_id``, and any further columns are added to that movie's ratings.
+    It is called for every batch, so that a running job knows the movies that were delivered since it started.
     """
 
-    def __init__(self, folder: VersionedFolder, inbox: str, movies: DataFrame):
+    def __init__(self, folder: VersionedFolder, inbox: str, read_movies: Callable[[], DataFrame]):
         super().__init__(folder)
         self.inbox = inbox
-        self._movies = movies
+        self._read_movies = read_movies
 
     @abstractmethod
     def take_in(self, ratings: DataFrame, draft: Draft) -> None:
@@ -47,7 +49,7 @@ class RatingStream(StreamJob):
         return first_arrivals(delivered.where(has_rating_key()), RATING_KEY, ["delivered_at", "line_no"])
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        self.take_in(convert_ratings(join_lookup(batch, self._movies, ["movie_id"])), draft)
+        self.take_in(convert_ratings(join_lookup(batch, self._read_movies(), ["movie_id"])), draft)
 
 
 class IngestRatings(RatingStream):

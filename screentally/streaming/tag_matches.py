@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from screentally.model import RATING_KEY, SOURCE_FILES, TAG_KEY
 from screentally.operators.dedup import keep_first
 from screentally.operators.joins import join_lookup
 from screentally.storage.history_table import HistoryTable
+from screentally.storage.scratch import materialize
 from screentally.storage.versions import Draft, VersionedFolder
 from screentally.streaming.job import StreamJob, read_inbox
 
@@ -25,14 +28,18 @@ class TagRatingMatches(StreamJob):
     state store, so the first arrivals are kept as tables, which serve to find both repeats and partners.
 
     The join key includes a two-hour slot, and a tag looks in the two slots that its range touches. So a long
-    history of one user and movie is spread over tasks and never compared pair by pair.
+    history of one user and movie is spread over tasks and never compared pair by pair. A batch reads only the
+    periods that it touches, and shuffles no stored row outside its own slots.
     """
 
-    def __init__(self, folder: VersionedFolder, tag_inbox: str, rating_inbox: str, movie_ids: DataFrame):
+    def __init__(
+        self, folder: VersionedFolder, tag_inbox: str, rating_inbox: str, read_movie_ids: Callable[[], DataFrame]
+    ):
         super().__init__(folder)
         self._inboxes = {"tags": tag_inbox, "ratings": rating_inbox}
-        self._movie_ids = movie_ids
-        self._ratings = HistoryTable(folder, "ratings", _SLOT_KEY)
+        self._read_movie_ids = read_movie_ids
+        slot_start = F.col("slot") * (2 * MAX_SECONDS_APART)
+        self._tags, self._ratings = (HistoryTable(folder, name, _SLOT_KEY, slot_start) for name in self._inboxes)
 
     def arrivals(self) -> DataFrame:
         tags, ratings = (
@@ -42,19 +49,18 @@ class TagRatingMatches(StreamJob):
         return events.where(has_rating_key())
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        known = join_lookup(batch, self._movie_ids, ["movie_id"], "semi")
+        known = join_lookup(batch, self._read_movie_ids(), ["movie_id"], "semi").withColumn("slot", _slot(0))
         sent_tags = known.where(F.col("tag").isNotNull()).drop("rating")
-        sent_ratings = known.where(F.col("tag").isNull()).drop("tag").withColumn("slot", _slot(0))
+        sent_ratings = known.where(F.col("tag").isNull()).drop("tag")
         tags, ratings = keep_first(sent_tags, TAG_KEY), keep_first(sent_ratings, RATING_KEY)
 
-        earlier_tags = self.folder.read_appended("tags")
-        if earlier_tags is None:
+        if self.folder.latest() is None:
             earlier_tags, earlier_ratings = tags.limit(0), ratings.limit(0)
         else:
-            slots = _in_both_slots(sent_tags).select(*_SLOT_KEY).union(sent_ratings.select(*_SLOT_KEY))
-            earlier_ratings = self._ratings.find(slots.distinct())
+            slots = materialize(_in_both_slots(known).select(*_SLOT_KEY).distinct())
+            earlier_tags, earlier_ratings = self._tags.find(slots), self._ratings.find(slots)
 
-        tags = draft.write("tags", tags.join(earlier_tags, list(TAG_KEY), "anti"))
+        tags = self._tags.append(draft, tags.join(earlier_tags, list(TAG_KEY), "anti"))
         ratings = self._ratings.append(draft, ratings.join(earlier_ratings, list(RATING_KEY), "anti"))
         draft.write("matches", _pairs(earlier_tags.unionByName(tags), ratings).union(_pairs(tags, earlier_ratings)))
 
@@ -71,11 +77,11 @@ def _in_both_slots(raw_tags: DataFrame) -> DataFrame:
 
 
 def _pairs(raw_tags: DataFrame, raw_ratings: DataFrame) -> DataFrame:
-    """Clean both sides and pair them. A slot with very many tags is left to Spark's adaptive skew join."""
+    """Clean both sides and pair them. A slot has at most one rating a second, but may have any number of tags."""
     tags = convert_tags(_in_both_slots(raw_tags)).withColumnRenamed("line_no", "tag_line_no")
     ratings = convert_ratings(raw_ratings).withColumnRenamed("line_no", "rating_line_no")
     return (
-        tags.join(ratings, _SLOT_KEY)
+        join_lookup(tags, ratings, _SLOT_KEY)
         .withColumn("seconds_after", (F.col("tag_date") - F.col("rating_date")).cast("bigint"))
         .where(F.abs("seconds_after") <= MAX_SECONDS_APART)
         .select("tag_line_no", "rating_line_no", "user_id", "movie_id", "tag", "rating", "seconds_after")

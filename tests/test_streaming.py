@@ -49,7 +49,7 @@ def inbox(tmp_path):
 @pytest.fixture
 def new_job(spark, inbox, tmp_path):
     movies = spark.range(1, 2).toDF("movie_id")
-    return lambda kind: kind(VersionedFolder(spark, str(tmp_path / "out")), str(inbox.path), movies)
+    return lambda kind: kind(VersionedFolder(spark, str(tmp_path / "out")), str(inbox.path), lambda: movies)
 
 
 def test_the_first_arrival_decides_in_a_running_query(spark, inbox, new_job):
@@ -66,6 +66,23 @@ def test_the_first_arrival_decides_in_a_running_query(spark, inbox, new_job):
     assert not set(STATE_SETTINGS) & set(spark.conf.getAll)
 
 
+def test_a_running_query_knows_a_movie_that_was_delivered_after_it_started(spark, inbox, tmp_path):
+    write_table(tmp_path / "raw_movies.parquet", SCHEMAS["raw_movies"], numbered((2, "Old", "War")))
+    write_table(tmp_path / "weekly_movies.parquet" / "first.parquet", SCHEMAS["weekly_movies"], [])
+    inbox.deliver((1, 1.0, 0))
+    job = open_rating_stream("ingest", VersionedFolder(spark, str(tmp_path / "out")), str(inbox.path), str(tmp_path))
+    query = job.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        new_movie = numbered((1, "New", "War", SUNDAY))
+        write_table(tmp_path / "weekly_movies.parquet" / "second.parquet", SCHEMAS["weekly_movies"], new_movie)
+        inbox.deliver((2, 2.0, 0))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.result().select("user_id", "movie_id")) == [(2, 1)]
+
+
 class StopsBeforePublishing(DailyVolume):
     def apply(self, batch, draft):
         super().apply(batch, draft)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screentally.models.descriptors import descriptor_profiles, sum_of_squares
-from screentally.operators.frames import small_frame
+from screentally.functions.sparse import to_ml_vector
+from screentally.models.descriptors import descriptor_profiles
+from screentally.operators.joins import join_lookup
 from screentally.operators.sampling import DEFAULT_SEED
 from screentally.session import run_together
 from screentally.storage.scratch import materialize
@@ -24,7 +25,8 @@ def cluster_movies(tables: Tables, k: int = 10, seed: int = DEFAULT_SEED) -> Dat
 
     There are ``k`` non-empty clusters, or one per distinct profile if those are fewer.
     """
-    profiles = materialize(descriptor_profiles(tables))
+    profiles, width = descriptor_profiles(tables.first_scores)
+    profiles = materialize(profiles.withColumn("features", to_ml_vector(F.col("profile"), width)))
     clustered = profiles.withColumn("cluster_id", F.lit(0)) if profiles.isEmpty() else _k_means(profiles, k, seed)
     measured, used = _measure(clustered)
     # k-means can leave a cluster empty. It then takes the profile that fits its own cluster worst.
@@ -32,7 +34,7 @@ def cluster_movies(tables: Tables, k: int = 10, seed: int = DEFAULT_SEED) -> Dat
         misfit = _worst_fit(measured)
         if misfit is None:
             break
-        moved = F.when(F.col("profile") == F.lit(misfit.profile), vacant).otherwise(F.col("cluster_id"))
+        moved = F.when(F.to_json("profile") == misfit, vacant).otherwise(F.col("cluster_id"))
         clustered = clustered.withColumn("cluster_id", moved)
         measured, used = _measure(clustered)
     return measured.select("movie_id", "cluster_id", "cluster_size", "squared_distance")
@@ -40,27 +42,36 @@ def cluster_movies(tables: Tables, k: int = 10, seed: int = DEFAULT_SEED) -> Dat
 
 def _k_means(profiles: DataFrame, k: int, seed: int) -> DataFrame:
     """Add the ``cluster_id`` of the tightest of several fits."""
-    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     models = run_together(
         profiles.sparkSession,
-        lambda start: KMeans(k=k, seed=seed + start, predictionCol="cluster_id").fit(points),
+        lambda start: KMeans(k=k, seed=seed + start, predictionCol="cluster_id").fit(profiles),
         range(STARTS),
     )
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    return best.transform(profiles)
 
 
-def _worst_fit(measured: DataFrame) -> Row | None:
-    """The movie farthest from its cluster's mean, in a cluster that has other profiles too."""
+def _worst_fit(measured: DataFrame) -> str | None:
+    """As JSON, the profile farthest from its cluster's mean, in a cluster that has other profiles too."""
     mixed = measured.groupBy("cluster_id").agg((F.min("profile") != F.max("profile")).alias("mixed")).where("mixed")
-    return measured.join(F.broadcast(mixed), "cluster_id").orderBy(F.desc("squared_distance"), "movie_id").first()
+    worst = measured.join(F.broadcast(mixed), "cluster_id").orderBy(F.desc("squared_distance"), "movie_id").limit(1)
+    return worst.agg(F.first(F.to_json("profile"))).first()[0]
 
 
 def _measure(clustered: DataFrame) -> tuple[DataFrame, set[int]]:
     """Add ``cluster_size`` and ``squared_distance``; also returns the clusters that have members."""
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("profile"))))
-    means = clustered.groupBy("cluster_id").agg(F.count("*"), mean).collect()
-    centres = small_frame(clustered.sparkSession, means, "cluster_id int, cluster_size bigint, centre array<double>")
-    distance = sum_of_squares(F.zip_with("profile", "centre", lambda x, centre: x - centre))
-    measured = clustered.join(F.broadcast(centres), "cluster_id").withColumn("squared_distance", distance)
-    return measured, {row.cluster_id for row in means}
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
+    centres = materialize(
+        clustered.groupBy("cluster_id")
+        .agg(F.count("*").alias("cluster_size"), mean.alias("centre"))
+        .withColumn("from_zero", F.aggregate("centre", F.lit(0.0), lambda total, x: total + x * x))
+    )
+    # Each listed score x replaces the c² that a zero would add by (x - c)².
+    distance = F.aggregate(
+        "profile",
+        F.col("from_zero"),
+        lambda total, cell: total + cell["value"] * (cell["value"] - 2 * F.get("centre", cell["place"].cast("int"))),
+    )
+    measured = join_lookup(clustered, centres, ["cluster_id"])
+    used = {cluster_id for (cluster_id,) in centres.select("cluster_id").collect()}
+    return measured.withColumn("squared_distance", F.greatest(distance, F.lit(0.0))), used

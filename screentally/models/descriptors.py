@@ -1,46 +1,22 @@
-"""A movie's descriptor profile: its relevance for every descriptor of the dictionary, as one vector."""
+"""A movie's descriptor profile: its relevance for every descriptor, as one sparse vector."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screentally.operators.frames import small_frame
-from screentally.tables import Tables
+from screentally.functions.sparse import collect_vector
+from screentally.operators.joins import join_lookup
+from screentally.operators.ranking import number_rows
+from screentally.storage.scratch import materialize
 
-# Profiles are dense, which suits a curated dictionary and not an open vocabulary.
-MAX_DESCRIPTORS = 20_000
 
+def descriptor_profiles(scores: DataFrame) -> tuple[DataFrame, int]:
+    """``movie_id, profile`` for every movie in ``scores``, and the number of places that a profile has.
 
-def descriptor_profiles(tables: Tables, scores: DataFrame | None = None) -> DataFrame:
-    """``movie_id, profile`` for every movie in ``scores``, by default all of them.
-
-    A profile is in the order of ``tag_id``, with 0 where the movie has no score.
+    The places are the scored descriptors, numbered from 0. A profile lists only the scores that are not 0.
     """
-    scores = tables.first_scores if scores is None else scores
-    ids = sorted(row.tag_id for row in tables.genome_tags.select("tag_id").take(MAX_DESCRIPTORS + 1))
-    if len(ids) > MAX_DESCRIPTORS:
-        raise ValueError(f"descriptor profiles support at most {MAX_DESCRIPTORS} descriptors")
-    places = small_frame(tables.genome_tags.sparkSession, enumerate(ids), "place int, tag_id bigint")
-
-    def after_gap(score: Column, index: Column) -> Column:
-        gap = score["place"] - F.coalesce(F.get("scores", index - 1)["place"], F.lit(-1)) - 1
-        return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(score["relevance"]))
-
-    tail = F.array_repeat(F.lit(0.0), len(ids) - 1 - F.array_max("scores.place"))
-    return (
-        scores.join(F.broadcast(places), "tag_id")
-        .groupBy("movie_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "relevance"))).alias("scores"))
-        .select("movie_id", F.concat(F.flatten(F.transform("scores", after_gap)), tail).alias("profile"))
-    )
-
-
-def sum_of_squares(vector: Column) -> Column:
-    return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x)
-
-
-def unit_vector(vector: Column) -> Column:
-    """The vector scaled to length 1. Inside the lambda, its length would be computed anew for each element."""
-    lengths = F.array_repeat(F.sqrt(sum_of_squares(vector)), F.size(vector))
-    return F.zip_with(vector, lengths, lambda x, length: x / length)
+    scores = materialize(scores.select("movie_id", "tag_id", "relevance"))
+    places = materialize(number_rows(scores.select("tag_id").distinct(), "tag_id", "number"))
+    profile = collect_vector(F.col("number") - 1, F.col("relevance")).alias("profile")
+    return join_lookup(scores, places, ["tag_id"]).groupBy("movie_id").agg(profile), places.count()

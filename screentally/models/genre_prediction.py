@@ -6,8 +6,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from screentally.functions.genres import has_genre
 from screentally.model import KNOWN_GENRES, NO_GENRE
 from screentally.models.descriptors import descriptor_profiles
 from screentally.operators import kernels
+from screentally.operators.least_squares import fit_ridge
 from screentally.storage.scratch import materialize
 from screentally.tables import Tables
 
@@ -25,35 +24,27 @@ REAL_GENRES = tuple(name for name in KNOWN_GENRES if name != NO_GENRE)
 class GenreModel:
     """One linear discriminant per genre: its log odds are ``profile @ weights + intercepts``.
 
-    All discriminants follow from one covariance matrix of profiles and labels. So fitting takes a fixed number of
-    scans, where a logistic regression would take dozens for each genre.
+    All discriminants follow from one least-squares fit of the labels, whose passes over the movies they share.
     """
 
-    weights: np.ndarray | None
+    weights: np.ndarray
     intercepts: np.ndarray
 
     @classmethod
-    def fit(cls, movies: DataFrame, ridge: float = 1.0) -> GenreModel:
-        """Fit to rows of ``profile`` and ``labels``, a 0 or 1 for each real genre."""
-        rows = movies.select(array_to_vector(F.concat("profile", "labels")).alias("row"))
-        count = rows.count()
+    def fit(cls, movies: DataFrame, width: int, ridge: float = 1.0) -> GenreModel:
+        """Fit to rows of a sparse ``profile`` with ``width`` places and ``labels``, a 0 or 1 for each real genre."""
+        count, genres = movies.count(), len(REAL_GENRES)
         if count < 2:
-            return cls(None, np.full(len(REAL_GENRES), -np.log(len(REAL_GENRES) - 1)))
-        summary = rows.agg(Summarizer.metrics("mean", "std").summary(F.col("row"))).first()[0]
-        mean, deviation = (vector.toArray() for vector in summary)
-        correlation = np.nan_to_num(Correlation.corr(rows, "row").first()[0].toArray())
-        scatter = correlation * np.outer(deviation, deviation) * (count - 1)
-
-        width = len(mean) - len(REAL_GENRES)
-        with_labels = scatter[:width, width:]
-        slopes = np.linalg.solve(scatter[:width, :width] + ridge * np.eye(width), with_labels)
+            return cls(np.zeros((width, genres)), np.full(genres, -np.log(genres - 1)))
+        rows = movies.select("profile", "labels").toDF("vector", "targets")
+        slopes, with_labels, mean, share = fit_ridge(rows, width, genres, ridge)
         # A label's least-squares fit points in its discriminant's direction. What is left is to scale it by the
         # variance that the fit does not explain, and to centre it between the two classes.
-        share = np.clip(mean[width:], 0.5 / count, 1 - 0.5 / count)
+        share = np.clip(share, 0.5 / count, 1 - 0.5 / count)
         variance = share * (1 - share)
         explained = (slopes * with_labels).sum(axis=0) / (count * variance)
         unexplained = variance * (1 - explained)
-        midpoint = mean[:width] @ slopes + explained * (0.5 - share)
+        midpoint = mean @ slopes + explained * (0.5 - share)
         return cls(slopes / unexplained, np.log(share / (1 - share)) - midpoint / unexplained)
 
     def predict(self, movies: DataFrame) -> DataFrame:
@@ -61,7 +52,7 @@ class GenreModel:
         weights, intercepts = self.weights, self.intercepts
 
         def probabilities(profiles: pa.Array) -> pa.Array:
-            evidence = np.zeros((len(profiles), 1)) if weights is None else kernels.to_matrix(profiles) @ weights
+            evidence = kernels.SparseRows.of(profiles).times(weights)
             return kernels.to_vectors(0.5 + 0.5 * np.tanh((evidence + intercepts) / 2))
 
         return movies.withColumn("probabilities", F.arrow_udf(probabilities, "array<double>")("profile"))
@@ -73,9 +64,9 @@ def predict_genres(tables: Tables, hold_out_every: int = 5) -> DataFrame:
     A labelled movie is held out if its line number is a multiple of ``hold_out_every``; the others train the model.
     """
     labels = F.array(*(has_genre(name).cast("double") for name in REAL_GENRES))
+    profiles, width = descriptor_profiles(tables.first_scores)
     movies = materialize(
-        descriptor_profiles(tables)
-        .join(tables.genre_sets, "movie_id")
+        profiles.join(tables.genre_sets, "movie_id")
         .join(tables.movies, "movie_id")
         .select("movie_id", "line_no", "profile", labels.alias("labels"))
     )
@@ -83,7 +74,7 @@ def predict_genres(tables: Tables, hold_out_every: int = 5) -> DataFrame:
     trains = labelled & (F.col("line_no") % hold_out_every != 0)
     place = F.col("place")
     return (
-        GenreModel.fit(movies.where(trains))
+        GenreModel.fit(movies.where(trains), width)
         .predict(movies.where(~trains))
         .select("movie_id", "labels", F.posexplode("probabilities").alias("place", "probability"))
         .select(

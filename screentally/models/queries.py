@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from screentally.cleaning.transform import open_cleaned
-from screentally.models import clusters, effects, genre_prediction, recommend, related, tastes
+from screentally.models import clusters, descriptor_prediction, effects, genre_prediction, recommend, related, tastes
 from screentally.operators.frames import small_frame
+from screentally.storage.scratch import materialize_result
 from screentally.storage.versions import output_folder
 
 
@@ -52,3 +53,12 @@ def cluster_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre probabilities for the scored movies without genres, and for a held-out fifth of the others."""
     return genre_prediction.predict_genres(open_cleaned(spark, data_dir))
+
+
+def predict_descriptor_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Estimate the scores of unscored movies, which are stored in ``target``, and of a held-out fifth of the others."""
+    tables = open_cleaned(spark, data_dir)
+    predicted = materialize_result(spark, lambda: descriptor_prediction.predict_descriptor_scores(tables))
+    unscored = predicted.where(~predicted.is_scored).select("movie_id", "tag_id", "prediction")
+    output_folder(spark, target).replace("predicted_scores", unscored)
+    return predicted.drop("is_scored")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screentally.functions.sparse import collect_vector, unit_vector
 from screentally.functions.text import lower_case
-from screentally.models.descriptors import descriptor_profiles, unit_vector
 from screentally.operators.components import connected_components
 from screentally.operators.joins import join_lookup
 from screentally.operators.neighbours import nearest_neighbours
-from screentally.operators.overlap import overlapping_sets
+from screentally.operators.overlap import most_similar_sets
 from screentally.operators.ranking import top_per_group
 from screentally.storage.scratch import materialize
 from screentally.tables import Tables
@@ -30,21 +30,18 @@ def co_liked_movies(tables: Tables, min_shared: int = 20, k: int = 10) -> DataFr
         .where(F.col("latest") >= LIKED)
         .drop("latest")
     )
-    shared = F.col("shared")
-    related = overlapping_sets(fans, min_shared).select(
-        F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("movie_id", "other_movie_id"),
-        shared.alias("shared_fans"),
-        (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity"),
-    )
-    return top_per_group(related, ["movie_id"], [F.desc("similarity"), "other_movie_id"], k, "neighbour_rank").select(
-        "movie_id", "neighbour_rank", "other_movie_id", "shared_fans", "similarity"
-    )
+    related = most_similar_sets(fans, min_shared, k)
+    return related.toDF("movie_id", "neighbour_rank", "other_movie_id", "shared_fans", "similarity")
 
 
 def similar_movies(tables: Tables, k: int = 10) -> DataFrame:
     """For each movie with a score above 0, those with nearly the most similar descriptor profiles, by cosine."""
-    profiles = descriptor_profiles(tables, tables.first_scores.where(F.col("relevance") > 0))
-    points = profiles.select(F.col("movie_id").alias("id"), unit_vector(F.col("profile")).alias("vector"))
+    points = (
+        tables.first_scores.where(F.col("relevance") > 0)
+        .groupBy(F.col("movie_id").alias("id"))
+        .agg(collect_vector(F.col("tag_id"), F.col("relevance")).alias("vector"))
+        .withColumn("vector", unit_vector(F.col("vector")))
+    )
     return nearest_neighbours(points, k).toDF("movie_id", "other_movie_id", "similarity", "neighbour_rank")
 
 

@@ -1,48 +1,48 @@
 """Approximate nearest neighbours by cosine, for every point of a table.
 
 The points are divided into cells by k-means, and cells that are still crowded are divided again. Each point is
-then compared only with the members of the few cells whose centres are closest to it. Centres are rows like any
-others, so nothing is collected or broadcast whole, and every task works on blocks of bounded size.
+then compared only with the members of the few cells whose centres are closest to it. Centres are sums over all
+their members and rows like any others, so nothing is sampled, collected or broadcast whole, and every task works on
+blocks of bounded size.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from screentally.functions.sparse import collect_vector, unit_vector
 from screentally.operators import kernels
 from screentally.operators.joins import join_lookup
 from screentally.operators.ranking import top_per_group
 from screentally.session import shuffle_partitions
-from screentally.storage.scratch import materialize
+from screentally.storage.scratch import materialize, materialize_result, release, supersede
 
-# The size that cells aim for grows with the root of the number of points, within these bounds.
-CELL_SIZE_RANGE = (32, 2_048)
-# A cell with over this many times the aim is divided, into at most FAN_OUT cells, trained on a sample.
+# A cell with over this many times the wanted size is divided, into at most FAN_OUT cells at a time.
 CROWDED = 4
 FAN_OUT = 256
-TRAINING_POINTS = 8_192
-# Deep enough for 2^48 cells. It also ends the division of points that are too alike to be told apart.
-MAX_DEPTH = 6
+KMEANS_STEPS = 3
 # About the most rows on either side of one matrix product.
 BLOCK_ROWS = 2_048
 
 _COMMON_CELL = -1
 
 
-def nearest_neighbours(points: DataFrame, k: int, probes: int = 12) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, probes: int = 12, cell_size: int = 128) -> DataFrame:
     """``id, other_id, similarity, rank``: ``k`` other points for each one, or all others if there are fewer.
 
-    ``points`` has a bigint ``id`` and a ``vector`` of length 1. Similarities are exact; which neighbours are found
-    is not. More ``probes``, the cells searched per point, find more of the true ones.
+    ``points`` has a bigint ``id`` and a sparse ``vector`` of length 1. Similarities are exact; which neighbours are
+    found is not. Each point searches ``probes`` cells of about ``cell_size`` points, and more of either finds more.
     """
     points = materialize(points)
-    total = points.count()
     # Of many equal vectors only k + 1 can ever be needed as neighbours, although all of them get neighbours.
     candidates = materialize(top_per_group(points, ["vector"], ["id"], k + 1).drop("rank"))
-    cell_size = min(max(2 * math.isqrt(total), CELL_SIZE_RANGE[0]), CELL_SIZE_RANGE[1])
     visits = _closest_cells(points, candidates, cell_size, probes)
 
     # The first k + 1 points form a cell that everyone visits, so no point can come up short.
@@ -51,24 +51,29 @@ def nearest_neighbours(points: DataFrame, k: int, probes: int = 12) -> DataFrame
     homes = _homes(visits, candidates).withColumn("cell", cell)
     visits = visits.select("id", "cell").union(points.select("id", F.lit(_COMMON_CELL)))
 
-    matches = _match_within_cells(visits.join(points, "id"), homes, k + 1).where("id != other_id")
+    matches = _best_members(visits.join(points, "id"), homes, k + 1).where("id != other_id")
     return top_per_group(matches, ["id"], [F.desc("similarity"), "other_id"], k)
 
 
 def _closest_cells(points: DataFrame, candidates: DataFrame, cell_size: int, probes: int) -> DataFrame:
-    """``id, cell, similarity, rank`` for each point's closest cells, once no cell is crowded."""
+    """``id, cell, similarity, rank`` for each point's closest cells, once no cell is crowded or none will divide."""
     visits = points.select("id", F.lit(0).cast("bigint"), F.lit(0.0), F.lit(1)).toDF("id", "cell", "similarity", "rank")
-    for _ in range(MAX_DEPTH):
-        homes = _homes(visits, candidates)
-        crowded = materialize(homes.groupBy("cell").count().where(F.col("count") > CROWDED * cell_size))
-        if crowded.isEmpty():
-            break
-        centres = materialize(_divide(join_lookup(homes, crowded, ["cell"]), cell_size))
-        refined = _match_within_cells(visits.join(points, "id"), centres, probes).withColumnRenamed("other_id", "cell")
+
+    def refine(crowded: DataFrame) -> DataFrame:
+        centres = _divide(materialize(join_lookup(_homes(visits, candidates), crowded, ["cell"])), cell_size)
+        refined = _best_members(visits.join(points, "id"), centres, probes).withColumnRenamed("other_id", "cell")
         settled = join_lookup(visits.drop("rank"), crowded, ["cell"], "anti")
-        closest = top_per_group(settled.unionByName(refined), ["id"], [F.desc("similarity"), "cell"], probes)
-        visits = materialize(closest)
-    return visits
+        return top_per_group(settled.unionByName(refined), ["id"], [F.desc("similarity"), "cell"], probes)
+
+    is_crowded, cells_before = F.col("count") > CROWDED * cell_size, 0
+    while True:
+        sizes = materialize(_homes(visits, candidates).groupBy("cell").count())
+        cells, crowded_cells = sizes.agg(F.count("*"), F.count_if(is_crowded)).first()
+        if not crowded_cells or cells <= cells_before:
+            return visits
+        finer = materialize_result(points.sparkSession, partial(refine, sizes.where(is_crowded)))
+        release(visits)
+        visits, cells_before = finer, cells
 
 
 def _homes(visits: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -78,24 +83,46 @@ def _homes(visits: DataFrame, candidates: DataFrame) -> DataFrame:
 def _divide(members: DataFrame, cell_size: int) -> DataFrame:
     """``cell, id, vector`` for the centres into which each cell of ``count`` members is divided."""
     ticket = F.xxhash64("id", "cell")
-    parts = F.least(F.ceil(F.col("count") / cell_size), F.lit(FAN_OUT))
-    sample = members.where(F.pmod(ticket, F.col("count")) < TRAINING_POINTS).select(
-        "cell", "vector", ticket.alias("ticket"), parts.alias("parts")
-    )
-    centres = sample.groupBy("cell").applyInArrow(
-        kernels.spherical_centres, "cell bigint, place bigint, vector array<double>"
-    )
-    return centres.select("cell", (F.col("cell") * FAN_OUT + F.col("place") + 1).alias("id"), "vector")
+    starts = top_per_group(members, ["cell"], [ticket], FAN_OUT).where((F.col("rank") - 1) * cell_size < F.col("count"))
+    centres = materialize(starts.select("cell", ticket.alias("id"), "vector"))
+    layout = _layout(members, centres)
+    for _ in range(KMEANS_STEPS):
+        schema = "cell bigint, id bigint, place bigint, value double"
+        sums = (
+            _in_tiles(members, centres, layout, kernels.sums_by_centre, schema)
+            .groupBy("cell", "id", "place")
+            .agg(F.sum("value").alias("value"))
+            .groupBy("cell", "id")
+            .agg(collect_vector(F.col("place"), F.col("value")).alias("vector"))
+        )
+        centres = supersede(centres, sums.withColumn("vector", unit_vector(F.col("vector"))))
+    return centres
+
 
+def _best_members(queries: DataFrame, members: DataFrame, keep: int) -> DataFrame:
+    """Each query's best members of its cell."""
+    match, schema = partial(kernels.best_matches, keep=keep), "id bigint, other_id bigint, similarity double"
+    return _in_tiles(queries, members, _layout(queries, members), match, schema)
 
-def _match_within_cells(queries: DataFrame, members: DataFrame, keep: int) -> DataFrame:
-    """Each query's best members of its cell. A large cell is cut into blocks on both sides."""
+
+def _layout(queries: DataFrame, members: DataFrame) -> DataFrame:
+    """Into how many blocks each cell is cut on either side."""
 
     def blocks(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(f"{side}_blocks"))
 
-    layout = materialize(blocks(queries, "query").join(blocks(members, "member"), "cell"))
-    tile = ["cell", "query_block", "member_block"]
+    return materialize(blocks(queries, "query").join(blocks(members, "member"), "cell"))
+
+
+def _in_tiles(
+    queries: DataFrame,
+    members: DataFrame,
+    layout: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work`` to every block of a cell's queries together with every block of its members."""
+    tile, nothing = ["cell", "query_block", "member_block"], to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
     def tiled(rows: DataFrame, side: str, other: str) -> GroupedData:
         return (
@@ -107,10 +134,5 @@ def _match_within_cells(queries: DataFrame, members: DataFrame, keep: int) -> Da
             .groupBy(*tile)
         )
 
-    return (
-        tiled(queries, "query", "member")
-        .cogroup(tiled(members, "member", "query"))
-        .applyInArrow(
-            lambda left, right: kernels.best_matches(left, right, keep), "id bigint, other_id bigint, similarity double"
-        )
-    )
+    paired = tiled(queries, "query", "member").cogroup(tiled(members, "member", "query"))
+    return paired.applyInArrow(lambda left, right: work(left, right) if len(left) and len(right) else nothing, schema)

@@ -1,7 +1,9 @@
-"""An exact overlap join: which sets have at least so many members in common."""
+"""Exact overlap joins: which sets have at least so many members in common, and which of those are most alike."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,41 @@ from screentally.storage.scratch import materialize
 CHUNK_SIZE = 256
 
 
+def most_similar_sets(memberships: DataFrame, min_shared: int, k: int) -> DataFrame:
+    """``set_id, rank, other_id, shared, similarity``: each set's best ``k`` partners by exact Jaccard similarity.
+
+    ``memberships`` has distinct rows ``set_id, member``. Partners share at least ``min_shared`` members, and ties go
+    to the lowest id.
+    """
+    shared = F.col("shared")
+    related = (
+        candidate_partners(memberships, min_shared, k)
+        .groupBy("set_id", "size", "other_id", "other_size")
+        .agg(F.max("shared").alias("shared"))
+        .withColumn("similarity", shared / (F.col("size") + F.col("other_size") - shared))
+    )
+    best = top_per_group(related, ["set_id"], [F.desc("similarity"), "other_id"], k)
+    return best.select("set_id", "rank", "other_id", "shared", "similarity")
+
+
+def candidate_partners(memberships: DataFrame, min_shared: int, k: int) -> DataFrame:
+    """``set_id, size, other_id, other_size, shared`` for all pairs that can be among a set's best ``k``.
+
+    A bulk member belongs to more sets than the root of all memberships, so there are fewer of them than that root.
+    Pairs are listed through the ordinary members alone. A pair that has none in common is the more alike the smaller
+    the partner, so of the sets with the same bulk members only the ``k + 1`` smallest are candidates. A pair that is
+    found in both ways comes twice, and the higher count is the true one.
+    """
+    memberships = materialize(memberships)
+    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.where(F.col("size") >= min_shared))
+    linking = _linking(memberships, sizes)
+    is_bulk = F.col("degree") > max(CHUNK_SIZE, math.isqrt(linking.count()))
+    bulk = F.sort_array(F.collect_list(F.when(is_bulk, F.col("member")))).alias("bulk")
+    sets = materialize(linking.groupBy("set_id").agg(bulk).join(sizes, "set_id"))
+    return _through_ordinary(linking.where(~is_bulk), sets, min_shared).union(_through_bulk(sets, min_shared, k))
+
+
 def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     """``set_a, set_b, size_a, size_b, shared`` for all sets a < b with at least ``min_shared`` common members.
 
@@ -28,9 +65,7 @@ def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     sizes = materialize(
         memberships.groupBy("set_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
     )
-    eligible = join_lookup(memberships, sizes, ["set_id"], "semi")
-    degrees = eligible.groupBy("member").agg(F.count("*").alias("degree")).where("degree > 1")
-    linking = materialize(join_lookup(eligible, degrees, ["member"]))
+    linking = _linking(memberships, sizes)
 
     busy = linking.where(F.col("degree") > CHUNK_SIZE)
     busiest = top_per_group(busy, ["set_id"], [F.desc("degree"), "member"], most_aside)
@@ -39,20 +74,63 @@ def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     )
     prefixes = join_lookup(linking, sets, ["set_id"]).where(~F.array_contains("aside", F.col("member")))
 
-    candidates = _meetings(prefixes).where(F.col("shared") >= min_shared - most_aside)
+    candidates = _meetings(prefixes.withColumn("needed", F.lit(min_shared - most_aside)))
     for side in ("a", "b"):
         candidates = join_lookup(candidates, sets.toDF(f"set_{side}", f"size_{side}", f"aside_{side}"), [f"set_{side}"])
     candidates = candidates.where(F.col("shared") + F.size(F.array_union("aside_a", "aside_b")) >= min_shared)
     return _completed(materialize(candidates), busy).where(F.col("shared") >= min_shared)
 
 
+def _linking(memberships: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The memberships in the sets of ``sizes``, with their member's ``degree`` there, if that is above 1."""
+    eligible = join_lookup(memberships, sizes, ["set_id"], "semi")
+    degrees = eligible.groupBy("member").agg(F.count("*").alias("degree")).where("degree > 1")
+    return materialize(join_lookup(eligible, degrees, ["member"]))
+
+
+def _through_ordinary(ordinary: DataFrame, sets: DataFrame, min_shared: int) -> DataFrame:
+    needed = sets.select("set_id", (min_shared - F.size("bulk")).alias("needed"))
+    pairs = _meetings(join_lookup(ordinary, needed, ["set_id"]))
+    for side in ("a", "b"):
+        pairs = join_lookup(pairs, sets.toDF(f"set_{side}", f"bulk_{side}", f"size_{side}"), [f"set_{side}"])
+    both_ways = F.stack(F.lit(2), "set_a", "size_a", "set_b", "size_b", "set_b", "size_b", "set_a", "size_a")
+    return (
+        pairs.withColumn("shared", F.col("shared") + F.size(F.array_intersect("bulk_a", "bulk_b")))
+        .where(F.col("shared") >= min_shared)
+        .select(both_ways.alias("set_id", "size", "other_id", "other_size"), "shared")
+    )
+
+
+def _through_bulk(sets: DataFrame, min_shared: int, k: int) -> DataFrame:
+    """Sets with the same bulk members form a group, named by its lowest set, and only groups are compared."""
+    sets = sets.where(F.size("bulk") >= min_shared)
+    if sets.isEmpty():
+        return sets.select("set_id", "size", "set_id", "size", "size")
+    groups = materialize(sets.groupBy("bulk").agg(F.min("set_id").alias("group")))
+    grouped = materialize(join_lookup(sets, groups, ["bulk"]).select("group", "set_id", "size"))
+    overlaps = (
+        overlapping_sets(groups.select("group", F.explode("bulk")).toDF("set_id", "member"), min_shared)
+        .select(F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("group", "other_group"), "shared")
+        .union(groups.select("group", "group", F.size("bulk")))
+    )
+    others, smallest_first = grouped.toDF("other_group", "other_id", "other_size"), ["other_size", "other_id"]
+    partners = top_per_group(others, ["other_group"], smallest_first, k + 1)
+    offers = join_lookup(overlaps, partners.drop("rank"), ["other_group"], costly=True)
+    best_offers = materialize(top_per_group(offers, ["group", "shared"], smallest_first, k + 1))
+    pairs = join_lookup(grouped, best_offers, ["group"]).where("set_id != other_id")
+    return pairs.select("set_id", "size", "other_id", "other_size", "shared")
+
+
 def _meetings(prefixes: DataFrame) -> DataFrame:
-    """How many members each two sets share. A busy member's work is spread over tasks, two chunks at a time."""
+    """Save the pairs of sets that share as many members as either has ``needed``.
+
+    A busy member's work is spread over tasks, two chunks at a time.
+    """
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     chunks = (
         prefixes.withColumn("chunks", F.ceil(F.col("degree") / CHUNK_SIZE))
         .groupBy("member", "chunks", F.pmod(F.xxhash64("set_id"), F.col("chunks")).alias("chunk"))
-        .agg(F.collect_list("set_id").alias("sets"))
+        .agg(F.collect_list(F.struct("set_id", "needed")).alias("sets"))
         .select("member", "chunk", every_chunk.alias("other_chunk"), "sets")
     )
     tile = ["member", "chunk_a", "chunk_b"]
@@ -60,13 +138,15 @@ def _meetings(prefixes: DataFrame) -> DataFrame:
     tasks = shuffle_partitions(prefixes.sparkSession)
     left = chunks.toDF("member", "chunk_a", "chunk_b", "sets_a").repartition(tasks, *tile)
     right = chunks.toDF("member", "chunk_b", "chunk_a", "sets_b").repartition(tasks, *tile)
-    return (
+    return materialize(
         left.join(right, tile)
-        .select(F.explode("sets_a").alias("set_a"), "sets_b")
-        .select("set_a", F.explode("sets_b").alias("set_b"))
+        .select(F.inline("sets_a").alias("set_a", "needed_a"), "sets_b")
+        .select("set_a", "needed_a", F.inline("sets_b").alias("set_b", "needed_b"))
         .where("set_a < set_b")
-        .groupBy("set_a", "set_b")
+        .groupBy("set_a", "set_b", F.greatest("needed_a", "needed_b").alias("needed"))
         .agg(F.count("*").alias("shared"))
+        .where("shared >= needed")
+        .drop("needed")
     )
 
 

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from screentally.cleaning.transform import open_cleaned
-from screentally.models import queries, recommend
+from screentally.models import descriptor_prediction, queries, recommend
 from screentally.models.effects import fit_effects
 from screentally.models.genre_prediction import REAL_GENRES
 from screentally.models.tastes import TasteModel, predict_held_out, split_ratings
+from screentally.storage.scratch import materialize
 from screentally.storage.versions import VersionedFolder
 from tests.datasets import numbered, write_data_folder
 from tests.support import assert_same_rows, defined, tuples
@@ -106,6 +107,52 @@ def test_recommendations_are_the_exact_top_of_all_unseen_movies(spark, awkward_d
     assert_same_rows(list(map(tuple, found)), expected, ordered=True)
 
 
+def test_flat_popularity_scores_few_pairs_and_still_finds_good_movies(spark):
+    user, turn = F.floor(F.col("id") / 10), F.col("id") % 10
+    movie = (user * 7 + turn * 53) % 500
+    stars = F.when(user % 4 == movie % 4, 5.0).otherwise(2.0)
+    training = materialize(spark.range(30_000).select(user, movie, stars).toDF("user_id", "movie_id", "rating"))
+    model = TasteModel.fit(training, iterations=1)
+    assert recommend.shortlisted_movies(training, model, 50, 60).count() <= 3_000 * 70
+
+    found, best = (recommend.recommend_movies(training, model=model, shortlist=length) for length in (60, 500))
+    assert tuples(found.groupBy("movie_rank").count()) == [(rank, 3_000) for rank in range(1, 11)]
+    assert found.agg(F.sum("score")).first()[0] > 0.98 * best.agg(F.sum("score")).first()[0]
+
+
+def test_the_profile_models_take_any_number_of_descriptors(spark, tmp_path):
+    # Every movie has a thousand descriptors of its own, and one that goes with its genre.
+    own = ((tag % 20, tag, 0.01) for tag in range(2, 20_001))
+    data = write_data_folder(
+        tmp_path,
+        raw_movies=numbered(*((movie, "", ("War", "Drama")[movie % 2]) for movie in range(20))),
+        raw_genome_tags=numbered(*((tag, "name") for tag in range(20_001))),
+        raw_genome_scores=numbered(*own, *((movie, movie % 2, 1.0) for movie in range(20))),
+    )
+    similar = queries.approx_similar_movies(spark, data).collect()
+    assert len(similar) == 200
+    assert all((row.movie_id % 2 == row.other_movie_id % 2) == (row.neighbour_rank < 10) for row in similar)
+    clusters = {(row.cluster_id, row.movie_id % 2) for row in queries.cluster_movies(spark, data).collect()}
+    assert len(clusters) == 10
+    assert all(row.listed == (row.probability > 0.5) for row in queries.predict_genres(spark, data).collect())
+
+
+def test_predicted_descriptor_scores_beat_their_means(spark, medium_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(descriptor_prediction, "DESCRIPTORS_AT_ONCE", 100)
+    movies, scores = defined(medium_data, "clean_movies"), defined(medium_data, "first_scores")
+    training = scores[scores.movie_id.isin(movies.movie_id[movies.line_no % 5 != 0])]
+    found = queries.predict_descriptor_scores(spark, medium_data, str(tmp_path)).toPandas()
+    assert len(found) == (len(movies) - training.movie_id.nunique()) * training.tag_id.nunique()
+    assert found.prediction.between(0, 1).all()
+
+    held_out = found.dropna()
+    means = held_out.tag_id.map(training.groupby("tag_id").relevance.mean())
+    assert len(held_out) == len(scores) - len(training)
+    assert ((held_out.prediction - held_out.relevance) ** 2).mean() <= 0.6 * ((means - held_out.relevance) ** 2).mean()
+    stored = VersionedFolder(spark, str(tmp_path)).current().read("predicted_scores")
+    assert stored.count() == (~found.movie_id.isin(scores.movie_id)).sum()
+
+
 def test_similar_movies_are_nearly_the_true_ones(spark, data):
     profiles = profiles_of(data)
     profiles = profiles[profiles.sum(axis=1) > 0]
@@ -176,7 +223,15 @@ def test_genres_are_proposed_from_constant_and_separating_scores(spark, tmp_path
 
 
 @pytest.mark.parametrize(
-    "query", [queries.predict_ratings, queries.approx_similar_movies, queries.cluster_movies, queries.predict_genres]
+    "query",
+    [
+        queries.predict_ratings,
+        queries.recommend_movies,
+        queries.approx_similar_movies,
+        queries.cluster_movies,
+        queries.predict_genres,
+        queries.predict_descriptor_scores,
+    ],
 )
 def test_no_rows_give_no_rows(spark, empty_data, query):
     assert query(spark, empty_data).isEmpty()

@@ -180,7 +180,7 @@ class TestOverlap:
         found = overlap.overlapping_sets(small_frame(spark, memberships, "set_id bigint, member bigint"), min_shared)
         assert tuples(found) == [pair for pair in pairs if pair[-1] >= min_shared]
 
-    def test_members_of_every_set_cause_no_quadratic_work(self, spark):
+    def test_a_few_members_of_every_set_are_put_aside(self, spark):
         # Each of 30,000 sets has the same ten members and ten of its own: listing pairs would give 4.5 billion rows.
         slot = F.col("id") % 20
         memberships = spark.range(600_000).select(
@@ -188,13 +188,50 @@ class TestOverlap:
         )
         assert overlap.overlapping_sets(memberships, 20).isEmpty()
 
+    def test_the_best_partners_are_exact_among_bulk_and_ordinary_members(self, spark, monkeypatch, no_broadcast):
+        monkeypatch.setattr(overlap, "CHUNK_SIZE", 6)
+        rng = random.Random(6)
+        sets = {
+            set_id: {*(bulk for bulk in range(-8, 0) if rng.random() < 0.9), *rng.sample(range(60), rng.randint(0, 5))}
+            for set_id in range(120)
+        }
+        expected = []
+        for set_id, own in sets.items():
+            others = [(other, len(own & theirs), len(own & theirs) / len(own | theirs)) for other, theirs in sets.items()]
+            best = sorted((row for row in others if row[0] != set_id and row[1] >= 7), key=lambda row: -row[2])
+            expected += [(set_id, rank, *row) for rank, row in enumerate(best[:4], start=1)]
+        memberships = [(set_id, member) for set_id, members in sets.items() for member in members]
+        found = overlap.most_similar_sets(small_frame(spark, memberships, "set_id bigint, member bigint"), 7, 4)
+        assert tuples(found) == expected
+
+    @pytest.mark.parametrize("bulk", [16, 25])
+    def test_twice_the_sets_give_twice_the_pairs_however_many_bulk_members(self, spark, monkeypatch, bulk):
+        meetings, listed = overlap._meetings, []
+
+        def counting_meetings(rows):
+            listed.append(sum(math.comb(sets, 2) for _, sets in rows.groupBy("member").count().collect()))
+            return meetings(rows)
+
+        def pairs(sets):
+            # Besides the bulk members, each run of three sets shares five of its own.
+            slot, set_id = F.col("id") % (bulk + 5), F.floor(F.col("id") / (bulk + 5))
+            member = F.when(slot < bulk, -1 - slot).otherwise(F.floor(set_id / 3) * 100 + slot)
+            memberships = spark.range(sets * (bulk + 5)).select(set_id.alias("set_id"), member.alias("member"))
+            listed.clear()
+            return overlap.candidate_partners(memberships, 20, 10).count() + sum(listed)
+
+        monkeypatch.setattr(overlap, "_meetings", counting_meetings)
+        few, many = pairs(1_200), pairs(2_400)
+        assert many == pytest.approx(2 * few, rel=0.01) and many <= (11 + 2 + 5) * 2_400
+
 
 class TestNeighbours:
     @staticmethod
-    def search(spark, vectors, k):
+    def search(spark, vectors, k, **options):
         vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        points = small_frame(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
-        found = neighbours.nearest_neighbours(points, k).toPandas()
+        sparse = ([cell for cell in enumerate(vector) if cell[1]] for vector in vectors.tolist())
+        points = small_frame(spark, enumerate(sparse), "id bigint, vector array<struct<place: bigint, value: double>>")
+        found = neighbours.nearest_neighbours(points, k, **options).toPandas()
         cosines = vectors @ vectors.T
         np.fill_diagonal(cosines, -1)
         wanted = min(k, len(vectors) - 1)
@@ -203,12 +240,15 @@ class TestNeighbours:
         return (found.similarity >= np.sort(cosines)[:, -wanted][found.id] - 1e-12).mean()
 
     def test_a_deep_tree_with_copies_and_split_blocks_finds_most_neighbours(self, spark, monkeypatch):
-        monkeypatch.setattr(neighbours, "CELL_SIZE_RANGE", (20, 20))
         monkeypatch.setattr(neighbours, "FAN_OUT", 8)
         monkeypatch.setattr(neighbours, "BLOCK_ROWS", 200)
         vectors = np.random.default_rng(5).random((1_800, 6))
         vectors[::3] = vectors[0]
-        assert self.search(spark, vectors, 5) > 0.95
+        assert self.search(spark, vectors, 5, cell_size=20) > 0.95
+
+    def test_points_too_alike_to_be_divided_end_the_division(self, spark):
+        vectors = np.column_stack([np.ones(60), np.arange(1, 61) * 1e-14])
+        assert self.search(spark, vectors, 3, cell_size=2) == 1
 
     def test_with_few_points_everyone_gets_all_others(self, spark):
         assert self.search(spark, np.eye(3), 10) == 1

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from screentally.cleaning.transform import open_cleaned
 from screentally.incremental.catalogue import Catalogue
+from screentally.incremental.erasure import ActivityStore
+from screentally.incremental.history import CatalogueHistory
 from screentally.incremental.ratings import RatingStore, read_known_movies
+from screentally.incremental.waiting import WaitingRoom
+from screentally.reports.users import most_active_users
 from screentally.sources.raw_tables import read_deliveries
 from screentally.storage.versions import output_folder
 
@@ -31,3 +35,28 @@ def upsert_movie_catalogue(spark: SparkSession, data_dir: str, target: str | Non
     catalogue.start(open_cleaned(spark, data_dir).entries)
     catalogue.upsert(read_deliveries(spark, data_dir, "movies"))
     return catalogue.read()
+
+
+def movie_catalogue_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the catalogue deliveries to a stored history, and return every version of each movie with its period."""
+    history = CatalogueHistory(output_folder(spark, target))
+    history.start(open_cleaned(spark, data_dir).entries)
+    history.apply(read_deliveries(spark, data_dir, "movies"))
+    return history.read()
+
+
+def release_waiting_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Hold the ratings that are delivered before their movie, and return them with the time of their release."""
+    room = WaitingRoom(output_folder(spark, target))
+    room.start(open_cleaned(spark, data_dir).movie_ids)
+    room.apply(read_deliveries(spark, data_dir, "movies"), read_deliveries(spark, data_dir, "ratings"))
+    return room.read()
+
+
+def erase_users(
+    spark: SparkSession, data_dir: str, target: str | None = None, users: DataFrame | None = None
+) -> DataFrame:
+    """Erase accounts, by default the 30 most active, from the stored ratings and tags; per movie, what is left."""
+    tables, store = open_cleaned(spark, data_dir), ActivityStore(output_folder(spark, target))
+    store.start(tables)
+    return store.erase(most_active_users(tables) if users is None else users)

@@ -1,26 +1,4 @@
--- uses: text_rules, first_movie_lines
-WITH lines AS (
-    SELECT
-        *,
-        CASE WHEN NOT list_contains(markers, title) THEN trim(title, blanks) ELSE '' END AS full_title,
-        try_cast(regexp_extract(full_title, '\(([0-9]{4})\)$', 1) AS INT) AS named_year,
-        string_split(CASE WHEN NOT list_contains(markers, genres) THEN genres ELSE '(no genres listed)' END, '|')
-            AS pieces
-    FROM (FROM first_movie_lines UNION ALL BY NAME FROM weekly_movies), text_rules
-    WHERE movie_id IS NOT NULL
-),
-history AS (
-    SELECT
-        movie_id,
-        line_no,
-        delivered_at,
-        {
-            'title': trim(regexp_replace(full_title, '\([0-9]{4}\)$', ''), blanks),
-            'release_year': CASE WHEN named_year BETWEEN 1888 AND 2030 THEN named_year END,
-            'genres': list_sort(list_intersect([trim(piece, blanks) FOR piece IN pieces], vocabulary))
-        } AS entry
-    FROM lines
-)
+-- uses: movie_records
 SELECT
     movie_id,
     entry.title,
@@ -28,6 +6,6 @@ SELECT
     coalesce(array_to_string(entry.genres, '|'), '') AS genres,
     delivered_at AS updated_at,
     CASE WHEN original IS NULL THEN 'new' WHEN original IS DISTINCT FROM entry THEN 'changed' ELSE 'same' END AS status
-FROM history
-LEFT JOIN (SELECT movie_id, entry AS original FROM history WHERE delivered_at IS NULL) USING (movie_id)
+FROM movie_records
+LEFT JOIN (SELECT movie_id, entry AS original FROM movie_records WHERE delivered_at IS NULL) USING (movie_id)
 QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY delivered_at DESC NULLS LAST, line_no) = 1

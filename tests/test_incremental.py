@@ -5,14 +5,20 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from screentally.cleaning.transform import open_cleaned
+from screentally.cli import main
 from screentally.definitions import definition
 from screentally.functions.times import wall_time
 from screentally.incremental.catalogue import Catalogue
-from screentally.incremental.ratings import RatingStore, read_known_movies
+from screentally.incremental.history import CatalogueHistory
+from screentally.incremental.ratings import MovieSummary, RatingStore, read_known_movies
+from screentally.incremental.waiting import WaitingRoom
+from screentally.operators.frames import small_frame
 from screentally.sources.raw_tables import read_deliveries
 from screentally.storage.versions import VersionedFolder
 from tests.datasets import numbered, write_data_folder
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, tuples
+
+FIRST, SECOND, THIRD = (datetime(2024, 1, day) for day in (7, 14, 21))
 
 
 def in_two_halves(deliveries):
@@ -31,7 +37,7 @@ def test_ratings_and_their_summary_survive_restarts_and_repeats(spark, awkward_d
         summary = store.update_summary()
 
     assert_matches_sql(reports[0].union(reports[1]), awkward_data, definition("merge_weekly_ratings"))
-    assert {row.inserted for row in reports[2].collect()} == {0}
+    assert {(row.inserted, row.table_rows) for row in reports[2].collect()} == {(0, store.read().count())}
     assert folder.current().number == summary.folder.current().number == 1 + reports[2].count()
     assert_matches_sql(summary.read(movies), awkward_data, definition("incremental_movie_stats"))
 
@@ -68,3 +74,70 @@ def test_status_compares_with_the_dump(spark, tmp_path):
         (3, "Three", None, "War", None, "same"),
         (4, "", None, "(no genres listed)", first, "new"),
     ]
+
+
+def test_the_merge_command_updates_ratings_movies_and_figures_once(spark, tmp_path):
+    data = write_data_folder(
+        tmp_path,
+        raw_movies=numbered((1, "One", "War")),
+        raw_ratings=numbered((1, 1, 2.0, 0)),
+        weekly_movies=numbered((2, "Two", "War", FIRST)),
+        weekly_ratings=numbered((1, 1, 5.0, 0, FIRST), (2, 1, 3.0, 0, FIRST), (1, 2, 4.0, 0, SECOND)),
+    )
+    for _ in range(2):
+        assert main(["merge", "--data", data, "--output", f"{data}/out"]) == 0
+    catalogue = Catalogue(VersionedFolder(spark, f"{data}/out/catalogue")).read()
+    figures = MovieSummary(VersionedFolder(spark, f"{data}/out/ratings/movie_summary")).read(catalogue)
+    assert tuples(figures) == [(1, 2, 1, 2.5, 2.0, 3.0), (2, 1, 1, 4.0, 4.0, 4.0)]
+
+
+def test_the_history_keeps_restored_values_and_ignores_repeats(spark, tmp_path):
+    data = write_data_folder(
+        tmp_path,
+        raw_movies=numbered((1, "One", "War")),
+        weekly_movies=numbered(
+            (1, " One", "War", FIRST), (1, "Uno", "War", SECOND), (1, "One", "War", THIRD), (2, "Two", "", SECOND)
+        ),
+    )
+    history = CatalogueHistory(VersionedFolder(spark, f"{data}/history"))
+    history.start(open_cleaned(spark, data).entries)
+    for moment in (FIRST, SECOND, THIRD, SECOND):
+        history.apply(read_deliveries(spark, data, "movies").where(F.col("delivered_at") == wall_time(moment)))
+    assert history.folder.current().number == 3
+    assert history.read().drop("release_year", "genres").orderBy("movie_id", "version_no").collect() == [
+        (1, 1, "One", None, SECOND),
+        (1, 2, "Uno", SECOND, THIRD),
+        (1, 3, "One", THIRD, None),
+        (2, 1, "Two", SECOND, None),
+    ]
+    titles = [sorted(row.title for row in history.as_of(moment).collect()) for moment in (FIRST, SECOND)]
+    assert titles == [["One"], ["Two", "Uno"]]
+
+
+def test_a_waiting_rating_is_released_once_across_restarts(spark, tmp_path):
+    early = [(1, 2, 3.25, 0, FIRST), (1, 3, 1.0, 0, FIRST), (1, 1, 1.0, 0, FIRST), (1, 2, 5.0, 0, SECOND)]
+    data = write_data_folder(
+        tmp_path, weekly_movies=numbered((1, "", "", FIRST), (2, "", "", THIRD)), weekly_ratings=numbered(*early)
+    )
+    for until in (FIRST, THIRD, SECOND):
+        room = WaitingRoom(VersionedFolder(spark, f"{data}/room"))
+        room.start(open_cleaned(spark, data).movie_ids)
+        delivered = F.col("delivered_at") <= wall_time(until)
+        room.apply(*(read_deliveries(spark, data, name).where(delivered) for name in ("movies", "ratings")))
+    assert tuples(room.read().select("line_no", "rating", "released_at")) == [(1, 3.3, THIRD), (2, 1.0, None)]
+
+
+def test_erasing_again_removes_nothing(spark, tmp_path):
+    data = write_data_folder(
+        tmp_path,
+        raw_movies=numbered((1, "One", ""), (2, "Two", "")),
+        raw_ratings=numbered((7, 1, 5.0, 0), (8, 1, 2.0, 0), (7, 2, 1.0, 0)),
+        raw_tags=numbered((7, 1, "timeless", None), (8, 2, "kept", 0)),
+    )
+    small_frame(spark, zip([7, 7, None, 99]), "user_id bigint").write.parquet(f"{data}/users")
+    for erased in ([(1, 1, 1), (2, 1, None)], []):
+        assert main(["erase", "--data", data, "--users", f"{data}/users", "--output", f"{data}/store"]) == 0
+        stored = VersionedFolder(spark, f"{data}/store").current().tables()
+        assert tuples(stored["erased"]) == erased
+        assert [row.user_id for name in ("ratings", "tags") for row in stored[name].collect()] == [8, 8]
+        assert tuples(stored["summary"]) == [(1, "One", None, 1, 0, 2.0, 2.0, 2.0), (2, "Two", None, 0, 1, *[None] * 3)]

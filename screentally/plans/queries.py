@@ -2,48 +2,69 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentally.cleaning.transform import open_cleaned
 from screentally.plans import report_batch
+from screentally.plans.database_reports import answer_reports
 from screentally.plans.load import load_data_folder
 from screentally.quality.profile import checksums, row_counts
 from screentally.reports.queries import SNAPSHOT_TIME
 from screentally.storage.database import Database, embedded_database
-from screentally.storage.scratch import materialize
+from screentally.storage.scratch import materialize, materialize_all, scratch_scope
 from screentally.storage.versions import output_folder
-from screentally.storage.warehouse import Warehouse
+from screentally.tables import TableSet
 
 
-def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_row_counts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the warehouse, and count the rows of each stored table."""
-    return row_counts(load_data_folder(spark, data_dir).tables())
+    return row_counts(load_data_folder(spark, data_dir, target).tables())
 
 
-def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the warehouse, and list the cleaned rows that it set aside, each with the rule it breaks."""
     line_no = F.get_json_object("record", "$.line_no").cast("bigint")
-    return load_data_folder(spark, data_dir).rejects().select("tbl", line_no.alias("line_no"), "rule")
+    return load_data_folder(spark, data_dir, target).rejects().select("tbl", line_no.alias("line_no"), "rule")
 
 
-def export_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store all cleaned rows, write the 22 standard reports on them as CSV to ``output``, and list the files."""
-    stored = Warehouse(spark).replace(open_cleaned(spark, data_dir))
-    return report_batch.export_reports(stored, output_folder(spark, output), SNAPSHOT_TIME)
+def export_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store all cleaned rows, write the 22 standard reports on them as CSV to ``target``, and list the files."""
+    with scratch_scope():
+        stored = TableSet(materialize_all(spark, open_cleaned(spark, data_dir)))
+        return report_batch.export_reports(stored, output_folder(spark, target), SNAPSHOT_TIME)
 
 
 def database_reload(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Rehearse the weekly reload of a database, and return its tables' row counts and checksums.
 
-    Loading twice shows that a reload replaces the tables and does not add to them. The database is the one in the
-    session's ``spark.screentally.jdbc.*`` settings or, in a local session without them, an embedded one.
+    Loading twice shows that a reload replaces the tables and does not add to them.
     """
+    with _loaded_database(spark, data_dir, loads) as database:
+        return materialize(checksums(database.tables()))
+
+
+def database_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load a database, answer 25 reports from it into ``target``, and return a digest of each."""
+    with _loaded_database(spark, data_dir) as database:
+        return answer_reports(database, output_folder(spark, target), SNAPSHOT_TIME)
+
+
+def database_movie_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a database, and read the per-movie view that the load defines in it."""
+    with _loaded_database(spark, data_dir) as database:
+        return materialize(database.movie_stats())
+
+
+@contextmanager
+def _loaded_database(spark: SparkSession, data_dir: str, loads: int = 1) -> Iterator[Database]:
+    """The database in the session's ``spark.screentally.jdbc.*`` settings or, locally without them, an embedded one."""
     configured = Database.from_settings(spark)
     with nullcontext(configured) if configured else embedded_database(spark) as database:
         stored = load_data_folder(spark, data_dir).tables()
         for _ in range(loads):
             database.reload(stored)
-        return materialize(checksums(database.tables()))
+        yield database

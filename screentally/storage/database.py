@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from screentally.model import TABLES
+from screentally.model import TABLES, ColumnSpec
 from screentally.operators.frames import small_frame
 from screentally.session import is_local
+from screentally.storage.scratch import materialize_all
 from screentally.storage.warehouse import complete_set, conform
 from screentally.tables import TableSet
 
@@ -24,6 +26,28 @@ SETTINGS_PREFIX = "spark.screentally.jdbc."
 INSERT_BATCH_ROWS = 5_000
 FILL_ATTEMPTS = 3
 
+MOVIE_VIEW = "movie_stats"
+# In standard SQL, with the database's own quotes around each {column} and its own name for a {double}.
+_MOVIE_VIEW_QUERY = """
+SELECT
+    m.{movie_id},
+    m.{title},
+    m.{release_year},
+    COUNT(r.{rating}) AS {rating_count},
+    AVG(CAST(r.{rating} * 10 AS {double})) / 10 AS {avg_rating},
+    CAST(MIN(r.{rating}) AS {double}) AS {min_rating},
+    CAST(MAX(r.{rating}) AS {double}) AS {max_rating}
+FROM movies m
+LEFT JOIN ratings r ON r.{movie_id} = m.{movie_id}
+GROUP BY m.{movie_id}, m.{title}, m.{release_year}
+"""
+_MOVIE_VIEW_COLUMNS = (
+    *TABLES["movies"].columns,
+    ColumnSpec("rating_count", "bigint"),
+    *(ColumnSpec(f"{figure}_rating", "double") for figure in ("avg", "min", "max")),
+)
+
+_JDBC_PACKAGE = "org.apache.spark.sql.execution.datasources.jdbc"
 _DERBY_DROPPED = "08006"
 
 
@@ -35,6 +59,7 @@ class Database:
         self._spark = spark
         self._options = {"preferTimestampNTZ": "true", **options}
         self._connections = connections
+        self._dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
@@ -48,15 +73,17 @@ class Database:
         return cls(spark, options, connections) if "url" in options else None
 
     def reload(self, tables: Mapping[str, DataFrame]) -> None:
-        """Recreate the tables, children first, then fill them, parents first.
+        """Recreate the tables, children first, fill them, parents first, and define the view ``movie_stats`` anew.
 
         With the JDBC option ``truncate``, existing tables are only emptied, and so keep their indexes and grants.
         """
         rows = complete_set(self._spark, tables)
+        self._drop_view()
         for name in reversed(TABLES):
             self._recreate(name)
         for name in TABLES:
             self._fill(name, conform(name, rows[name]))
+        self._create_view()
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert rows, which have the stored table's columns, in batches."""
@@ -65,19 +92,54 @@ class Database:
 
     def read(self, name: str) -> DataFrame:
         """A table, read over several connections by ranges of its key."""
-        spec = TABLES[name]
-        count, lowest, highest = self._extent(name)
-        reader = self._reader().option("dbtable", name).option("fetchsize", INSERT_BATCH_ROWS)
-        if count > INSERT_BATCH_ROWS:
-            reader = reader.options(
-                partitionColumn=spec.key[0], lowerBound=lowest, upperBound=highest, numPartitions=self._connections
-            )
-        return reader.load().select(*(F.col(column.name).cast(column.type) for column in spec.stored_columns))
+        return self._read_by_key(name, name, TABLES[name].stored_columns)
+
+    def movie_stats(self) -> DataFrame:
+        """The database's own view of every movie with the number, mean, lowest and highest of its ratings."""
+        return self._read_by_key(MOVIE_VIEW, "movies", _MOVIE_VIEW_COLUMNS)
 
     def tables(self) -> TableSet:
-        """The eight tables, for any report or audit."""
+        """The eight tables, for any report or audit. Every use of them queries the database."""
         return TableSet({name: self.read(name) for name in TABLES})
 
+    def snapshot(self) -> TableSet:
+        """The eight tables, copied once and without a filter, so that no comparison is left to the database."""
+        return TableSet(materialize_all(self._spark, self.tables()))
+
+    def _read_by_key(self, name: str, keyed_like: str, columns: Sequence[ColumnSpec]) -> DataFrame:
+        count, lowest, highest = self._extent(keyed_like)
+        reader = self._reader().option("dbtable", name).option("fetchsize", INSERT_BATCH_ROWS)
+        if count > INSERT_BATCH_ROWS:
+            bounds = {"lowerBound": lowest, "upperBound": highest, "numPartitions": self._connections}
+            reader = reader.options(partitionColumn=TABLES[keyed_like].key[0], **bounds)
+        return reader.load().select(*(F.col(column.name).cast(column.type) for column in columns))
+
+    def _drop_view(self) -> None:
+        """Most databases refuse to drop a table while a view depends on it."""
+        with self._connection() as (connection, options):
+            if getattr(self._spark._jvm, f"{_JDBC_PACKAGE}.JdbcUtils").tableExists(connection, options):
+                connection.createStatement().execute(f"DROP VIEW {MOVIE_VIEW}")
+
+    def _create_view(self) -> None:
+        columns = ("rating", *(column.name for column in _MOVIE_VIEW_COLUMNS))
+        names = {name: self._dialect.quoteIdentifier(name) for name in columns}
+        double = "DOUBLE" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else "DOUBLE PRECISION"
+        statements = [f"CREATE VIEW {MOVIE_VIEW} AS {_MOVIE_VIEW_QUERY.format(double=double, **names)}"]
+        if self._options.get("truncate", "").lower() != "true":
+            statements.append(f"CREATE INDEX ratings_by_movie ON ratings ({names['movie_id']}, {names['rating']})")
+        with self._connection() as (connection, _):
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
+    @contextmanager
+    def _connection(self) -> Iterator[tuple[JavaObject, JavaObject]]:
+        """A connection made as Spark makes its own, for statements on the view, and the options that name the view."""
+        jvm = self._spark._jvm
+        values = jvm.PythonUtils.toScalaMap({**self._options, "dbtable": MOVIE_VIEW})
+        options = getattr(jvm, f"{_JDBC_PACKAGE}.JdbcOptionsInWrite")(values)
+        with closing(self._dialect.createConnectionFactory(options).apply(-1)) as connection:
+            yield connection, options
+
     def _recreate(self, name: str) -> None:
         columns = TABLES[name].stored_columns
         schema = ", ".join(f"{column.name} {column.type}{' NOT NULL' * column.required}" for column in columns)
@@ -110,8 +172,7 @@ class Database:
 
     def _extent(self, name: str) -> tuple[int, int | None, int | None]:
         """A table's number of rows and its lowest and highest key, as the database computes them."""
-        dialects = getattr(self._spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        key = dialects.get(self.url).quoteIdentifier(TABLES[name].key[0])
+        key = self._dialect.quoteIdentifier(TABLES[name].key[0])
         query = f"SELECT COUNT(*) AS n, MIN({key}) AS lowest, MAX({key}) AS highest FROM {name}"
         return tuple(self._reader().option("query", query).load().first())
 

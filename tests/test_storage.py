@@ -7,19 +7,22 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from screentally.model import TABLES
 from screentally.operators.frames import small_frame
+from screentally.reports.movies import movie_stats
 from screentally.session import settings
 from screentally.storage import history_table, keyed_table
 from screentally.storage.database import SETTINGS_PREFIX, Database, embedded_database
 from screentally.storage.files import Location, NewFolder
-from screentally.storage.history_table import HistoryTable
+from screentally.storage.history_table import PERIOD_SECONDS, HistoryTable
 from screentally.storage.keyed_table import KeyedTable
-from screentally.storage.scratch import materialize, materialize_all, scratch_scope, shared_root
+from screentally.storage.scratch import materialize, materialize_all, release, scratch_scope, shared_root, supersede
 from screentally.storage.versions import VersionedFolder
+from screentally.tables import TableSet
 from tests.datasets import HUGE
-from tests.support import physical_plan, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 @pytest.fixture
@@ -65,7 +68,7 @@ def test_upserts_replace_and_clear_keys_across_a_rewrite(spark, folder, monkeypa
 
 
 def test_history_is_searched_without_shuffling_it(spark, folder, no_broadcast, monkeypatch):
-    table = HistoryTable(folder, "numbers", ["id"])
+    table = HistoryTable(folder, "numbers", ["id"], F.col("id") * PERIOD_SECONDS / 40)
     for start in (0, 100):
         with folder.draft() as draft:
             table.append(draft, spark.range(start, start + 100))
@@ -85,6 +88,22 @@ def test_history_is_searched_without_shuffling_it(spark, folder, no_broadcast, m
     assert all(entry.isTemporary for entry in spark.catalog.listTables())
 
 
+def test_a_search_reads_only_the_periods_that_it_touches_and_one_manifest(spark, folder, monkeypatch):
+    table = HistoryTable(folder, "numbers", ["id"], F.col("id") * PERIOD_SECONDS / 10)
+    for start in range(4):
+        with folder.draft() as draft:
+            table.append(draft, spark.range(start - 20, 30, 4))
+            draft.write("log", spark.range(1))
+
+    read, manifests, read_text = [], [], Location.read_text
+    monkeypatch.setattr(history_table, "materialize", lambda rows: read.extend(rows.inputFiles()) or rows)
+    monkeypatch.setattr(Location, "read_text", lambda file: manifests.append(file.uri) or read_text(file))
+    assert tuples(table.find(spark.range(-3, 0))) == [(-3,), (-2,), (-1,)]
+    assert {Path(file).parent.name for file in read} == {"period=-1"}
+    assert (table.size(), folder.read_appended("log").count(), len(set(manifests))) == (50, 4, 1)
+    assert table.find(spark.range(500, 501)).isEmpty()
+
+
 def test_scratch_tables_last_as_long_as_their_scope(spark):
     def file_of(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)
@@ -97,10 +116,17 @@ def test_scratch_tables_last_as_long_as_their_scope(spark):
     assert outer.is_relative_to(urlparse(shared_root(spark)).path)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(cluster)
+def test_a_superseded_table_is_removed_at_once(spark):
+    first = materialize(spark.range(3))
+    file = Path(urlparse(first.inputFiles()[0]).path)
+    release(first.where("id > 0"))
+    assert file.exists()
+    assert supersede(first, first.where("id > 0")).count() == 2 and not file.exists()
+
+
+def test_without_a_checkpoint_folder_the_warehouse_is_used_and_never_a_local_one():
+    conf, context = {"spark.sql.warehouse.dir": "hdfs:///tables"}, SimpleNamespace(getCheckpointDir=lambda: None)
+    assert shared_root(SimpleNamespace(conf=conf, sparkContext=context)) == "hdfs:///tables"
 
 
 class TestDatabase:
@@ -128,6 +154,14 @@ class TestDatabase:
             database.reload({"movies": tables["movies"]})
             assert (database.read("movies").count(), database.read("ratings").count()) == (3, 0)
 
+    def test_the_view_lives_in_the_database_and_follows_its_ratings(self, spark, tables):
+        with embedded_database(spark) as database:
+            database.reload(tables)
+            database.reload({"movies": tables["movies"]})
+            assert [row[3:] for row in database.movie_stats().collect()] == [(0, None, None, None)] * 3
+            database.append("ratings", tables["ratings"])
+            assert_same_rows(tuples(database.movie_stats()), tuples(movie_stats(TableSet(tables))))
+
     def test_rows_inserted_twice_by_a_retried_task_do_not_stay(self, spark, tables, monkeypatch):
         append, repeats = Database.append, iter([2, 1])
 

@@ -11,8 +11,10 @@ import pyarrow.compute as pc
 
 from screentally.llm.blocks import SPACE, Words, byte_class, utf8
 
-# A word also counts as its beginnings of these lengths, written "stup*", so that its other forms are recognised.
-STEM_LENGTHS = (4, 5, 6, 7)
+# A word also counts as its stems without an ending of these lengths, written "stupi*", so that it teaches something
+# about its other forms.
+ENDING_LENGTHS = (1, 2, 3, 4)
+SHORTEST_STEM = 3
 WORD_BYTES = byte_class((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 FULL_STOPS = byte_class(b".!?")
 OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]"
@@ -44,7 +46,7 @@ class Sentences:
         return np.divmod(_distinct(np.concatenate(pairs)), max(len(lexicon), 1))
 
     def text_terms(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For words and each length of stem: the terms, and the distinct pairs of a text and a term in it."""
+        """For words and each length of ending: the terms, and the distinct pairs of a text and a term in it."""
         owners = self._words.owners()
         for terms in self._terms():
             terms = terms.dictionary_encode()
@@ -60,13 +62,13 @@ class Sentences:
         return starts - origins, ends - origins
 
     def _terms(self) -> Iterator[pa.Array]:
-        """The distinct words, then their stems of each length; null where a word is too short."""
+        """The distinct words, then their stems for each length of ending; null where a word is too short."""
         words = self._words.distinct
         yield words
         lengths = pc.utf8_length(words)
-        for length in STEM_LENGTHS:
-            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
-            yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
+        for ending in ENDING_LENGTHS:
+            stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, -ending), "*", "")
+            yield pc.if_else(pc.greater_equal(lengths, SHORTEST_STEM + ending), stems, None)
 
 
 def _distinct(numbers: np.ndarray) -> np.ndarray:

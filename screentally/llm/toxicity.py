@@ -23,11 +23,11 @@ from screentally.storage.scratch import materialize, scratch_scope
 
 DEFAULT_BOUND = TrainingBound(rows=30_000, text_bytes=128 << 20)
 MAX_TERMS = 20_000
-# The G statistic from which a term is more common in toxic documents than chance explains (p about 0.0001).
-MIN_ASSOCIATION = 15.0
+# The G statistic from which a term is more common in toxic documents than chance explains (p about 0.001).
+MIN_ASSOCIATION = 11.0
 # The logit of a sentence without any term: even a million such sentences do not make a document toxic.
 INNOCENT_LOGIT = -16.0
-L1_PENALTY = 0.25
+L1_PENALTY = 0.05
 STEPS = 400
 VERDICT_TYPE = "struct<score: double, sentences: array<struct<start: bigint, end: bigint, score: double>>>"
 
@@ -50,7 +50,8 @@ class ToxicityModel:
             scores = -np.expm1(-_hazards(logits, sentences.owners, leak, len(texts)))
             chances = sigmoid(logits)
             offending = np.flatnonzero(chances >= sentence_threshold)
-            spans = pa.StructArray.from_arrays([*sentences.spans(offending), chances[offending]], ["start", "end", "score"])
+            fields = [*sentences.spans(offending), chances[offending]]
+            spans = pa.StructArray.from_arrays(fields, ["start", "end", "score"])
             per_text = np.bincount(sentences.owners[offending], minlength=len(texts))
             return pa.StructArray.from_arrays([scores, to_lists(spans, per_text)], ["score", "sentences"])
 
@@ -145,7 +146,8 @@ def _mentions(terms: list[str]) -> Column:
     def mentions(texts: pa.Array) -> pa.Array:
         sentences = Sentences(texts)
         sentence, term = sentences.mentions(lexicon)
-        pairs = pa.StructArray.from_arrays([np.diff(sentence, prepend=-1) != 0, term.astype(np.int32)], ["opens", "term"])
+        opens_sentence = np.diff(sentence, prepend=-1) != 0
+        pairs = pa.StructArray.from_arrays([opens_sentence, term.astype(np.int32)], ["opens", "term"])
         return to_lists(pairs, np.bincount(sentences.owners[sentence], minlength=len(texts)))
 
     return map_texts(mentions, "text", "array<struct<opens: boolean, term: int>>")

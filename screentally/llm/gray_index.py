@@ -134,7 +134,8 @@ def _forest(left_codes: np.ndarray, right_codes: np.ndarray, max_distance: int,
         exist = (left < len(left_masks)) & (right < len(right_masks))
         left, right = left[exist], right[exist]
         differing = (left_patterns[left] ^ right_patterns[right]) & left_masks[left] & right_masks[right]
-        near = (np.bitwise_count(differing) <= max_distance) & (np.bitwise_count(differing >> HALF) <= max_distance // 2)
+        near = np.bitwise_count(differing) <= max_distance
+        near &= np.bitwise_count(differing >> HALF) <= max_distance // 2
         left, right = left[near], right[near]
 
     codes, numbers = np.unique(np.concatenate([left_codes, right_codes]), return_inverse=True)

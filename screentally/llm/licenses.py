@@ -115,8 +115,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int,
             gram = tuple(words[offset : offset + k])
             rows.append((number, template.label, len(words), template.min_score, drift, offset, gram))
     gram_type = ", ".join(f"word{place}: string" for place in range(k))
-    schema = f"template int, label string, length int, min_score double, drift int, offset int, wanted struct<{gram_type}>"
-    return small_frame(spark, rows, schema).withColumn("hash", F.xxhash64("wanted"))
+    schema = "template int, label string, length int, min_score double, drift int, offset int"
+    return small_frame(spark, rows, f"{schema}, wanted struct<{gram_type}>").withColumn("hash", F.xxhash64("wanted"))
 
 
 def _vote(hits: DataFrame) -> DataFrame:

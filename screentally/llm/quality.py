@@ -74,9 +74,10 @@ def train_quality_model(
     """
     ticket, size = F.xxhash64("doc_id", "text"), F.octet_length(or_empty())
     votes = F.array(*(labeller.vote(F.col("signals")) for labeller in labellers)).alias("votes")
-    labels = fit_label_model(docs.select(text_signals().alias("signals")).select(votes), labellers)
+    signals = text_signals().alias("signals")
+    labels = fit_label_model(docs.select(signals).select(votes), labellers)
 
-    sample = materialize(bound.sample(docs, ticket, size).select(ticket.alias("ticket"), "text", text_signals().alias("signals")))
+    sample = materialize(bound.sample(docs, ticket, size).select(ticket.alias("ticket"), "text", signals))
     examples = sample.select("ticket", votes, _features(buckets).alias("features")).toArrow().sort_by("ticket")
     targets = labels.posterior(pc.list_flatten(examples["votes"]).to_numpy().reshape(-1, len(labellers)))
     return QualityModel(labels, *_fit_scorer(examples["features"], targets, buckets, labels.good_share))
@@ -101,8 +102,9 @@ def _features(buckets: int) -> Column:
         owners, hashed, worth = TextProfile(texts).hashed_features(buckets)
         cells, counts = np.unique(owners * buckets + hashed, return_counts=True)
         owners, hashed = np.divmod(cells, buckets)
-        fields = [hashed.astype(np.int32), (counts * worth[owners]).astype(np.float32)]
-        return to_lists(pa.StructArray.from_arrays(fields, ["bucket", "value"]), np.bincount(owners, minlength=len(texts)))
+        values = (counts * worth[owners]).astype(np.float32)
+        features = pa.StructArray.from_arrays([hashed.astype(np.int32), values], ["bucket", "value"])
+        return to_lists(features, np.bincount(owners, minlength=len(texts)))
 
     return map_texts(sparse_rows, "text", "array<struct<bucket: int, value: float>>")
 

@@ -61,7 +61,7 @@ def assign_shards(
 def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
     """Write what :func:`assign_shards` returned as ``shard=N`` below a new folder; return ``shard, records, size``.
 
-    A shard that spans several partitions has several files, whose names sort in the order of their slots.
+    Nothing is shuffled again, so a large shard has several files, each in the order of its ``slot`` column.
     """
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     written = assigned.sparkSession.read.schema(assigned.schema).parquet(folder)

@@ -41,17 +41,12 @@ class Graph:
             start = stop
         return graph
 
-    def search(self, queries: np.ndarray, beam: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a query and a node, among its ``beam`` best, whose similarity is at least ``floor``."""
-        hits = [np.empty((2, 0), np.int64)]
-        for start in range(0, len(queries), SEARCHES_AT_ONCE):
-            some = queries[start : start + SEARCHES_AT_ONCE].astype(self.vectors.dtype)
-            nodes = np.zeros((len(some), 1), np.int32)
-            for height in reversed(range(len(self.layers))):
-                nodes, similarities = self._explore(self.layers[height], some, nodes, 1 if height else beam)
-            query, place = np.nonzero(similarities >= floor)
-            hits.append(np.stack([start + query, nodes[query, place]]))
-        return tuple(np.concatenate(hits, axis=1))
+    def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each of a few queries, the ``beam`` best nodes that it finds and their similarities, in no order."""
+        queries, nodes = queries.astype(self.vectors.dtype), np.zeros((len(queries), 1), np.int32)
+        for height in reversed(range(len(self.layers))):
+            nodes, similarities = self._explore(self.layers[height], queries, nodes, 1 if height else beam)
+        return nodes, similarities
 
     def _similarities(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         products = np.einsum("qnd,qd->qn", self.vectors.take(nodes, axis=0), queries)

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from screentally.llm.blocks import to_lists
 from screentally.llm.groups import unite
-from screentally.llm.hnsw import Graph
+from screentally.llm.hnsw import SEARCHES_AT_ONCE, Graph
 
 # The graphs work in single precision, so they report hits down to this far below the threshold.
 ROUNDING_MARGIN = 1e-4
@@ -81,7 +81,8 @@ def link_shards(left: Shard, right: Shard, threshold: float, beam: int, min_reca
         unite(roots, ones, others)
 
     audited, true = np.concatenate([own.audited for own, _, _ in sides]), np.zeros(len(nodes), np.int64)
-    true[audited] = np.concatenate([_true_counts(own.vectors[own.audited], other, threshold) for own, other, _ in sides])
+    true_counts = [_true_counts(own.vectors[own.audited], other, threshold) for own, other, _ in sides]
+    true[audited] = np.concatenate(true_counts)
     columns = {
         "node": nodes,
         "links": links,
@@ -104,10 +105,14 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
 
 
 def _search(own: Shard, other: Shard, threshold: float, beam: int, min_recall: float) -> Search:
-    """Double the beam until both audits pass, then search with all vectors."""
+    """Double the beam until both audits pass, then search with all vectors.
+
+    Once a beam would meet as many nodes as the shard has, comparing with all of them is cheaper, and exact.
+    """
     audits = [own.vectors[own.audited], _probes(other.vectors[-AUDIT_PROBES:], threshold)]
     truths = [_true_counts(queries, other, threshold) for queries in audits]
-    while beam < len(other.nodes):
+    first_beam, neighbours = beam, other.graph.layers[0].shape[1]
+    while beam == first_beam or beam * neighbours < 2 * len(other.nodes):
         recalls = (_recall(*audit, other, threshold, beam) for audit in zip(audits, truths, strict=True))
         if min(recalls) >= min_recall:
             return _search_with(own.vectors, other, threshold, beam)
@@ -117,14 +122,21 @@ def _search(own: Shard, other: Shard, threshold: float, beam: int, min_recall: f
 
 
 def _search_with(queries: np.ndarray, shard: Shard, threshold: float, beam: int) -> Search:
-    """Hits are verified in double precision. A query whose hits fill half its beam may have more: it is crowded."""
-    query, member = shard.graph.search(queries, beam, threshold - ROUNDING_MARGIN)
-    crowded = 2 * np.bincount(query, minlength=len(queries)) >= beam
-    query, member = query[~crowded[query]], member[~crowded[query]]
-    verified = np.zeros(len(query), bool)
-    for block in _blocks(len(query), queries.shape[1]):
-        verified[block] = np.einsum("pd,pd->p", queries[query[block]], shard.vectors[member[block]]) >= threshold
-    return Search(query[verified], member[verified], crowded, beam)
+    """Hits are verified in double precision.
+
+    A query is crowded if half its beam lies within twice the threshold's angle. It is then in or beside a group of
+    near copies, which may be larger than any beam and in which a graph gives no direction.
+    """
+    crowded, hits = np.zeros(len(queries), bool), [np.empty((2, 0), np.int64)]
+    for start in range(0, len(queries), SEARCHES_AT_ONCE):
+        some = slice(start, start + SEARCHES_AT_ONCE)
+        nodes, similarities = shard.graph.search(queries[some], beam)
+        crowded[some] = 2 * (similarities >= 2 * threshold**2 - 1 - ROUNDING_MARGIN).sum(axis=1) >= beam
+        query, place = np.nonzero((similarities >= threshold - ROUNDING_MARGIN) & ~crowded[some, None])
+        query, member = start + query, nodes[query, place]
+        cosines = np.einsum("pd,pd->p", queries[query], shard.vectors[member])
+        hits.append(np.stack([query, member])[:, cosines >= threshold])
+    return Search(*np.concatenate(hits, axis=1), crowded, beam)
 
 
 def _probes(vectors: np.ndarray, threshold: float) -> np.ndarray:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from screentally.llm.columns import or_empty
 
 BLOCK_BYTES = 2 << 20
-PACKED_HEADER = "<BBI"
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -112,22 +110,3 @@ def mix_hash(*columns: np.ndarray) -> np.ndarray:
         state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
         state ^= state >> 31
     return state
-
-
-def pack(*columns: np.ndarray) -> bytes:
-    """Columns of non-negative integers as one value to shuffle. Bytes of equal weight lie together and compress."""
-    values = np.stack(columns).astype("<i8", copy=False)
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    planes = values.view(np.uint8).reshape(*values.shape, 8)[:, :, :width].transpose(0, 2, 1)
-    return struct.pack(PACKED_HEADER, *planes.shape) + pa.compress(planes.copy().ravel(), "zstd", asbytes=True)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The columns given to :func:`pack`, as the rows of a matrix."""
-    columns, width, length = struct.unpack_from(PACKED_HEADER, packed)
-    data = pa.decompress(packed[struct.calcsize(PACKED_HEADER) :], columns * width * length, "zstd")
-    planes = np.frombuffer(data, np.uint8).reshape(columns, width, length)
-    values = np.zeros((columns, length, 8), np.uint8)
-    for plane in range(width):
-        values[:, :, plane] = planes[:, plane]
-    return values.view("<i8")[:, :, 0]

@@ -1,88 +1,31 @@
 """Scoring documents with a trigram model of the corpus, kept as a sharded Elias-Fano trie.
 
-Smoothing is interpolated absolute discounting (H. Ney et al., 1994) over an additively smoothed unigram model:
-
-    P(w | context) = max(count(context w) - discount, 0) / count(context) + backoff(context) * P(w | shorter context)
-
-An n-gram that occurs no more often than the discount keeps no probability of its own, so it needs no node.
-
-The model grows with the corpus and is never gathered or broadcast. N-grams are counted by a hash of all their words
-and smoothed by joins. To score, documents send their n-grams to the shards, which return one sum for each document.
+The model grows with the corpus and is never gathered or broadcast. Blocks of documents send their trigrams to the
+shards that hold them, and get back one sum for each document.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screentally.llm.blocks import mix_hash, offsets_of, pack, unpack
-from screentally.llm.ngram_trie import ABSENT, Quantised, TrieShard, encode_level
-from screentally.llm.vocabulary import Vocabulary, WordCounts, build_vocabulary
-from screentally.operators.joins import join_lookup
-from screentally.session import shuffle_partitions
-from screentally.storage.scratch import materialize, scratch_folder, scratch_scope, short_lived_shuffles
+from screentally.llm.blocks import offsets_of
+from screentally.llm.messages import MESSAGES, pack, receive, send, sort_keys, unpack
+from screentally.llm.ngram_estimation import Layout, ModelSettings, build_trie
+from screentally.llm.ngram_trie import TrieShard
+from screentally.llm.vocabulary import Block, Vocabulary, build_vocabulary, split_blocks
+from screentally.storage.scratch import materialize, scratch_folder, short_lived_shuffles
 
-GRAM = ["word", "after", "before"]
-GRAMS_PER_COUNT = 1 << 20
 # Partial scores are added as whole multiples of this, so that their sum does not depend on the order.
 SCORE_UNIT = 1e-9
 
 
-@dataclass(frozen=True)
-class ModelSettings:
-    """Smoothing, and how many training tokens one shard of the trie answers for at most."""
-
-    discount: float = 1.0
-    pseudo_count: float = 0.1
-    shard_tokens: int = 4_000_000
-    min_shards: int = 8
-
-    def __post_init__(self):
-        if min(self.discount, self.pseudo_count, self.shard_tokens, self.min_shards) <= 0:
-            raise ValueError("all settings must be positive")
-
-
-@dataclass(frozen=True)
-class Layout:
-    """All that tasks know of the model: the counts of words, and which shard holds an n-gram."""
-
-    counts: WordCounts
-    settings: ModelSettings
-    folder: str
-
-    @property
-    def shard_tokens(self) -> int:
-        return max(1, min(self.settings.shard_tokens, math.ceil(self.counts.tokens / self.settings.min_shards)))
-
-    @property
-    def trie_words(self) -> int:
-        """Only the words with numbers below this are frequent enough to be part of a node."""
-        return self.counts.above(self.settings.discount)
-
-    def shards(self, word: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Shards cut the tokens, sorted by word, into equal parts. So a word spans as many shards as it fills."""
-        start, count = self.counts.stretches(word)
-        return (start + (mix_hash(after, word) >> 1).view(np.int64) % count) // self.shard_tokens
-
-    def first_word(self, shard: int) -> int:
-        return self.counts.word_at(shard * self.shard_tokens)
-
-    def uri(self, shard: int) -> str:
-        return f"{self.folder}/shard-{shard:08d}.arrow"
-
-    def unigram(self, counts: np.ndarray) -> np.ndarray:
-        extra = self.settings.pseudo_count
-        return (counts + extra) / (self.counts.tokens + extra * (self.counts.unknown + 1))
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model: its vocabulary, its layout, and how many nodes and bytes its trie has."""
@@ -104,26 +47,21 @@ class LanguageModel:
         blocks = self._corpus
         if docs is not None:
             with short_lived_shuffles(docs.sparkSession):
-                blocks = self.vocabulary.encode(docs.select("doc_id", "text", F.lit(False).alias("selected")))
+                blocks = self.vocabulary.encode(split_blocks(docs, F.lit(False)))
         # Any task can open any shard, so adaptive execution may split a shard that is asked too much.
-        from_trie = (
-            blocks.mapInArrow(partial(_ask_shards, layout=self.layout), "shard bigint, block bigint, grams binary")
-            .hint("rebalance", "shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(partial(_answer, layout=self.layout), "block bigint, place bigint, units bigint")
-            .groupBy("block", "place")
-            .agg(F.sum("units").alias("units"))
+        answers = (
+            blocks.mapInArrow(partial(_ask_shards, layout=self.layout), f"{MESSAGES}, block bigint")
+            .hint("rebalance", "receiver")
+            .sortWithinPartitions("receiver")
+            .mapInArrow(partial(_answer, layout=self.layout), MESSAGES)
         )
         id_type = blocks.schema["doc_ids"].dataType.elementType.simpleString()
-        documents = blocks.mapInArrow(
-            partial(_score_unigrams, layout=self.layout),
-            f"block bigint, place bigint, doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, "
-            "outside_trie double",
-        )
-        score = F.least(F.col("outside_trie") + F.coalesce("units", F.lit(0)) * SCORE_UNIT, F.lit(0.0))
+        schema = f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double"
+        scored = blocks.mapInArrow(partial(_score_unigrams, layout=self.layout), f"block long, place long, {schema}")
         return (
-            documents.join(from_trie.hint("merge"), ["block", "place"], "left")
-            .select("doc_id", "n_tokens", "n_known", "base_score", score.alias("score"))
+            scored.groupBy("block")
+            .cogroup(answers.groupBy("receiver"))
+            .applyInArrow(_add_answers, schema)
             .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
         )
 
@@ -133,182 +71,63 @@ def train_language_model(
 ) -> LanguageModel:
     """Count every n-gram of the rows where ``learn_from`` is true, by default of all, and write the trie.
 
-    Repeated rows count each time, and words of equal count are numbered by spelling. Without any such rows every
-    token is the unknown one, and every score is 0. The trie lies in the session's shared folder until the
-    application ends; tasks reach it through PyArrow's file systems.
-    """
-    spark = docs.sparkSession
-    selected = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
-    docs = docs.select("doc_id", "text", selected.alias("selected"))
-    with short_lived_shuffles(spark):
-        vocabulary = build_vocabulary(docs.where("selected"))
-        corpus = vocabulary.encode(docs)
-        layout = Layout(vocabulary.counts, settings, scratch_folder(spark).qualified())
-        with scratch_scope():
-            nodes = _smooth(materialize(_count_grams(corpus, layout)), vocabulary, layout)
-            written = nodes.groupBy("shard").applyInArrow(lambda rows: _write_shard(rows, layout), "nodes long, size long")
-            node_count, size = materialize(written).agg(F.sum("nodes"), F.sum("size")).first()
-    return LanguageModel(vocabulary, layout, node_count or 0, size or 0, corpus)
-
-
-def _count_grams(corpus: DataFrame, layout: Layout) -> DataFrame:
-    """``word, after, before, count, shard`` for the n-grams above the discount. A bigram has nothing ``before``."""
-    parts = max(shuffle_partitions(corpus.sparkSession), math.ceil(layout.counts.tokens / GRAMS_PER_COUNT))
-
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _read_blocks(batches):
-            word, after, before = block.grams()
-            is_bigram = np.repeat(block.selected, block.lengths) & (np.maximum(word, after) < layout.trie_words)
-            is_trigram = is_bigram & (before < layout.trie_words)
-            is_trigram[offsets_of(block.lengths)[:-1]] = False
-            for columns, chosen in (([word, after], is_bigram), ([word, after, before], is_trigram)):
-                *gram, count = _add_up([column[chosen] for column in columns], np.ones(chosen.sum(), np.int64))
-                targets, packed = _deal((mix_hash(*gram) % parts).view(np.int64), [*gram, count])
-                yield pa.record_batch({"words": np.full(len(targets), len(gram)), "part": targets, "grams": packed})
-
-    def merge(messages: pa.Table) -> pa.Table:
-        *gram, count = np.concatenate([unpack(packed.as_py()) for packed in messages["grams"]], axis=1)
-        *gram, count = _add_up(gram, count)
-        kept = count > layout.settings.discount
-        word, after, *before = (column[kept] for column in gram)
-        before = before[0] if before else np.full(len(word), ABSENT)
-        return pa.table([word, after, before, count[kept], layout.shards(word, after)], [*GRAM, "count", "shard"])
-
-    return (
-        corpus.mapInArrow(count_blocks, "words bigint, part bigint, grams binary")
-        .groupBy("words", "part")
-        .applyInArrow(merge, "word bigint, after bigint, before bigint, count bigint, shard bigint")
-    )
-
-
-def _smooth(grams: DataFrame, vocabulary: Vocabulary, layout: Layout) -> DataFrame:
-    """The trie's nodes: ``shard, word, after, before``, what the n-gram keeps for its ``own``, and its ``backoff``.
-
-    A bigram's own is its discounted count. A trigram's is that over the count which its context leaves to back off.
+    Repeated rows count each time. Without any such rows every token is the unknown one, and every score is 0. The
+    trie lies in the session's shared folder until the application ends; tasks reach it through PyArrow's file systems.
     """
-    grams = grams.withColumn("own", F.col("count") - layout.settings.discount)
-    bigrams, trigrams = grams.where(F.col("before") == ABSENT), grams.where(F.col("before") != ABSENT)
-    claimed, left_over = F.sum("own").alias("claimed"), F.col("count") - F.coalesce("claimed", F.lit(0))
-    backoff, absent = (left_over / F.col("count")).alias("backoff"), F.lit(ABSENT).cast("bigint")
-
-    first, last = (F.call_function("div", F.col("before") + end, F.lit(layout.shard_tokens)) for end in (0, F.col("count") - 1))
-    word_nodes = (
-        vocabulary.words.where(F.col("index") < layout.trie_words)
-        .select(F.col("index").alias("word"), "count", F.sequence(first, last).alias("shards"))
-        .join(bigrams.groupBy("word").agg(claimed), "word", "left")
-        .select(F.explode("shards").alias("shard"), "word", absent, absent, F.lit(0.0), backoff)
-    )
-    continued = trigrams.groupBy(F.col("before").alias("word"), F.col("word").alias("after")).agg(claimed)
-    bigrams = materialize(bigrams.join(continued, ["word", "after"], "left"))
-    contexts = bigrams.where(F.col("claimed") > 0).select("word", "after", left_over).toDF("before", "word", "left_over")
-    trigram_nodes = join_lookup(trigrams.drop("count"), contexts, ["before", "word"]).select(
-        "shard", *GRAM, F.col("own") / F.col("left_over"), F.lit(1.0)
-    )
-    return bigrams.select("shard", *GRAM, "own", backoff).union(word_nodes).union(trigram_nodes)
-
-
-def _write_shard(nodes: pa.Table, layout: Layout) -> pa.Table:
-    """In the order of their paths, every node comes after its parent and before the next one."""
-    shard = nodes["shard"][0].as_py()
-    nodes = nodes.drop_columns("shard").sort_by([(name, "ascending") for name in GRAM])
-    word, after, before, own, backoff = (nodes[name].to_numpy() for name in [*GRAM, "own", "backoff"])
-    is_word, is_trigram = after == ABSENT, before != ABSENT
-    is_bigram = ~is_word & ~is_trigram
-    bigram_parents, trigram_parents = (np.cumsum(is_word) - 1)[is_bigram], (np.cumsum(is_bigram) - 1)[is_trigram]
-    shorter = backoff[is_word][bigram_parents] * layout.unigram(layout.counts.of(after[is_bigram]))
-    bigram_probabilities = own[is_bigram] / layout.counts.of(word[is_bigram]) + shorter
-    trie = TrieShard(
-        Quantised.encode(backoff[is_word]),
-        *encode_level(bigram_parents, after[is_bigram], is_word.sum()),
-        Quantised.encode(bigram_probabilities),
-        Quantised.encode(backoff[is_bigram]),
-        *encode_level(trigram_parents, before[is_trigram], is_bigram.sum()),
-        Quantised.encode(own[is_trigram] + bigram_probabilities[trigram_parents]),
-    )
-    return pa.table({"nodes": [len(nodes)], "size": [trie.write(layout.uri(shard))]})
-
-
-@dataclass(frozen=True)
-class _Block:
-    """One row of what :meth:`Vocabulary.encode` stored."""
-
-    number: int
-    doc_ids: pa.Array
-    selected: np.ndarray
-    lengths: np.ndarray
-    tokens: np.ndarray
-
-    def grams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every token as ``after`` with the two before it. An end precedes each text, even the block's first."""
-        return np.roll(self.tokens, 1), self.tokens, np.roll(self.tokens, 2)
-
-    def places(self) -> np.ndarray:
-        """For each token, the place of its document in the block."""
-        return np.repeat(np.arange(len(self.lengths)), self.lengths)
-
-
-def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
-    for batch in batches:
-        for number, doc_ids, selected, lengths, tokens in zip(*batch.columns, strict=True):
-            flags = selected.values.to_numpy(zero_copy_only=False)
-            yield _Block(number.as_py(), doc_ids.values, flags, lengths.values.to_numpy(), unpack(tokens.as_py())[0])
-
-
-def _add_up(gram: list[np.ndarray], counts: np.ndarray) -> list[np.ndarray]:
-    """The distinct n-grams and then their total counts."""
-    keys = GRAM[: len(gram)]
-    totals = pa.table([*gram, counts], [*keys, "count"]).group_by(keys, use_threads=False).aggregate([("count", "sum")])
-    return [totals[name].to_numpy() for name in [*keys, "count_sum"]]
-
-
-def _deal(targets: np.ndarray, columns: list[np.ndarray], within: np.ndarray | int = 0) -> tuple[np.ndarray, pa.Array]:
-    """The distinct targets, and the rows of each, packed in the order of the low 40 bits of ``within``."""
-    order = np.argsort(targets.astype(np.uint64) << 40 | np.asarray(within).astype(np.uint64) & ((1 << 40) - 1))
-    firsts = np.flatnonzero(np.diff(targets[order], prepend=-1))
-    runs = pairwise([*firsts.tolist(), len(order)])
-    packed = [pack(*(column[order[start:stop]] for column in columns)) for start, stop in runs]
-    return targets[order[firsts]], pa.array(packed, pa.binary())
+    with short_lived_shuffles(docs.sparkSession):
+        blocks = split_blocks(docs, F.lit(True) if learn_from is None else learn_from)
+        vocabulary = build_vocabulary(blocks)
+        corpus = vocabulary.encode(blocks)
+        layout = Layout(vocabulary.counts, settings, scratch_folder(docs.sparkSession).qualified())
+        nodes, size = materialize(build_trie(corpus, layout)).agg(F.sum("nodes"), F.sum("size")).first()
+    return LanguageModel(vocabulary, layout, nodes or 0, size or 0, corpus)
 
 
 def _ask_shards(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    for block in _read_blocks(batches):
-        gram = block.grams()
-        asked = gram[0] < layout.trie_words
-        word, after, before, place = (column[asked] for column in (*gram, block.places()))
+    for block in Block.read(batches):
         # Sorted questions compress better, and walk the trie from front to back.
-        roughly_sorted = word << 20 | np.minimum(after, (1 << 20) - 1)
-        shards, packed = _deal(layout.shards(word, after), [word, after, before, place], roughly_sorted)
-        yield pa.record_batch({"shard": shards, "block": np.full(len(shards), block.number), "grams": packed})
+        asked = np.flatnonzero(np.roll(block.tokens, 1) < layout.trie_words)
+        asked = asked[np.argsort(sort_keys(*block.grams(asked, 2)))]
+        word, after, before = block.grams(asked, 3)
+        place = np.repeat(np.arange(len(block.lengths), dtype=np.int32), block.lengths)[asked]
+        questions = send(layout.shards(word, after), [word, after, before, place])
+        yield from questions.append_column("block", pa.repeat(block.number, len(questions))).to_batches()
 
 
 def _answer(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     opened = trie = None
     for batch in batches:
-        for shard, block, packed in zip(*batch.columns, strict=True):
+        for shard, packed, block in zip(*batch.columns, strict=True):
             if shard.as_py() != opened:
                 opened, trie = shard.as_py(), TrieShard.open(layout.uri(shard.as_py()))
             word, after, before, place = unpack(packed.as_py())
-            unigram = np.log10(layout.unigram(layout.counts.of(after)))
-            scores = trie.log10(before, word - layout.first_word(opened), after, unigram)
-            units = np.zeros(place.max() + 1, np.int64)
-            np.add.at(units, place, np.rint(scores / SCORE_UNIT).astype(np.int64))
-            places = np.flatnonzero(units)
-            yield pa.record_batch({"block": np.full(len(places), block.as_py()), "place": places, "units": units[places]})
+            scores = trie.log10(before, word - layout.words(opened).start, after, np.log10(layout.unigram(after)))
+            costs = np.zeros(place.max() + 1, np.int64)
+            np.add.at(costs, place, np.rint(-scores / SCORE_UNIT).astype(np.int64))
+            places = np.flatnonzero(costs)
+            yield pa.record_batch({"receiver": [block], "packed": [pack(places, costs[places])]})
 
 
 def _score_unigrams(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """After a word that has no node, the model is the unigram model, so no shard is asked."""
-    for block in _read_blocks(batches):
-        counts, firsts = layout.counts.of(block.tokens), offsets_of(block.lengths)[:-1]
-        scores = np.log10(layout.unigram(counts))
+    for block in Block.read(batches):
+        scores, firsts = np.log10(layout.unigram(block.tokens)), offsets_of(block.lengths)[:-1]
         yield pa.record_batch(
             {
                 "block": np.full(len(firsts), block.number),
                 "place": np.arange(len(firsts)),
                 "doc_id": block.doc_ids,
                 "n_tokens": block.lengths,
-                "n_known": np.add.reduceat(counts > 0, firsts, dtype=np.int64),
+                "n_known": np.add.reduceat(block.tokens != layout.counts.unknown, firsts, dtype=np.int64),
                 "base_score": np.add.reduceat(scores, firsts),
-                "outside_trie": np.add.reduceat(scores * (np.roll(block.tokens, 1) >= layout.trie_words), firsts),
+                "score": np.add.reduceat(scores * (np.roll(block.tokens, 1) >= layout.trie_words), firsts),
             }
         )
+
+
+def _add_answers(documents: pa.Table, answers: pa.Table) -> pa.Table:
+    costs = np.zeros(len(documents), np.int64)
+    if len(answers):
+        np.add.at(costs, *receive(answers))
+    scores = documents["score"].to_numpy() - costs[documents["place"].to_numpy()] * SCORE_UNIT
+    return documents.drop_columns(["block", "place", "score"]).append_column("score", pa.array(np.minimum(scores, 0)))

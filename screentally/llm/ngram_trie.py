@@ -24,7 +24,7 @@ QUANTISATION_LEVELS = 256
 
 @dataclass(frozen=True)
 class Quantised:
-    """Logarithms in one byte each. The levels are evenly spaced, so the error is at most 1/510 of their range."""
+    """Logarithms in one byte each. Their range is cut into equal bins, and each bin stands for its mean."""
 
     levels: np.ndarray
     codes: np.ndarray
@@ -32,8 +32,9 @@ class Quantised:
     @classmethod
     def encode(cls, values: np.ndarray) -> Quantised:
         logs = np.log10(values)
-        levels = np.linspace(logs.min(initial=0), logs.max(initial=0), QUANTISATION_LEVELS)
-        return cls(levels, np.searchsorted((levels[1:] + levels[:-1]) / 2, logs).astype(np.uint8))
+        edges = np.linspace(logs.min(initial=0), logs.max(initial=0), QUANTISATION_LEVELS + 1)
+        codes = np.searchsorted(edges[1:-1], logs)
+        return cls(np.bincount(codes, logs) / np.maximum(np.bincount(codes), 1), codes.astype(np.uint8))
 
     def __getitem__(self, nodes: np.ndarray) -> np.ndarray:
         return self.levels[self.codes[nodes]]

@@ -12,16 +12,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screentally.llm.blocks import Words, offsets_of, pack, task_text, text_blocks, to_lists, unpack, utf8
+from screentally.llm.blocks import Words, offsets_of, task_text, text_blocks, to_lists, utf8
+from screentally.llm.messages import pack, unpack
 from screentally.llm.prefix_sums import prefix_sums
-from screentally.storage.scratch import materialize, materialize_result
+from screentally.storage.scratch import materialize, supersede
 
 # The token that closes every text and is the context of the next one's first word. No word can be a space.
 END = " "
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class WordCounts:
 
     @property
     def unknown(self) -> int:
-        """The number of unknown words, which is also how many words there are."""
+        """The number that stands for unknown words, which is also how many known ones there are."""
         return int(self.firsts[-1])
 
     @property
@@ -66,20 +67,40 @@ class WordCounts:
         return np.searchsorted(self.firsts, words, "right") - 1
 
 
+@dataclass(frozen=True)
+class Block:
+    """One row of what :meth:`Vocabulary.encode` stores: the tokens of some documents back to back."""
+
+    number: int
+    doc_ids: pa.Array
+    counted: np.ndarray
+    lengths: np.ndarray
+    tokens: np.ndarray
+
+    @classmethod
+    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+        for batch in batches:
+            for number, doc_ids, counted, lengths, tokens in zip(*batch.columns, strict=True):
+                flags = counted.values.to_numpy(zero_copy_only=False)
+                yield cls(number.as_py(), doc_ids.values, flags, lengths.values.to_numpy(), unpack(tokens.as_py())[0])
+
+    def grams(self, positions: np.ndarray, words: int) -> list[np.ndarray]:
+        """The word before each token, the token, and for three ``words`` the word before both.
+
+        An end precedes every text, and so does the block's last end its first text.
+        """
+        return [self.tokens.take(positions - back, mode="wrap") for back in (1, 0, 2)[:words]]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """``words`` holds ``word, count``, the word's number ``index`` and the count of all words ``before`` it."""
+    """``words`` holds ``word, count`` and the word's number ``index``."""
 
     words: DataFrame
     counts: WordCounts
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Store the documents as blocks: ``block, doc_ids, selected, lengths, tokens``, the last packed.
-
-        ``docs`` has the columns ``doc_id, text, selected``; the flag travels with each document.
-        """
-        id_type = docs.schema["doc_id"].dataType.simpleString()
-        schema = f"doc_ids array<{id_type}>, selected array<boolean>, lengths array<bigint>, tokens binary"
+    def encode(self, blocks: DataFrame) -> DataFrame:
+        """Replace what :func:`split_blocks` stored by blocks whose tokens are the numbers of their words."""
         unknown = self.counts.unknown
 
         def renumber(block: pa.Table, known: pa.Table) -> pa.Table:
@@ -88,53 +109,52 @@ class Vocabulary:
             numbers[known["code"].to_numpy()] = known["index"].to_numpy()
             return block.drop_columns("tokens").append_column("tokens", pa.array([pack(numbers[codes])]))
 
-        def build() -> DataFrame:
-            texts = docs.select("doc_id", "selected", task_text().alias("text"))
-            split = texts.mapInArrow(_split_blocks, f"{schema}, words array<string>")
-            blocks = materialize(split.select(F.monotonically_increasing_id().alias("block"), "*"))
-            asked = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("code", "word"))
-            known = asked.join(self.words.select("word", "index").hint("merge"), "word").drop("word")
-            paired = blocks.drop("words").groupBy("block").cogroup(known.groupBy("asker"))
-            return paired.applyInArrow(renumber, f"block bigint, {schema}")
+        asked = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("code", "word"))
+        known = asked.join(self.words.hint("merge"), "word").select("asker", "code", "index")
+        texts = blocks.drop("words", "counts")
+        paired = texts.groupBy("block").cogroup(known.groupBy("asker"))
+        return supersede(blocks, paired.applyInArrow(renumber, texts.schema))
 
-        return materialize_result(docs.sparkSession, build)
 
+def split_blocks(docs: DataFrame, counted: Column) -> DataFrame:
+    """Store the documents in blocks, each with its own list of words and their counts in the ``counted`` documents.
 
-def build_vocabulary(docs: DataFrame) -> Vocabulary:
-    """Count all tokens: the words between ASCII white space, with A-Z lowered, and one end for each text."""
+    Tokens are the words between ASCII white space, with A-Z lowered, and one end for each text.
+    """
+    schema = (
+        f"doc_ids array<{docs.schema['doc_id'].dataType.simpleString()}>, counted array<boolean>, "
+        "lengths array<bigint>, words array<string>, counts array<bigint>, tokens binary"
+    )
+    texts = docs.select("doc_id", F.coalesce(counted, F.lit(False)).alias("counted"), task_text().alias("text"))
+    return materialize(texts.mapInArrow(_split, schema).select(F.monotonically_increasing_id().alias("block"), "*"))
+
+
+def build_vocabulary(blocks: DataFrame) -> Vocabulary:
+    """Add up the counts of all blocks. Words of equal count are numbered by their spelling."""
     counted = (
-        docs.select(task_text().alias("text"))
-        .mapInArrow(_count_words, "word string, count bigint")
+        blocks.select(F.inline(F.arrays_zip("words", "counts")).alias("word", "count"))
+        .where(F.col("count") > 0)
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
-    words = prefix_sums(counted, [F.desc("count"), "word"], F.col("count")).rows
+    words = prefix_sums(counted, [F.desc("count"), "word"], F.col("count")).rows.select("word", "count", "index")
     runs = words.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
     counts, sizes = runs["count"].to_numpy(), runs["words"].to_numpy()
     return Vocabulary(words, WordCounts(offsets_of(sizes), np.append(counts, 0), offsets_of(counts * sizes)))
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """A block's distinct tokens, its texts as places in that list, and their lengths."""
-    words = Words.find(*utf8(pc.ascii_lower(texts)))
-    codes = np.insert(words.codes, np.cumsum(words.per_text), len(words.distinct))
-    return pa.concat_arrays([words.distinct, pa.array([END])]), codes, words.per_text + 1
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in text_blocks(batch["text"], BLOCK_BYTES):
-            distinct, codes, _ = _tokens(batch["text"][block])
-            yield pa.record_batch({"word": distinct, "count": np.bincount(codes)})
-
-
-def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in text_blocks(batch["text"], BLOCK_BYTES):
-            distinct, codes, lengths = _tokens(batch["text"][block])
-            doc_ids, selected, lengths, words = (
-                to_lists(values, np.array([len(values)]))
-                for values in (batch["doc_id"][block], batch["selected"][block], lengths, distinct)
-            )
-            columns = [doc_ids, selected, lengths, pa.array([pack(codes)]), words]
-            yield pa.record_batch(columns, ["doc_ids", "selected", "lengths", "tokens", "words"])
+        for block in (batch[rows] for rows in text_blocks(batch["text"], BLOCK_BYTES)):
+            words = Words.find(*utf8(pc.ascii_lower(block["text"])))
+            codes = np.insert(words.codes, np.cumsum(words.per_text), len(words.distinct))
+            is_counted = np.repeat(block["counted"].to_numpy(zero_copy_only=False), words.per_text + 1)
+            lists = {
+                "doc_ids": block["doc_id"],
+                "counted": block["counted"],
+                "lengths": words.per_text + 1,
+                "words": pa.concat_arrays([words.distinct, pa.array([END])]),
+                "counts": np.bincount(codes[is_counted], minlength=len(words.distinct) + 1),
+            }
+            row = {name: to_lists(values, np.array([len(values)])) for name, values in lists.items()}
+            yield pa.record_batch(row | {"tokens": [pack(codes)]})

@@ -197,7 +197,7 @@ class TestOverlap:
         }
         expected = []
         for set_id, own in sets.items():
-            others = [(other, len(own & theirs), len(own & theirs) / len(own | theirs)) for other, theirs in sets.items()]
+            others = [(other, len(own & its), len(own & its) / len(own | its)) for other, its in sets.items()]
             best = sorted((row for row in others if row[0] != set_id and row[1] >= 7), key=lambda row: -row[2])
             expected += [(set_id, rank, *row) for rank, row in enumerate(best[:4], start=1)]
         memberships = [(set_id, member) for set_id, members in sets.items() for member in members]

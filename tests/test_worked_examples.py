@@ -53,7 +53,8 @@ def test_controversy_is_ranked_by_rounded_deviation_and_then_count(tables):
 
 
 def test_a_genre_without_enough_ratings_has_no_best_movie(tables):
-    assert genres.best_movie_per_genre(tables, min_ratings=2).collect() == [("Drama", "A", 2, 4.0), ("War", "B", 3, 4.0)]
+    found = genres.best_movie_per_genre(tables, min_ratings=2).collect()
+    assert found == [("Drama", "A", 2, 4.0), ("War", "B", 3, 4.0)]
 
 
 def test_few_ratings_are_pulled_towards_the_mean_of_all(tables):

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentally.llm.blocks import BLOCK_BYTES, cut, task_text, text_blocks, to_lists
+from screentally.llm.blocks import SPACE, byte_class, cut, task_text, text_blocks, to_lists, to_strings, utf8
 from screentally.storage.files import Location
 
 # How byte-level tokenizers split a text into words, which no token crosses.
@@ -41,9 +42,15 @@ LATER_CHARACTERS = (
 )
 # The bytes that stand for themselves in a tokenizer file. The others are written as U+0100 and up.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+ASCII_LETTERS = byte_class(string.ascii_letters.encode())
+# White space in ASCII, and the first bytes of any other in UTF-8.
+MAY_BE_SPACE = SPACE | byte_class(b"\xc2\xe1\xe2\xe3")
 
-CACHED_RESULTS = 1 << 18
-CACHED_WORD_LENGTH = 64
+# A block encodes each of its distinct words once, so larger blocks do less work.
+BLOCK_BYTES = 16 << 20
+PIECES_AT_ONCE = 1 << 14
+DECODED_IDS = 1 << 19
+CACHED_PAIRS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -64,10 +71,8 @@ class BytePairTokenizer:
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _Encoder(*tables.value)
             for texts in batches:
-                for block in text_blocks(texts):
-                    ids = [encoder.encode(text) for text in texts[block].to_pylist()]
-                    yield to_lists(np.concatenate(ids), np.array([len(some) for some in ids]))
-            encoder.forget()
+                for block in text_blocks(texts, BLOCK_BYTES):
+                    yield encoder.encode(texts[block])
 
         return F.arrow_udf(encode_texts, "array<int>")(task_text(text))
 
@@ -75,15 +80,15 @@ class BytePairTokenizer:
         """The text of the ids, empty for null. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
         tables = self._tables
 
-        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            spellings = pa.array([*tables.value[0], b""], pa.binary())
-            for lists in batches:
-                lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-                for block in cut(lengths, BLOCK_BYTES // 4):
-                    flat = lists[block].flatten().fill_null(-1).to_numpy()
-                    known = np.where((flat >= 0) & (flat < len(spellings)), flat, len(spellings) - 1)
-                    joined = pc.binary_join(to_lists(spellings.take(known), lengths[block]), b"")
-                    yield pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+        def decode_ids(lists: pa.Array) -> pa.Array:
+            spellings, texts = pa.array([*tables.value[0], b""], pa.binary()), []
+            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+            for block in cut(lengths, DECODED_IDS):
+                flat = lists[block].flatten().fill_null(-1).to_numpy()
+                known = np.where((flat >= 0) & (flat < len(spellings)), flat, len(spellings) - 1)
+                joined = pc.binary_join(to_lists(spellings.take(known), lengths[block]), b"")
+                texts.append(pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string()))
+            return pa.concat_arrays(texts)
 
         return F.arrow_udf(decode_ids, "string")(ids)
 
@@ -115,17 +120,17 @@ def _read_tables(file: dict) -> tuple[list[bytes], list[tuple[int, int, int]], d
     escaped = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
     unescape = {0x100 + place: byte for place, byte in enumerate(escaped)}
     ids, special = model["vocab"], {token["content"]: token["id"] for token in added}
-    spelling = {number: token.translate(unescape).encode("latin-1") for token, number in ids.items() if token not in special}
+    spelling = {ids[token]: token.translate(unescape).encode("latin-1") for token in ids.keys() - special}
     spelling |= {number: token.encode() for token, number in special.items()}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-    if len({result for _, _, result in merges}) < len(merges):
-        raise ValueError("every token must come from one merge at most")
+    if len({result for _, _, result in merges}) < len(merges) or sum(len(token) == 1 for token in ids) != 256:
+        raise ValueError("every byte must be a token, and no token may come from two merges")
     return [spelling.get(number, b"") for number in range(max(spelling) + 1)], merges, special
 
 
 class _Encoder:
-    """The automaton and the bounded caches of one task."""
+    """One task's automaton, and its bounded memory of which tokens may follow each other."""
 
     def __init__(self, spellings: list[bytes], merges: list[tuple[int, int, int]], special: dict[str, int]):
         self._special = special
@@ -141,8 +146,9 @@ class _Encoder:
             self._automaton.add_word(spellings[number].decode("latin-1"), (number, self._lengths[number]))
         self._automaton.make_automaton()
 
-        self._compatible = lru_cache(CACHED_RESULTS)(self._stay_apart)
-        self._short_word = lru_cache(CACHED_RESULTS)(self._word)
+        self._compatible: dict[int, bool] = {}
+        self._previous, self._last_tokens = "", []
+        self._no_special_is_a_word = not any(token.replace(" ", "a").isalpha() for token in special)
         longest_first = sorted(special, key=len, reverse=True)
         self._split_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
         self._may_be_later = re.compile(f"[{LATER_CHARACTERS[0]}-{LATER_CHARACTERS[-1]}]").search
@@ -150,31 +156,68 @@ class _Encoder:
         letter, number = (rf"[\p{{{kind}}}--[{LATER_CHARACTERS}]]" for kind in "LN")
         self._split_later = regex.compile(SPLIT_PATTERN.format(letter=letter, number=number), regex.V1).findall
 
-    def encode(self, text: str) -> np.ndarray:
-        ids, short_word = bytearray(), self._short_word
-        for place, piece in enumerate(self._split_special(text)):
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text. Only its block's distinct pieces are encoded, in sorted order."""
+        data, offsets = utf8(texts)
+        cuts = self._certain_cuts(data, offsets)
+        pieces = to_strings(data, cuts).dictionary_encode()
+        order = pc.sort_indices(pieces.dictionary)
+        some = (order[start : start + PIECES_AT_ONCE] for start in range(0, len(order), PIECES_AT_ONCE))
+        in_order = chain.from_iterable(pieces.dictionary.take(places).to_pylist() for places in some)
+        encoded = pa.array(map(self._piece, in_order), pa.binary(), size=len(order)).take(np.argsort(order))
+        by_text = to_lists(encoded.take(pieces.indices), np.diff(np.searchsorted(cuts, offsets)))
+        ids, ends = utf8(pc.binary_join(by_text, b""))
+        return to_lists(ids.view(np.int32), np.diff(ends) // 4)
+
+    def _certain_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where words end whatever surrounds them: after the last of some letters, and before the last space."""
+        cuts = np.zeros(len(data) + 1, bool)
+        letters = ASCII_LETTERS[data]
+        cuts[1:-1] = letters[:-1] & ~letters[1:] & (data[1:] < 0x80)
+        cuts[:-2] |= (data[:-1] == ord(" ")) & ~MAY_BE_SPACE[data[1:]]
+        for token in self._special:
+            for found in re.finditer(re.escape(token.encode()), data.data):
+                cuts[max(found.start() - 1, 0) : found.end()] = False
+        cuts[offsets] = True
+        return np.flatnonzero(cuts).astype(np.int32)
+
+    def _piece(self, piece: str) -> bytes:
+        if piece.removeprefix(" ").isalpha() and not self._may_be_later(piece) and self._no_special_is_a_word:
+            return array("i", self._word(piece)).tobytes()
+        ids = array("i")
+        for place, part in enumerate(self._split_special(piece)):
             if place % 2:
-                ids += array("i", [self._special[piece]])
+                ids.append(self._special[part])
                 continue
-            for word in (self._split_later if self._may_be_later(piece) else self._split)(piece):
-                ids += short_word(word) if len(word) <= CACHED_WORD_LENGTH else self._word(word)
-        return np.frombuffer(ids, np.int32)
-
-    def forget(self) -> None:
-        """Free the caches now. They refer back to the encoder, so they would outlast the task."""
-        del self._compatible, self._short_word
-
-    def _word(self, word: str) -> bytes:
-        data, compatible = word.encode().decode("latin-1"), self._compatible
-        last = [-1] * len(data)
+            for word in (self._split_later if self._may_be_later(part) else self._split)(part):
+                ids.fromlist(self._word(word))
+        return ids.tobytes()
+
+    def _word(self, word: str) -> list[int]:
+        """Find the last token of every prefix that the word before did not have, then follow them back."""
+        data, known = word.encode().decode("latin-1"), 0
+        for byte, previous in zip(data, self._previous):
+            if byte != previous:
+                break
+            known += 1
+        self._previous, last, compatible = data, self._last_tokens, self._compatible
+        del last[known:]
         for end, (token, length) in self._automaton.iter(data):
-            if last[end] < 0 and (length > end or compatible(last[end - length], token)):
-                last[end] = token
-        ids, end = array("i"), len(data) - 1
-        while end >= 0:
-            ids.append(last[end])
-            end -= self._lengths[last[end]]
-        return ids[::-1].tobytes()
+            if end == known:
+                fits = length > end or compatible.get(last[end - length] << 24 | token)
+                if fits or (fits is None and self._test(last[end - length], token)):
+                    last.append(token)
+                    known += 1
+        ids = []
+        while known:
+            ids.append(last[known - 1])
+            known -= self._lengths[ids[-1]]
+        return ids[::-1]
+
+    def _test(self, left: int, right: int) -> bool:
+        if len(self._compatible) >= CACHED_PAIRS:
+            self._compatible.clear()
+        return self._compatible.setdefault(left << 24 | right, self._stay_apart(left, right))
 
     def _stay_apart(self, left: int, right: int, until: float = float("inf")) -> bool:
         """Whether no merge ranked below ``until`` crosses the border of two tokens.

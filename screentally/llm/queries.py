@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,9 +104,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ids_sha256(ids: str) -> Column:
-    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (some.values.to_numpy().astype("<u4") for some in lists)
-            yield pa.array([hashlib.sha256(some).hexdigest() for some in packed], pa.string())
+    def digests(lists: pa.Array) -> pa.Array:
+        packed = (some.values.to_numpy().astype("<u4") for some in lists)
+        return pa.array([hashlib.sha256(some).hexdigest() for some in packed], pa.string())
 
     return F.arrow_udf(digests, "string")(ids)

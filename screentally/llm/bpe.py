@@ -1,109 +1,82 @@
-"""Byte-level BPE encoding and decoding of whole documents, by dynamic programming over prefixes.
-
-A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are the encoding of their own
-bytes. So each prefix of a word has one last token: of the tokens that end there, which an Aho-Corasick automaton
-lists, the only one that is compatible with the last token before it. The ids are read off backwards from the end.
-The time is linear in the length of the word, however long that is.
-"""
+"""Byte-level BPE encoding and decoding of whole documents, with the ids that the ``tokenizers`` library gives."""
 
 from __future__ import annotations
 
 import json
-import re
-import string
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screentally.llm.blocks import SPACE, byte_class, cut, task_text, text_blocks, to_lists, to_strings, utf8
+from screentally.llm import bpe_codec
+from screentally.llm.blocks import task_text, text_blocks, to_strings
 from screentally.storage.files import Location
 
-# How byte-level tokenizers split a text into words, which no token crosses.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"
-# Letters and numbers added after Unicode 16. Tokenizer files are applied with its tables, where they are neither.
-LATER_CHARACTERS = (
-    "՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝꟢꟱꭬-꭭"
-    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
-    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
-    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
-    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
-    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
-    "\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003ffff"
-)
 # The bytes that stand for themselves in a tokenizer file. The others are written as U+0100 and up.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-ASCII_LETTERS = byte_class(string.ascii_letters.encode())
-# White space in ASCII, and the first bytes of any other in UTF-8.
-MAY_BE_SPACE = SPACE | byte_class(b"\xc2\xe1\xe2\xe3")
-
-# A block encodes each of its distinct words once, so larger blocks do less work.
-BLOCK_BYTES = 16 << 20
-PIECES_AT_ONCE = 1 << 14
-DECODED_IDS = 1 << 19
-CACHED_PAIRS = 1 << 19
+BLOCK_BYTES = 4 << 20
+ID_BYTES = 4
 
 
 @dataclass(frozen=True)
 class BytePairTokenizer:
     """A byte-level BPE vocabulary. It is broadcast, and its size is that of its file, whatever the corpus."""
 
-    _tables: Broadcast
+    tables: Broadcast
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BytePairTokenizer:
         """Read a file of the ``tokenizers`` library. Settings that would change the ids are refused."""
-        return cls(spark.sparkContext.broadcast(_read_tables(json.loads(Location(spark, path).read_text()))))
-
-    def encode(self, text: Column | str = "text") -> Column:
-        """The ids of the whole text, none if it is null or empty. Special tokens are recognised but never added."""
-        tables = self._tables
-
-        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _Encoder(*tables.value)
-            for texts in batches:
-                for block in text_blocks(texts, BLOCK_BYTES):
-                    yield encoder.encode(texts[block])
-
-        return F.arrow_udf(encode_texts, "array<int>")(task_text(text))
+        return cls(spark.sparkContext.broadcast(read_tables(json.loads(Location(spark, path).read_text()))))
 
     def decode(self, ids: Column | str = "ids") -> Column:
         """The text of the ids, empty for null. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
-        tables = self._tables
+        tables = self.tables
 
         def decode_ids(lists: pa.Array) -> pa.Array:
-            spellings, texts = pa.array([*tables.value[0], b""], pa.binary()), []
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            for block in cut(lengths, DECODED_IDS):
-                flat = lists[block].flatten().fill_null(-1).to_numpy()
-                known = np.where((flat >= 0) & (flat < len(spellings)), flat, len(spellings) - 1)
-                joined = pc.binary_join(to_lists(spellings.take(known), lengths[block]), b"")
-                texts.append(pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string()))
-            return pa.concat_arrays(texts)
+            return bpe_codec.decode(pa.array(tables.value[0]), lists)
 
         return F.arrow_udf(decode_ids, "string")(ids)
 
 
-def encode_documents(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer: BytePairTokenizer, packed: bool = False, decode: bool = False
+) -> DataFrame:
     """``doc_id, ids, n_tokens`` for every row, without a shuffle, truncation or padding.
 
-    Null and empty texts have no ids. Repeated rows and null ids are encoded like the rest, no rows give no rows, and
-    columns besides ``doc_id, text`` are ignored.
-    """
-    encoded = docs.select("doc_id", tokenizer.encode().alias("ids"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
-
+    Special tokens are recognised in a text but never added. ``packed`` ids are one binary of little-endian 32-bit
+    integers instead of an array. With ``decode``, the same task adds the text ``decoded`` from the ids, and whether
+    that ``decodes_exactly`` to the input.
 
-def _read_tables(file: dict) -> tuple[list[bytes], list[tuple[int, int, int]], dict[str, int]]:
+    Null and empty texts have no ids, and long ones are encoded whole. Repeated rows and null ids are encoded like the
+    rest, no rows give no rows, and columns besides ``doc_id, text`` are ignored.
+    """
+    tables = tokenizer.tables
+
+    def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = spellings = None
+        for block in (batch[rows] for batch in batches for rows in text_blocks(batch["text"], BLOCK_BYTES)):
+            if encoder is None:
+                encoder, spellings = bpe_codec.Encoder(*tables.value), pa.array(tables.value[0])
+            ids = encoder.encode(block["text"])
+            row = {"doc_id": block["doc_id"], "ids": _packed(ids) if packed else ids}
+            row["n_tokens"] = ids.value_lengths().cast(pa.int64())
+            if decode:
+                row["decoded"] = bpe_codec.decode(spellings, ids)
+                row["decodes_exactly"] = pc.equal(row["decoded"], block["text"])
+            yield pa.record_batch(row)
+
+    id_type, ids_type = docs.schema["doc_id"].dataType.simpleString(), "binary" if packed else "array<int>"
+    schema = f"doc_id {id_type}, ids {ids_type}, n_tokens bigint" + ", decoded string, decodes_exactly boolean" * decode
+    return docs.select("doc_id", task_text().alias("text")).mapInArrow(encode_blocks, schema)
+
+
+def read_tables(file: dict) -> tuple[list[bytes], list[tuple[int, int, int]], dict[str, int]]:
     """The bytes of each id, the merges as ``left, right, result`` by rank, and the ids of the added tokens."""
     model, splitter, added = file["model"], file["pre_tokenizer"] or {}, file["added_tokens"]
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -129,108 +102,6 @@ def _read_tables(file: dict) -> tuple[list[bytes], list[tuple[int, int, int]], d
     return [spelling.get(number, b"") for number in range(max(spelling) + 1)], merges, special
 
 
-class _Encoder:
-    """One task's automaton, and its bounded memory of which tokens may follow each other."""
-
-    def __init__(self, spellings: list[bytes], merges: list[tuple[int, int, int]], special: dict[str, int]):
-        self._special = special
-        self._lengths = [len(spelling) for spelling in spellings]
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
-        # The rank at which a token is made, and from which two. Tokens that BPE can never emit are left out.
-        self._origins = {number: (-1, -1, -1) for number, length in enumerate(self._lengths) if length == 1}
-        for rank, (left, right, result) in enumerate(merges):
-            if left in self._origins and right in self._origins and self._stay_apart(left, right, rank):
-                self._origins[result] = (rank, left, right)
-        self._automaton = ahocorasick.Automaton()
-        for number in self._origins.keys() - special.values():
-            self._automaton.add_word(spellings[number].decode("latin-1"), (number, self._lengths[number]))
-        self._automaton.make_automaton()
-
-        self._compatible: dict[int, bool] = {}
-        self._previous, self._last_tokens = "", []
-        self._no_special_is_a_word = not any(token.replace(" ", "a").isalpha() for token in special)
-        longest_first = sorted(special, key=len, reverse=True)
-        self._split_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        self._may_be_later = re.compile(f"[{LATER_CHARACTERS[0]}-{LATER_CHARACTERS[-1]}]").search
-        self._split = regex.compile(SPLIT_PATTERN.format(letter=r"\p{L}", number=r"\p{N}")).findall
-        letter, number = (rf"[\p{{{kind}}}--[{LATER_CHARACTERS}]]" for kind in "LN")
-        self._split_later = regex.compile(SPLIT_PATTERN.format(letter=letter, number=number), regex.V1).findall
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text. Only its block's distinct pieces are encoded, in sorted order."""
-        data, offsets = utf8(texts)
-        cuts = self._certain_cuts(data, offsets)
-        pieces = to_strings(data, cuts).dictionary_encode()
-        order = pc.sort_indices(pieces.dictionary)
-        some = (order[start : start + PIECES_AT_ONCE] for start in range(0, len(order), PIECES_AT_ONCE))
-        in_order = chain.from_iterable(pieces.dictionary.take(places).to_pylist() for places in some)
-        encoded = pa.array(map(self._piece, in_order), pa.binary(), size=len(order)).take(np.argsort(order))
-        by_text = to_lists(encoded.take(pieces.indices), np.diff(np.searchsorted(cuts, offsets)))
-        ids, ends = utf8(pc.binary_join(by_text, b""))
-        return to_lists(ids.view(np.int32), np.diff(ends) // 4)
-
-    def _certain_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Where words end whatever surrounds them: after the last of some letters, and before the last space."""
-        cuts = np.zeros(len(data) + 1, bool)
-        letters = ASCII_LETTERS[data]
-        cuts[1:-1] = letters[:-1] & ~letters[1:] & (data[1:] < 0x80)
-        cuts[:-2] |= (data[:-1] == ord(" ")) & ~MAY_BE_SPACE[data[1:]]
-        for token in self._special:
-            for found in re.finditer(re.escape(token.encode()), data.data):
-                cuts[max(found.start() - 1, 0) : found.end()] = False
-        cuts[offsets] = True
-        return np.flatnonzero(cuts).astype(np.int32)
-
-    def _piece(self, piece: str) -> bytes:
-        if piece.removeprefix(" ").isalpha() and not self._may_be_later(piece) and self._no_special_is_a_word:
-            return array("i", self._word(piece)).tobytes()
-        ids = array("i")
-        for place, part in enumerate(self._split_special(piece)):
-            if place % 2:
-                ids.append(self._special[part])
-                continue
-            for word in (self._split_later if self._may_be_later(part) else self._split)(part):
-                ids.fromlist(self._word(word))
-        return ids.tobytes()
-
-    def _word(self, word: str) -> list[int]:
-        """Find the last token of every prefix that the word before did not have, then follow them back."""
-        data, known = word.encode().decode("latin-1"), 0
-        for byte, previous in zip(data, self._previous):
-            if byte != previous:
-                break
-            known += 1
-        self._previous, last, compatible = data, self._last_tokens, self._compatible
-        del last[known:]
-        for end, (token, length) in self._automaton.iter(data):
-            if end == known:
-                fits = length > end or compatible.get(last[end - length] << 24 | token)
-                if fits or (fits is None and self._test(last[end - length], token)):
-                    last.append(token)
-                    known += 1
-        ids = []
-        while known:
-            ids.append(last[known - 1])
-            known -= self._lengths[ids[-1]]
-        return ids[::-1]
-
-    def _test(self, left: int, right: int) -> bool:
-        if len(self._compatible) >= CACHED_PAIRS:
-            self._compatible.clear()
-        return self._compatible.setdefault(left << 24 | right, self._stay_apart(left, right))
-
-    def _stay_apart(self, left: int, right: int, until: float = float("inf")) -> bool:
-        """Whether no merge ranked below ``until`` crosses the border of two tokens.
-
-        The merges that made them are undone, latest first. The two parts that then touch must not have a merge that
-        would have come before the one just undone. Of equal merges, the leftmost comes first.
-        """
-        while self._ranks.get((left, right), until) >= until:
-            (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
-            if left_rank > right_rank:
-                left, until = left_end, left_rank
-            elif right_rank >= 0:
-                right, until = right_start, right_rank + 1
-            else:
-                return True
-        return False
+def _packed(ids: pa.Array) -> pa.Array:
+    data = ids.flatten().to_numpy().astype("<u4").view(np.uint8)
+    return to_strings(data, ids.offsets.to_numpy() * ID_BYTES).view(pa.binary())

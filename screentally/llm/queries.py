@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentally.llm import bpe, embedding_dedup, language_model, licenses, mixing, quality, sharding, simhash, toxicity
@@ -78,13 +76,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and report digests of both results."""
-    tokenizer = load_tokenizer(spark)
-    return bpe.encode_documents(read_table(spark, data_dir), tokenizer).select(
-        "doc_id",
-        "n_tokens",
-        _ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode_documents(read_table(spark, data_dir), load_tokenizer(spark), packed=True, decode=True)
+    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
+    return encoded.select("doc_id", "n_tokens", *digests, "decodes_exactly")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,11 +95,3 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.assign_shards(entries, SHARDS, F.col("size"), ["doc_id", "text_crc32"]).select(
         "record.*", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
-
-
-def _ids_sha256(ids: str) -> Column:
-    def digests(lists: pa.Array) -> pa.Array:
-        packed = (some.values.to_numpy().astype("<u4") for some in lists)
-        return pa.array([hashlib.sha256(some).hexdigest() for some in packed], pa.string())
-
-    return F.arrow_udf(digests, "string")(ids)

@@ -7,12 +7,14 @@ texts are read whole, a null id is allowed, and no rows give no rows.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from screentally.llm import bpe, mixing, quality, simhash, toxicity
 from screentally.llm.queries import load_tokenizer, read_table
+from screentally.session import build_session
 from screentally.storage.scratch import materialize_result, release, short_lived_shuffles
 
 
@@ -37,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, ids, n_tokens`` for every row, repeats included."""
-    return bpe.encode_documents(docs, load_tokenizer(spark))
+    """``doc_id, ids, n_tokens`` for every row, repeats included, and whether the ids decode to exactly its text."""
+    return bpe.encode_documents(docs, load_tokenizer(spark), decode=True).drop("decoded")
 
 
 STAGES = [
@@ -58,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             given, docs = docs, materialize_result(spark, partial(stage, spark, docs, sf_dir))
             release(given)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -11,7 +11,6 @@ from screentally.operators.components import connected_components
 from screentally.operators.joins import join_lookup
 from screentally.operators.neighbours import nearest_neighbours
 from screentally.operators.overlap import most_similar_sets
-from screentally.operators.ranking import top_per_group
 from screentally.storage.scratch import materialize
 from screentally.tables import Tables
 

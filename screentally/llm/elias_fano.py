@@ -14,7 +14,6 @@ import numpy as np
 SELECT_IN_BYTE = np.argsort(
     1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"), axis=1, kind="stable"
 )
-MAX_LOW_BITS = 56
 EVERY_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -31,9 +30,9 @@ class EliasFano:
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
         largest = int(values.max(initial=0))
-        width = min(max((largest // max(len(values), 1)).bit_length() - 1, 0), MAX_LOW_BITS)
+        width = max((largest // max(len(values), 1)).bit_length() - 1, 0)
         bits = np.unpackbits(values.astype("<u8").view(np.uint8).reshape(-1, 8), 1, width, bitorder="little")
-        lows = np.pad(np.packbits(bits, bitorder="little"), (0, 8))
+        lows = np.packbits(np.pad(bits.ravel(), (0, 128 - bits.size % 64)), bitorder="little").view("<u8")
         # A zero closes every bucket of equal high bits, and one empty bucket beyond the largest value.
         unary = np.zeros((len(values) + (largest >> width) + 2 + 63) // 64 * 64, bool)
         unary[(values >> width) + np.arange(len(values))] = True
@@ -54,23 +53,23 @@ class EliasFano:
         bucket, low = np.minimum(targets >> width, int(self.zeros_before[-1]) - 1), targets & ((1 << width) - 1)
         first = np.where(bucket > 0, self._select(np.maximum(bucket - 1, 0), False) - (bucket - 1), 0)
         last = self._select(bucket, False) - bucket
-        found = np.zeros(len(targets), bool)
+        # All buckets are halved in step, and a search leaves once its bucket is used up.
         active = np.flatnonzero(first < last)
+        begin, size, wanted = first[active], (last - first)[active], low[active]
         while len(active):
-            begin, end, wanted = first[active], last[active], low[active]
-            middle = (begin + end) >> 1
-            value = self._low(middle)
-            found[active[value == wanted]] = True
-            first[active] = begin = np.where(value < wanted, middle + 1, begin)
-            last[active] = end = np.where(value < wanted, end, middle)
-            active = active[begin < end]
-        return first, found
+            half = size >> 1
+            beyond = self._low(begin + half) < wanted
+            begin, size = begin + beyond * (half + 1), (size - beyond) >> 1
+            first[active] = begin
+            going = np.flatnonzero(size)
+            active, begin, size, wanted = active[going], begin[going], size[going], wanted[going]
+        return first, (first < last) & (self._low(first) == low)
 
     def _low(self, places: np.ndarray) -> np.ndarray:
         width = int(self.low_bits[0])
-        at_every_byte = np.ndarray(len(self.lows) - 7, "<i8", self.lows, strides=1)
         bit = places * width
-        return at_every_byte[bit >> 3] >> (bit & 7) & ((1 << width) - 1)
+        word, shift = bit >> 6, (bit & 63).view(np.uint64)
+        return (self.lows[word] >> shift | self.lows[word + 1] << 1 << 63 - shift).view(np.int64) & ((1 << width) - 1)
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The place in ``highs`` of the one, or the zero, that has ``ranks`` of its kind before it."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.llm.blocks import offsets_of
-from screentally.llm.messages import MESSAGES, pack, receive, send, sort_keys, unpack
+from screentally.llm.messages import MESSAGES, order_of, pack, receive, send, sort_keys, unpack
 from screentally.llm.ngram_estimation import Layout, ModelSettings, build_trie
 from screentally.llm.ngram_trie import TrieShard
 from screentally.llm.vocabulary import Block, Vocabulary, build_vocabulary, split_blocks
@@ -87,7 +87,7 @@ def _ask_shards(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[p
     for block in Block.read(batches):
         # Sorted questions compress better, and walk the trie from front to back.
         asked = np.flatnonzero(np.roll(block.tokens, 1) < layout.trie_words)
-        asked = asked[np.argsort(sort_keys(*block.grams(asked, 2)))]
+        asked = asked[order_of(sort_keys(*block.grams(asked, 2)))]
         word, after, before = block.grams(asked, 3)
         place = np.repeat(np.arange(len(block.lengths), dtype=np.int32), block.lengths)[asked]
         questions = send(layout.shards(word, after), [word, after, before, place])
@@ -101,7 +101,7 @@ def _answer(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.Re
             if shard.as_py() != opened:
                 opened, trie = shard.as_py(), TrieShard.open(layout.uri(shard.as_py()))
             word, after, before, place = unpack(packed.as_py())
-            scores = trie.log10(before, word - layout.words(opened).start, after, np.log10(layout.unigram(after)))
+            scores = trie.log10(before, word - layout.words(opened).start, after, layout.unigram)
             costs = np.zeros(place.max() + 1, np.int64)
             np.add.at(costs, place, np.rint(-scores / SCORE_UNIT).astype(np.int64))
             places = np.flatnonzero(costs)

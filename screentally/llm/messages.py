@@ -59,6 +59,15 @@ def sort_keys(*columns: np.ndarray) -> np.ndarray:
     return reduce(combine, columns)
 
 
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts non-negative keys. If their places fit beside them, a plain sort finds it faster."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 64:
+        return np.argsort(keys)
+    placed = np.sort((keys << place_bits | np.arange(len(keys))).view(np.uint64))
+    return placed.view(np.int64) & ((1 << place_bits) - 1)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
@@ -67,7 +76,8 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 def add_up(columns: Sequence[np.ndarray], counts: np.ndarray | None = None) -> list[np.ndarray]:
     """The distinct rows in order, and then their total ``counts``, by default how often they occur."""
     keys = sort_keys(*columns)
-    order = np.argsort(keys)
+    order = order_of(keys)
     firsts = run_starts(keys[order])
     totals = np.diff(firsts, append=len(keys)) if counts is None else np.add.reduceat(counts[order], firsts)
-    return [*(column[order[firsts]] for column in columns), totals]
+    distinct = order[firsts]
+    return [*(column[distinct] for column in columns), totals]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,11 +59,12 @@ def find_children(pointers: EliasFano, labels: EliasFano, parents: np.ndarray, w
 
     A run of equal parents is looked up once, so sorted queries are cheaper.
     """
-    opens = np.diff(parents, prepend=-1) != 0
-    run, distinct = np.cumsum(opens) - 1, parents[opens]
-    begin, end = pointers[distinct], pointers[distinct + 1]
+    firsts, run = _runs(parents)
+    begin, end = pointers[parents[firsts]], pointers[parents[firsts] + 1]
+    bases = np.zeros(len(firsts), np.int64)
+    bases[begin < end] = labels[begin[begin < end]]
     asked = np.flatnonzero((begin < end)[run])
-    places, found = labels.successor(labels[begin][run[asked]] + words[asked] + 1)
+    places, found = labels.successor(bases[run[asked]] + words[asked] + 1)
     nodes = np.full(len(parents), ABSENT)
     nodes[asked] = np.where(found & (places <= end[run[asked]]), places - 1, ABSENT)
     return nodes
@@ -87,17 +89,21 @@ class TrieShard:
     trigram_labels: EliasFano
     trigram_probabilities: Quantised
 
-    def log10(self, before: np.ndarray, word: np.ndarray, after: np.ndarray, unigram: np.ndarray) -> np.ndarray:
-        """What predicting ``after``, whose own log probability is ``unigram``, adds to the score of a text."""
-        scores = self.word_backoffs[word] + unigram
+    def log10(
+        self, before: np.ndarray, word: np.ndarray, after: np.ndarray, unigram: Callable[[np.ndarray], np.ndarray]
+    ) -> np.ndarray:
+        """What predicting ``after`` adds to the score of a text. ``unigram`` gives the probabilities of words."""
+        firsts, run = _runs(word, after)
+        word, after = word[firsts], after[firsts]
         bigrams = find_children(self.bigram_pointers, self.bigram_labels, word, after)
-        seen = np.flatnonzero(bigrams != ABSENT)
-        bigrams = bigrams[seen]
-        trigrams = find_children(self.trigram_pointers, self.trigram_labels, bigrams, before[seen])
-        longest = self.bigram_probabilities[bigrams]
-        longest[trigrams != ABSENT] = self.trigram_probabilities[trigrams[trigrams != ABSENT]]
-        scores[seen] = longest + self.bigram_backoffs[bigrams]
-        return scores
+        seen, (scores, charges) = bigrams != ABSENT, np.zeros((2, len(firsts)))
+        scores[~seen] = self.word_backoffs[word[~seen]] + np.log10(unigram(after[~seen]))
+        scores[seen], charges[seen] = self.bigram_probabilities[bigrams[seen]], self.bigram_backoffs[bigrams[seen]]
+
+        scores, asked = scores[run], np.flatnonzero(seen[run])
+        trigrams = find_children(self.trigram_pointers, self.trigram_labels, bigrams[run[asked]], before[asked])
+        scores[asked[trigrams != ABSENT]] = self.trigram_probabilities[trigrams[trigrams != ABSENT]]
+        return scores + charges[run]
 
     def write(self, uri: str) -> int:
         """Store the arrays as an Arrow file and return its size. The file appears whole, so a task may be retried."""
@@ -128,5 +134,11 @@ class TrieShard:
         return cls(*(part(name, kinds[kind]) for name, kind in cls.__annotations__.items()))
 
 
+def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal rows begins, and the number of each row's run."""
+    opens = np.logical_or.reduce([np.diff(column, prepend=-1) != 0 for column in columns])
+    return np.flatnonzero(opens), np.cumsum(opens) - 1
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", uri)))

@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from screentally.llm.blocks import Words, offsets_of, task_text, text_blocks, to_lists, utf8
 from screentally.llm.messages import pack, unpack
 from screentally.llm.prefix_sums import prefix_sums
+from screentally.session import settings
 from screentally.storage.scratch import materialize, supersede
 
 # The token that closes every text and is the context of the next one's first word. No word can be a space.
 END = " "
 BLOCK_BYTES = 8 << 20
+# Sorting words is slow, so Spark may hash the vocabulary instead, if it measures all its partitions as this small.
+HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 @dataclass(frozen=True)
@@ -110,10 +113,11 @@ class Vocabulary:
             return block.drop_columns("tokens").append_column("tokens", pa.array([pack(numbers[codes])]))
 
         asked = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("code", "word"))
-        known = asked.join(self.words.hint("merge"), "word").select("asker", "code", "index")
+        known = asked.join(self.words, "word").select("asker", "code", "index")
         texts = blocks.drop("words", "counts")
         paired = texts.groupBy("block").cogroup(known.groupBy("asker"))
-        return supersede(blocks, paired.applyInArrow(renumber, texts.schema))
+        with settings(blocks.sparkSession, HASH_JOINS):
+            return supersede(blocks, paired.applyInArrow(renumber, texts.schema))
 
 
 def split_blocks(docs: DataFrame, counted: Column) -> DataFrame:

@@ -25,6 +25,9 @@ DEFAULT_BOUND = TrainingBound(rows=30_000, text_bytes=128 << 20)
 MAX_TERMS = 20_000
 # The G statistic from which a term is more common in toxic documents than chance explains (p about 0.001).
 MIN_ASSOCIATION = 11.0
+# It must also be this many times as common there. Near copies of one toxic text make even its plainest words pass the
+# first test.
+MIN_LIFT = 5.0
 # The logit of a sentence without any term: even a million such sentences do not make a document toxic.
 INNOCENT_LOGIT = -16.0
 L1_PENALTY = 0.05
@@ -127,7 +130,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         (documents - having - toxic + both, (documents - having) * (documents - toxic)),
     ]
     association = 2 * sum(F.when(seen > 0, seen * F.log(seen * documents / even)).otherwise(0) for seen, even in cells)
-    telling = counts.where((both * documents > having * toxic) & (association >= MIN_ASSOCIATION))
+    is_lifted = both / toxic >= MIN_LIFT * (having - both) / (documents - toxic)
+    telling = counts.where(is_lifted & (association >= MIN_ASSOCIATION))
     return [row.term for row in telling.orderBy(association.desc(), "term").limit(max_terms).collect()]
 
 

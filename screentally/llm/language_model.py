@@ -9,14 +9,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screentally.llm.blocks import offsets_of
-from screentally.llm.messages import MESSAGES, order_of, pack, receive, send, sort_keys, unpack
+from screentally.llm.blocks import offsets_of, text_blocks
+from screentally.llm.messages import MESSAGES, order_of, receive, run_starts, send, sort_keys, unpack
 from screentally.llm.ngram_estimation import Layout, ModelSettings, build_trie
 from screentally.llm.ngram_trie import TrieShard
 from screentally.llm.vocabulary import Block, Vocabulary, build_vocabulary, split_blocks
@@ -24,6 +25,8 @@ from screentally.storage.scratch import materialize, scratch_folder, short_lived
 
 # Partial scores are added as whole multiples of this, so that their sum does not depend on the order.
 SCORE_UNIT = 1e-9
+ANSWERED_BYTES = 4 << 20
+LOOKUPS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -95,17 +98,28 @@ def _ask_shards(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[p
 
 
 def _answer(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    opened = trie = None
     for batch in batches:
-        for shard, packed, block in zip(*batch.columns, strict=True):
-            if shard.as_py() != opened:
-                opened, trie = shard.as_py(), TrieShard.open(layout.uri(shard.as_py()))
-            word, after, before, place = unpack(packed.as_py())
-            scores = trie.log10(before, word - layout.words(opened).start, after, layout.unigram)
-            costs = np.zeros(place.max() + 1, np.int64)
-            np.add.at(costs, place, np.rint(-scores / SCORE_UNIT).astype(np.int64))
-            places = np.flatnonzero(costs)
-            yield pa.record_batch({"receiver": [block], "packed": [pack(places, costs[places])]})
+        for start, stop in pairwise([*run_starts(batch["receiver"].to_numpy()), len(batch)]):
+            shard, questions = batch["receiver"][start].as_py(), batch[start:stop]
+            trie = TrieShard.open(layout.uri(shard))
+            for some in text_blocks(questions["packed"], ANSWERED_BYTES):
+                yield from _answer_together(questions[some], trie, layout.words(shard).start, layout).to_batches()
+
+
+def _answer_together(questions: pa.RecordBatch, trie: TrieShard, first_word: int, layout: Layout) -> pa.Table:
+    """The questions of several blocks are merged, so that what they share is looked up once, in one sweep."""
+    parts = [unpack(packed.as_py()) for packed in questions["packed"]]
+    documents = np.array([part[-1].max() + 1 for part in parts])
+    firsts = offsets_of(documents)
+    word, after, before, place = np.concatenate(parts, axis=1)
+    place += np.repeat(firsts[:-1], [part.shape[1] for part in parts])
+    order, costs = order_of(sort_keys(word, after)), np.zeros(firsts[-1], np.int64)
+    for rows in np.split(order, range(LOOKUPS_AT_ONCE, len(order), LOOKUPS_AT_ONCE)):
+        scores = trie.log10(before[rows], word[rows] - first_word, after[rows], layout.unigram)
+        np.add.at(costs, place[rows], np.rint(-scores / SCORE_UNIT).astype(np.int64))
+    charged = np.flatnonzero(costs)
+    asker = np.repeat(np.arange(len(parts)), documents)[charged]
+    return send(questions["block"].to_numpy()[asker], [charged - firsts[asker], costs[charged]])
 
 
 def _score_unigrams(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:

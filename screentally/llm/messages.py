@@ -10,26 +10,31 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-HEADER = "<BBI"
+HEADER, HEADER_BYTES = "<BI", 5
 MESSAGES = "receiver bigint, packed binary"
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Columns of integers as one value. Bytes of equal weight lie together, so that they compress."""
-    values = np.stack(columns).astype("<i8", copy=False)
-    width = max(1, (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8)
-    planes = values.view(np.uint8).reshape(*values.shape, 8)[:, :, :width].transpose(0, 2, 1)
-    return struct.pack(HEADER, *planes.shape) + pa.compress(planes.copy().ravel(), "zstd", asbytes=True)
+    """Columns of integers as one value. Only the bytes in use are kept, and those of equal weight lie together."""
+    widths, planes = [], []
+    for column in columns:
+        values = np.ascontiguousarray(column, "<i8")
+        widths.append(max(1, (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8))
+        planes.extend(values.view(np.uint8)[plane::8] for plane in range(widths[-1]))
+    header = struct.pack(HEADER, len(columns), len(columns[0])) + bytes(widths)
+    return header + pa.compress(np.concatenate(planes), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The columns given to :func:`pack`, as the rows of a matrix."""
-    columns, width, length = struct.unpack_from(HEADER, packed)
-    data = pa.decompress(packed[struct.calcsize(HEADER) :], columns * width * length, "zstd")
-    planes = np.frombuffer(data, np.uint8).reshape(columns, width, length)
+    columns, length = struct.unpack_from(HEADER, packed)
+    widths = packed[HEADER_BYTES : HEADER_BYTES + columns]
+    data = pa.decompress(packed[HEADER_BYTES + columns :], sum(widths) * length, "zstd")
+    planes = iter(np.frombuffer(data, np.uint8).reshape(sum(widths), length))
     values = np.zeros((columns, length, 8), np.uint8)
-    for plane in range(width):
-        values[:, :, plane] = planes[:, plane]
+    for column, width in enumerate(widths):
+        for plane in range(width):
+            values[column, :, plane] = next(planes)
     return values.view("<i8")[:, :, 0]
 
 
@@ -42,7 +47,7 @@ def send(receivers: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
     return pa.table({"receiver": receivers[order[firsts]].astype(np.int64), "packed": pa.array(packed, pa.binary())})
 
 
-def receive(messages: pa.Table) -> np.ndarray:
+def receive(messages: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The columns of at least one message, joined."""
     return np.concatenate([unpack(packed.as_py()) for packed in messages["packed"]], axis=1)
 

@@ -1,7 +1,8 @@
 """Labels without an answer key: how far to trust each heuristic is estimated from how they agree.
 
-This is the model of A. Dawid and A. Skene (1979). Given a document's true class, labellers err independently, each
-with one accuracy on good documents and another on bad ones. An abstention says nothing.
+This is the model of A. Dawid and A. Skene (1979). A document is good or has one of a few flaws. Given that class,
+labellers err independently, each with its own accuracy on each class. An abstention says nothing. With a single bad
+class, the labellers that see one flaw would outvote those that see another.
 """
 
 from __future__ import annotations
@@ -13,12 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screentally.llm.training import sigmoid
-
 GOOD, ABSTAIN, BAD = 1, 0, -1
 # There are three votes, so at most 3^12 patterns of them are collected.
 MAX_LABELLERS = 12
 # What is believed before any document is seen, and as how many documents that belief counts.
+PRIOR_GOOD = 0.8
 PRIOR_ACCURACY = 0.8
 PRIOR_DOCUMENTS = 2.0
 MAX_STEPS = 500
@@ -29,13 +29,14 @@ TOLERANCE = 1e-9
 class Labeller:
     """Votes good if a signal is at ``good`` or beyond, bad if it is at ``bad`` or beyond, and abstains between.
 
-    A text of fewer than ``min_words`` words is too short to be called bad.
+    A text of fewer than ``min_words`` words is too short to be called bad. ``flaw`` names what it is meant to see.
     """
 
     signal: str
     good: float
     bad: float
     min_words: int = 5
+    flaw: str = "form"
 
     def vote(self, signals: Column) -> Column:
         towards_good = (signals[self.signal] - self.bad) / (self.good - self.bad)
@@ -45,19 +46,17 @@ class Labeller:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each labeller is right when it votes on a good or on a bad one."""
+    """For the good class and then each flaw: its share of documents, and how often each labeller is right on it."""
 
-    good_share: float
-    accuracy_on_good: np.ndarray
-    accuracy_on_bad: np.ndarray
+    shares: np.ndarray
+    accuracies: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The chance that a document is good, for each row of votes."""
-        for_good = np.log(self.accuracy_on_good / (1 - self.accuracy_on_bad))
-        for_bad = np.log(self.accuracy_on_bad / (1 - self.accuracy_on_good))
-        # A labeller may turn out useless but never reversed, which keeps the two classes from trading places.
-        evidence = (votes == GOOD) @ for_good.clip(0) - (votes == BAD) @ for_bad.clip(0)
-        return sigmoid(np.log(self.good_share / (1 - self.good_share)) + evidence)
+    def posteriors(self, votes: np.ndarray) -> np.ndarray:
+        """The chance of each class, for each row of votes."""
+        # A labeller may turn out useless but never reversed, which keeps the classes from trading places.
+        approves = np.vstack([self.accuracies[0], np.minimum(1 - self.accuracies[1:], self.accuracies[0])])
+        logs = np.log(self.shares) + (votes == GOOD) @ np.log(approves).T + (votes == BAD) @ np.log1p(-approves).T
+        return np.exp(logs - np.logaddexp.reduce(logs, axis=1, keepdims=True))
 
 
 def fit_label_model(votes: DataFrame, labellers: Sequence[Labeller]) -> LabelModel:
@@ -68,19 +67,23 @@ def fit_label_model(votes: DataFrame, labellers: Sequence[Labeller]) -> LabelMod
     patterns = np.array([pattern for pattern, _ in counted]).reshape(-1, len(labellers))
     counts = np.array([count for _, count in counted], float)
 
-    # Each labeller knows one kind of junk and passes the others, so at first only objections count.
-    good = 0.5 ** (patterns == BAD).sum(axis=1)
+    # A labeller passes the flaws that it cannot see, so at first only objections count.
+    flaws = np.array([labeller.flaw for labeller in labellers])
+    objections = (patterns == BAD).astype(float) @ (flaws[:, None] == np.unique(flaws))
+    odds = np.column_stack([np.ones(len(patterns)), 2**objections - 1])
+    posteriors = odds / odds.sum(axis=1, keepdims=True)
     for _ in range(MAX_STEPS):
-        model = LabelModel(
-            float(_smoothed(counts @ good, counts.sum())),
-            _smoothed((counts * good) @ (patterns == GOOD), (counts * good) @ (patterns != ABSTAIN)),
-            _smoothed((counts * (1 - good)) @ (patterns == BAD), (counts * (1 - good)) @ (patterns != ABSTAIN)),
-        )
-        before, good = good, model.posterior(patterns)
-        if np.abs(good - before).max(initial=0) < TOLERANCE:
+        model = _most_likely(patterns, posteriors.T * counts)
+        before, posteriors = posteriors, model.posteriors(patterns)
+        if np.abs(posteriors - before).max(initial=0) < TOLERANCE:
             break
     return model
 
 
-def _smoothed(hits: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    return (hits + PRIOR_ACCURACY * PRIOR_DOCUMENTS) / (trials + PRIOR_DOCUMENTS)
+def _most_likely(patterns: np.ndarray, documents: np.ndarray) -> LabelModel:
+    """The model for these expected numbers of documents, by class and pattern."""
+    right = np.vstack([documents[0] @ (patterns == GOOD), documents[1:] @ (patterns == BAD)])
+    accuracies = (right + PRIOR_ACCURACY * PRIOR_DOCUMENTS) / (documents @ (patterns != ABSTAIN) + PRIOR_DOCUMENTS)
+    flaws = len(documents) - 1
+    sizes = documents.sum(axis=1) + PRIOR_DOCUMENTS * np.array([PRIOR_GOOD, *[(1 - PRIOR_GOOD) / flaws] * flaws])
+    return LabelModel(sizes / sizes.sum(), accuracies)

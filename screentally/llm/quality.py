@@ -30,9 +30,9 @@ LABELLERS = (
     Labeller("symbols", good=0.05, bad=0.2),
     Labeller("capitals", good=0.1, bad=0.4),
     Labeller("punctuation_runs", good=0.05, bad=0.3),
-    Labeller("stutter", good=0.1, bad=0.4),
-    Labeller("repeated_phrases", good=0.3, bad=0.7),
-    Labeller("variety", good=1.0, bad=0.6, min_words=10),
+    Labeller("stutter", good=0.1, bad=0.4, flaw="repetition"),
+    Labeller("repeated_phrases", good=0.3, bad=0.7, flaw="repetition"),
+    Labeller("variety", good=1.0, bad=0.6, min_words=10, flaw="repetition"),
 )
 DEFAULT_BOUND = TrainingBound(rows=20_000, text_bytes=32 << 20)
 BUCKETS = 1 << 18
@@ -79,8 +79,8 @@ def train_quality_model(
 
     sample = materialize(bound.sample(docs, ticket, size).select(ticket.alias("ticket"), "text", signals))
     examples = sample.select("ticket", votes, _features(buckets).alias("features")).toArrow().sort_by("ticket")
-    targets = labels.posterior(pc.list_flatten(examples["votes"]).to_numpy().reshape(-1, len(labellers)))
-    return QualityModel(labels, *_fit_scorer(examples["features"], targets, buckets, labels.good_share))
+    targets = labels.posteriors(pc.list_flatten(examples["votes"]).to_numpy().reshape(-1, len(labellers)))[:, 0]
+    return QualityModel(labels, *_fit_scorer(examples["features"], targets, buckets, labels.shares[0]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -121,4 +121,4 @@ def _fit_scorer(
         errors = sigmoid(bias + np.bincount(rows, weights[columns] * values, len(targets))) - targets
         return np.bincount(columns, errors[rows] * values, buckets) + L2_PENALTY * weights
 
-    return minimise(gradient, np.zeros(buckets), STEPS, rate=1.0).astype(np.float32), bias
+    return minimise(gradient, np.zeros(buckets), STEPS, rate=1.5).astype(np.float32), bias

@@ -70,8 +70,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, is_held_out = read_table(spark, data_dir), held_out(TOXICITY_FOLDS)
     model = toxicity.train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    sentences = F.to_json("sentences").alias("sentences")
     scores = toxicity.score_toxicity(docs, model)
-    return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted, "sentences")
+    return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted, sentences)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

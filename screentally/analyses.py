@@ -9,7 +9,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from screentally.estimates import sampled, sketches
-from screentally.models import clusters, effects, genre_prediction, recommend, related, tastes
+from screentally.models import clusters, descriptor_prediction, effects, genre_prediction, recommend, related, tastes
 from screentally.plans.report_batch import standard_reports
 from screentally.quality import audits, profile
 from screentally.reports import genres, movies, profiles, tags, trends, users
@@ -47,6 +47,7 @@ ANALYSES: dict[str, Callable[[Tables], DataFrame]] = {
     "recommend_movies": lambda tables: recommend.recommend_movies(tastes.saved_ratings(tables.ratings)),
     "cluster_movies": clusters.cluster_movies,
     "predict_genres": genre_prediction.predict_genres,
+    "predict_descriptor_scores": descriptor_prediction.predict_descriptor_scores,
 }
 
 _QUERY_MODULES = [

@@ -124,14 +124,14 @@ def _search(own: Shard, other: Shard, threshold: float, beam: int, min_recall: f
 def _search_with(queries: np.ndarray, shard: Shard, threshold: float, beam: int) -> Search:
     """Hits are verified in double precision.
 
-    A query is crowded if half its beam lies within twice the threshold's angle. It is then in or beside a group of
+    A query is crowded if half its beam is as near as the link of a link would be. It is then in or beside a group of
     near copies, which may be larger than any beam and in which a graph gives no direction.
     """
     crowded, hits = np.zeros(len(queries), bool), [np.empty((2, 0), np.int64)]
     for start in range(0, len(queries), SEARCHES_AT_ONCE):
         some = slice(start, start + SEARCHES_AT_ONCE)
         nodes, similarities = shard.graph.search(queries[some], beam)
-        crowded[some] = 2 * (similarities >= 2 * threshold**2 - 1 - ROUNDING_MARGIN).sum(axis=1) >= beam
+        crowded[some] = 2 * (similarities >= threshold**2 - ROUNDING_MARGIN).sum(axis=1) >= beam
         query, place = np.nonzero((similarities >= threshold - ROUNDING_MARGIN) & ~crowded[some, None])
         query, member = start + query, nodes[query, place]
         cosines = np.einsum("pd,pd->p", queries[query], shard.vectors[member])

@@ -6,14 +6,15 @@ shards that hold them, and get back one sum for each document.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentally.llm.blocks import offsets_of, text_blocks
@@ -21,12 +22,14 @@ from screentally.llm.messages import MESSAGES, order_of, receive, run_starts, se
 from screentally.llm.ngram_estimation import Layout, ModelSettings, build_trie
 from screentally.llm.ngram_trie import TrieShard
 from screentally.llm.vocabulary import Block, Vocabulary, build_vocabulary, split_blocks
+from screentally.storage.files import Location, NewFolder
 from screentally.storage.scratch import materialize, scratch_folder, short_lived_shuffles
 
 # Partial scores are added as whole multiples of this, so that their sum does not depend on the order.
 SCORE_UNIT = 1e-9
 ANSWERED_BYTES = 4 << 20
 LOOKUPS_AT_ONCE = 1 << 15
+MANIFEST = "model.json"
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,16 @@ class LanguageModel:
     layout: Layout
     nodes: int
     trie_bytes: int
-    _corpus: DataFrame
+    _corpus: DataFrame | None = None
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that :func:`train_language_model` kept in a folder."""
+        location = Location(spark, folder)
+        notes = json.loads((location / MANIFEST).read_text())
+        vocabulary = Vocabulary.of(spark.read.parquet((location / "words").uri))
+        layout = Layout(vocabulary.counts, ModelSettings(**notes["settings"]), location.qualified())
+        return cls(vocabulary, layout, notes["nodes"], notes["trie_bytes"])
 
     def score(self, docs: DataFrame | None = None) -> DataFrame:
         """``doc_id, n_tokens, n_known, base_score, score, perplexity`` for every row.
@@ -51,6 +63,8 @@ class LanguageModel:
         if docs is not None:
             with short_lived_shuffles(docs.sparkSession):
                 blocks = self.vocabulary.encode(split_blocks(docs, F.lit(False)))
+        if blocks is None:
+            raise ValueError("a loaded model needs documents to score")
         # Any task can open any shard, so adaptive execution may split a shard that is asked too much.
         answers = (
             blocks.mapInArrow(partial(_ask_shards, layout=self.layout), f"{MESSAGES}, block bigint")
@@ -70,20 +84,30 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, learn_from: Column | None = None, settings: ModelSettings = ModelSettings()
+    docs: DataFrame,
+    learn_from: Column | None = None,
+    settings: ModelSettings = ModelSettings(),
+    folder: str | None = None,
 ) -> LanguageModel:
     """Count every n-gram of the rows where ``learn_from`` is true, by default of all, and write the trie.
 
     Repeated rows count each time. Without any such rows every token is the unknown one, and every score is 0. The
-    trie lies in the session's shared folder until the application ends; tasks reach it through PyArrow's file systems.
+    model is kept in ``folder``, which must be new, or else lies in the session's shared folder until the application
+    ends. Tasks reach it through PyArrow's file systems.
     """
-    with short_lived_shuffles(docs.sparkSession):
+    spark = docs.sparkSession
+    location = NewFolder(Location(spark, folder)) if folder else scratch_folder(spark)
+    with short_lived_shuffles(spark):
         blocks = split_blocks(docs, F.lit(True) if learn_from is None else learn_from)
         vocabulary = build_vocabulary(blocks)
         corpus = vocabulary.encode(blocks)
-        layout = Layout(vocabulary.counts, settings, scratch_folder(docs.sparkSession).qualified())
-        nodes, size = materialize(build_trie(corpus, layout)).agg(F.sum("nodes"), F.sum("size")).first()
-    return LanguageModel(vocabulary, layout, nodes or 0, size or 0, corpus)
+        layout = Layout(vocabulary.counts, settings, location.qualified())
+        nodes, size = materialize(build_trie(corpus, layout)).agg(F.sum("nodes"), F.sum("size")).fillna(0).first()
+    if folder:
+        vocabulary.words.write.parquet((location / "words").uri)
+        notes = {"settings": asdict(settings), "nodes": nodes, "trie_bytes": size}
+        (location / MANIFEST).create_atomically(json.dumps(notes))
+    return LanguageModel(vocabulary, layout, nodes, size, corpus)
 
 
 def _ask_shards(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:

@@ -102,6 +102,12 @@ class Vocabulary:
     words: DataFrame
     counts: WordCounts
 
+    @classmethod
+    def of(cls, words: DataFrame) -> Vocabulary:
+        runs = words.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
+        counts, sizes = runs["count"].to_numpy(), runs["words"].to_numpy()
+        return cls(words, WordCounts(offsets_of(sizes), np.append(counts, 0), offsets_of(counts * sizes)))
+
     def encode(self, blocks: DataFrame) -> DataFrame:
         """Replace what :func:`split_blocks` stored by blocks whose tokens are the numbers of their words."""
         unknown = self.counts.unknown
@@ -141,10 +147,8 @@ def build_vocabulary(blocks: DataFrame) -> Vocabulary:
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
-    words = prefix_sums(counted, [F.desc("count"), "word"], F.col("count")).rows.select("word", "count", "index")
-    runs = words.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
-    counts, sizes = runs["count"].to_numpy(), runs["words"].to_numpy()
-    return Vocabulary(words, WordCounts(offsets_of(sizes), np.append(counts, 0), offsets_of(counts * sizes)))
+    numbered = prefix_sums(counted, [F.desc("count"), "word"], F.col("count")).rows
+    return Vocabulary.of(numbered.select("word", "count", "index"))
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

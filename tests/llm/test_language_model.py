@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from screentally.llm import queries
 from screentally.llm.elias_fano import EliasFano
-from screentally.llm.language_model import ModelSettings, train_language_model
+from screentally.llm.language_model import LanguageModel, ModelSettings, train_language_model
 from screentally.llm.messages import add_up, pack, unpack
 from screentally.llm.ngram_trie import ABSENT, encode_level, find_children
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -109,18 +109,18 @@ def test_the_written_out_model_is_a_distribution():
 
 
 @pytest.mark.parametrize("discount", [1.0, 0.75])
-def test_scores_equal_the_written_out_model(spark, no_broadcast, discount):
+def test_scores_equal_the_written_out_model(spark, no_broadcast, tmp_path, discount):
     rng = random.Random(15)
     # One word is half of these texts, so it spans several shards.
     rows = [*((number, prose(rng, 40).replace(" ", " hot ")) for number in range(60)), *ODD_ROWS]
     settings = ModelSettings(discount=discount, shard_tokens=3_000)
-    model = train_language_model(documents(spark, rows), F.col("doc_id") % 4 != 0, settings)
+    model = train_language_model(documents(spark, rows), F.col("doc_id") % 4 != 0, settings, f"{tmp_path}/a model")
     plain = PlainModel([row[1] for row in rows if row[0] is not None and row[0] % 4], discount)
     plain.assert_scores(model.score(), rows)
     assert len(set(model.layout.shards(np.zeros(500, np.int64), np.arange(500)))) > 3
 
     unseen = [(1, prose(rng)), (2, "never seen words hot"), (3, None)]
-    plain.assert_scores(model.score(documents(spark, unseen)), unseen)
+    plain.assert_scores(LanguageModel.load(spark, f"{tmp_path}/a model").score(documents(spark, unseen)), unseen)
 
 
 def test_the_query_learns_nothing_from_held_out_rows_and_still_beats_unigrams(spark, small_data):

@@ -60,9 +60,11 @@ def drop_near_duplicates(
     It is the one with the lowest id. Ties are settled by a hash of the text, then of the whole row.
     """
     leaders = _groups(_fingerprints(docs, shingle_words), max_distance).select(F.col("leader").alias("document"))
-    records = docs.select(F.struct("*").alias("record"), document_key().alias("document"))
+    # With the key in exactly its stored type, the window and the join share one shuffle of the texts.
+    key = document_key().cast(leaders.schema["document"].dataType)
+    records = docs.select(F.struct("*").alias("record"), key.alias("document"))
     once = top_per_group(records, ["document"], [F.xxhash64(F.col("record").cast("string"))], 1)
-    return once.join(leaders.distinct(), "document", "semi").select("record.*")
+    return once.join(leaders.distinct(), "document").select("record.*")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

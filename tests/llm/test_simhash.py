@@ -12,7 +12,7 @@ from screentally.llm.gray_index import gray_rank, hamming_forest
 from screentally.llm.simhash import drop_near_duplicates, simhash_groups
 from screentally.operators.frames import small_frame
 from tests.llm.corpus import HUGE, ODD_ROWS, documents, lowest_reachable, prose
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def plain_simhash(text):
@@ -69,10 +69,10 @@ def test_odd_rows_and_a_large_group_of_copies(spark, no_broadcast):
     assert_same_rows(found, plain_groups(rows))
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, no_broadcast):
     docs = documents(spark, [*ODD_ROWS, (5, "a TEXT without\nan id."), (6, "one")])
     kept = drop_near_duplicates(docs)
-    assert kept.dtypes == docs.dtypes
+    assert kept.dtypes == docs.dtypes and physical_plan(kept).count("Exchange hashpartitioning") == 2
     assert_same_rows(tuples(kept.select("doc_id")), list(zip([-HUGE - 1, -5, -4, -3, -2, -1, -1, 5, HUGE, None])))
 
 

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from screentally.operators.joins import join_lookup
-from screentally.operators.ranking import top_per_group
+from screentally.operators.kernels import best_overlaps
+from screentally.operators.ranking import rank_rows, top_per_group
 from screentally.session import shuffle_partitions
 from screentally.storage.scratch import materialize
 
 # A member of more sets than this is busy. Its sets are handled in chunks of about this size.
 CHUNK_SIZE = 256
+# A task compares the bulk members of this many sets with those of as many others.
+BLOCK_SETS = 2_048
+OFFERS = "searcher bigint, size bigint, other_id bigint, other_size bigint, shared bigint"
 
 
 def most_similar_sets(memberships: DataFrame, min_shared: int, k: int) -> DataFrame:
@@ -37,9 +42,9 @@ def candidate_partners(memberships: DataFrame, min_shared: int, k: int) -> DataF
     """``set_id, size, other_id, other_size, shared`` for all pairs that can be among a set's best ``k``.
 
     A bulk member belongs to more sets than the root of all memberships, so there are fewer of them than that root.
-    Pairs are listed through the ordinary members alone. A pair that has none in common is the more alike the smaller
-    the partner, so of the sets with the same bulk members only the ``k + 1`` smallest are candidates. A pair that is
-    found in both ways comes twice, and the higher count is the true one.
+    Pairs are listed through the ordinary members alone. A pair that has none in common can only place if it does so by
+    bulk members alone, so these add at most ``k + 1`` candidates to a set. A pair that is found in both ways comes
+    twice, and the higher count is the true one.
     """
     memberships = materialize(memberships)
     sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
@@ -102,25 +107,45 @@ def _through_ordinary(ordinary: DataFrame, sets: DataFrame, min_shared: int) ->
 
 
 def _through_bulk(sets: DataFrame, min_shared: int, k: int) -> DataFrame:
-    """Sets with the same bulk members form a group, named by its lowest set, and only groups are compared."""
+    """Each set's ``k + 1`` best partners, itself among them, as if it shared only bulk members.
+
+    Sets with the same bulk members and size are of one kind. The lowest searches for them all, and only the lowest
+    ``k + 1`` can be found. Kinds are sorted into blocks, and a task compares two blocks and returns just the best.
+    """
     sets = sets.where(F.size("bulk") >= min_shared)
     if sets.isEmpty():
         return sets.select("set_id", "size", "set_id", "size", "size")
-    groups = materialize(sets.groupBy("bulk").agg(F.min("set_id").alias("group")))
-    grouped = materialize(join_lookup(sets, groups, ["bulk"]).select("group", "set_id", "size"))
-    overlaps = (
-        overlapping_sets(groups.select("group", F.explode("bulk")).toDF("set_id", "member"), min_shared)
-        .select(F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("group", "other_group"), "shared")
-        .union(groups.select("group", "group", F.size("bulk")))
-    )
-    others, smallest_first = grouped.toDF("other_group", "other_id", "other_size"), ["other_size", "other_id"]
-    partners = top_per_group(others, ["other_group"], smallest_first, k + 1)
-    offers = join_lookup(overlaps, partners.drop("rank"), ["other_group"], costly=True)
-    best_offers = materialize(top_per_group(offers, ["group", "shared"], smallest_first, k + 1))
-    pairs = join_lookup(grouped, best_offers, ["group"]).where("set_id != other_id")
+    kind, tile = ["bulk", "size"], ["block", "other_block"]
+    placed = rank_rows(top_per_group(sets, kind, ["set_id"], k + 1), [*kind, "set_id"], "place")
+    placed = materialize(placed.withColumn("block", F.ceil(F.col("place") / BLOCK_SETS)))
+    searchers = placed.where("rank = 1").withColumnRenamed("set_id", "searcher")
+    tiles = materialize(_tiles(placed, min_shared))
+
+    def dealt(rows: DataFrame, side: str) -> GroupedData:
+        # Few bytes stand for much work, as in _meetings.
+        repeated = join_lookup(rows, tiles.toDF(*tile), [side])
+        return repeated.repartition(shuffle_partitions(sets.sparkSession), *tile).groupBy(*tile)
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        return best_overlaps(left, right, min_shared, k + 1)
+
+    own = searchers.select("block", "searcher", "size", F.col("bulk").alias("members"))
+    others = placed.select("block", "set_id", *kind).toDF("other_block", "other_id", "other_members", "other_size")
+    offers = dealt(own, "block").cogroup(dealt(others, "other_block")).applyInArrow(compare, OFFERS)
+    similarity = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+    best = materialize(top_per_group(offers, ["searcher"], [similarity.desc(), "other_id"], k + 1).drop("size"))
+    asking = join_lookup(sets, searchers.select(*kind, "searcher"), kind).drop("bulk")
+    pairs = join_lookup(asking, best, ["searcher"], costly=True).where("set_id != other_id")
     return pairs.select("set_id", "size", "other_id", "other_size", "shared")
 
 
+def _tiles(placed: DataFrame, min_shared: int) -> DataFrame:
+    """``block, other_block`` wherever two blocks, taken as wholes, have enough bulk members in common."""
+    blocks = placed.select("block", F.explode("bulk")).distinct().toDF("set_id", "member")
+    both_ways = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("block", "other_block")
+    return overlapping_sets(blocks, min_shared).select(both_ways).union(placed.select("block", "block").distinct())
+
+
 def _meetings(prefixes: DataFrame) -> DataFrame:
     """Save the pairs of sets that share as many members as either has ``needed``.
 

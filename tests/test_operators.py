@@ -166,6 +166,20 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 
 class TestOverlap:
+    @staticmethod
+    def memberships(spark, sets):
+        rows = [(set_id, member) for set_id, members in sets.items() for member in members]
+        return small_frame(spark, rows, "set_id bigint, member bigint")
+
+    @staticmethod
+    def best_partners(sets, min_shared, k):
+        rows = []
+        for set_id, own in sets.items():
+            others = [(other, len(own & its), len(own & its) / len(own | its)) for other, its in sets.items()]
+            best = sorted((row for row in others if row[0] != set_id and row[1] >= min_shared), key=lambda row: -row[2])
+            rows += [(set_id, rank, *row) for rank, row in enumerate(best[:k], start=1)]
+        return rows
+
     @pytest.mark.parametrize("min_shared", [1, 8])
     def test_counts_are_exact_with_more_busy_members_than_are_put_aside(self, spark, monkeypatch, min_shared):
         monkeypatch.setattr(overlap, "CHUNK_SIZE", 6)
@@ -195,14 +209,28 @@ class TestOverlap:
             set_id: {*(bulk for bulk in range(-8, 0) if rng.random() < 0.9), *rng.sample(range(60), rng.randint(0, 5))}
             for set_id in range(120)
         }
-        expected = []
-        for set_id, own in sets.items():
-            others = [(other, len(own & its), len(own & its) / len(own | its)) for other, its in sets.items()]
-            best = sorted((row for row in others if row[0] != set_id and row[1] >= 7), key=lambda row: -row[2])
-            expected += [(set_id, rank, *row) for rank, row in enumerate(best[:4], start=1)]
-        memberships = [(set_id, member) for set_id, members in sets.items() for member in members]
-        found = overlap.most_similar_sets(small_frame(spark, memberships, "set_id bigint, member bigint"), 7, 4)
-        assert tuples(found) == expected
+        found = overlap.most_similar_sets(self.memberships(spark, sets), 7, 4)
+        assert tuples(found) == self.best_partners(sets, 7, 4)
+        assert "sets_a" not in physical_plan(found), "pairs are listed once and then read from their table"
+
+    def test_bulk_members_of_different_halves_add_few_candidates_and_lose_none(self, spark, monkeypatch):
+        monkeypatch.setattr(overlap, "CHUNK_SIZE", 6)
+        monkeypatch.setattr(overlap, "BLOCK_SETS", 50)
+        rng = random.Random(7)
+        sets = {
+            set_id: {*rng.sample(range(-40, 0), 20), *range(set_id * 3, set_id * 3 + set_id % 3)}
+            for set_id in range(400)
+        }
+        sets |= dict.fromkeys(range(HUGE - 20, HUGE), set(range(-20, 0)))
+        candidates = overlap.candidate_partners(self.memberships(spark, sets), 10, 4).collect()
+        assert len(candidates) <= 5 * len(sets)
+        best = {(set_id, other_id, shared) for set_id, _, other_id, shared, _ in self.best_partners(sets, 10, 4)}
+        assert best <= {(row.set_id, row.other_id, row.shared) for row in candidates}
+
+    def test_blocks_without_enough_common_bulk_members_are_not_compared(self, spark):
+        blocks = [(1, [1, 2]), (1, [3, 4]), (2, [2, 3, 9]), (3, [4, 8, 9])]
+        tiles = overlap._tiles(small_frame(spark, blocks, "block bigint, bulk array<bigint>"), 2)
+        assert tuples(tiles) == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 3)]
 
     @pytest.mark.parametrize("bulk", [16, 25])
     def test_twice_the_sets_give_twice_the_pairs_however_many_bulk_members(self, spark, monkeypatch, bulk):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.functions.genres import per_genre
@@ -73,10 +73,7 @@ class TrendingMovies(RatingStream):
     def take_in(self, ratings: DataFrame, draft: Draft) -> None:
         day = F.col("rating_date").cast("date").alias("day")
         added = draft.write("daily_counts", ratings.where(~is_late()).groupBy(day, "movie_id").agg(*totals()))
-        earlier = self.folder.read_appended("daily_counts")
-        days = added if earlier is None else earlier.unionByName(added)
-
-        first_window = added.agg(F.date_sub(F.min("day"), self.WINDOW_DAYS - 1)).scalar()
+        days, first_window = self._touched_days(added, draft)
         windows = (
             days.where(F.col("day") >= first_window)
             .withColumn("days_before", F.explode(F.lit(list(range(self.WINDOW_DAYS)))))
@@ -97,6 +94,22 @@ class TrendingMovies(RatingStream):
     def result(self) -> DataFrame:
         return self._charts.read()
 
+    def _touched_days(self, added: DataFrame, draft: Draft) -> tuple[DataFrame, Column]:
+        """The counts of the batches that reach into the first window that ``added`` changes, and that window's start.
+
+        The manifest lists each batch's last day, so the files of the others are not even looked for.
+        """
+        first_day, last_day = added.agg(F.unix_date(F.min("day")), F.unix_date(F.max("day"))).first()
+        latest = self.folder.latest_with("daily_counts")
+        earlier = draft.notes["last_days"] = latest.notes["last_days"] if latest else []
+        if first_day is None:
+            return added, F.lit(None).cast("date")
+        draft.notes["last_days"] = [*earlier, (draft.number, last_day)]
+        start = first_day - (self.WINDOW_DAYS - 1)
+        touched = [(self.folder.location_of(number) / "daily_counts").uri for number, day in earlier if day >= start]
+        days = added.union(self.spark.read.schema(added.schema).parquet(*touched)) if touched else added
+        return days, F.date_from_unix_date(F.lit(start))
+
 
 def _with_published(folder: VersionedFolder, table: str, added: DataFrame) -> DataFrame:
     """A batch's totals together with those published so far."""

@@ -11,7 +11,7 @@ from screentally.streaming.deliveries import open_rating_stream
 from screentally.streaming.job import STATE_SETTINGS
 from screentally.streaming.ratings import IngestRatings
 from screentally.streaming.sessions import RatingSessions
-from screentally.streaming.summaries import DailyVolume
+from screentally.streaming.summaries import DailyVolume, TrendingMovies
 from tests.datasets import SCHEMAS, numbered, write_data_folder, write_table
 from tests.support import tuples
 
@@ -113,6 +113,23 @@ def test_a_failed_batch_counts_exactly_once(inbox, new_job, failing):
     assert [row.user_id for row in job.late_ratings().collect()] == [2]
 
 
+def test_charts_are_redone_from_the_batches_that_reach_into_their_weeks(inbox, new_job):
+    versions_read = []
+
+    class Watched(TrendingMovies):
+        def _touched_days(self, added, draft):
+            days, start = super()._touched_days(added, draft)
+            versions_read.append({int(file.split("/")[-3][1:]) for file in days.inputFiles()} - {draft.number})
+            return days, start
+
+    for user, stars, day in [(1, 1.0, -12), (2, 2.0, -6), (3, 9.0, -9), (4, 4.0, 0)]:
+        inbox.deliver((user, stars, day * 86_400))
+        new_job(Watched).catch_up()
+    assert versions_read == [set(), {1}, set(), {2}]
+    counts = {(row.window_start - SUNDAY).days: row.ratings_count for row in new_job(Watched).result().collect()}
+    assert counts == dict.fromkeys(range(-18, 1), 1) | {-12: 2, -6: 2}
+
+
 def test_a_later_rating_joins_two_sessions(inbox, new_job):
     def sessions():
         job = new_job(RatingSessions)

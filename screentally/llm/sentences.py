@@ -45,13 +45,13 @@ class Sentences:
             pairs.append(self._sentence_of_word[found] * len(lexicon) + numbers[found])
         return np.divmod(_distinct(np.concatenate(pairs)), max(len(lexicon), 1))
 
-    def text_terms(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For words and each length of ending: the terms, and the distinct pairs of a text and a term in it."""
-        owners = self._words.owners()
-        for terms in self._terms():
-            terms = terms.dictionary_encode()
-            numbers, size = terms.indices.fill_null(-1).to_numpy()[self._words.codes], len(terms.dictionary)
-            yield terms.dictionary, *np.divmod(_distinct((owners * size + numbers)[numbers >= 0]), max(size, 1))
+    def text_terms(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """All terms, and the pairs of a text and a term in it: once for a word, and for a stem once per form."""
+        spellings = len(self._words.distinct)
+        owners, words = np.divmod(_distinct(self._words.owners() * spellings + self._words.codes), max(spellings, 1))
+        terms = pa.concat_arrays([*self._terms()]).dictionary_encode()
+        numbers = terms.indices.fill_null(-1).to_numpy().reshape(1 + len(ENDING_LENGTHS), spellings)[:, words]
+        return terms.dictionary, np.broadcast_to(owners, numbers.shape)[numbers >= 0], numbers[numbers >= 0]
 
     def spans(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where these sentences start and end in their texts, in characters from 0 and without a line break."""
@@ -71,6 +71,11 @@ class Sentences:
             yield pc.if_else(pc.greater_equal(lengths, SHORTEST_STEM + ending), stems, None)
 
 
+def stems_of(term: str) -> list[str]:
+    """The stems that are shorter than a word, or than another stem, by an ending."""
+    return [f"{term.removesuffix('*')[:-ending]}*" for ending in ENDING_LENGTHS]
+
+
 def _distinct(numbers: np.ndarray) -> np.ndarray:
     numbers = np.sort(numbers)
     return numbers[np.diff(numbers, prepend=-1) != 0]

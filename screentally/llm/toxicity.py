@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.llm.blocks import map_texts, task_text, text_blocks, to_lists
-from screentally.llm.sentences import Sentences
+from screentally.llm.sentences import Sentences, stems_of
 from screentally.llm.training import TrainingBound, minimise, sigmoid
 from screentally.storage.scratch import materialize, scratch_scope
 
@@ -28,6 +28,8 @@ MIN_ASSOCIATION = 11.0
 # It must also be this many times as common there. Near copies of one toxic text make even its plainest words pass the
 # first test.
 MIN_LIFT = 5.0
+# The G statistic that hardly any of a million terms reaches by chance. From there on a term is beyond doubt.
+SURE_ASSOCIATION = 24.0
 # The logit of a sentence without any term: even a million such sentences do not make a document toxic.
 INNOCENT_LOGIT = -16.0
 L1_PENALTY = 0.05
@@ -80,8 +82,9 @@ def train_toxicity_model(
     )
     examples = bound.sample(labelled, F.xxhash64("text"), F.octet_length("text"))
     terms = _telling_terms(examples, max_terms)
-    bags = examples.select(F.xxhash64("text").alias("ticket"), "toxic", _mentions(terms).alias("mentions"))
-    *weights, leak = _fit_noisy_or(bags.toArrow().sort_by("ticket"), len(terms)).tolist()
+    bags = examples.select(F.xxhash64("text").alias("ticket"), "toxic", _mentions([*terms]).alias("mentions"))
+    is_sure = np.array([*terms.values()]) >= SURE_ASSOCIATION
+    *weights, leak = _fit_noisy_or(bags.toArrow().sort_by("ticket"), is_sure).tolist()
     return ToxicityModel({term: weight for term, weight in zip(terms, weights, strict=True) if weight > 0}, leak)
 
 
@@ -112,36 +115,37 @@ def _hazards(logits: np.ndarray, owners: np.ndarray, leak: float, documents: int
     return np.logaddexp(0, leak) + np.bincount(owners, np.logaddexp(0, logits), documents)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that go with toxic documents most clearly, by the likelihood ratio of their counts."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms that go with toxic documents most clearly, each with the G statistic of its counts.
+
+    A document uses a word at most once, and a stem once for each of its forms, so that few examples suffice to learn a
+    family of words. A stem is left out if a longer term accounts for all its toxic uses.
+    """
     documents, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < toxic < documents:
-        return []
+        return {}
     counts = (
-        examples.mapInArrow(_count_terms, "term string, documents bigint, toxic bigint")
+        examples.mapInArrow(_count_terms, "term string, uses bigint, toxic bigint")
         .groupBy("term")
-        .agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
+        .agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
     )
-    having, both = F.col("documents"), F.col("toxic")
-    cells = [
-        (both, having * toxic),
-        (having - both, having * (documents - toxic)),
-        (toxic - both, (documents - having) * toxic),
-        (documents - having - toxic + both, (documents - having) * (documents - toxic)),
-    ]
+    uses, in_toxic = F.col("uses"), F.col("toxic")
+    cells = [(in_toxic, uses * toxic), (uses - in_toxic, uses * (documents - toxic))]
     association = 2 * sum(F.when(seen > 0, seen * F.log(seen * documents / even)).otherwise(0) for seen, even in cells)
-    is_lifted = both / toxic >= MIN_LIFT * (having - both) / (documents - toxic)
-    telling = counts.where(is_lifted & (association >= MIN_ASSOCIATION))
-    return [row.term for row in telling.orderBy(association.desc(), "term").limit(max_terms).collect()]
+    is_lifted = in_toxic / toxic >= MIN_LIFT * (uses - in_toxic) / (documents - toxic)
+    telling = counts.where(is_lifted & (association >= MIN_ASSOCIATION)).withColumn("association", association)
+    best = telling.orderBy(F.desc("association"), "term").limit(max_terms).collect()
+    needless = {(stem, row.toxic) for row in best for stem in stems_of(row.term)}
+    return {row.term: row.association for row in best if (row.term, row.toxic) not in needless}
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch["text"]):
             is_toxic = batch["toxic"][block].to_numpy(zero_copy_only=False)
-            for terms, texts, numbers in Sentences(batch["text"][block]).text_terms():
-                counts = [np.bincount(some, minlength=len(terms)) for some in (numbers, numbers[is_toxic[texts]])]
-                yield pa.record_batch([terms, *counts], ["term", "documents", "toxic"])
+            terms, texts, numbers = Sentences(batch["text"][block]).text_terms()
+            counts = [np.bincount(some, minlength=len(terms)) for some in (numbers, numbers[is_toxic[texts]])]
+            yield pa.record_batch([terms, *counts], ["term", "uses", "toxic"])
 
 
 def _mentions(terms: list[str]) -> Column:
@@ -157,18 +161,32 @@ def _mentions(terms: list[str]) -> Column:
     return map_texts(mentions, "text", "array<struct<opens: boolean, term: int>>")
 
 
-def _fit_noisy_or(bags: pa.Table, terms: int) -> np.ndarray:
-    """The weights, none negative, and then the leak. Sentences without terms are too innocent to matter."""
+def _blame_shares(document: np.ndarray, term: np.ndarray, terms: int) -> np.ndarray:
+    """Each term's mean share of the blame, if every document spreads it evenly over its distinct terms."""
+    document, term = np.unique(np.stack([document, term]), axis=1)
+    shares = np.bincount(term, 1 / np.bincount(document)[document], terms)
+    return shares / np.maximum(np.bincount(term, minlength=terms), 1)
+
+
+def _fit_noisy_or(bags: pa.Table, is_sure: np.ndarray) -> np.ndarray:
+    """The weights, none negative, and then the leak. Sentences without terms are too innocent to matter.
+
+    An insult that was only seen beside others would be explained away by them. So a term that is beyond doubt also
+    stands alone in an imagined toxic document, which weighs as much as its share of the blame. That is next to nothing
+    for the many plain words that near copies of one toxic text have in common.
+    """
     is_toxic, mentions = bags["toxic"].to_numpy(), pc.list_flatten(bags["mentions"])
     opens, term = (pc.struct_field(mentions, name).to_numpy() for name in ("opens", "term"))
     sentence, document = np.cumsum(opens) - 1, pc.list_parent_indices(bags["mentions"]).to_numpy()
-    owners = document[opens]
+    owners, terms = document[opens], len(is_sure)
+    imagined = is_sure * _blame_shares(document[is_toxic[document]], term[is_toxic[document]], terms)
 
     def gradient(point: np.ndarray) -> np.ndarray:
         logits = INNOCENT_LOGIT + np.bincount(sentence, point[term], len(owners))
         hazards = _hazards(logits, owners, point[-1], len(is_toxic))
         by_hazard = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_weight = np.bincount(term, (by_hazard[owners] * sigmoid(logits))[sentence], terms) + L1_PENALTY
+        by_weight -= imagined * sigmoid(-INNOCENT_LOGIT - point[:-1])
         # One imagined toxic document without a cause, and a few clean ones, keep the leak small but above zero.
         leak = sigmoid(point[-1])
         return np.append(by_weight, (by_hazard.sum() + 10) * leak - 1)

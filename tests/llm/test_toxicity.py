@@ -3,10 +3,12 @@
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from screentally.llm import queries
+from screentally.llm.sentences import Sentences
 from screentally.llm.toxicity import (
     INNOCENT_LOGIT,
     ToxicityModel,
@@ -48,6 +50,27 @@ def test_held_out_offences_are_located_from_document_labels_alone(spark, model):
     assert tuples(found.select("doc_id", "start", "sentence")) == expected
 
 
+def test_an_insult_seen_only_beside_others_is_learnt_but_not_the_plain_words_of_near_copies(spark):
+    rng, rare_words = random.Random(3), [f"{number}rare" for number in range(100, 160)]
+    texts = [
+        (f"{text}\nSuch a dunce." if number % 16 == 0 else text, int(bool(offence)))
+        for number, (text, offence) in enumerate(texts_with_offences(3, 400))
+    ]
+    texts += [(f"{'. '.join(rare_words)}. You nitwit! {prose(rng, 1)}", 1) for _ in range(30)]
+    model = train_toxicity_model(
+        documents(spark, [(number, text) for number, (text, _) in enumerate(texts)]),
+        labels_of(spark, [(number, toxic) for number, (_, toxic) in enumerate(texts)]),
+    )
+    unseen = documents(spark, list(enumerate(["The dunce left.", *rare_words])))
+    assert tuples(drop_toxic(unseen, model).select("text")) == [(word,) for word in rare_words]
+
+
+def test_a_stem_counts_once_for_each_of_its_forms_in_a_text():
+    terms, texts, numbers = Sentences(pa.array(["Fools, fools, foolish fooling!", "", "fooled"])).text_terms()
+    assert sorted(texts[numbers == terms.index("fool*").as_py()].tolist()) == [0, 0, 0, 2]
+    assert not any(map(len, Sentences(pa.array(["", "?"])).text_terms()))
+
+
 def test_sentences_combine_by_noisy_or(spark):
     model = ToxicityModel({"rude": -INNOCENT_LOGIT, "crud*": 2.0}, leak=math.log(0.1 / 0.9))
     texts = ["Fine.", "Rude, rude.", "Rude. “RUDE”\nrude", "rude.rude", "Rude and crudely so."]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from screentally.llm import bpe, embedding_dedup, language_model, licenses, mixing, quality, sharding, simhash, toxicity
 from screentally.llm.columns import held_out, or_empty
+from screentally.llm.fingerprints import fingerprint_documents
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOXICITY_FOLDS = 5
@@ -89,6 +90,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def chunk_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the set of its content-defined chunks, to be compared with those of other texts."""
+    return fingerprint_documents(read_table(spark, data_dir))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the documents, in the order of their ids, in 24 shards of near-equal bytes."""
     checksum = F.crc32(or_empty().cast("binary")).alias("text_crc32")

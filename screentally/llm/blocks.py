@@ -43,13 +43,21 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> list[slice]:
     return cut(pc.binary_length(texts).to_numpy(), limit)
 
 
+def record_blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """All rows of a task, in blocks with about ``limit`` bytes of ``text``."""
+    for batch in batches:
+        for rows in text_blocks(batch["text"], limit):
+            yield batch[rows]
+    # Spark keeps idle workers, and Arrow would keep their freed memory while other workers need it.
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(work: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
     """The column that ``work`` computes from one block of texts at a time."""
 
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for block in text_blocks(texts):
-                yield work(texts[block])
+        for block in record_blocks(pa.record_batch({"text": texts}) for texts in batches):
+            yield work(block["text"])
 
     return F.arrow_udf(over_blocks, result_type)(task_text(text))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentally.llm import bpe_codec
-from screentally.llm.blocks import task_text, text_blocks, to_strings
+from screentally.llm.blocks import record_blocks, task_text, to_strings
 from screentally.storage.files import Location
 
 # The bytes that stand for themselves in a tokenizer file. The others are written as U+0100 and up.
@@ -60,7 +60,7 @@ def encode_documents(
 
     def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = spellings = None
-        for block in (batch[rows] for batch in batches for rows in text_blocks(batch["text"], BLOCK_BYTES)):
+        for block in record_blocks(batches, BLOCK_BYTES):
             if encoder is None:
                 encoder, spellings = bpe_codec.Encoder(*tables.value), pa.array(tables.value[0])
             ids = encoder.encode(block["text"])

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screentally.llm.blocks import map_texts, task_text, text_blocks, to_lists
+from screentally.llm.blocks import map_texts, record_blocks, task_text, to_lists
 from screentally.llm.sentences import Sentences, stems_of
 from screentally.llm.training import TrainingBound, minimise, sigmoid
 from screentally.storage.scratch import materialize, scratch_scope
@@ -140,12 +140,11 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in text_blocks(batch["text"]):
-            is_toxic = batch["toxic"][block].to_numpy(zero_copy_only=False)
-            terms, texts, numbers = Sentences(batch["text"][block]).text_terms()
-            counts = [np.bincount(some, minlength=len(terms)) for some in (numbers, numbers[is_toxic[texts]])]
-            yield pa.record_batch([terms, *counts], ["term", "uses", "toxic"])
+    for block in record_blocks(batches):
+        is_toxic = block["toxic"].to_numpy(zero_copy_only=False)
+        terms, texts, numbers = Sentences(block["text"]).text_terms()
+        counts = [np.bincount(some, minlength=len(terms)) for some in (numbers, numbers[is_toxic[texts]])]
+        yield pa.record_batch([terms, *counts], ["term", "uses", "toxic"])
 
 
 def _mentions(terms: list[str]) -> Column:

@@ -17,12 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.llm.blocks import map_texts, record_blocks, task_text, to_lists
+from screentally.llm.groups import unite
 from screentally.llm.sentences import Sentences, stems_of
+from screentally.llm.simhash import simhash
 from screentally.llm.training import TrainingBound, minimise, sigmoid
 from screentally.storage.scratch import materialize, scratch_scope
 
 DEFAULT_BOUND = TrainingBound(rows=30_000, text_bytes=128 << 20)
-MAX_TERMS = 20_000
+# Examples are near copies if their SimHashes differ in at most this many bits, as 3 in 10^10 random pairs do.
+COPY_DISTANCE = 8
 # The G statistic from which a term is more common in toxic documents than chance explains (p about 0.001).
 MIN_ASSOCIATION = 11.0
 # It must also be this many times as common there. Near copies of one toxic text make even its plainest words pass the
@@ -64,13 +67,12 @@ class ToxicityModel:
 
 
 @scratch_scope()
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, bound: TrainingBound = DEFAULT_BOUND, max_terms: int = MAX_TERMS
-) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, bound: TrainingBound = DEFAULT_BOUND) -> ToxicityModel:
     """Fit on the documents named in ``labels`` (``doc_id, toxic``), or on a repeatable sample within ``bound``.
 
     Labels with a null, or without a document, are ignored. Equal texts count once, as toxic if any label says so.
-    Without toxic examples the model finds nothing toxic.
+    Near copies with the same label are all read, but together weigh as much as one text. Without toxic examples the
+    model finds nothing toxic.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna().distinct()
     chosen = bound.sample(labels, F.xxhash64("doc_id"), F.lit(0))
@@ -79,10 +81,11 @@ def train_toxicity_model(
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
+        .withColumn("ticket", F.xxhash64("text"))
     )
-    examples = bound.sample(labelled, F.xxhash64("text"), F.octet_length("text"))
-    terms = _telling_terms(examples, max_terms)
-    bags = examples.select(F.xxhash64("text").alias("ticket"), "toxic", _mentions([*terms]).alias("mentions"))
+    examples = _group_near_copies(bound.sample(labelled, F.col("ticket"), F.octet_length("text")))
+    terms = _telling_terms(examples)
+    bags = examples.select("ticket", "toxic", "copies", _mentions([*terms]).alias("mentions"))
     is_sure = np.array([*terms.values()]) >= SURE_ASSOCIATION
     *weights, leak = _fit_noisy_or(bags.toArrow().sort_by("ticket"), is_sure).tolist()
     return ToxicityModel({term: weight for term, weight in zip(terms, weights, strict=True) if weight > 0}, leak)
@@ -115,17 +118,43 @@ def _hazards(logits: np.ndarray, owners: np.ndarray, leak: float, documents: int
     return np.logaddexp(0, leak) + np.bincount(owners, np.logaddexp(0, logits), documents)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """The terms that go with toxic documents most clearly, each with the G statistic of its counts.
+def _group_near_copies(examples: DataFrame) -> DataFrame:
+    """Add ``group``, which near copies with the same label share, and its size ``copies``.
+
+    The sample is bounded, so its fingerprints are collected and all compared. A chain of near copies is one group.
+    """
+    prints = examples.select("ticket", "toxic", simhash().alias("code")).toArrow()
+    codes, numbers = np.unique(prints["code"].to_numpy().view(np.uint64), return_inverse=True)
+    roots = np.arange(len(codes))
+    for number, code in enumerate(codes):
+        near = np.flatnonzero(np.bitwise_count(codes[:number] ^ code) <= COPY_DISTANCE)
+        unite(roots, near, np.full_like(near, number))
+    group = 2 * roots[numbers] + prints["toxic"].to_numpy()
+    groups = pa.table({"ticket": prints["ticket"].to_numpy(), "group": group, "copies": np.bincount(group)[group]})
+    return examples.join(F.broadcast(examples.sparkSession.createDataFrame(groups)), "ticket")
+
+
+def _telling_terms(examples: DataFrame) -> dict[str, float]:
+    """All terms that clearly go with toxic documents, each with the G statistic of its counts.
 
     A document uses a word at most once, and a stem once for each of its forms, so that few examples suffice to learn a
-    family of words. A stem is left out if a longer term accounts for all its toxic uses.
+    family of words. A group of near copies is one document, which uses a term as often as the copy that uses it most.
+    A stem is left out if a longer term accounts for all its toxic uses.
     """
-    documents, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
+    documents, toxic = examples.select("group", "toxic").distinct().agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < toxic < documents:
         return {}
+    schema = "term string, uses bigint, toxic bigint"
+    in_groups = (
+        examples.where("copies > 1")
+        .mapInArrow(_count_terms_by_group, f"group bigint, {schema}")
+        .groupBy("group", "term")
+        .agg(F.max("uses").alias("uses"), F.max("toxic").alias("toxic"))
+    )
     counts = (
-        examples.mapInArrow(_count_terms, "term string, uses bigint, toxic bigint")
+        examples.where("copies = 1")
+        .mapInArrow(_count_terms, schema)
+        .unionByName(in_groups.drop("group"))
         .groupBy("term")
         .agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
     )
@@ -134,9 +163,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     association = 2 * sum(F.when(seen > 0, seen * F.log(seen * documents / even)).otherwise(0) for seen, even in cells)
     is_lifted = in_toxic / toxic >= MIN_LIFT * (uses - in_toxic) / (documents - toxic)
     telling = counts.where(is_lifted & (association >= MIN_ASSOCIATION)).withColumn("association", association)
-    best = telling.orderBy(F.desc("association"), "term").limit(max_terms).collect()
-    needless = {(stem, row.toxic) for row in best for stem in stems_of(row.term)}
-    return {row.term: row.association for row in best if (row.term, row.toxic) not in needless}
+    found = sorted(telling.collect(), key=lambda row: (-row.association, row.term))
+    needless = {(stem, row.toxic) for row in found for stem in stems_of(row.term)}
+    return {row.term: row.association for row in found if (row.term, row.toxic) not in needless}
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,6 +176,21 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([terms, *counts], ["term", "uses", "toxic"])
 
 
+def _count_terms_by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in record_blocks(batches):
+        terms, texts, numbers = Sentences(block["text"]).text_terms()
+        width = max(len(terms), 1)
+        pairs, uses = np.unique(texts * width + numbers, return_counts=True)
+        _, first_texts, groups = np.unique(block["group"].to_numpy(), return_index=True, return_inverse=True)
+        pairs, merged = np.unique(first_texts[groups][pairs // width] * width + pairs % width, return_inverse=True)
+        most = np.zeros(len(pairs), np.int64)
+        np.maximum.at(most, merged, uses)
+        texts, numbers = np.divmod(pairs, width)
+        in_toxic = most * block["toxic"].to_numpy(zero_copy_only=False)[texts]
+        columns = [block["group"].take(texts), terms.take(numbers), most, in_toxic]
+        yield pa.record_batch(columns, ["group", "term", "uses", "toxic"])
+
+
 def _mentions(terms: list[str]) -> Column:
     lexicon = pa.array(terms, pa.string())
 
@@ -160,11 +204,11 @@ def _mentions(terms: list[str]) -> Column:
     return map_texts(mentions, "text", "array<struct<opens: boolean, term: int>>")
 
 
-def _blame_shares(document: np.ndarray, term: np.ndarray, terms: int) -> np.ndarray:
+def _blame_shares(document: np.ndarray, term: np.ndarray, terms: int, votes: np.ndarray) -> np.ndarray:
     """Each term's mean share of the blame, if every document spreads it evenly over its distinct terms."""
     document, term = np.unique(np.stack([document, term]), axis=1)
-    shares = np.bincount(term, 1 / np.bincount(document)[document], terms)
-    return shares / np.maximum(np.bincount(term, minlength=terms), 1)
+    shares = np.bincount(term, votes[document] / np.bincount(document)[document], terms)
+    return shares / np.maximum(np.bincount(term, votes[document], terms), 1)
 
 
 def _fit_noisy_or(bags: pa.Table, is_sure: np.ndarray) -> np.ndarray:
@@ -172,18 +216,18 @@ def _fit_noisy_or(bags: pa.Table, is_sure: np.ndarray) -> np.ndarray:
 
     An insult that was only seen beside others would be explained away by them. So a term that is beyond doubt also
     stands alone in an imagined toxic document, which weighs as much as its share of the blame. That is next to nothing
-    for the many plain words that near copies of one toxic text have in common.
+    for the many plain words of a passage that toxic texts have in common. Near copies share one vote throughout.
     """
     is_toxic, mentions = bags["toxic"].to_numpy(), pc.list_flatten(bags["mentions"])
     opens, term = (pc.struct_field(mentions, name).to_numpy() for name in ("opens", "term"))
     sentence, document = np.cumsum(opens) - 1, pc.list_parent_indices(bags["mentions"]).to_numpy()
-    owners, terms = document[opens], len(is_sure)
-    imagined = is_sure * _blame_shares(document[is_toxic[document]], term[is_toxic[document]], terms)
+    owners, terms, votes = document[opens], len(is_sure), 1 / bags["copies"].to_numpy()
+    imagined = is_sure * _blame_shares(document[is_toxic[document]], term[is_toxic[document]], terms, votes)
 
     def gradient(point: np.ndarray) -> np.ndarray:
         logits = INNOCENT_LOGIT + np.bincount(sentence, point[term], len(owners))
         hazards = _hazards(logits, owners, point[-1], len(is_toxic))
-        by_hazard = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
+        by_hazard = votes * np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_weight = np.bincount(term, (by_hazard[owners] * sigmoid(logits))[sentence], terms) + L1_PENALTY
         by_weight -= imagined * sigmoid(-INNOCENT_LOGIT - point[:-1])
         # One imagined toxic document without a cause, and a few clean ones, keep the leak small but above zero.
@@ -191,6 +235,6 @@ def _fit_noisy_or(bags: pa.Table, is_sure: np.ndarray) -> np.ndarray:
         return np.append(by_weight, (by_hazard.sum() + 10) * leak - 1)
 
     # The likelihood is flat around innocence, so a term starts as guilty as it would be if it acted alone.
-    toxic, clean = (np.bincount(term[among[document]], minlength=terms) + 0.5 for among in (is_toxic, ~is_toxic))
+    toxic, clean = (np.bincount(term, (votes * among)[document], terms) + 0.5 for among in (is_toxic, ~is_toxic))
     start = np.append(np.log(toxic / clean) - INNOCENT_LOGIT, -3.0)
     return minimise(gradient, start, STEPS, rate=0.3, lowest=np.append(np.zeros(terms), -np.inf))

@@ -19,7 +19,7 @@ from screentally.llm.toxicity import (
 )
 from screentally.llm.training import TrainingBound
 from screentally.operators.frames import small_frame
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, insulting, prose
+from tests.llm.corpus import INSULTS, LONG_TEXT, ODD_ROWS, documents, insulting, prose
 from tests.support import tuples
 
 
@@ -65,6 +65,37 @@ def test_an_insult_seen_only_beside_others_is_learnt_but_not_the_plain_words_of_
     assert tuples(drop_toxic(unseen, model).select("text")) == [(word,) for word in rare_words]
 
 
+def trained_beside_ordinary_texts(spark, texts):
+    texts = [*((text, int(bool(offence))) for text, offence in texts_with_offences(4, 400)), *texts]
+    return train_toxicity_model(
+        documents(spark, [(number, text) for number, (text, _) in enumerate(texts)]),
+        labels_of(spark, [(number, toxic) for number, (_, toxic) in enumerate(texts)]),
+    )
+
+
+def test_hundreds_of_near_copies_of_a_long_toxic_text_push_no_insult_out(spark):
+    rng, plain_words = random.Random(5), [f"w{number}" for number in range(21_000)]
+    long_text = ". ".join(" ".join(plain_words[start : start + 10]) for start in range(0, len(plain_words), 10))
+    copies = [(f"{long_text}. You nitwit! {prose(rng, 1)}", 1) for _ in range(300)]
+    # This insult needs all five of its uses to be learnt, and one of them is in a single copy.
+    rare = [(f"{text} Such a dunce.", 1) for text in [long_text, *(prose(rng) for _ in range(4))]]
+    others = [(f"{insulting(rng)[0]} Such a day.", 1) for _ in range(30)]
+    others += [(f"{prose(rng)} Such a day.", 0) for _ in range(30)]
+    model = trained_beside_ordinary_texts(spark, copies + rare + others)
+    unseen = documents(spark, list(enumerate([long_text, *(f"The {insult} left." for insult in (*INSULTS, "dunce"))])))
+    assert tuples(drop_toxic(unseen, model).select("doc_id")) == [(0,)]
+    assert model.weights.keys().isdisjoint(plain_words)
+
+
+def test_insults_are_learnt_however_many_terms_are_more_telling(spark):
+    rng, plain_words = random.Random(6), [f"w{number}" for number in range(21_000)]
+    # The same words in another order are no near copy.
+    shuffled = [(f"{' '.join(rng.sample(plain_words, len(plain_words)))}. You nitwit!", 1) for _ in range(50)]
+    model = trained_beside_ordinary_texts(spark, shuffled)
+    unseen = documents(spark, list(enumerate([prose(rng), *(f"The {insult} left." for insult in INSULTS)])))
+    assert tuples(drop_toxic(unseen, model).select("doc_id")) == [(0,)]
+
+
 def test_a_stem_counts_once_for_each_of_its_forms_in_a_text():
     terms, texts, numbers = Sentences(pa.array(["Fools, fools, foolish fooling!", "", "fooled"])).text_terms()
     assert sorted(texts[numbers == terms.index("fool*").as_py()].tolist()) == [0, 0, 0, 2]

@@ -4,7 +4,8 @@ Smoothing is interpolated absolute discounting (H. Ney et al., 1994) over an add
 
     P(w | context) = max(count(context w) - discount, 0) / count(context) + backoff(context) * P(w | shorter context)
 
-An n-gram that occurs no more often than the discount keeps no probability of its own, so it needs no node.
+With a discount below 1, as by default, every n-gram gets a node. A larger one prunes the model: an n-gram that occurs
+no more often than the discount keeps no probability of its own, so it needs no node.
 
 N-grams travel as ``word, after, before``, the order of their path in the trie. The last two are raised by one, so
 that 0 can stand for none.
@@ -35,7 +36,7 @@ PART_TOKENS = 600_000
 class ModelSettings:
     """Smoothing, and how many training tokens one shard of the trie answers for at most."""
 
-    discount: float = 1.0
+    discount: float = 0.75
     pseudo_count: float = 0.1
     shard_tokens: int = 4_000_000
     min_shards: int = 8

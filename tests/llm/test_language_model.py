@@ -33,7 +33,7 @@ def predictions(text):
 
 
 class PlainModel:
-    def __init__(self, texts, discount=1.0):
+    def __init__(self, texts, discount=0.75):
         self.words = Counter(token for text in texts for token in tokens(text))
         grams = Counter((context, token) for text in texts for token, some in predictions(text) for context in some)
         self.own = {gram: max(count - discount, 0) for gram, count in grams.items()}
@@ -134,6 +134,16 @@ def test_the_query_learns_nothing_from_held_out_rows_and_still_beats_unigrams(sp
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
 
 
+def test_n_grams_seen_once_are_part_of_the_model(spark):
+    words = [f"w{number}" for number in range(50)]
+    model = train_language_model(documents(spark, [(1, " ".join(words))]))
+    # With the end of the text there are 51 words, 51 bigrams and 50 trigrams.
+    assert model.nodes == 152
+    scored = model.score(documents(spark, [(1, " ".join(words)), (2, " ".join(reversed(words)))]))
+    seen, unseen = (row.perplexity for row in sorted(scored.collect()))
+    assert seen < unseen / 10
+
+
 def test_a_model_of_no_rows(spark):
     model = train_language_model(documents(spark, []))
     assert model.score().collect() == []

@@ -10,6 +10,7 @@ from screentally.models import descriptor_prediction, queries, recommend
 from screentally.models.effects import fit_effects
 from screentally.models.genre_prediction import REAL_GENRES
 from screentally.models.tastes import TasteModel, predict_held_out, split_ratings
+from screentally.operators.frames import small_frame
 from screentally.storage.scratch import materialize
 from screentally.storage.versions import VersionedFolder
 from tests.datasets import numbered, write_data_folder
@@ -120,6 +121,23 @@ def test_flat_popularity_scores_few_pairs_and_still_finds_good_movies(spark):
     assert found.agg(F.sum("score")).first()[0] > 0.98 * best.agg(F.sum("score")).first()[0]
 
 
+def test_a_movie_that_suits_a_user_but_not_their_taste_group_is_recommended(spark):
+    rng = np.random.default_rng(7)
+    users, movies = rng.normal(0, 0.5, (300, 7)), rng.normal(0, 0.5, (3_000, 7))
+    model = TasteModel(
+        3.0,
+        6,
+        small_frame(spark, list(enumerate(users.tolist())), "user_id bigint, user_traits array<double>"),
+        small_frame(spark, list(enumerate(movies.tolist())), "movie_id bigint, movie_traits array<double>"),
+    )
+    # Every movie has one rating, so the expected stars alone decide.
+    training = spark.range(3_000).select(F.col("id") % 300, "id", F.lit(3.0)).toDF("user_id", "movie_id", "rating")
+    stars = movies[:, 0] + users[:, 1:] @ movies[:, 1:].T
+    stars[np.arange(3_000) % 300, np.arange(3_000)] = -np.inf
+    expected = [(user, place + 1, movie) for (user, place), movie in np.ndenumerate(np.argsort(-stars)[:, :10])]
+    assert tuples(recommend.recommend_movies(training, min_ratings=1, model=model).drop("score")) == expected
+
+
 def test_the_profile_models_take_any_number_of_descriptors(spark, tmp_path):
     # Every movie has a thousand descriptors of its own, and one that goes with its genre.
     own = ((tag % 20, tag, 0.01) for tag in range(2, 20_001))

@@ -23,7 +23,7 @@ from screentally.llm.ngram_estimation import Layout, ModelSettings, build_trie
 from screentally.llm.ngram_trie import TrieShard
 from screentally.llm.vocabulary import Block, Vocabulary, build_vocabulary, split_blocks
 from screentally.storage.files import Location, NewFolder
-from screentally.storage.scratch import materialize, scratch_folder, short_lived_shuffles
+from screentally.storage.scratch import scratch_folder, short_lived_shuffles
 
 # Partial scores are added as whole multiples of this, so that their sum does not depend on the order.
 SCORE_UNIT = 1e-9
@@ -102,7 +102,7 @@ def train_language_model(
         vocabulary = build_vocabulary(blocks)
         corpus = vocabulary.encode(blocks)
         layout = Layout(vocabulary.counts, settings, location.qualified())
-        nodes, size = materialize(build_trie(corpus, layout)).agg(F.sum("nodes"), F.sum("size")).fillna(0).first()
+        nodes, size = build_trie(corpus, layout)
     if folder:
         vocabulary.words.write.parquet((location / "words").uri)
         notes = {"settings": asdict(settings), "nodes": nodes, "trie_bytes": size}

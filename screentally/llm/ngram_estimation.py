@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,14 @@ from screentally.llm.blocks import mix_hash, offsets_of
 from screentally.llm.messages import MESSAGES, add_up, pack, receive, send, sort_keys
 from screentally.llm.ngram_trie import Quantised, TrieShard, encode_level
 from screentally.llm.vocabulary import Block, WordCounts
+from screentally.operators.frames import union_all
 from screentally.session import shuffle_partitions
+from screentally.storage.scratch import materialize, scratch_scope
 
 # A part holds at most about this many n-grams of each length while they are counted and smoothed.
 PART_TOKENS = 600_000
+# The n-grams pass through the shuffles in this many waves, so that the disk never holds all of them three times.
+WAVES = 3
 
 
 @dataclass(frozen=True)
@@ -89,35 +94,51 @@ class Layout:
         return (self.counts.of(words) + extra) / (self.counts.tokens + extra * (self.counts.unknown + 1))
 
 
-def build_trie(blocks: DataFrame, layout: Layout) -> DataFrame:
-    """A plan that writes the shards for the counted documents of ``blocks``, and gives ``nodes, size`` for each.
+@scratch_scope()
+def build_trie(blocks: DataFrame, layout: Layout) -> tuple[int, int]:
+    """Write the shards for the counted documents of ``blocks``, and return how many nodes and bytes they have.
 
     N-grams are counted by a hash of all their words, after a count in each block, so no word or phrase is a hot key.
     The later steps bring together the distinct n-grams around one pair of words: at most one per word there is.
     """
-    parts = max(shuffle_partitions(blocks.sparkSession), math.ceil(layout.counts.tokens / PART_TOKENS))
     # Every shard gets an empty message, so that it is written even if none of its words has a bigram.
     shards = int(sum(layout.spans(np.array(layout.trie_words - 1)))) if layout.trie_words else 0
     calls = blocks.sparkSession.range(shards).select("id", F.lit(pack(*np.empty((6, 0), np.int64))))
+    grams = union_all(materialize(_weighed_grams(blocks, layout, wave)) for wave in range(WAVES)).union(calls)
+    written = union_all(
+        materialize(
+            grams.where(F.col("receiver") % WAVES == wave)
+            .groupBy("receiver")
+            .applyInArrow(lambda messages: _write_shard(messages, layout), "nodes bigint, size bigint")
+        )
+        for wave in range(WAVES)
+    )
+    return tuple(written.agg(F.sum("nodes"), F.sum("size")).fillna(0).first())
+
+
+def _weighed_grams(blocks: DataFrame, layout: Layout, wave: int) -> DataFrame:
+    """The messages that take one wave's n-grams to their shards."""
+    parts = max(shuffle_partitions(blocks.sparkSession), math.ceil(layout.counts.tokens / PART_TOKENS / WAVES))
     return (
-        blocks.mapInArrow(lambda batches: _count_in_blocks(batches, layout, parts), MESSAGES)
+        blocks.mapInArrow(partial(_count_in_blocks, layout=layout, parts=parts, wave=wave), MESSAGES)
         .groupBy("receiver")
         .applyInArrow(lambda messages: _count_in_all(messages, layout, parts), MESSAGES)
         .groupBy("receiver")
         .applyInArrow(lambda messages: _weigh_contexts(messages, layout), MESSAGES)
-        .union(calls)
-        .groupBy("receiver")
-        .applyInArrow(lambda messages: _write_shard(messages, layout), "nodes bigint, size bigint")
     )
 
 
-def _count_in_blocks(batches: Iterator[pa.RecordBatch], layout: Layout, parts: int) -> Iterator[pa.RecordBatch]:
+def _count_in_blocks(
+    batches: Iterator[pa.RecordBatch], layout: Layout, parts: int, wave: int
+) -> Iterator[pa.RecordBatch]:
+    """An n-gram's first two words decide its wave, so a bigram travels with its continuations."""
     for block in Block.read(batches):
         has_node = block.tokens < layout.trie_words
         ends_bigram = np.repeat(block.counted, block.lengths) & has_node & np.roll(has_node, 1)
         ends_trigram = ends_bigram & np.roll(has_node, 2)
         ends_trigram[offsets_of(block.lengths)[:-1]] = False
-        for words, ends in ((2, ends_bigram), (3, ends_trigram)):
+        in_wave = (block.tokens + np.roll(block.tokens, 1)) % WAVES == wave
+        for words, ends in ((2, ends_bigram & in_wave), (3, ends_trigram & np.roll(in_wave, 1))):
             word, after, *before, count = add_up(block.grams(np.flatnonzero(ends), words))
             gram = [word, after + 1, before[0] + 1 if before else np.zeros_like(word)]
             yield from send(mix_hash(*gram) % parts, [*gram, count]).to_batches()

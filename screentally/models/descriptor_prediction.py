@@ -13,6 +13,7 @@ from screentally.operators.frames import small_frame, union_all
 from screentally.operators.joins import join_lookup
 from screentally.operators.least_squares import fit_ridge
 from screentally.operators.ranking import number_rows
+from screentally.operators.tasks import in_sized_tasks
 from screentally.storage.scratch import materialize, release
 from screentally.tables import Tables
 
@@ -44,7 +45,7 @@ def predict_descriptor_scores(tables: Tables, hold_out_every: int = 5) -> DataFr
     trainers = movies.where("trains").select("movie_id")
     movies = materialize(movies.join(_features(tables, trainers), "movie_id"))
 
-    training = scores.join(trainers, "movie_id", "semi")
+    training = in_sized_tasks(scores, "movie_id").join(trainers, "movie_id")
     means = training.groupBy("tag_id").agg(F.avg("relevance").alias("mean"))
     descriptors = materialize(number_rows(means, "tag_id", "number"))
     training, count = join_lookup(training, descriptors, ["tag_id"]), descriptors.count()
@@ -55,10 +56,15 @@ def predict_descriptor_scores(tables: Tables, hold_out_every: int = 5) -> DataFr
     nothing = small_frame(scores.sparkSession, [], "movie_id bigint, is_scored boolean, number bigint, shift double")
     lowest, highest = map(F.lit, RELEVANCE_RANGE)
     prediction = F.greatest(lowest, F.least(highest, F.col("mean") + F.col("shift"))).alias("prediction")
+    cell = ["movie_id", "tag_id"]
+    shifts = join_lookup(union_all([nothing, *blocks]), descriptors, ["number"])
+    predicted = shifts.select(*cell, prediction, "is_scored")
+    # Most rows are those of unscored movies, which have no score to look for and so need no shuffle.
     return (
-        join_lookup(union_all([nothing, *blocks]), descriptors, ["number"])
-        .join(scores, ["movie_id", "tag_id"], "left")
-        .select("movie_id", "tag_id", "relevance", prediction, "is_scored")
+        in_sized_tasks(predicted.where("is_scored"), *cell)
+        .join(scores, cell, "left")
+        .unionByName(predicted.where("NOT is_scored"), allowMissingColumns=True)
+        .select(*cell, "relevance", "prediction", "is_scored")
     )
 
 
@@ -67,6 +73,8 @@ def _features(tables: Tables, trainers: DataFrame) -> DataFrame:
     genre = F.explode(F.lit(list(range(len(KNOWN_GENRES))))).alias("place")
     share = F.getbit("genre_bits", "place") / F.sqrt(F.greatest(F.bit_count("genre_bits"), F.lit(1)))
     genres = tables.genre_sets.select("*", genre).select("movie_id", "place", share.alias("value"))
+    # The first place keeps a movie that has neither genres nor tags.
+    genres = genres.where("value != 0 OR place = 0")
 
     uses = materialize(tables.tags.groupBy("movie_id", "tag").agg(F.count_distinct("user_id").alias("users")))
     telling = join_lookup(uses, trainers, ["movie_id"], "semi").groupBy("tag").count()

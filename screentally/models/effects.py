@@ -1,16 +1,31 @@
-"""Separates how good each movie is from how generous its raters are."""
+"""Separates how good each movie is from how generous its raters are.
+
+The ratings are shuffled once, into blocks of whole users, and stay there. Movies are dealt into blocks too. Each two
+blocks agree once on the list of movies that they share, so a turn of the fit moves just one number per listed movie in
+either direction, and no rating, user or id. A user has at most one row per movie, however often they rated it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from screentally.functions import ratings
+from screentally.models import effect_steps as steps
 from screentally.operators.frames import union_all
-from screentally.operators.joins import RepeatedLookupJoin
 from screentally.storage.scratch import materialize, release, supersede
 from screentally.tables import Tables
 
+# About the most pairs of a user and a movie that one task holds, and the fewest that are worth a core.
+BLOCK_PAIRS = 3_000_000
+MIN_BLOCK_PAIRS = 100_000
+# With more partitions than blocks, few blocks have to share a task.
+PARTITIONS_PER_BLOCK = 3
+
 
 def fit_effects(tables: Tables, iterations: int = 10, damping: float = 10.0) -> DataFrame:
     """Every rated movie and every rater with their plain mean, and the global mean plus their own effect.
@@ -20,34 +35,50 @@ def fit_effects(tables: Tables, iterations: int = 10, damping: float = 10.0) ->
     """
     if iterations < 1:
         raise ValueError("the fit needs at least one iteration")
-    pairs = materialize(tables.ratings.groupBy("user_id", "movie_id").agg(*ratings.totals()))
+    pairs = materialize(tables.ratings.groupBy("user_id", "movie_id").agg(*ratings.totals()), compact=True)
     global_mean = pairs.agg(*ratings.summed_totals()).select(ratings.mean()).first()[0] or 0.0
+    count, cores = pairs.count(), pairs.sparkSession.sparkContext.defaultParallelism
+    blocks = max(min(cores, count // MIN_BLOCK_PAIRS + 1), math.ceil(count / BLOCK_PAIRS))
+    fit = steps.Fit(blocks, global_mean, damping)
 
-    def refit(with_other_effect: DataFrame, key: str) -> DataFrame:
-        count = F.col("total_ratings")
-        return (
-            with_other_effect.groupBy(key)
-            .agg(*ratings.summed_totals(), F.sum(count * (global_mean + F.col("effect"))).alias("expected"))
-            .withColumn("effect", (F.col("tenths") / 10 - F.col("expected")) / (count + damping))
-            .drop("expected")
-        )
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(PARTITIONS_PER_BLOCK * blocks, "block")
 
-    with RepeatedLookupJoin(pairs, ["user_id"]) as by_user, RepeatedLookupJoin(pairs, ["movie_id"]) as by_movie:
-        with_user_effect = pairs.withColumn("effect", F.lit(0.0))
-        movies = users = None
-        for _ in range(iterations):
-            movies = supersede(movies, refit(with_user_effect, "movie_id"))
-            users = supersede(users, refit(by_movie.join(movies.select("movie_id", "effect")), "user_id"))
-            with_user_effect = by_user.join(users.select("user_id", "effect"))
+    def deliver(rows: DataFrame, receivers: GroupedData, step: Callable, schema: str = steps.MESSAGES) -> DataFrame:
+        met = receivers.cogroup(dealt(rows).groupBy("block"))
+        return met.applyInArrow(lambda own, received: step(fit, own, received), schema)
+
+    with (
+        _resident(dealt(pairs.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(blocks))))) as by_user,
+        _resident(dealt(by_user.applyInArrow(lambda own: steps.list_movies(fit, own), steps.MOVIE_LISTS))) as by_movie,
+    ):
+        effects = materialize(by_movie.applyInArrow(lambda own: steps.fit_movies(fit, own), steps.EFFECTS))
+        for _ in range(iterations - 1):
+            answers = deliver(deliver(effects, by_movie, steps.tell_effects), by_user, steps.answer_movies)
+            effects = supersede(effects, deliver(answers, by_movie, steps.fit_movies, steps.EFFECTS))
+        movies = materialize(deliver(effects, by_movie, steps.fitted_movies, steps.FITTED))
+        told = deliver(effects, by_movie, steps.tell_effects)
+        users = supersede(effects, deliver(told, by_user, steps.fitted_users, steps.FITTED))
     release(pairs)
 
     return union_all(
         fitted.select(
             F.lit(kind).alias("kind"),
-            F.col(f"{kind}_id").alias("entity_id"),
+            "entity_id",
             "total_ratings",
             ratings.mean().alias("avg_rating"),
             (global_mean + F.col("effect")).alias("adjusted_rating"),
         )
         for kind, fitted in (("movie", movies), ("user", users))
     )
+
+
+@contextmanager
+def _resident(dealt: DataFrame) -> Iterator[GroupedData]:
+    """The rows by ``block``, cached where they are. Spark relies on a cache's partitioning only once it is filled."""
+    cached = dealt.sortWithinPartitions("block").persist()
+    try:
+        cached.count()
+        yield cached.groupBy("block")
+    finally:
+        cached.unpersist()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screentally.model import TABLES
+from screentally.operators.aggregates import aggregate_by
 from screentally.operators.frames import union_all
 from screentally.operators.joins import join_lookup
 from screentally.quality.profile import row_counts
@@ -47,17 +48,17 @@ def changed_rows(name: str, old: Tables, new: Tables) -> DataFrame:
     key = MATCH_KEYS[name]
     others = [column for column in TABLES[name].data_columns if column not in (*key, "genre_id")]
     both = union_all(
-        _with_genre_names(name, tables).select(*key, *others, F.lit(side).alias("side"))
+        _with_genre_names(name, tables).select(*key, *others, F.lit(side == "new").alias("is_new"))
         for side, tables in (("old", old), ("new", new))
     )
-    is_on = {side: F.col("side") == side for side in ("old", "new")}
+    is_on = {"old": ~F.col("is_new"), "new": F.col("is_new")}
     values = {f"{side}_{column}": F.max(F.when(is_on[side], F.col(column))) for column in others for side in is_on}
     surplus = F.col("surplus")
     same = F.struct(*(f"old_{column}" for column in others)) == F.struct(*(f"new_{column}" for column in others))
     change = F.when(surplus > 0, "added").when(surplus < 0, "removed").when(~same, "changed")
+    balance = F.sum(F.when(is_on["new"], 1).otherwise(-1)).alias("surplus")
     return (
-        both.groupBy(*key)
-        .agg(F.sum(F.when(is_on["new"], 1).otherwise(-1)).alias("surplus"), *(v.alias(n) for n, v in values.items()))
+        aggregate_by(both, key, [balance, *(value.alias(column) for column, value in values.items())])
         .withColumn("change", change)
         .where(F.col("change").isNotNull())
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest(F.abs(surplus), F.lit(1)))))

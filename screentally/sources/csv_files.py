@@ -6,7 +6,7 @@ import csv
 import logging
 from collections.abc import Iterable
 from dataclasses import astuple, dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,14 @@ from screentally.model import SOURCE_FILES, SourceFile
 from screentally.operators.frames import small_frame
 from screentally.operators.sampling import Sample, sample_exact
 from screentally.session import run_together
-from screentally.sources.csv_lines import MixedHeadersError, read_header_line, read_parsed_lines, read_records
+from screentally.sources.csv_lines import (
+    MixedHeadersError,
+    count_faults,
+    has_open_quotes,
+    read_header_line,
+    read_parsed_lines,
+    read_records,
+)
 from screentally.sources.csv_records import parse_records
 from screentally.storage.files import Location
 from screentally.storage.scratch import materialize_result
@@ -81,6 +88,17 @@ class CsvSource:
             return self._fault("malformed", f"{faulty} of {rows} records, first {reason} on line {first}")
         return FileCheck(self._source.file_name, "ok", rows)
 
+    def inspect(self) -> FileCheck:
+        """Like :meth:`check`, for a file whose rows are not wanted. They are stored only to locate a fault."""
+        if self.check_header().ok and self._has_record_per_line:
+            try:
+                rows, faulty = count_faults(*self._file, self._parse)
+            except MixedHeadersError as error:
+                return self._fault("malformed", str(error))
+            if not faulty:
+                return FileCheck(self._source.file_name, "ok", rows)
+        return self.check()
+
     def rows(self) -> DataFrame:
         """The typed rows of a file that has passed :meth:`check`."""
         return self._parsed.drop("reason")
@@ -96,15 +114,25 @@ class CsvSource:
     def _header(self) -> list[str]:
         return next(csv.reader([self._header_line]), [])
 
+    @property
+    def _file(self) -> tuple[SparkSession, str, str]:
+        return self._spark, self._location.uri, self._header_line
+
+    @cached_property
+    def _has_record_per_line(self) -> bool:
+        """Only text can hold a line break, and only within quotes."""
+        numeric = {field.header for field in self._source.fields if field.type != "string"}
+        return numeric.issuperset(self._header) or not has_open_quotes(self._spark, self._location.uri)
+
+    def _parse(self, records: DataFrame) -> DataFrame:
+        return parse_records(records, source=self._source, header=self._header)
+
     @cached_property
     def _parsed(self) -> DataFrame:
         """The parsed records, written out so that the text is parsed only once."""
-        file = (self._spark, self._location.uri, self._header_line)
-        parse = partial(parse_records, source=self._source, header=self._header)
-        numeric = {field.header for field in self._source.fields if field.type != "string"}
-        if numeric.issuperset(self._header):
-            return read_parsed_lines(*file, parse)
-        return materialize_result(self._spark, lambda: parse(read_records(*file)))
+        if self._has_record_per_line:
+            return read_parsed_lines(*self._file, self._parse)
+        return materialize_result(self._spark, lambda: self._parse(read_records(*self._file)), compact=True)
 
 
 class Extract(NamedTuple):
@@ -143,7 +171,7 @@ def extract(spark: SparkSession, folder: str) -> Extract:
 
 def validate(spark: SparkSession, folder: str) -> list[FileCheck]:
     """The verdicts on all six files of a source folder, however many are faulty."""
-    return list(run_together(spark, CsvSource.check, _sources(spark, folder).values()).values())
+    return list(run_together(spark, CsvSource.inspect, _sources(spark, folder).values()).values())
 
 
 def validation_report(spark: SparkSession, checks: Iterable[FileCheck]) -> DataFrame:

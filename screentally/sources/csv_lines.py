@@ -33,6 +33,11 @@ def read_header_line(spark: SparkSession, path: str) -> str:
     return first[0] if first else ""
 
 
+def has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether any line, read by itself, ends inside a quoted field. If none does, every line is a record."""
+    return not _read_lines(spark, path).where(ends_inside_quotes(F.col("text"))).isEmpty()
+
+
 def read_parsed_lines(
     spark: SparkSession, path: str, header_line: str, parse: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -40,20 +45,33 @@ def read_parsed_lines(
 
     Lines are parsed in the scan, so their text is neither stored nor shuffled. Headers and empty lines are left out.
     """
-    text = _without_return(F.col("text"))
-    lines = _identified_lines(spark, path, header_line).withColumns({"csv_text": text, "is_empty": text == ""})
-    parsed = materialize(parse(lines.drop("text")))
+    lines = _single_line_records(spark, path, header_line)
+    parsed = materialize(parse(lines), compact=True)
     splits = _splits(parsed).select(*_SPLIT, "first_id", "shift")
     return _numbered(parsed, splits).where(~F.col("is_empty")).drop(*lines.columns, *splits.columns)
 
 
+def count_faults(
+    spark: SparkSession, path: str, header_line: str, parse: Callable[[DataFrame], DataFrame]
+) -> tuple[int, int]:
+    """How many rows :func:`read_parsed_lines` gives, and how many of them have a ``reason``, without storing them."""
+    is_record = ~F.col("is_empty")
+    is_fault = is_record & F.col("reason").isNotNull()
+    parsed = parse(_single_line_records(spark, path, header_line))
+    counts = (
+        (F.count_if(flag) - (F.min_by(flag, "id") & (F.col("offset") == 0)).cast("int")).alias(name)
+        for name, flag in (("records", is_record), ("faults", is_fault))
+    )
+    return tuple(_splits(parsed, *counts).agg(F.sum("records"), F.sum("faults")).fillna(0).first())
+
+
 def read_records(spark: SparkSession, path: str, header_line: str) -> DataFrame:
     """``line_no, csv_text`` for every record but headers and empty lines; ``line_no`` is the line it starts on.
 
     A record may have any number of lines. If a part ends inside a quote, that last record is given as its first
     line alone, which is badly quoted too, so the fault shows without the rest of the part being gathered.
     """
-    lines = materialize(_mark_record_ends(_identified_lines(spark, path, header_line)))
+    lines = materialize(_mark_record_ends(_identified_lines(spark, path, header_line)), compact=True)
     last_ends = (F.max(F.when(F.col(f"ends_{name}"), F.col("id"))).alias(f"last_end_{name}") for name in _BEGINNINGS)
     records = _join_continued_lines(_numbered(lines, _settle_beginnings(_splits(lines, *last_ends))))
     return records.where(~F.col("text").isin("", "\r")).select(
@@ -75,6 +93,12 @@ def _identified_lines(spark: SparkSession, path: str, header_line: str) -> DataF
     return _read_lines(spark, path).withColumns({"id": F.monotonically_increasing_id(), "is_header": is_header})
 
 
+def _single_line_records(spark: SparkSession, path: str, header_line: str) -> DataFrame:
+    text = _without_return(F.col("text"))
+    lines = _identified_lines(spark, path, header_line)
+    return lines.withColumns({"csv_text": text, "is_empty": text == ""}).drop("text")
+
+
 def _without_return(text: Column) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 

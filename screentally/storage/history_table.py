@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from screentally.operators.frames import small_frame
 from screentally.operators.joins import fits_broadcast
 from screentally.session import lasting_partitions
-from screentally.storage.files import Location
+from screentally.storage.files import COMPACT_PARQUET, Location
 from screentally.storage.scratch import materialize
 from screentally.storage.versions import Draft, VersionedFolder
 
@@ -52,7 +52,7 @@ class HistoryTable:
         dealt = rows.select("*", self._period).repartition(layout["buckets"], *self._key)
         writer = dealt.write.partitionBy("period").bucketBy(layout["buckets"], *self._key)
         with _catalog_entry(spark) as table:
-            writer.saveAsTable(table, format="parquet", path=location.qualified())
+            writer.saveAsTable(table, format="parquet", path=location.qualified(), **COMPACT_PARQUET)
 
         periods = (int(name.removeprefix("period=")) for name in location.names() if name.startswith("period="))
         parts = [[draft.number, period] for period in periods]
@@ -62,7 +62,7 @@ class HistoryTable:
         return added
 
     def find(self, keys: DataFrame) -> DataFrame:
-        """The published rows with one of ``keys``, which must be distinct. They are read twice, so pass saved ones."""
+        """The published rows with one of ``keys``, which must be distinct. Their source is read twice."""
         layout, keys = self._layout(), keys.select(*self._key)
         touched = {period for (period,) in keys.select(self._period).distinct().collect()}
         parts = [part for part in layout["parts"] if part[1] in touched]

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screentally.operators.frames import union_all
+from screentally.operators.joins import fits_broadcast
 from screentally.operators.ranking import top_per_group
+from screentally.operators.tasks import in_sized_tasks
 from screentally.storage.versions import Draft, VersionedFolder
 
 # After this many sets of changes the table is written whole again, which keeps reading it cheap.
@@ -78,7 +80,16 @@ class LatestRowTable(KeyedTable):
         super().__init__(folder, name, key)
         self._time = time
 
+    def _apply(self, whole: DataFrame, change_sets: list[DataFrame]) -> DataFrame:
+        changes = union_all(change_sets)
+        if fits_broadcast(changes.select(*self._key)):
+            return super()._apply(whole, change_sets)
+        # Telling the changed keys from the others would shuffle the table twice. Letting all rows compete takes once.
+        return self._latest(whole, changes).select(*whole.columns)
+
     def _winners(self, whole: DataFrame, changes: DataFrame) -> DataFrame:
-        holders = whole.join(changes.select(*self._key), self._key, "semi").withColumn("_version", F.lit(0))
-        rivals = holders.unionByName(changes.drop("_present"))
-        return top_per_group(rivals, self._key, [F.desc(self._time), "_version"], 1)
+        return self._latest(whole.join(changes.select(*self._key), self._key, "semi"), changes)
+
+    def _latest(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        rivals = stored.withColumn("_version", F.lit(0)).unionByName(changes.drop("_present"))
+        return top_per_group(in_sized_tasks(rivals, *self._key), self._key, [F.desc(self._time), "_version"], 1)

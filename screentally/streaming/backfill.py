@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from screentally.storage.files import COMPACT_PARQUET
 from screentally.streaming.job import StreamJob
 
 
@@ -18,7 +19,7 @@ def backfill(job: StreamJob, archives: Mapping[str, DataFrame], order: str, inst
     parts = {inbox: _cut(archive, order, instalments) for inbox, archive in archives.items()}
     for instalment in range(instalments):
         for inbox in archives:
-            parts[inbox][instalment].write.mode("append").parquet(inbox)
+            parts[inbox][instalment].write.options(**COMPACT_PARQUET).mode("append").parquet(inbox)
         job.catch_up()
     return job.result()
 

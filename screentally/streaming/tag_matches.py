@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from screentally.cleaning.activity import convert_ratings, convert_tags, has_rating_key
 from screentally.model import RATING_KEY, SOURCE_FILES, TAG_KEY
-from screentally.operators.dedup import keep_first
+from screentally.operators.dedup import keep_first_known
 from screentally.operators.joins import join_lookup
 from screentally.storage.history_table import HistoryTable
-from screentally.storage.scratch import materialize
 from screentally.storage.versions import Draft, VersionedFolder
 from screentally.streaming.job import StreamJob, read_inbox
 
@@ -49,16 +48,19 @@ class TagRatingMatches(StreamJob):
         return events.where(has_rating_key())
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        known = join_lookup(batch, self._read_movie_ids(), ["movie_id"], "semi").withColumn("slot", _slot(0))
-        sent_tags = known.where(F.col("tag").isNotNull()).drop("rating")
-        sent_ratings = known.where(F.col("tag").isNull()).drop("tag")
-        tags, ratings = keep_first(sent_tags, TAG_KEY), keep_first(sent_ratings, RATING_KEY)
+        movie_ids = self._read_movie_ids()
+        sent_tags = batch.where(F.col("tag").isNotNull()).drop("rating")
+        sent_ratings = batch.where(F.col("tag").isNull()).drop("tag")
+        tags, ratings = (
+            _in_own_slot(keep_first_known(sent, key, movie_ids.select("movie_id"), "movie_id"))
+            for sent, key in ((sent_tags, TAG_KEY), (sent_ratings, RATING_KEY))
+        )
 
         if self.folder.latest() is None:
             earlier_tags, earlier_ratings = tags.limit(0), ratings.limit(0)
         else:
-            slots = materialize(_in_both_slots(known).select(*_SLOT_KEY).distinct())
-            earlier_tags, earlier_ratings = self._tags.find(slots), self._ratings.find(slots)
+            earlier_tags = self._tags.find(_slots_to_search(sent_tags, sent_ratings))
+            earlier_ratings = self._ratings.find(_slots_to_search(sent_ratings, sent_tags))
 
         tags = self._tags.append(draft, tags.join(earlier_tags, list(TAG_KEY), "anti"))
         ratings = self._ratings.append(draft, ratings.join(earlier_ratings, list(RATING_KEY), "anti"))
@@ -72,6 +74,16 @@ def _slot(seconds_later: int) -> Column:
     return F.floor((F.col("epoch_s") + seconds_later) / (2 * MAX_SECONDS_APART))
 
 
+def _in_own_slot(events: DataFrame) -> DataFrame:
+    return events.withColumn("slot", _slot(0))
+
+
+def _slots_to_search(same_kind: DataFrame, other_kind: DataFrame) -> DataFrame:
+    """A repeat lies in an event's own slot, and a partner in one of the two that its range touches."""
+    own, near = _in_own_slot(same_kind), _in_both_slots(other_kind)
+    return own.select(*_SLOT_KEY).union(near.select(*_SLOT_KEY)).distinct()
+
+
 def _in_both_slots(raw_tags: DataFrame) -> DataFrame:
     return raw_tags.withColumn("slot", F.explode(F.array(_slot(-MAX_SECONDS_APART), _slot(MAX_SECONDS_APART))))
 

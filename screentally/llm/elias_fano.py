@@ -15,6 +15,8 @@ SELECT_IN_BYTE = np.argsort(
     1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"), axis=1, kind="stable"
 )
 EVERY_BYTE = np.uint64(0x0101010101010101)
+# Low bits take a byte each until they are packed. Those of this many values fill whole bytes.
+ENCODED_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -31,8 +33,11 @@ class EliasFano:
     def encode(cls, values: np.ndarray) -> EliasFano:
         largest = int(values.max(initial=0))
         width = max((largest // max(len(values), 1)).bit_length() - 1, 0)
-        bits = np.unpackbits(values.astype("<u8").view(np.uint8).reshape(-1, 8), 1, width, bitorder="little")
-        lows = np.packbits(np.pad(bits.ravel(), (0, 128 - bits.size % 64)), bitorder="little").view("<u8")
+        lows = np.zeros(len(values) * width // 64 + 2, "<u8")
+        for start in range(0, len(values), ENCODED_AT_ONCE):
+            some = values[start : start + ENCODED_AT_ONCE].astype("<u8").view(np.uint8).reshape(-1, 8)
+            packed = np.packbits(np.unpackbits(some, 1, width, bitorder="little"), bitorder="little")
+            lows.view(np.uint8)[start * width // 8 :][: len(packed)] = packed
         # A zero closes every bucket of equal high bits, and one empty bucket beyond the largest value.
         unary = np.zeros((len(values) + (largest >> width) + 2 + 63) // 64 * 64, bool)
         unary[(values >> width) + np.arange(len(values))] = True

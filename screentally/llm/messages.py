@@ -5,7 +5,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,22 @@ def receive(messages: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.concatenate([unpack(packed.as_py()) for packed in messages["packed"]], axis=1)
 
 
+def receive_sorted(messages: pa.Table, keys: int) -> list[np.ndarray]:
+    """Like :func:`receive`, but sorted by the first ``keys`` columns, and each column in a type just wide enough."""
+    packed = messages["packed"].to_pylist()
+    counts, lengths = zip(*(struct.unpack_from(HEADER, message) for message in packed), strict=True)
+    widths = map(max, zip(*(message[HEADER_BYTES : HEADER_BYTES + counts[0]] for message in packed), strict=True))
+    columns = [np.empty(sum(lengths), np.min_scalar_type(-(256 ** min(width, 7)))) for width in widths]
+    for message, end in zip(packed, accumulate(lengths), strict=True):
+        for column, values in zip(columns, unpack(message), strict=True):
+            column[end - len(values) : end] = values
+    if sum(lengths):
+        order = np.argsort(sort_keys(columns[0] - np.int64(columns[0].min()), *columns[1:keys]))
+        for column in columns:
+            column[:] = column[order]
+    return columns
+
+
 def sort_keys(*columns: np.ndarray) -> np.ndarray:
     """One integer per row that sorts, and is equal, as the row's non-negative columns do."""
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screentally.llm.blocks import mix_hash, offsets_of
-from screentally.llm.messages import MESSAGES, add_up, pack, receive, send, sort_keys
+from screentally.llm.messages import MESSAGES, add_up, pack, receive, receive_sorted, send, sort_keys
 from screentally.llm.ngram_trie import Quantised, TrieShard, encode_level
 from screentally.llm.vocabulary import Block, WordCounts
 from screentally.operators.frames import union_all
@@ -177,26 +177,33 @@ def _weigh_contexts(messages: pa.Table, layout: Layout) -> pa.Table:
 
 def _write_shard(messages: pa.Table, layout: Layout) -> pa.Table:
     """In the order of their paths, every trigram comes after its bigram and before the next."""
-    shard, discount = messages["receiver"][0].as_py(), layout.settings.discount
-    rows = receive(messages)
-    word, after, before, count, without_node, nodes = rows = rows[:, np.argsort(sort_keys(*rows[:3]))]
+    shard, discount = messages["receiver"][0].as_py(), float(layout.settings.discount)
+    word, after, before, count, without_node, nodes = receive_sorted(messages, 3)
     is_total, is_bigram, is_trigram = after == 0, (after > 0) & (before == 0), before > 0
-    own, left_over = count - discount, without_node + discount * nodes
 
     words = layout.words(shard)
-    parents, is_shared = word - words.start, layout.spans(word)[1] > 1
-    claimed = np.where(is_total, count - discount * nodes, own * (is_bigram & ~is_shared))
-    word_counts = layout.counts.of(np.arange(words.start, words.stop))
-    backoffs = 1 - np.bincount(parents, claimed, len(words)) / word_counts
-
-    parents, bigrams = parents[is_bigram], (np.cumsum(is_bigram) - 1)[is_trigram]
-    probabilities = own[is_bigram] / word_counts[parents] + backoffs[parents] * layout.unigram(after[is_bigram] - 1)
+    numbers, first = np.arange(words.start, words.stop), np.int64(words.start)
+    parents, own, word_counts = word[is_bigram] - first, count[is_bigram] - discount, layout.counts.of(numbers)
+    in_all = np.bincount(word[is_total] - first, count[is_total] - discount * nodes[is_total], len(words))
+    backoffs = 1 - np.where(layout.spans(numbers)[1] > 1, in_all, np.bincount(parents, own, len(words))) / word_counts
+
+    # A shard is the most that a task ever holds, so each array goes as soon as it has served.
+    after, before = after[is_bigram].astype(np.int64) - 1, before[is_trigram] - 1
+    probabilities = own / word_counts[parents] + backoffs[parents] * layout.unigram(after)
+    bigram_level = encode_level(parents, after, len(words))
+    del word, after, parents, own
+    left_over = without_node + discount * nodes
+    bigram_backoffs = Quantised.encode(left_over[is_bigram] / count[is_bigram])
+    shares = (count[is_trigram] - discount) / left_over[is_trigram]
+    del count, without_node, nodes, left_over
+    bigrams = np.cumsum(is_bigram)[is_trigram] - 1
     trie = TrieShard(
         Quantised.encode(backoffs),
-        *encode_level(parents, after[is_bigram] - 1, len(words)),
+        *bigram_level,
         Quantised.encode(probabilities),
-        Quantised.encode(left_over[is_bigram] / count[is_bigram]),
-        *encode_level(bigrams, before[is_trigram] - 1, len(parents)),
-        Quantised.encode(own[is_trigram] / left_over[is_trigram] + probabilities[bigrams]),
+        bigram_backoffs,
+        *encode_level(bigrams, before.astype(np.int64), len(probabilities)),
+        Quantised.encode(shares + probabilities[bigrams]),
     )
-    return pa.table({"nodes": [len(words) + len(parents) + len(bigrams)], "size": [trie.write(layout.uri(shard))]})
+    size = trie.write(layout.uri(shard))
+    return pa.table({"nodes": [len(words) + len(probabilities) + len(bigrams)], "size": [size]})

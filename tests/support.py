@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from screentally.definitions import definition
 
@@ -60,6 +63,21 @@ def executed_plan(rows: DataFrame) -> str:
     return "\n".join(kept)
 
 
+@contextmanager
+def shuffles_of(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the number of rows that each of its stages shuffled."""
+    context, group, rows = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield rows
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    rows.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def _sort_key(row: tuple) -> list:
     exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
     return [[value is None for value in row], exact, [value for value in row if isinstance(value, float)]]

@@ -8,15 +8,15 @@ either direction, and no rating, user or id. A user has at most one row per movi
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from screentally.functions import ratings
 from screentally.models import effect_steps as steps
 from screentally.operators.frames import union_all
+from screentally.operators.tasks import resident
 from screentally.storage.scratch import materialize, release, supersede
 from screentally.tables import Tables
 
@@ -44,15 +44,18 @@ def fit_effects(tables: Tables, iterations: int = 10, damping: float = 10.0) ->
     def dealt(rows: DataFrame) -> DataFrame:
         return rows.repartition(PARTITIONS_PER_BLOCK * blocks, "block")
 
-    def deliver(rows: DataFrame, receivers: GroupedData, step: Callable, schema: str = steps.MESSAGES) -> DataFrame:
-        met = receivers.cogroup(dealt(rows).groupBy("block"))
+    def deliver(rows: DataFrame, receivers: DataFrame, step: Callable, schema: str = steps.MESSAGES) -> DataFrame:
+        met = receivers.groupBy("block").cogroup(dealt(rows).groupBy("block"))
         return met.applyInArrow(lambda own, received: step(fit, own, received), schema)
 
+    def each(rows: DataFrame, step: Callable, schema: str) -> DataFrame:
+        return rows.groupBy("block").applyInArrow(lambda own: step(fit, own), schema)
+
     with (
-        _resident(dealt(pairs.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(blocks))))) as by_user,
-        _resident(dealt(by_user.applyInArrow(lambda own: steps.list_movies(fit, own), steps.MOVIE_LISTS))) as by_movie,
+        resident(dealt(pairs.withColumn("block", F.pmod(F.xxhash64("user_id"), F.lit(blocks)))), "block") as by_user,
+        resident(dealt(each(by_user, steps.list_movies, steps.MOVIE_LISTS)), "block") as by_movie,
     ):
-        effects = materialize(by_movie.applyInArrow(lambda own: steps.fit_movies(fit, own), steps.EFFECTS))
+        effects = materialize(each(by_movie, steps.fit_movies, steps.EFFECTS))
         for _ in range(iterations - 1):
             answers = deliver(deliver(effects, by_movie, steps.tell_effects), by_user, steps.answer_movies)
             effects = supersede(effects, deliver(answers, by_movie, steps.fit_movies, steps.EFFECTS))
@@ -71,14 +74,3 @@ def fit_effects(tables: Tables, iterations: int = 10, damping: float = 10.0) ->
         )
         for kind, fitted in (("movie", movies), ("user", users))
     )
-
-
-@contextmanager
-def _resident(dealt: DataFrame) -> Iterator[GroupedData]:
-    """The rows by ``block``, cached where they are. Spark relies on a cache's partitioning only once it is filled."""
-    cached = dealt.sortWithinPartitions("block").persist()
-    try:
-        cached.count()
-        yield cached.groupBy("block")
-    finally:
-        cached.unpersist()

@@ -4,6 +4,9 @@ The points are divided into cells by k-means, and cells that are still crowded a
 then compared only with the members of the few cells whose centres are closest to it. Centres are sums over all
 their members and rows like any others, so nothing is sampled, collected or broadcast whole, and every task works on
 blocks of bounded size.
+
+Vectors are wide, so they stay cached by id and all bookkeeping is done on ids. Cells that were divided from the same
+``parent`` are searched together, so a vector travels once to each parent, however many of its cells it visits.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +24,7 @@ from screentally.functions.sparse import collect_vector, unit_vector
 from screentally.operators import kernels
 from screentally.operators.joins import join_lookup
 from screentally.operators.ranking import top_per_group
+from screentally.operators.tasks import resident, task_count
 from screentally.session import shuffle_partitions
 from screentally.storage.scratch import materialize, materialize_result, release, supersede
 
@@ -30,6 +34,8 @@ FAN_OUT = 256
 KMEANS_STEPS = 3
 # About the most rows on either side of one matrix product.
 BLOCK_ROWS = 2_048
+# A task holds this many such blocks of either side at a time.
+TILE_BLOCKS = 8
 
 _COMMON_CELL = -1
 
@@ -40,34 +46,52 @@ def nearest_neighbours(points: DataFrame, k: int, probes: int = 12, cell_size: i
     ``points`` has a bigint ``id`` and a sparse ``vector`` of length 1. Similarities are exact; which neighbours are
     found is not. Each point searches ``probes`` cells of about ``cell_size`` points, and more of either finds more.
     """
-    points = materialize(points)
+    spark, saved = points.sparkSession, materialize(points.select("id", _as_lists(F.col("vector"))))
+    with resident(saved.repartition(_tasks(saved), "id"), "id") as cached:
+        found = materialize_result(spark, lambda: _search(cached, k, probes, cell_size))
+    release(saved)
+    return found
+
+
+def _search(points: DataFrame, k: int, probes: int, cell_size: int) -> DataFrame:
     # Of many equal vectors only k + 1 can ever be needed as neighbours, although all of them get neighbours.
-    candidates = materialize(top_per_group(points, ["vector"], ["id"], k + 1).drop("rank"))
+    candidates = materialize(top_per_group(points, ["vector"], ["id"], k + 1).select("id"))
     visits = _closest_cells(points, candidates, cell_size, probes)
 
-    # The first k + 1 points form a cell that everyone visits, so no point can come up short.
-    last_common = points.select("id").orderBy("id").limit(k + 1).agg(F.max("id")).first()[0]
-    cell = F.when(F.col("id") <= F.lit(last_common), _COMMON_CELL).otherwise(F.col("cell"))
-    homes = _homes(visits, candidates).withColumn("cell", cell)
-    visits = visits.select("id", "cell").union(points.select("id", F.lit(_COMMON_CELL)))
+    # The first k + 1 points form a cell that everyone visits next to their own, so no point can come up short.
+    first = [row.id for row in points.select("id").orderBy("id").limit(k + 1).collect()]
+    to_common = visits.where("rank = 1").select("id", "parent", F.lit(_COMMON_CELL).alias("cell"))
+    common = to_common.drop("id").distinct().withColumn("id", F.explode(F.lit(first).cast("array<bigint>")))
+    homes = _homes(visits, candidates).where(~F.col("id").isin(first)).unionByName(common)
+
+    matches = _best_members(visits.select(*to_common.columns).union(to_common), homes, points, k + 1)
+    return top_per_group(matches.where("id != other_id").drop("cell"), ["id"], [F.desc("similarity"), "other_id"], k)
+
 
-    matches = _best_members(visits.join(points, "id"), homes, k + 1).where("id != other_id")
-    return top_per_group(matches, ["id"], [F.desc("similarity"), "other_id"], k)
+def _as_lists(vector: Column) -> Column:
+    """The ``vector`` as its places and its values, which take far less room in a shuffle than pairs of them do."""
+    return F.struct(vector["place"].alias("place"), vector["value"].alias("value")).alias("vector")
+
+
+def _tasks(points: DataFrame) -> int:
+    return max(shuffle_partitions(points.sparkSession), task_count(points))
 
 
 def _closest_cells(points: DataFrame, candidates: DataFrame, cell_size: int, probes: int) -> DataFrame:
-    """``id, cell, similarity, rank`` for each point's closest cells, once no cell is crowded or none will divide."""
-    visits = points.select("id", F.lit(0).cast("bigint"), F.lit(0.0), F.lit(1)).toDF("id", "cell", "similarity", "rank")
+    """``id, parent, cell, similarity, rank`` for each point's closest cells, once none is crowded or will divide."""
+    visits = points.selectExpr("id", "0L AS parent", "0L AS cell", "0D AS similarity", "1 AS rank")
 
     def refine(crowded: DataFrame) -> DataFrame:
-        centres = _divide(materialize(join_lookup(_homes(visits, candidates), crowded, ["cell"])), cell_size)
-        refined = _best_members(visits.join(points, "id"), centres, probes).withColumnRenamed("other_id", "cell")
+        members = materialize(join_lookup(_homes(visits, candidates), crowded.drop("parent"), ["cell"]))
+        centres = join_lookup(_divide(members, points, cell_size), crowded, ["cell"])
+        refined = _best_members(join_lookup(visits, crowded, ["cell"], "semi"), centres, points, probes)
         settled = join_lookup(visits.drop("rank"), crowded, ["cell"], "anti")
-        return top_per_group(settled.unionByName(refined), ["id"], [F.desc("similarity"), "cell"], probes)
+        both = settled.unionByName(refined.toDF("id", "cell", "similarity", "parent"))
+        return top_per_group(both, ["id"], [F.desc("similarity"), "cell"], probes)
 
     is_crowded, cells_before = F.col("count") > CROWDED * cell_size, 0
     while True:
-        sizes = materialize(_homes(visits, candidates).groupBy("cell").count())
+        sizes = materialize(_homes(visits, candidates).groupBy("parent", "cell").count())
         cells, crowded_cells = sizes.agg(F.count("*"), F.count_if(is_crowded)).first()
         if not crowded_cells or cells <= cells_before:
             return visits
@@ -77,62 +101,67 @@ def _closest_cells(points: DataFrame, candidates: DataFrame, cell_size: int, pro
 
 
 def _homes(visits: DataFrame, candidates: DataFrame) -> DataFrame:
-    return visits.where("rank = 1").select("id", "cell").join(candidates, "id")
+    return visits.where("rank = 1").select("id", "parent", "cell").join(candidates, "id")
 
 
-def _divide(members: DataFrame, cell_size: int) -> DataFrame:
+def _divide(members: DataFrame, points: DataFrame, cell_size: int) -> DataFrame:
     """``cell, id, vector`` for the centres into which each cell of ``count`` members is divided."""
     ticket = F.xxhash64("id", "cell")
     starts = top_per_group(members, ["cell"], [ticket], FAN_OUT).where((F.col("rank") - 1) * cell_size < F.col("count"))
-    centres = materialize(starts.select("cell", ticket.alias("id"), "vector"))
-    layout = _layout(members, centres)
-    for _ in range(KMEANS_STEPS):
-        schema = "cell bigint, id bigint, place bigint, value double"
-        sums = (
-            _in_tiles(members, centres, layout, kernels.sums_by_centre, schema)
-            .groupBy("cell", "id", "place")
-            .agg(F.sum("value").alias("value"))
-            .groupBy("cell", "id")
-            .agg(collect_vector(F.col("place"), F.col("value")).alias("vector"))
-        )
-        centres = supersede(centres, sums.withColumn("vector", unit_vector(F.col("vector"))))
+    centres = materialize(starts.join(points, "id").select("cell", ticket.alias("id"), "vector"))
+    tiles, schema = _Tiles(members, centres, "cell", points), "cell bigint, id bigint, place bigint, value double"
+    with resident(tiles.deal(members, "query", "member"), *tiles.key) as dealt:
+        for _ in range(KMEANS_STEPS):
+            sums = (
+                tiles.apply(dealt, tiles.deal(centres, "member", "query"), kernels.sums_by_centre, schema)
+                .groupBy("cell", "id", "place")
+                .agg(F.sum("value").alias("value"))
+                .groupBy("cell", "id")
+                .agg(collect_vector(F.col("place"), F.col("value")).alias("vector"))
+                .withColumn("vector", unit_vector(F.col("vector")))
+            )
+            centres = supersede(centres, sums.select("cell", "id", _as_lists(F.col("vector"))))
     return centres
 
 
-def _best_members(queries: DataFrame, members: DataFrame, keep: int) -> DataFrame:
-    """Each query's best members of its cell."""
-    match, schema = partial(kernels.best_matches, keep=keep), "id bigint, other_id bigint, similarity double"
-    return _in_tiles(queries, members, _layout(queries, members), match, schema)
-
-
-def _layout(queries: DataFrame, members: DataFrame) -> DataFrame:
-    """Into how many blocks each cell is cut on either side."""
+def _best_members(visits: DataFrame, members: DataFrame, points: DataFrame, keep: int) -> DataFrame:
+    """``id, other_id, similarity, cell`` for the best members of each cell that a point visits."""
+    queries = visits.groupBy("id", "parent").agg(F.collect_list("cell").alias("cells"))
+    tiles = _Tiles(queries, members, "parent", points)
+    return tiles.apply(
+        tiles.deal(queries, "query", "member", "cells"),
+        tiles.deal(members, "member", "query", "cell"),
+        partial(kernels.best_in_cells, keep=keep, block_rows=BLOCK_ROWS),
+        "id bigint, other_id bigint, similarity double, cell bigint",
+    )
 
-    def blocks(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(f"{side}_blocks"))
 
-    return materialize(blocks(queries, "query").join(blocks(members, "member"), "cell"))
+class _Tiles:
+    """Cuts the queries and the members of each ``group`` into parts, and pairs each part with all of the other side."""
 
+    def __init__(self, queries: DataFrame, members: DataFrame, group: str, points: DataFrame):
+        def parts(rows: DataFrame, side: str) -> DataFrame:
+            return rows.groupBy(group).agg(F.ceil(F.count("*") / (TILE_BLOCKS * BLOCK_ROWS)).alias(f"{side}_parts"))
 
-def _in_tiles(
-    queries: DataFrame,
-    members: DataFrame,
-    layout: DataFrame,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Apply ``work`` to every block of a cell's queries together with every block of its members."""
-    tile, nothing = ["cell", "query_block", "member_block"], to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+        self.key = [group, "query_part", "member_part"]
+        self._layout = materialize(parts(queries, "query").join(parts(members, "member"), group))
+        self._points = points
 
-    def tiled(rows: DataFrame, side: str, other: str) -> GroupedData:
+    def deal(self, rows: DataFrame, side: str, other: str, *more: str) -> DataFrame:
+        """Send one side's rows to their tiles. Those that are ids of points get their vectors at the last moment."""
+        rows = join_lookup(rows, self._layout, self.key[:1])
         return (
-            join_lookup(rows.select("cell", "id", "vector"), layout, ["cell"])
-            .withColumn(f"{side}_block", F.pmod(F.xxhash64("id"), F.col(f"{side}_blocks")) + 1)
-            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(1).cast("bigint"), f"{other}_blocks")))
-            .select(*(F.col(name).alias(name) for name in (*tile, "id", "vector")))
-            .repartition(shuffle_partitions(rows.sparkSession), *tile)
-            .groupBy(*tile)
+            (rows if "vector" in rows.columns else rows.join(self._points, "id"))
+            .withColumn(f"{side}_part", F.pmod(F.xxhash64("id"), F.col(f"{side}_parts")) + 1)
+            .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(1).cast("bigint"), f"{other}_parts")))
+            .select(*(F.col(name).alias(name) for name in (*self.key, "id", "vector", *more)))
+            .repartition(_tasks(self._points), *self.key)
         )
 
-    paired = tiled(queries, "query", "member").cogroup(tiled(members, "member", "query"))
-    return paired.applyInArrow(lambda left, right: work(left, right) if len(left) and len(right) else nothing, schema)
+    def apply(
+        self, queries: DataFrame, members: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table | None], schema: str
+    ) -> DataFrame:
+        """What ``work`` makes of every tile that has rows on both dealt sides."""
+        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+        paired = queries.groupBy(*self.key).cogroup(members.groupBy(*self.key))
+        return paired.applyInArrow(lambda left, right: (left and right and work(left, right)) or nothing, schema)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screentally.operators.frames import union_all
@@ -45,6 +45,17 @@ def aggregate_matches(
     return union_all(grouped.agg(*aggregates).drop("_piece") for grouped in groups)
 
 
+def with_aggregate(rows: DataFrame, key: Sequence[str], name: str, aggregate: Column) -> DataFrame:
+    """Add to each row of a large table the ``aggregate`` of its key, in one shuffle that leaves out hot keys."""
+    shuffled, combined = _by_heat(rows, key, rows)
+    over_key, whole_key = aggregate.over(Window.partitionBy(*key)), F.struct(*key).alias("_key")
+    parts = [part.repartition(task_count(rows), *key).withColumn(name, over_key) for part in shuffled]
+    for part in combined:
+        totals = part.groupBy(*key).agg(aggregate.alias(name)).select(whole_key, name)
+        parts.append(part.select("*", whole_key).join(F.broadcast(totals), "_key").select(*rows.columns, name))
+    return union_all(parts)
+
+
 def _by_heat(rows: DataFrame, key: Sequence[str], like: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
     """The rows to shuffle as they are, and those to add up first, if any. No key is in both."""
     if not is_large(like):

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from screentally.operators.aggregates import aggregate_by, aggregate_matches
+from screentally.operators.aggregates import aggregate_by, aggregate_matches, with_aggregate
 from screentally.operators.joins import join_lookup
+from screentally.operators.tasks import is_large
 from screentally.storage.scratch import materialize
 
 
@@ -29,19 +30,20 @@ def keep_first_known(rows: DataFrame, key: Sequence[str], lookup: DataFrame, on:
 def mark_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``first_line_no``: the lowest line with the same key if that is another row, else null.
 
-    Only keys that occur more than once are joined back. They are written out first, so that the join is planned
-    on their real size, which is usually small enough to leave ``rows`` where they are.
+    A large table is shuffled once and saved with its marks. Of a small one, only the keys that occur more than once
+    are written out and joined back, which usually leaves ``rows`` where they are.
     """
+    first = F.col("first_line_no")
+    columns = [*rows.columns, F.when(first < F.col("line_no"), first).alias("first_line_no")]
+    if is_large(rows):
+        return materialize(with_aggregate(rows, key, "first_line_no", F.min("line_no")).select(*columns), compact=True)
     keyed = rows.withColumn("_key", F.struct(*key))
     repeated = materialize(
         aggregate_by(rows, key, [F.min("line_no").alias("first_line_no"), F.count("*").alias("copies")])
         .where(F.col("copies") > 1)
         .select(F.struct(*key).alias("_key"), "first_line_no")
     )
-    first = F.col("first_line_no")
-    return join_lookup(keyed, repeated, ["_key"], "left").select(
-        *rows.columns, F.when(first < F.col("line_no"), first).alias("first_line_no")
-    )
+    return join_lookup(keyed, repeated, ["_key"], "left").select(*columns)
 
 
 def _of_first_line(columns: Sequence[str], key: Sequence[str]) -> list[Column]:

@@ -38,8 +38,9 @@ def number_rows(rows: DataFrame, position: str = "line_no", number: str = "row_i
     blocked = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
     offsets = _offsets(blocked.groupBy("_block").count())
     in_block = F.row_number().over(Window.partitionBy("_block").orderBy(position))
-    dealt = in_sized_tasks(blocked, "_block")
-    return dealt.join(offsets, "_block").select(*rows.columns, (F.col("_offset") + in_block).alias(number))
+    # Joined before it is numbered, the table would be shuffled again into as many partitions as the offsets have.
+    placed = in_sized_tasks(blocked, "_block").withColumn("_place", in_block)
+    return placed.join(offsets, "_block").select(*rows.columns, (F.col("_offset") + F.col("_place")).alias(number))
 
 
 def rank_rows(rows: DataFrame, order: Sequence[Column | str], rank: str) -> DataFrame:

@@ -12,6 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 
+from screentally.session import shuffle_partitions
+
 # A task gets the rows of this many bytes of stored input: about half a million ratings.
 TASK_BYTES = 4 << 20
 
@@ -32,7 +34,10 @@ def is_large(rows: DataFrame) -> bool:
 
 def in_sized_tasks(rows: DataFrame, *key: str) -> DataFrame:
     """Deal large rows out for a join, a window or an aggregate by ``key``, no value of which may be hot."""
-    return rows.repartition(task_count(rows), *key) if is_large(rows) else rows
+    if not is_large(rows):
+        return rows
+    # With fewer partitions than the session's, a join would shuffle the rows a second time.
+    return rows.repartition(max(task_count(rows), shuffle_partitions(rows.sparkSession)), *key)
 
 
 def sort_in_sized_tasks(rows: DataFrame, *order: Column | str) -> DataFrame:

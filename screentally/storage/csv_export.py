@@ -9,17 +9,19 @@ from screentally.storage.files import Location, NewFolder
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, *folders: str, **options: str) -> None:
     """Write headed UTF-8 CSV to a new folder, with null as an empty field and '' as two quotes.
 
-    Every partition becomes a headed part file, and the parts' names keep the order of the rows.
+    Every partition becomes a headed part file, and the parts' names keep the order of the rows. Columns named in
+    ``folders`` become subfolders instead. ``options`` are those of Spark's writer, such as ``compression``.
     """
     rows.write.options(
         **_DIALECT,
+        **options,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-    ).csv(path)
+    ).save(path, "csv", partitionBy=list(folders) or None)
 
 
 def write_csv_file(rows: DataFrame, path: str) -> None:

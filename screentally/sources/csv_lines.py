@@ -46,7 +46,7 @@ def read_parsed_lines(
     Lines are parsed in the scan, so their text is neither stored nor shuffled. Headers and empty lines are left out.
     """
     lines = _single_line_records(spark, path, header_line)
-    parsed = materialize(parse(lines), compact=True)
+    parsed = materialize(parse(lines))
     splits = _splits(parsed).select(*_SPLIT, "first_id", "shift")
     return _numbered(parsed, splits).where(~F.col("is_empty")).drop(*lines.columns, *splits.columns)
 

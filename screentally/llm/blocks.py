@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from screentally.llm.columns import or_empty
 
 BLOCK_BYTES = 2 << 20
+CACHED_ROWS = 1 << 15
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -38,6 +39,11 @@ def cut(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise(bounds) if start < stop]
 
 
+def cache_sized(rows: int) -> list[slice]:
+    """Cut rows into runs whose intermediate arrays stay in the processor's cache."""
+    return [slice(start, start + CACHED_ROWS) for start in range(0, rows, CACHED_ROWS)]
+
+
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> list[slice]:
     """Cut texts into blocks of about ``limit`` bytes. No text is split."""
     return cut(pc.binary_length(texts).to_numpy(), limit)
@@ -72,7 +78,9 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths begin, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    offsets[1:] = lengths
+    return np.cumsum(offsets, out=offsets)
 
 
 def to_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -97,7 +105,7 @@ class Words:
     @classmethod
     def find(cls, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = ~SPACE) -> Words:
         """The longest runs of ``word_bytes`` within each text."""
-        inside = np.concatenate([[False], word_bytes[data], [False]])
+        inside = np.frombuffer(b"\0%b\0" % data.tobytes().translate(word_bytes.tobytes()), bool)
         joined = inside[:-1] & inside[1:]
         joined[offsets] = False
         starts, ends = np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)

@@ -17,6 +17,8 @@ SELECT_IN_BYTE = np.argsort(
 EVERY_BYTE = np.uint64(0x0101010101010101)
 # Low bits take a byte each until they are packed. Those of this many values fill whole bytes.
 ENCODED_AT_ONCE = 1 << 16
+# From this many queries to a word, it is cheaper to list all bits of their stretch than to search for each.
+DENSE_QUERIES = 2
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,9 @@ class EliasFano:
             lows.view(np.uint8)[start * width // 8 :][: len(packed)] = packed
         # A zero closes every bucket of equal high bits, and one empty bucket beyond the largest value.
         unary = np.zeros((len(values) + (largest >> width) + 2 + 63) // 64 * 64, bool)
-        unary[(values >> width) + np.arange(len(values))] = True
+        for start in range(0, len(values), ENCODED_AT_ONCE):
+            buckets = values[start : start + ENCODED_AT_ONCE] >> width
+            unary[buckets + np.arange(start, start + len(buckets))] = True
         highs = np.packbits(unary, bitorder="little").view("<u8")
         ones = np.concatenate([[0], np.cumsum(np.bitwise_count(highs), dtype=np.int64)])
         zeros = 64 * np.arange(len(ones)) - ones
@@ -56,8 +60,8 @@ class EliasFano:
         """The place of the first value at or above each target, or the length; and whether it equals the target."""
         width = int(self.low_bits[0])
         bucket, low = np.minimum(targets >> width, int(self.zeros_before[-1]) - 1), targets & ((1 << width) - 1)
-        first = np.where(bucket > 0, self._select(np.maximum(bucket - 1, 0), False) - (bucket - 1), 0)
-        last = self._select(bucket, False) - bucket
+        opened, closed = np.split(self._select(np.concatenate([np.maximum(bucket - 1, 0), bucket]), False), 2)
+        first, last = np.where(bucket > 0, opened - (bucket - 1), 0), closed - bucket
         # All buckets are halved in step, and a search leaves once its bucket is used up.
         active = np.flatnonzero(first < last)
         begin, size, wanted = first[active], (last - first)[active], low[active]
@@ -74,11 +78,18 @@ class EliasFano:
         width = int(self.low_bits[0])
         bit = places * width
         word, shift = bit >> 6, (bit & 63).view(np.uint64)
-        return (self.lows[word] >> shift | self.lows[word + 1] << 1 << 63 - shift).view(np.int64) & ((1 << width) - 1)
+        bits = self.lows.take(word) >> shift | self.lows[1:].take(word) << 1 << 63 - shift
+        return bits.view(np.int64) & ((1 << width) - 1)
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The place in ``highs`` of the one, or the zero, that has ``ranks`` of its kind before it."""
         before = self.ones_before if ones else self.zeros_before
+        if len(ranks):
+            first, last = np.searchsorted(before, np.array([ranks.min(), ranks.max()], before.dtype), "right") - 1
+            if (last - first + 1) * DENSE_QUERIES <= len(ranks):
+                stretch = self.highs[first : last + 1]
+                is_set = np.unpackbits((stretch if ones else ~stretch).view(np.uint8), bitorder="little").view(bool)
+                return np.flatnonzero(is_set).take(ranks - int(before[first])) + 64 * first
         word = np.searchsorted(before, ranks.astype(before.dtype), "right") - 1
         bits = self.highs[word] if ones else ~self.highs[word]
         ranks = (ranks - before[word]).astype(np.uint64)

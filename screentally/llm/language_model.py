@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screentally.llm.blocks import offsets_of, text_blocks
-from screentally.llm.messages import MESSAGES, order_of, receive, run_starts, send, sort_keys, unpack
+from screentally.llm.messages import MESSAGES, order_of, receive, rows_in, run_starts, send, sort_keys, unpack_all
 from screentally.llm.ngram_estimation import Layout, ModelSettings, build_trie
 from screentally.llm.ngram_trie import TrieShard
 from screentally.llm.vocabulary import Block, Vocabulary, build_vocabulary, split_blocks
@@ -132,15 +132,16 @@ def _answer(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.Re
 
 def _answer_together(questions: pa.RecordBatch, trie: TrieShard, first_word: int, layout: Layout) -> pa.Table:
     """The questions of several blocks are merged, so that what they share is looked up once, in one sweep."""
-    parts = [unpack(packed.as_py()) for packed in questions["packed"]]
-    documents = np.array([part[-1].max() + 1 for part in parts])
+    parts = questions["packed"].to_pylist()
+    (*grams, place), lengths = unpack_all(parts), np.array([rows_in(part) for part in parts])
+    documents = np.maximum.reduceat(place, offsets_of(lengths)[:-1]) + 1
     firsts = offsets_of(documents)
-    word, after, before, place = np.concatenate(parts, axis=1)
-    place += np.repeat(firsts[:-1], [part.shape[1] for part in parts])
-    order, costs = order_of(sort_keys(word, after)), np.zeros(firsts[-1], np.int64)
+    place = np.repeat(firsts[:-1], lengths) + place
+    order, costs = order_of(sort_keys(grams[0] - first_word, grams[1])), np.zeros(firsts[-1], np.int64)
     for rows in np.split(order, range(LOOKUPS_AT_ONCE, len(order), LOOKUPS_AT_ONCE)):
-        scores = trie.log10(before[rows], word[rows] - first_word, after[rows], layout.unigram)
-        np.add.at(costs, place[rows], np.rint(-scores / SCORE_UNIT).astype(np.int64))
+        word, after, before = (column.take(rows).astype(np.int64) for column in grams)
+        scores = trie.log10(before, word - first_word, after, layout.unigram)
+        np.add.at(costs, place.take(rows), np.rint(-scores / SCORE_UNIT).astype(np.int64))
     charged = np.flatnonzero(costs)
     asker = np.repeat(np.arange(len(parts)), documents)[charged]
     return send(questions["block"].to_numpy()[asker], [charged - firsts[asker], costs[charged]])

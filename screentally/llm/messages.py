@@ -4,80 +4,109 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Sequence
-from functools import reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 
+from screentally.llm.blocks import offsets_of
+
 HEADER, HEADER_BYTES = "<BI", 5
 MESSAGES = "receiver bigint, packed binary"
+# Multiplying by 2^64 over the golden ratio scatters numbers, whatever pattern they follow.
+SCATTER = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
 
 
 def pack(*columns: np.ndarray) -> bytes:
     """Columns of integers as one value. Only the bytes in use are kept, and those of equal weight lie together."""
     widths, planes = [], []
-    for column in columns:
-        values = np.ascontiguousarray(column, "<i8")
-        widths.append(max(1, (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8))
-        planes.extend(values.view(np.uint8)[plane::8] for plane in range(widths[-1]))
+    for values, width in map(_narrowed, columns):
+        widths.append(width)
+        planes.extend((values >> 8 * plane if plane else values).astype(np.uint8) for plane in range(width))
     header = struct.pack(HEADER, len(columns), len(columns[0])) + bytes(widths)
     return header + pa.compress(np.concatenate(planes), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The columns given to :func:`pack`, as the rows of a matrix."""
-    columns, length = struct.unpack_from(HEADER, packed)
-    widths = packed[HEADER_BYTES : HEADER_BYTES + columns]
-    data = pa.decompress(packed[HEADER_BYTES + columns :], sum(widths) * length, "zstd")
-    planes = iter(np.frombuffer(data, np.uint8).reshape(sum(widths), length))
-    values = np.zeros((columns, length, 8), np.uint8)
-    for column, width in enumerate(widths):
-        for plane in range(width):
-            values[column, :, plane] = next(planes)
-    return values.view("<i8")[:, :, 0]
+    values = np.empty(struct.unpack_from(HEADER, packed), np.int64)
+    _unpack_into(values, packed)
+    return values
 
 
 def send(receivers: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
     """``MESSAGES`` that take each row to its receiver. Rows keep their order, and sorted ones compress best."""
-    order = np.argsort(receivers.astype(np.min_scalar_type(receivers.max(initial=0))), kind="stable")
-    firsts = run_starts(receivers[order])
+    receivers = _narrowed(receivers)[0]
+    order = np.argsort(receivers, kind="stable")
+    firsts = run_starts(receivers.take(order))
+    columns = [_narrowed(column)[0].take(order) for column in columns]
     runs = pairwise([*firsts.tolist(), len(order)])
-    packed = [pack(*(column[order[start:stop]] for column in columns)) for start, stop in runs]
+    packed = [pack(*(column[start:stop] for column in columns)) for start, stop in runs]
     return pa.table({"receiver": receivers[order[firsts]].astype(np.int64), "packed": pa.array(packed, pa.binary())})
 
 
-def receive(messages: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The columns of at least one message, joined."""
-    return np.concatenate([unpack(packed.as_py()) for packed in messages["packed"]], axis=1)
+def spread(columns: Sequence[np.ndarray], receivers: int) -> np.ndarray:
+    """One of that many receivers for each row, by a multiplicative hash. Equal rows get the same one."""
+    state = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        state += column
+        state *= SCATTER
+    state = state.view(np.uint64)
+    state >>= 32
+    state *= receivers
+    state >>= 32
+    return state
 
 
-def receive_sorted(messages: pa.Table, keys: int) -> list[np.ndarray]:
-    """Like :func:`receive`, but sorted by the first ``keys`` columns, and each column in a type just wide enough."""
-    packed = messages["packed"].to_pylist()
+def receive(messages: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    """:func:`unpack_all` of at least one message."""
+    return unpack_all(messages["packed"].to_pylist())
+
+
+def rows_in(packed: bytes) -> int:
+    """How long the packed columns are."""
+    return struct.unpack_from(HEADER, packed)[1]
+
+
+def unpack_all(packed: Sequence[bytes]) -> list[np.ndarray]:
+    """The columns of several packed values, joined, each in a signed type that is just wide enough."""
     counts, lengths = zip(*(struct.unpack_from(HEADER, message) for message in packed), strict=True)
     widths = map(max, zip(*(message[HEADER_BYTES : HEADER_BYTES + counts[0]] for message in packed), strict=True))
     columns = [np.empty(sum(lengths), np.min_scalar_type(-(256 ** min(width, 7)))) for width in widths]
-    for message, end in zip(packed, accumulate(lengths), strict=True):
-        for column, values in zip(columns, unpack(message), strict=True):
-            column[end - len(values) : end] = values
-    if sum(lengths):
-        order = np.argsort(sort_keys(columns[0] - np.int64(columns[0].min()), *columns[1:keys]))
-        for column in columns:
-            column[:] = column[order]
+    for message, length, end in zip(packed, lengths, accumulate(lengths), strict=True):
+        _unpack_into([column[end - length : end] for column in columns], message)
+    return columns
+
+
+def receive_sorted(messages: pa.Table, keys: int) -> list[np.ndarray]:
+    """Like :func:`receive`, but sorted by the first ``keys`` columns."""
+    columns = receive(messages)
+    if len(columns[0]):
+        order = np.argsort(sort_keys(columns[0] - columns[0].min(), *columns[1:keys]))
+        for place, column in enumerate(columns):
+            columns[place] = column.take(order)
     return columns
 
 
 def sort_keys(*columns: np.ndarray) -> np.ndarray:
     """One integer per row that sorts, and is equal, as the row's non-negative columns do."""
-
-    def combine(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    keys = columns[0].astype(np.int64)
+    for minor in columns[1:]:
         span = int(minor.max(initial=0)) + 1
-        if (int(major.max(initial=0)) + 1) * span >= 2**63:
-            major = np.unique(major, return_inverse=True)[1]
-        return major * span + minor
+        if (int(keys.max(initial=0)) + 1) * span >= 2**63:
+            keys = dense_ranks(keys)
+        keys *= span
+        keys += minor
+    return keys
+
 
-    return reduce(combine, columns)
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """For each non-negative key, how many distinct keys are smaller."""
+    order, ranks = order_of(keys), np.empty(len(keys), np.int64)
+    steps = keys.take(order)
+    steps[1:], steps[:1] = steps[1:] != steps[:-1], 0
+    ranks[order] = np.cumsum(steps, out=steps)
+    return ranks
 
 
 def order_of(keys: np.ndarray) -> np.ndarray:
@@ -85,8 +114,11 @@ def order_of(keys: np.ndarray) -> np.ndarray:
     place_bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + place_bits > 64:
         return np.argsort(keys)
-    placed = np.sort((keys << place_bits | np.arange(len(keys))).view(np.uint64))
-    return placed.view(np.int64) & ((1 << place_bits) - 1)
+    placed = keys << place_bits
+    placed |= np.arange(len(keys), dtype=np.uint32)
+    placed.view(np.uint64).sort()
+    placed &= (1 << place_bits) - 1
+    return placed
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -98,7 +130,31 @@ def add_up(columns: Sequence[np.ndarray], counts: np.ndarray | None = None) -> l
     """The distinct rows in order, and then their total ``counts``, by default how often they occur."""
     keys = sort_keys(*columns)
     order = order_of(keys)
-    firsts = run_starts(keys[order])
-    totals = np.diff(firsts, append=len(keys)) if counts is None else np.add.reduceat(counts[order], firsts)
-    distinct = order[firsts]
-    return [*(column[distinct] for column in columns), totals]
+    firsts = run_starts(keys.take(order))
+    through = np.append(firsts, len(keys))
+    if counts is not None:
+        through = offsets_of(counts.take(order)).take(through)
+    distinct = order.take(firsts)
+    return [*(column.take(distinct) for column in columns), np.diff(through)]
+
+
+def _narrowed(column: np.ndarray) -> tuple[np.ndarray, int]:
+    """A column in the narrowest unsigned type that holds it, and how many bytes of that are in use."""
+    values = np.asarray(column)
+    if values.dtype.kind != "u" and values.min(initial=0) < 0:
+        values = values.astype(np.uint64)
+    largest = int(values.max(initial=0))
+    return values.astype(np.min_scalar_type(largest), copy=False), max(1, (largest.bit_length() + 7) // 8)
+
+
+def _unpack_into(columns: Sequence[np.ndarray], packed: bytes) -> None:
+    count, length = struct.unpack_from(HEADER, packed)
+    widths = packed[HEADER_BYTES : HEADER_BYTES + count]
+    data = pa.decompress(packed[HEADER_BYTES + count :], sum(widths) * length, "zstd")
+    planes = np.frombuffer(data, np.uint8).reshape(sum(widths), length)
+    for column, width, end in zip(columns, widths, accumulate(widths), strict=True):
+        values = planes[end - 1].astype(np.min_scalar_type(256**width - 1))
+        for plane in planes[end - width : end - 1][::-1]:
+            values <<= 8
+            values |= plane
+        column[:] = values

@@ -23,8 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from screentally.llm.blocks import mix_hash, offsets_of
-from screentally.llm.messages import MESSAGES, add_up, pack, receive, receive_sorted, send, sort_keys
+from screentally.llm.blocks import cache_sized, mix_hash, offsets_of
+from screentally.llm.messages import (
+    MESSAGES,
+    add_up,
+    dense_ranks,
+    pack,
+    receive,
+    receive_sorted,
+    send,
+    sort_keys,
+    spread,
+)
 from screentally.llm.ngram_trie import Quantised, TrieShard, encode_level
 from screentally.llm.vocabulary import Block, WordCounts
 from screentally.operators.frames import union_all
@@ -73,8 +83,12 @@ class Layout:
 
     def shards(self, word: np.ndarray, after: np.ndarray) -> np.ndarray:
         """The shard of each bigram, and of all trigrams that end in it."""
-        start, count = self.counts.stretches(word)
-        return (start + (mix_hash(after, word) >> 1).view(np.int64) % count) // self.shard_tokens
+        shards = np.empty(len(word), np.uint32)
+        for some in cache_sized(len(word)):
+            start, count = self.counts.stretches(word[some])
+            in_word = (mix_hash(after[some], word[some]) >> 1) % count.view(np.uint64)
+            shards[some] = (start + in_word.view(np.int64)) // self.shard_tokens
+        return shards
 
     def spans(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shard of each word, and how many it has."""
@@ -137,23 +151,27 @@ def _count_in_blocks(
         ends_bigram = np.repeat(block.counted, block.lengths) & has_node & np.roll(has_node, 1)
         ends_trigram = ends_bigram & np.roll(has_node, 2)
         ends_trigram[offsets_of(block.lengths)[:-1]] = False
-        in_wave = (block.tokens + np.roll(block.tokens, 1)) % WAVES == wave
+        residues = (block.tokens - block.tokens // WAVES * WAVES).astype(np.uint8)
+        residues += np.roll(residues, 1)
+        in_wave = (residues == wave) | (residues == wave + WAVES)
         for words, ends in ((2, ends_bigram & in_wave), (3, ends_trigram & np.roll(in_wave, 1))):
             word, after, *before, count = add_up(block.grams(np.flatnonzero(ends), words))
             gram = [word, after + 1, before[0] + 1 if before else np.zeros_like(word)]
-            yield from send(mix_hash(*gram) % parts, [*gram, count]).to_batches()
+            yield from send(spread(gram, parts), [*gram, count]).to_batches()
 
 
 def _count_in_all(messages: pa.Table, layout: Layout, parts: int) -> pa.Table:
     """Send each n-gram that needs a node on by its first two words, so that a bigram meets its continuations."""
     *gram, count = receive(messages)
     *gram, count = add_up(gram, count)
-    word, after, before, count = (column[count > layout.settings.discount] for column in (*gram, count))
-    return send(mix_hash(*_first_two(word, after, before)) % parts, [word, after, before, count])
+    if not (has_node := count > layout.settings.discount).all():
+        *gram, count = (column[has_node] for column in (*gram, count))
+    return send(spread(_first_two(*gram), parts), [*gram, count])
 
 
 def _first_two(word: np.ndarray, after: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.where(before > 0, before - 1, word), np.where(before > 0, word, after - 1)
+    is_bigram = before == 0
+    return before - 1 + is_bigram * (word + 1), word + is_bigram * (after - 1 - word)
 
 
 def _weigh_contexts(messages: pa.Table, layout: Layout) -> pa.Table:
@@ -162,12 +180,14 @@ def _weigh_contexts(messages: pa.Table, layout: Layout) -> pa.Table:
     A word that spans several shards must know all of its bigrams, so each of its shards also gets their totals.
     """
     word, after, before, count = receive(messages)
-    pair = np.unique(sort_keys(*_first_two(word, after, before)), return_inverse=True)[1]
-    without_node = np.bincount(pair, np.where(before > 0, -count, count)).astype(np.int64)[pair]
-    nodes = np.bincount(pair, before > 0).astype(np.int64)[pair]
+    pair = dense_ranks(sort_keys(*_first_two(word, after, before)))
+    without_node = np.bincount(pair, np.where(before > 0, -count, count)).astype(np.int64).take(pair)
+    nodes = np.bincount(pair, before > 0).astype(np.uint32).take(pair)
     grams = send(layout.shards(word, after - 1), [word, after, before, count, without_node, nodes])
 
-    is_shared = (before == 0) & (layout.spans(word)[1] > 1)
+    bigrams = np.flatnonzero(before == 0)
+    word, count = word.take(bigrams), count.take(bigrams)
+    is_shared = layout.spans(word)[1] > 1
     (word, total), (_, nodes) = (add_up([word[is_shared]], counts) for counts in (count[is_shared], None))
     first, width = layout.spans(word)
     copies = np.repeat(np.arange(len(word)), width)
@@ -180,29 +200,29 @@ def _write_shard(messages: pa.Table, layout: Layout) -> pa.Table:
     shard, discount = messages["receiver"][0].as_py(), float(layout.settings.discount)
     word, after, before, count, without_node, nodes = receive_sorted(messages, 3)
     is_total, is_bigram, is_trigram = after == 0, (after > 0) & (before == 0), before > 0
+    of_bigrams, of_trigrams = partial(np.compress, is_bigram), partial(np.compress, is_trigram)
 
     words = layout.words(shard)
     numbers, first = np.arange(words.start, words.stop), np.int64(words.start)
-    parents, own, word_counts = word[is_bigram] - first, count[is_bigram] - discount, layout.counts.of(numbers)
+    parents, own, word_counts = of_bigrams(word) - first, of_bigrams(count) - discount, layout.counts.of(numbers)
     in_all = np.bincount(word[is_total] - first, count[is_total] - discount * nodes[is_total], len(words))
     backoffs = 1 - np.where(layout.spans(numbers)[1] > 1, in_all, np.bincount(parents, own, len(words))) / word_counts
 
     # A shard is the most that a task ever holds, so each array goes as soon as it has served.
-    after, before = after[is_bigram].astype(np.int64) - 1, before[is_trigram] - 1
+    after, before = of_bigrams(after) - 1, of_trigrams(before) - 1
     probabilities = own / word_counts[parents] + backoffs[parents] * layout.unigram(after)
     bigram_level = encode_level(parents, after, len(words))
     del word, after, parents, own
-    left_over = without_node + discount * nodes
-    bigram_backoffs = Quantised.encode(left_over[is_bigram] / count[is_bigram])
-    shares = (count[is_trigram] - discount) / left_over[is_trigram]
-    del count, without_node, nodes, left_over
-    bigrams = np.cumsum(is_bigram)[is_trigram] - 1
+    bigram_backoffs = Quantised.encode((of_bigrams(without_node) + discount * of_bigrams(nodes)) / of_bigrams(count))
+    shares = (of_trigrams(count) - discount) / (of_trigrams(without_node) + discount * of_trigrams(nodes))
+    del count, without_node, nodes
+    bigrams = of_trigrams(np.cumsum(is_bigram, dtype=np.uint32)) - np.int64(1)
     trie = TrieShard(
         Quantised.encode(backoffs),
         *bigram_level,
         Quantised.encode(probabilities),
         bigram_backoffs,
-        *encode_level(bigrams, before.astype(np.int64), len(probabilities)),
+        *encode_level(bigrams, before, len(probabilities)),
         Quantised.encode(shares + probabilities[bigrams]),
     )
     size = trie.write(layout.uri(shard))

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from screentally.llm.blocks import offsets_of, to_lists
+from screentally.llm.blocks import cache_sized, offsets_of, to_lists
 from screentally.llm.elias_fano import EliasFano
 
 ABSENT = -1
@@ -34,11 +34,14 @@ class Quantised:
     def encode(cls, values: np.ndarray) -> Quantised:
         logs = np.log10(values)
         edges = np.linspace(logs.min(initial=0), logs.max(initial=0), QUANTISATION_LEVELS + 1)
-        codes = np.searchsorted(edges[1:-1], logs)
+        codes, step = np.empty(len(logs), np.int64), edges[1] - edges[0] or 1
+        for some in cache_sized(len(logs)):
+            nearest_edge = np.rint((logs[some] - edges[0]) / step).astype(np.int64).clip(1, QUANTISATION_LEVELS - 1)
+            codes[some] = nearest_edge - (logs[some] <= edges.take(nearest_edge))
         return cls(np.bincount(codes, logs) / np.maximum(np.bincount(codes), 1), codes.astype(np.uint8))
 
     def __getitem__(self, nodes: np.ndarray) -> np.ndarray:
-        return self.levels[self.codes[nodes]]
+        return self.levels.take(self.codes.take(nodes))
 
 
 def encode_level(parents: np.ndarray, words: np.ndarray, parent_count: int) -> tuple[EliasFano, EliasFano]:
@@ -48,10 +51,9 @@ def encode_level(parents: np.ndarray, words: np.ndarray, parent_count: int) -> t
     earlier parents, which makes the whole level one rising sequence. A zero comes before all labels.
     """
     pointers = offsets_of(np.bincount(parents, minlength=parent_count))
-    last_words = np.zeros(parent_count, np.int64)
-    np.maximum.at(last_words, parents, words + 1)
-    labels = offsets_of(last_words)[parents] + words + 1
-    return EliasFano.encode(pointers), EliasFano.encode(np.concatenate([[0], labels]))
+    gaps = words + 1
+    gaps[1:] -= gaps[:-1] * (parents[1:] == parents[:-1])
+    return EliasFano.encode(pointers), EliasFano.encode(offsets_of(gaps))
 
 
 def find_children(pointers: EliasFano, labels: EliasFano, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -60,7 +62,7 @@ def find_children(pointers: EliasFano, labels: EliasFano, parents: np.ndarray, w
     A run of equal parents is looked up once, so sorted queries are cheaper.
     """
     firsts, run = _runs(parents)
-    begin, end = pointers[parents[firsts]], pointers[parents[firsts] + 1]
+    begin, end = np.split(pointers[np.concatenate([parents[firsts], parents[firsts] + 1])], 2)
     bases = np.zeros(len(firsts), np.int64)
     bases[begin < end] = labels[begin[begin < end]]
     asked = np.flatnonzero((begin < end)[run])
@@ -136,8 +138,9 @@ class TrieShard:
 
 def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal rows begins, and the number of each row's run."""
-    opens = np.logical_or.reduce([np.diff(column, prepend=-1) != 0 for column in columns])
-    return np.flatnonzero(opens), np.cumsum(opens) - 1
+    opens = np.ones(len(columns[0]), bool)
+    opens[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(opens), offsets_of(opens)[1:] - 1
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:

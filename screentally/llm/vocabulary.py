@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.llm.blocks import Words, offsets_of, task_text, text_blocks, to_lists, utf8
-from screentally.llm.messages import pack, unpack
+from screentally.llm.messages import pack, unpack, unpack_all
 from screentally.llm.prefix_sums import prefix_sums
 from screentally.session import settings
 from screentally.storage.scratch import materialize, supersede
@@ -24,6 +25,8 @@ from screentally.storage.scratch import materialize, supersede
 # The token that closes every text and is the context of the next one's first word. No word can be a space.
 END = " "
 BLOCK_BYTES = 8 << 20
+# The counts of this many of the most frequent words are found without a search.
+LISTED_WORDS = 1 << 17
 # Sorting words is slow, so Spark may hash the vocabulary instead, if it measures all its partitions as this small.
 HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
@@ -67,7 +70,14 @@ class WordCounts:
         return int(self.firsts[run] + (token - self.tokens_before[run]) // self.counts[run])
 
     def _runs(self, words: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.firsts, words, "right") - 1
+        runs, is_rare = np.array(self._listed_runs.take(words, mode="clip"), np.int64), words >= LISTED_WORDS
+        runs[is_rare] = np.searchsorted(self.firsts, words[is_rare], "right") - 1
+        return runs
+
+    @cached_property
+    def _listed_runs(self) -> np.ndarray:
+        runs = np.arange(len(self.firsts), dtype=np.min_scalar_type(len(self.firsts)))
+        return np.repeat(runs, np.diff(np.minimum(self.firsts, LISTED_WORDS), append=LISTED_WORDS))
 
 
 @dataclass(frozen=True)
@@ -85,14 +95,15 @@ class Block:
         for batch in batches:
             for number, doc_ids, counted, lengths, tokens in zip(*batch.columns, strict=True):
                 flags = counted.values.to_numpy(zero_copy_only=False)
-                yield cls(number.as_py(), doc_ids.values, flags, lengths.values.to_numpy(), unpack(tokens.as_py())[0])
+                [words] = unpack_all([tokens.as_py()])
+                yield cls(number.as_py(), doc_ids.values, flags, lengths.values.to_numpy(), words)
 
     def grams(self, positions: np.ndarray, words: int) -> list[np.ndarray]:
         """The word before each token, the token, and for three ``words`` the word before both.
 
         An end precedes every text, and so does the block's last end its first text.
         """
-        return [self.tokens.take(positions - back, mode="wrap") for back in (1, 0, 2)[:words]]
+        return [np.roll(self.tokens, back).take(positions) for back in (1, 0, 2)[:words]]
 
 
 @dataclass(frozen=True)

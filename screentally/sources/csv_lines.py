@@ -10,18 +10,22 @@ A path names a file, or a folder of headed part files, which count as one file i
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from screentally.session import shuffle_partitions
 from screentally.sources.csv_records import ends_inside_quotes
-from screentally.storage.scratch import materialize
+from screentally.storage import scratch
 
 _SPLIT = ["part", "offset"]
 _BEGINNINGS = {"outside": 0, "inside": 1}
 _PATH_DIGITS = 40
 
+# All that is saved here is a copy of a source file, or has one row per split.
+materialize = partial(scratch.materialize, compact=True)
+
 
 class MixedHeadersError(ValueError):
     """The part files of one source do not all have the same header."""
@@ -71,7 +75,7 @@ def read_records(spark: SparkSession, path: str, header_line: str) -> DataFrame:
     A record may have any number of lines. If a part ends inside a quote, that last record is given as its first
     line alone, which is badly quoted too, so the fault shows without the rest of the part being gathered.
     """
-    lines = materialize(_mark_record_ends(_identified_lines(spark, path, header_line)), compact=True)
+    lines = materialize(_mark_record_ends(_identified_lines(spark, path, header_line)))
     last_ends = (F.max(F.when(F.col(f"ends_{name}"), F.col("id"))).alias(f"last_end_{name}") for name in _BEGINNINGS)
     records = _join_continued_lines(_numbered(lines, _settle_beginnings(_splits(lines, *last_ends))))
     return records.where(~F.col("text").isin("", "\r")).select(

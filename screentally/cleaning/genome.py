@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from screentally.functions.numbers import round_half_up
 from screentally.functions.text import trimmed, unless_missing
 from screentally.model import RELEVANCE_RANGE
+from screentally.operators.aggregates import matches_in_place
 from screentally.operators.dedup import keep_first, keep_first_known
 from screentally.operators.joins import join_lookup
 
@@ -31,7 +32,8 @@ def first_scores(raw_scores: DataFrame, movie_ids: DataFrame, tag_ids: DataFrame
 
 def _first_valid(raw_scores: DataFrame, movie_ids: DataFrame, tag_ids: DataFrame, key: list[str]) -> DataFrame:
     scores = raw_scores.where(F.col("relevance").between(*RELEVANCE_RANGE))
-    scores = join_lookup(scores, tag_ids, ["tag_id"], "semi")
+    described = matches_in_place(scores, tag_ids.select("tag_id"), "tag_id")
+    scores = join_lookup(scores, tag_ids, ["tag_id"], "semi") if described is None else described
     return keep_first_known(scores, key, movie_ids, "movie_id").select(
         "line_no", "movie_id", "tag_id", round_half_up(F.col("relevance"), 8).alias("relevance")
     )

@@ -41,7 +41,7 @@ def aggregate_matches(
     rows: DataFrame, key: Sequence[str], aggregates: Sequence[Column], lookup: DataFrame, on: str
 ) -> DataFrame:
     """:func:`aggregate_by` for the rows whose ``on``, a part of ``key``, is in ``lookup``. One shuffle serves both."""
-    if (matching := _matches_in_place(rows, lookup, on)) is not None:
+    if (matching := matches_in_place(rows, lookup, on)) is not None:
         return aggregate_by(matching, key, aggregates, like=rows)
     shuffled, combined = _by_heat(rows, key, rows)
     groups = [
@@ -73,7 +73,7 @@ def deal_with_neighbours(rows: DataFrame, key: Sequence[str], like: DataFrame) -
     return LookupJoin(like, key[:1]).deal(rows, key)
 
 
-def _matches_in_place(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame | None:
+def matches_in_place(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame | None:
     """The rows whose ``on`` is in ``lookup``, if they can be found without a shuffle."""
     if fits_broadcast(lookup):
         return LookupJoin(rows, [on]).matches(lookup)

@@ -27,6 +27,13 @@ def keep_first_known(rows: DataFrame, key: Sequence[str], lookup: DataFrame, on:
     return aggregate_matches(rows, key, _of_first_line(columns, key), lookup, on).select(*columns)
 
 
+def keep_first_new(rows: DataFrame, seen: DataFrame, key: Sequence[str], lookup: DataFrame, on: str) -> DataFrame:
+    """:func:`keep_first` of the rows whose ``on`` is in ``lookup`` and whose key is not in ``seen``, in one shuffle."""
+    both = rows.unionByName(seen.select(*key, F.lit(True).alias("_seen")), allowMissingColumns=True)
+    aggregates = [*_of_first_line(rows.columns, key), F.count("_seen").alias("_seen")]
+    return aggregate_matches(both, key, aggregates, lookup.select(on), on).where("_seen = 0").select(*rows.columns)
+
+
 def mark_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``first_line_no``: the lowest line with the same key if that is another row, else null.
 

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screentally.operators.bitmaps import may_match
 from screentally.operators.frames import small_frame
 from screentally.operators.joins import fits_broadcast
 from screentally.session import lasting_partitions
@@ -61,11 +62,16 @@ class HistoryTable:
         draft.declare(self._name, rows.schema)
         return added
 
-    def find(self, keys: DataFrame) -> DataFrame:
-        """The published rows with one of ``keys``, which must be distinct. Their source is read twice."""
+    def find(self, keys: DataFrame, sift: bool = False) -> DataFrame:
+        """The published rows with one of ``keys``, which must be distinct. Their source is read twice.
+
+        ``sift`` suits keys that far outnumber the rows: most that match none are never shuffled, and they may repeat.
+        """
         layout, keys = self._layout(), keys.select(*self._key)
         touched = {period for (period,) in keys.select(self._period).distinct().collect()}
         parts = [part for part in layout["parts"] if part[1] in touched]
+        if sift:
+            keys = may_match(keys, self._read(layout, parts), self._key).distinct()
         if not parts or fits_broadcast(keys):
             return materialize(self._read(layout, parts).join(keys, self._key, "semi"))
         with self._as_bucketed_table(layout, parts) as bucketed:

@@ -90,7 +90,7 @@ class StreamJob(ABC):
     @scratch_scope()
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch out runs the stream's plan exactly once, however often the job then reads it.
-        rows = materialize_result(self.spark, lambda: batch)
+        rows = materialize_result(self.spark, lambda: batch, compact=True)
         if batch_id > self._last_published():
             with self.folder.draft() as draft:
                 draft.notes["batch_id"] = batch_id

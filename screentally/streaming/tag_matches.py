@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from screentally.cleaning.activity import convert_ratings, convert_tags, has_rating_key
 from screentally.model import RATING_KEY, SOURCE_FILES, TAG_KEY
-from screentally.operators.dedup import keep_first_known
+from screentally.operators.bitmaps import may_match
+from screentally.operators.dedup import keep_first_new
 from screentally.operators.joins import join_lookup
 from screentally.storage.history_table import HistoryTable
 from screentally.storage.versions import Draft, VersionedFolder
@@ -17,7 +18,8 @@ from screentally.streaming.job import StreamJob, read_inbox
 
 MAX_SECONDS_APART = 3_600
 
-_SLOT_KEY = ["user_id", "movie_id", "slot"]
+_PAIR_KEY = ["user_id", "movie_id"]
+_SLOT_KEY = [*_PAIR_KEY, "slot"]
 
 
 class TagRatingMatches(StreamJob):
@@ -28,7 +30,8 @@ class TagRatingMatches(StreamJob):
 
     The join key includes a two-hour slot, and a tag looks in the two slots that its range touches. So a long
     history of one user and movie is spread over tasks and never compared pair by pair. A batch reads only the
-    periods that it touches, and shuffles no stored row outside its own slots.
+    periods that it touches, and shuffles no stored row outside its own slots. Few ratings have a tag, so most are
+    sifted out before they would be shuffled to look for one.
     """
 
     def __init__(
@@ -51,20 +54,22 @@ class TagRatingMatches(StreamJob):
         movie_ids = self._read_movie_ids()
         sent_tags = batch.where(F.col("tag").isNotNull()).drop("rating")
         sent_ratings = batch.where(F.col("tag").isNull()).drop("tag")
-        tags, ratings = (
-            _in_own_slot(keep_first_known(sent, key, movie_ids.select("movie_id"), "movie_id"))
-            for sent, key in ((sent_tags, TAG_KEY), (sent_ratings, RATING_KEY))
-        )
 
         if self.folder.latest() is None:
-            earlier_tags, earlier_ratings = tags.limit(0), ratings.limit(0)
+            earlier_tags, earlier_ratings = _in_own_slot(sent_tags).limit(0), _in_own_slot(sent_ratings).limit(0)
         else:
-            earlier_tags = self._tags.find(_slots_to_search(sent_tags, sent_ratings))
-            earlier_ratings = self._ratings.find(_slots_to_search(sent_ratings, sent_tags))
+            earlier_tags = self._tags.find(_slots_to_search(sent_tags, sent_ratings), sift=True)
+            earlier_ratings = self._ratings.find(_slots_to_search(sent_ratings, sent_tags).distinct())
+
+        new_tags = keep_first_new(sent_tags, earlier_tags, TAG_KEY, movie_ids, "movie_id")
+        new_ratings = keep_first_new(sent_ratings, earlier_ratings, RATING_KEY, movie_ids, "movie_id")
+        tags = self._tags.append(draft, _in_own_slot(new_tags))
+        ratings = self._ratings.append(draft, _in_own_slot(new_ratings))
 
-        tags = self._tags.append(draft, tags.join(earlier_tags, list(TAG_KEY), "anti"))
-        ratings = self._ratings.append(draft, ratings.join(earlier_ratings, list(RATING_KEY), "anti"))
-        draft.write("matches", _pairs(earlier_tags.unionByName(tags), ratings).union(_pairs(tags, earlier_ratings)))
+        all_tags = earlier_tags.unionByName(tags)
+        with_new_ratings = _pairs(all_tags, may_match(ratings, all_tags, _PAIR_KEY))
+        with_earlier_ratings = _pairs(may_match(tags, earlier_ratings, _PAIR_KEY), earlier_ratings)
+        draft.write("matches", with_new_ratings.union(with_earlier_ratings))
 
     def result(self) -> DataFrame:
         return self.folder.read_appended("matches")
@@ -81,7 +86,7 @@ def _in_own_slot(events: DataFrame) -> DataFrame:
 def _slots_to_search(same_kind: DataFrame, other_kind: DataFrame) -> DataFrame:
     """A repeat lies in an event's own slot, and a partner in one of the two that its range touches."""
     own, near = _in_own_slot(same_kind), _in_both_slots(other_kind)
-    return own.select(*_SLOT_KEY).union(near.select(*_SLOT_KEY)).distinct()
+    return own.select(*_SLOT_KEY).union(near.select(*_SLOT_KEY))
 
 
 def _in_both_slots(raw_tags: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from screentally.operators.aggregates import deal_with_neighbours
 from screentally.operators.frames import union_all
 from screentally.operators.joins import fits_broadcast
 from screentally.operators.ranking import top_per_group
-from screentally.operators.tasks import in_sized_tasks
+from screentally.operators.tasks import is_large
 from screentally.storage.versions import Draft, VersionedFolder
 
 # After this many sets of changes the table is written whole again, which keeps reading it cheap.
@@ -92,4 +93,7 @@ class LatestRowTable(KeyedTable):
 
     def _latest(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         rivals = stored.withColumn("_version", F.lit(0)).unionByName(changes.drop("_present"))
-        return top_per_group(in_sized_tasks(rivals, *self._key), self._key, [F.desc(self._time), "_version"], 1)
+        group = self._key
+        if is_large(rivals):
+            rivals, group = deal_with_neighbours(rivals, self._key, rivals), [*self._key, "_piece"]
+        return top_per_group(rivals, group, [F.desc(self._time), "_version"], 1)

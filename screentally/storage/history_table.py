@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from screentally.operators.bitmaps import may_match
 from screentally.operators.frames import small_frame
 from screentally.operators.joins import fits_broadcast
+from screentally.operators.tasks import task_count
 from screentally.session import lasting_partitions
 from screentally.storage.files import COMPACT_PARQUET, Location
 from screentally.storage.scratch import materialize
@@ -19,6 +20,8 @@ from screentally.storage.versions import Draft, VersionedFolder
 
 # Just over two years. Times lie in the years 1 to 9999, so there are fewer than 5,000 periods.
 PERIOD_SECONDS = 1 << 26
+# One task sorts and writes a bucket, which gets at most about this many tasks' worth of the first rows.
+TASKS_PER_BUCKET = 8
 
 
 class HistoryTable:
@@ -26,8 +29,8 @@ class HistoryTable:
 
     Checking a delivery against years of history is a join. It reads only the periods that the delivery touches, and
     as these are bucketed, only the delivery moves. ``second`` is a row's time in epoch seconds, computed from the
-    key alone. The first append fixes the number of buckets. Each append notes the whole layout, so the latest says
-    all there is to know.
+    key alone. The first append fixes the number of buckets, by its size. Each append notes the whole layout, so the
+    latest says all there is to know.
     """
 
     def __init__(self, folder: VersionedFolder, name: str, key: Sequence[str], second: Column):
@@ -49,7 +52,8 @@ class HistoryTable:
         """Add rows, and return them as read from their files."""
         spark, location = self._folder.spark, draft.location / self._name
         schema = rows.schema.toNullable().toDDL()
-        layout = self._layout() or {"buckets": lasting_partitions(spark), "schema": schema, "rows": 0, "parts": []}
+        buckets = max(lasting_partitions(spark), task_count(rows) // TASKS_PER_BUCKET)
+        layout = self._layout() or {"buckets": buckets, "schema": schema, "rows": 0, "parts": []}
         dealt = rows.select("*", self._period).repartition(layout["buckets"], *self._key)
         writer = dealt.write.partitionBy("period").bucketBy(layout["buckets"], *self._key)
         with _catalog_entry(spark) as table:

@@ -2,7 +2,7 @@
 
 The ratings are shuffled once, into blocks of whole users, and stay there. Movies are dealt into blocks too. Each two
 blocks agree once on the list of movies that they share, so a turn of the fit moves just one number per listed movie in
-either direction, and no rating, user or id. A user has at most one row per movie, however often they rated it.
+either direction, and no rating, user or id. A heavy user has one row per movie, however often they rated it.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from screentally.functions import ratings
 from screentally.models import effect_steps as steps
+from screentally.operators.aggregates import hot_hashes
 from screentally.operators.frames import union_all
-from screentally.operators.tasks import resident
+from screentally.operators.tasks import resident, sized_stages
 from screentally.storage.scratch import materialize, release, supersede
 from screentally.tables import Tables
 
@@ -35,7 +36,26 @@ def fit_effects(tables: Tables, iterations: int = 10, damping: float = 10.0) ->
     """
     if iterations < 1:
         raise ValueError("the fit needs at least one iteration")
-    pairs = materialize(tables.ratings.groupBy("user_id", "movie_id").agg(*ratings.totals()), compact=True)
+    given = F.col("rating").isNotNull().cast("bigint").alias("total_ratings")
+    tenths = F.coalesce(ratings.in_tenths(), F.lit(0)).alias("tenths")
+    rated = materialize(tables.ratings.select("user_id", "movie_id", given, tenths), compact=True)
+    with sized_stages(rated):
+        fitted = _fit_pairs(_pairs(rated), iterations, damping)
+    release(rated)
+    return fitted
+
+
+def _pairs(rated: DataFrame) -> DataFrame:
+    """Add up heavy users' ratings per movie. For the others, that would cost a shuffle and save next to nothing."""
+    heavy = hot_hashes(rated, ["user_id"])
+    if not heavy:
+        return rated
+    is_heavy = F.xxhash64("user_id").isin(heavy)
+    summed = rated.where(is_heavy).groupBy("user_id", "movie_id").agg(*ratings.summed_totals())
+    return rated.where(~is_heavy).unionByName(summed)
+
+
+def _fit_pairs(pairs: DataFrame, iterations: int, damping: float) -> DataFrame:
     global_mean = pairs.agg(*ratings.summed_totals()).select(ratings.mean()).first()[0] or 0.0
     count, cores = pairs.count(), pairs.sparkSession.sparkContext.defaultParallelism
     blocks = max(min(cores, count // MIN_BLOCK_PAIRS + 1), math.ceil(count / BLOCK_PAIRS))
@@ -62,7 +82,6 @@ def fit_effects(tables: Tables, iterations: int = 10, damping: float = 10.0) ->
         movies = materialize(deliver(effects, by_movie, steps.fitted_movies, steps.FITTED))
         told = deliver(effects, by_movie, steps.tell_effects)
         users = supersede(effects, deliver(told, by_user, steps.fitted_users, steps.FITTED))
-    release(pairs)
 
     return union_all(
         fitted.select(

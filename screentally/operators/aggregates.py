@@ -83,11 +83,15 @@ def matches_in_place(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame |
     return None if known is None else members(rows, F.col(on), known)
 
 
+def hot_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of each hot key."""
+    probe = rows.select(F.xxhash64(*key).alias("hash")).sample(PROBE_HITS / HOT_ROWS, seed=0)
+    return [row.hash for row in probe.groupBy("hash").count().where(F.col("count") >= PROBE_HITS).collect()]
+
+
 def _by_heat(rows: DataFrame, key: Sequence[str], like: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
     """The rows to shuffle as they are, and those to add up first, if any. No key is in both."""
     if not is_large(like):
         return [], [rows]
-    key_hash = F.xxhash64(*key)
-    probe = like.select(key_hash.alias("hash")).sample(PROBE_HITS / HOT_ROWS, seed=0)
-    hot = [row.hash for row in probe.groupBy("hash").count().where(F.col("count") >= PROBE_HITS).collect()]
+    key_hash, hot = F.xxhash64(*key), hot_hashes(like, key)
     return ([rows.where(~key_hash.isin(hot))], [rows.where(key_hash.isin(hot))]) if hot else ([rows], [])

@@ -8,14 +8,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame
 
-from screentally.session import shuffle_partitions
+from screentally.session import settings, shuffle_partitions
 
 # A task gets the rows of this many bytes of stored input: about half a million ratings.
 TASK_BYTES = 4 << 20
+# A scan may read this many times as much, so that it can still add rows up before they are shuffled.
+SCAN_FACTOR = 8
+# Shuffled rows take about this many times the space of stored ones.
+SHUFFLE_FACTOR = 2
 
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -32,12 +36,16 @@ def is_large(rows: DataFrame) -> bool:
     return task_count(rows) > rows.sparkSession.sparkContext.defaultParallelism
 
 
-def in_sized_tasks(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal large rows out for a join, a window or an aggregate by ``key``, no value of which may be hot."""
-    if not is_large(rows):
+def in_sized_tasks(rows: DataFrame, *key: str, like: DataFrame | None = None) -> DataFrame:
+    """Deal large rows out for a join, a window or an aggregate by ``key``, no value of which may be hot.
+
+    For the smaller side of a join, name the larger as ``like``. Spark then deals that one into the same tasks.
+    """
+    like = rows if like is None else like
+    if not is_large(like):
         return rows
     # With fewer partitions than the session's, a join would shuffle the rows a second time.
-    return rows.repartition(max(task_count(rows), shuffle_partitions(rows.sparkSession)), *key)
+    return rows.repartition(max(task_count(like), shuffle_partitions(rows.sparkSession)), *key)
 
 
 def sort_in_sized_tasks(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -47,6 +55,22 @@ def sort_in_sized_tasks(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order)
 
 
+def sized_stages(*tables: DataFrame) -> AbstractContextManager[None]:
+    """In this block every scan, join, aggregate and sort of ``tables`` runs in tasks of bounded size.
+
+    This suits a job of many steps that all run within the block. A session that asks for smaller tasks keeps them.
+    """
+    spark = tables[0].sparkSession
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    most = {
+        "spark.sql.files.maxPartitionBytes": SCAN_FACTOR * TASK_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_FACTOR * TASK_BYTES,
+    }
+    sizes = {key: str(min(size, in_bytes(spark.conf.get(key)))) for key, size in most.items()}
+    partitions = max(shuffle_partitions(spark), *map(task_count, tables))
+    return settings(spark, {**sizes, "spark.sql.shuffle.partitions": str(partitions)})
+
+
 @contextmanager
 def resident(dealt: DataFrame, *key: str) -> Iterator[DataFrame]:
     """Rows dealt out by ``key``, cached where they are. Spark relies on a cache's partitioning once it is filled."""

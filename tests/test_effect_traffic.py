@@ -1,8 +1,12 @@
 """What the fit of movie and user effects moves in each turn."""
 
+import numpy as np
+
 from screentally.cleaning.transform import open_cleaned
 from screentally.models.effects import fit_effects
-from tests.support import shuffles_of
+from screentally.operators import aggregates
+from tests.datasets import numbered, write_data_folder
+from tests.support import assert_same_rows, shuffles_of, tuples
 
 
 def test_a_further_turn_moves_only_a_few_messages(spark, small_data, no_broadcast):
@@ -12,3 +16,30 @@ def test_a_further_turn_moves_only_a_few_messages(spark, small_data, no_broadcas
         return sum(shuffled)
 
     assert moved(2) - moved(1) < 50
+
+
+def fitted_rating_by_rating(ratings):
+    users, movies, stars, _ = map(np.array, zip(*ratings))
+    sides, effects, other = {"movie": movies, "user": users}, {}, 0
+    for kind, ids in list(sides.items()) * 10:
+        effects[kind] = np.bincount(ids, stars - stars.mean() - other) / (np.bincount(ids) + 10)
+        other = effects[kind][ids]
+    return [
+        (kind, key, int((ids == key).sum()), stars[ids == key].mean(), stars.mean() + effect)
+        for kind, ids in sides.items()
+        for key, effect in enumerate(effects[kind])
+    ]
+
+
+def test_ratings_are_shuffled_once_and_a_heavy_user_has_one_row_per_movie(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(aggregates, "HOT_ROWS", 500)
+    ordinary = [(user, movie, 1.0 + user * movie % 5, 1_000) for user in range(1, 201) for movie in range(5)]
+    heavy = [(0, second % 5, 0.5 + second % 4, second) for second in range(3_000)]
+    movies = numbered(*((movie, f"Film {movie}", "Drama") for movie in range(5)))
+    data = write_data_folder(tmp_path, raw_movies=movies, raw_ratings=numbered(*ordinary, *heavy))
+    tables = open_cleaned(spark, data)
+    tables.compute_once("ratings")
+    with shuffles_of(spark) as shuffled:
+        fitted = fit_effects(tables)
+    assert_same_rows(tuples(fitted), fitted_rating_by_rating([*ordinary, *heavy]))
+    assert [rows for rows in shuffled if rows >= len(ordinary)] == [len(ordinary) + len(movies)]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from screentally.operators.frames import small_frame
-from screentally.operators.tasks import task_count
+from screentally.operators.tasks import in_sized_tasks, is_large, task_count
 from screentally.session import shuffle_partitions
 from screentally.storage.scratch import materialize
 
@@ -45,7 +45,7 @@ class LookupJoin:
     """Joins one fact table to lookups by one key.
 
     A lookup within the broadcast threshold is broadcast. For a larger one, the facts of each hot key are dealt
-    into pieces, and only that key's lookup rows are repeated, once per piece.
+    into pieces, and only that key's lookup rows are repeated, once per piece. More facts get more tasks.
     """
 
     def __init__(self, facts: DataFrame, key: Sequence[str]):
@@ -58,7 +58,10 @@ class LookupJoin:
         if fits_broadcast(lookup):
             # Without the hint, adaptive execution could still fall back to a shuffle, with the hot keys unsplit.
             return self._facts.join(F.broadcast(lookup), self._key, how)
-        return self._dealt_facts().join(self._repeated(lookup), [*self._key, "_piece"], how).drop("_piece")
+        columns = [*self._key, "_piece"]
+        # The lookup sets the number of tasks, since Spark would move a semi join to before a shuffle of the facts.
+        repeated = in_sized_tasks(self._repeated(lookup), *columns, like=self._facts)
+        return self._dealt_facts().join(repeated, columns, how).drop("_piece")
 
     def matches(self, lookup: DataFrame) -> DataFrame:
         """The facts whose key is in ``lookup``. If that has further columns, which they get, it has each key once."""
@@ -128,7 +131,9 @@ class RepeatedLookupJoin(LookupJoin):
     def _dealt_facts(self) -> DataFrame:
         if self._cached is None:
             columns = [*self._key, "_piece"]
-            self._cached = super()._dealt_facts().repartition(*columns).sortWithinPartitions(*columns).persist()
+            facts = super()._dealt_facts()
+            dealt = in_sized_tasks(facts, *columns) if is_large(facts) else facts.repartition(*columns)
+            self._cached = dealt.sortWithinPartitions(*columns).persist()
             # Until the cache is filled, Spark does not rely on its partitioning and would shuffle it again.
             self._cached.count()
         return self._cached

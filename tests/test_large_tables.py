@@ -7,6 +7,7 @@ from screentally.cleaning import queries as cleaning
 from screentally.definitions import definition
 from screentally.operators import aggregates, tasks
 from screentally.operators.dedup import mark_repeats
+from screentally.operators.joins import join_lookup
 from screentally.operators.ranking import number_rows
 from screentally.storage.scratch import materialize
 from tests.support import assert_matches_sql, shuffles_of, tuples
@@ -57,6 +58,17 @@ def test_repeats_are_marked_in_one_shuffle_that_leaves_out_a_hot_key(spark, line
     assert [rows for rows in shuffled if rows > ROWS // 2] == [ROWS * 2 // 3]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_facts_meet_a_lookup_after_one_shuffle_into_sized_tasks(spark, lines, how):
+    lookup = spark.range(0, ROWS // 2, 2).toDF("key")
+    with shuffles_of(spark) as shuffled:
+        joined = join_lookup(lines, lookup, ["key"], how)
+        found = tuples(joined)
+    assert found == tuples(lines.join(lookup, "key", how))
+    assert len([rows for rows in shuffled if rows > ROWS // 2]) == 1
+    assert joined.rdd.getNumPartitions() >= tasks.task_count(lines)
+
+
 def test_ratings_are_cleaned_in_tasks_that_follow_the_input(spark, awkward_data):
     cleaned = cleaning.clean_ratings(spark, awkward_data)
     assert_matches_sql(cleaned, awkward_data, definition("clean_ratings"))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -63,9 +63,18 @@ def executed_plan(rows: DataFrame) -> str:
     return "\n".join(kept)
 
 
-@contextmanager
-def shuffles_of(spark: SparkSession) -> Iterator[list[int]]:
+def shuffles_of(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that, once the block has ended, holds the number of rows that each of its stages shuffled."""
+    return _per_stage(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+def task_loads_of(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like :func:`shuffles_of`, with the number of shuffled rows that the average task of each stage received."""
+    return _per_stage(spark, lambda stage: stage.shuffleReadRecords() // max(stage.numTasks(), 1))
+
+
+@contextmanager
+def _per_stage(spark: SparkSession, figure: Callable) -> Iterator[list[int]]:
     context, group, rows = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -75,7 +84,7 @@ def shuffles_of(spark: SparkSession) -> Iterator[list[int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    rows.extend(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    rows.extend(figure(store.lastStageAttempt(stage)) for stage in stages if tracker.getStageInfo(stage))
 
 
 def _sort_key(row: tuple) -> list:

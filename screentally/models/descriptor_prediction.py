@@ -13,7 +13,7 @@ from screentally.operators.frames import small_frame, union_all
 from screentally.operators.joins import join_lookup
 from screentally.operators.least_squares import fit_ridge
 from screentally.operators.ranking import number_rows
-from screentally.operators.tasks import in_sized_tasks
+from screentally.operators.tasks import in_sized_tasks, sized_stages
 from screentally.storage.scratch import materialize, release
 from screentally.tables import Tables
 
@@ -34,6 +34,11 @@ def predict_descriptor_scores(tables: Tables, hold_out_every: int = 5) -> DataFr
     ``hold_out_every``. The others train a ridge regression of each descriptor's distance from its mean, in which an
     absent score counts as that mean.
     """
+    with sized_stages(tables.first_scores, tables.tags):
+        return _predict(tables, hold_out_every)
+
+
+def _predict(tables: Tables, hold_out_every: int) -> DataFrame:
     scores = materialize(tables.first_scores.select("movie_id", "tag_id", "relevance"))
     scored = scores.select("movie_id", F.lit(True).alias("is_scored")).distinct()
     movies = materialize(

@@ -6,6 +6,7 @@ import pytest
 
 from screentally.cleaning.transform import open_cleaned
 from screentally.model import TABLES
+from screentally.models.descriptor_prediction import predict_descriptor_scores
 from screentally.operators import tasks
 from screentally.plans.load import guarded_refresh
 from screentally.session import settings
@@ -66,3 +67,10 @@ def test_no_task_of_a_guarded_refresh_gets_a_whole_table(spark, tables):
         stored = guarded_refresh(warehouse, tables)
     assert stored.ratings.count() == ROWS
     assert 0 < max(loads) < ROWS
+
+
+def test_no_task_of_the_descriptor_prediction_gets_a_whole_table(spark, tables):
+    with task_loads_of(spark) as loads:
+        predicted = predict_descriptor_scores(tables)
+    assert [row.prediction for row in predicted.collect()] == [0.5] * (ROWS // 5)
+    assert 0 < max(loads) < ROWS

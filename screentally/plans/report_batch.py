@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from screentally.operators.frames import small_frame
+from screentally.operators.tasks import sized_stages
 from screentally.reports import genres, links, movies, tags, trends, users
 from screentally.session import run_together
 from screentally.storage.csv_export import read_csv, write_csv, write_csv_file
@@ -54,8 +55,8 @@ def export_reports(tables: Tables, output: VersionedFolder, as_of: datetime | No
     """
     spark = output.spark
     reports = standard_reports(as_of)
-    tables.compute_once("movie_totals", "genre_sets")
-    with output.draft() as draft:
+    with sized_stages(*tables.values()), output.draft() as draft:
+        tables.compute_once("movie_totals", "genre_sets")
 
         def export(numbered: tuple[int, str]) -> tuple[int, str, str, int]:
             number, name = numbered

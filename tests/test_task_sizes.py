@@ -9,8 +9,11 @@ from screentally.model import TABLES
 from screentally.models.descriptor_prediction import predict_descriptor_scores
 from screentally.operators import tasks
 from screentally.plans.load import guarded_refresh
+from screentally.plans.report_batch import export_reports
 from screentally.session import settings
+from screentally.storage.versions import output_folder
 from screentally.storage.warehouse import Warehouse
+from screentally.tables import TableSet
 from tests.datasets import numbered, write_data_folder
 from tests.support import task_loads_of
 
@@ -74,3 +77,10 @@ def test_no_task_of_the_descriptor_prediction_gets_a_whole_table(spark, tables):
         predicted = predict_descriptor_scores(tables)
     assert [row.prediction for row in predicted.collect()] == [0.5] * (ROWS // 5)
     assert 0 < max(loads) < ROWS
+
+
+def test_no_task_of_the_report_batch_gets_a_whole_table(spark, tables):
+    with task_loads_of(spark) as loads:
+        index = export_reports(TableSet(tables), output_folder(spark))
+    assert {row.report: row.row_count for row in index.collect()}["rolling_movie_rating"] == ROWS
+    assert 0 < max(loads) < ROWS

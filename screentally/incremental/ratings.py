@@ -14,6 +14,7 @@ from screentally.functions.times import to_epoch, wall_time
 from screentally.operators.frames import small_frame
 from screentally.operators.joins import join_lookup
 from screentally.operators.ranking import top_per_group
+from screentally.operators.tasks import sized_stages
 from screentally.sources.raw_tables import RawTables, read_deliveries
 from screentally.storage.history_table import HistoryTable
 from screentally.storage.scratch import materialize, scratch_scope
@@ -62,10 +63,12 @@ class RatingStore:
         is searched only once for all of them, and only in the periods in which their ratings were given.
         """
         known = F.coalesce(F.col("known_since") <= F.col("delivered_at"), F.lit(False))
-        judged = join_lookup(deliveries, movies, ["movie_id"], "left").withColumn("valid", is_valid_rating() & known)
-        new = self._not_yet_stored(convert_ratings(judged.where("valid").select(*deliveries.columns)))
+        with sized_stages(deliveries, movies):
+            matched = join_lookup(deliveries, movies, ["movie_id"], "left")
+            judged = matched.withColumn("valid", is_valid_rating() & known)
+            new = self._not_yet_stored(convert_ratings(judged.where("valid").select(*deliveries.columns)))
+            tallies = judged.groupBy("delivered_at").agg(F.count("*"), F.count_if("valid")).collect()
 
-        tallies = judged.groupBy("delivered_at").agg(F.count("*"), F.count_if("valid")).collect()
         inserted = dict(new.groupBy("delivered_at").count().collect())
         report = []
         for delivered_at, received, valid in sorted(tallies):

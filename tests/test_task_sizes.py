@@ -5,12 +5,14 @@ from datetime import datetime
 import pytest
 
 from screentally.cleaning.transform import open_cleaned
+from screentally.incremental.ratings import RatingStore, read_known_movies
 from screentally.model import TABLES
 from screentally.models.descriptor_prediction import predict_descriptor_scores
 from screentally.operators import tasks
 from screentally.plans.load import guarded_refresh
 from screentally.plans.report_batch import export_reports
 from screentally.session import settings
+from screentally.sources.raw_tables import read_deliveries
 from screentally.storage.versions import output_folder
 from screentally.storage.warehouse import Warehouse
 from screentally.tables import TableSet
@@ -84,3 +86,13 @@ def test_no_task_of_the_report_batch_gets_a_whole_table(spark, tables):
         index = export_reports(TableSet(tables), output_folder(spark))
     assert {row.report: row.row_count for row in index.collect()}["rolling_movie_rating"] == ROWS
     assert 0 < max(loads) < ROWS
+
+
+def test_no_task_of_a_merge_gets_a_whole_delivery(spark, flat_data, tables):
+    store = RatingStore(output_folder(spark))
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        store.start(tables.ratings)
+    with task_loads_of(spark) as loads:
+        report = store.merge(read_deliveries(spark, flat_data, "ratings"), read_known_movies(spark, flat_data))
+    assert [(row.inserted, row.table_rows) for row in report.collect()] == [(ROWS, 2 * ROWS)]
+    assert 0 < max(loads) < ROWS

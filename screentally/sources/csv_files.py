@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import astuple, dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -19,15 +19,17 @@ from screentally.operators.sampling import Sample, sample_exact
 from screentally.session import run_together
 from screentally.sources.csv_lines import (
     MixedHeadersError,
-    count_faults,
+    Tally,
     has_open_quotes,
     read_header_line,
     read_parsed_lines,
     read_records,
+    tally_lines,
+    tally_records,
 )
 from screentally.sources.csv_records import parse_records
 from screentally.storage.files import Location
-from screentally.storage.scratch import materialize_result
+from screentally.storage.scratch import materialize_result, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -75,33 +77,33 @@ class CsvSource:
 
     def check(self) -> FileCheck:
         """Check the header and every record."""
+        return self._verdict(lambda: tally_records(self._parsed))
+
+    def inspect(self) -> FileCheck:
+        """Like :meth:`check`, for a file whose rows are not wanted. They are counted as they are parsed, not stored."""
+        return self._verdict(self._tally_in_passing)
+
+    def rows(self) -> DataFrame:
+        """The typed rows of a file that has passed :meth:`check`."""
+        return self._parsed.drop("reason")
+
+    def _verdict(self, tally: Callable[[], Tally]) -> FileCheck:
         verdict = self.check_header()
         if not verdict.ok:
             return verdict
-        faulty_line = F.when(F.col("reason").isNotNull(), F.col("line_no"))
         try:
-            rows, faulty, first = self._parsed.agg(F.count("*"), F.count("reason"), F.min(faulty_line)).first()
+            records, faults, line_no, reason = tally()
         except MixedHeadersError as error:
             return self._fault("malformed", str(error))
-        if faulty:
-            reason = self._parsed.where(F.col("line_no") == first).first().reason
-            return self._fault("malformed", f"{faulty} of {rows} records, first {reason} on line {first}")
-        return FileCheck(self._source.file_name, "ok", rows)
+        if faults:
+            return self._fault("malformed", f"{faults} of {records} records, first {reason} on line {line_no}")
+        return FileCheck(self._source.file_name, "ok", records)
 
-    def inspect(self) -> FileCheck:
-        """Like :meth:`check`, for a file whose rows are not wanted. They are stored only to locate a fault."""
-        if self.check_header().ok and self._has_record_per_line:
-            try:
-                rows, faulty = count_faults(*self._file, self._parse)
-            except MixedHeadersError as error:
-                return self._fault("malformed", str(error))
-            if not faulty:
-                return FileCheck(self._source.file_name, "ok", rows)
-        return self.check()
-
-    def rows(self) -> DataFrame:
-        """The typed rows of a file that has passed :meth:`check`."""
-        return self._parsed.drop("reason")
+    def _tally_in_passing(self) -> Tally:
+        if self._has_record_per_line:
+            return tally_lines(*self._file, self._parse)
+        with scratch_scope():
+            return tally_records(self._parse(read_records(*self._file)))
 
     def _fault(self, status: str, detail: str) -> FileCheck:
         return FileCheck(self._source.file_name, status, detail=detail)

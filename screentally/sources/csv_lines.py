@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -31,6 +32,15 @@ class MixedHeadersError(ValueError):
     """The part files of one source do not all have the same header."""
 
 
+class Tally(NamedTuple):
+    """How many records a file has and how many are faulty, with the line and the reason of the first fault."""
+
+    records: int
+    faults: int
+    line_no: int | None
+    reason: str | None
+
+
 def read_header_line(spark: SparkSession, path: str) -> str:
     """The first line of a file, or of one of a folder's part files; '' if there is none."""
     first = _read_lines(spark, path).where(F.col("offset") == 0).select(_without_return(F.col("text"))).first()
@@ -55,18 +65,24 @@ def read_parsed_lines(
     return _numbered(parsed, splits).where(~F.col("is_empty")).drop(*lines.columns, *splits.columns)
 
 
-def count_faults(
-    spark: SparkSession, path: str, header_line: str, parse: Callable[[DataFrame], DataFrame]
-) -> tuple[int, int]:
-    """How many rows :func:`read_parsed_lines` gives, and how many of them have a ``reason``, without storing them."""
-    is_record = ~F.col("is_empty")
-    is_fault = is_record & F.col("reason").isNotNull()
+def tally_lines(spark: SparkSession, path: str, header_line: str, parse: Callable[[DataFrame], DataFrame]) -> Tally:
+    """The :class:`Tally` of what :func:`read_parsed_lines` gives, from one scan that stores no line."""
     parsed = parse(_single_line_records(spark, path, header_line))
-    counts = (
-        (F.count_if(flag) - (F.min_by(flag, "id") & (F.col("offset") == 0)).cast("int")).alias(name)
-        for name, flag in (("records", is_record), ("faults", is_fault))
-    )
-    return tuple(_splits(parsed, *counts).agg(F.sum("records"), F.sum("faults")).fillna(0).first())
+    # Lines that read like the header stay apart, since only the first line of a part is one.
+    alike = parsed.groupBy(*_SPLIT, "is_empty", "reason", "is_header", F.when(F.col("is_header"), F.col("id")))
+    groups = alike.agg(F.min("id").alias("id"), F.max("id").alias("last"), F.count("*").alias("records"))
+    verdicts = F.collect_list(F.when(~F.col("is_empty"), F.struct("id", "reason", "records"))).alias("verdicts")
+    splits = _splits(groups, verdicts, last_id="last")
+    return tally_records(_with_line_numbers(splits.select("*", F.inline("verdicts"))), F.col("records"))
+
+
+def tally_records(parsed: DataFrame, records: Column | int = 1) -> Tally:
+    """The :class:`Tally` of rows with a ``line_no`` and a ``reason``, each of which stands for so many ``records``."""
+    kinds = parsed.groupBy("reason").agg(F.sum(F.lit(records)).alias("records"), F.min("line_no").alias("line_no"))
+    kinds = kinds.collect()
+    faults = [kind for kind in kinds if kind.reason is not None]
+    first = min(((kind.line_no, kind.reason) for kind in faults), default=(None, None))
+    return Tally(sum(kind.records for kind in kinds), sum(kind.records for kind in faults), *first)
 
 
 def read_records(spark: SparkSession, path: str, header_line: str) -> DataFrame:
@@ -152,8 +168,11 @@ def _mark_record_ends(lines: DataFrame) -> DataFrame:
     return _follow_quotes(steps, in_split).withColumns(after).drop("task")
 
 
-def _splits(lines: DataFrame, *more: Column) -> DataFrame:
-    """One row per input split, as many as the scan had tasks, with the ``shift`` that turns its ids into lines."""
+def _splits(lines: DataFrame, *more: Column, last_id: str = "id") -> DataFrame:
+    """One row per input split, as many as the scan had tasks, with the ``shift`` that turns its ids into lines.
+
+    If a row stands for several lines, ``id`` is that of the first, and ``last_id`` names the column of the last.
+    """
     pieces = F.regexp_extract_all("part", F.lit(r"%[0-9A-F]{2}|[0-9]+|[^0-9%]+"), 0)
     natural = F.transform(pieces, lambda x: F.when(x.rlike("^[0-9]"), F.lpad(x, _PATH_DIGITS, "0")).otherwise(x))
     # Only the first header takes a number, so numbers and samples do not depend on the division into parts.
@@ -163,7 +182,7 @@ def _splits(lines: DataFrame, *more: Column) -> DataFrame:
         lines.groupBy(*_SPLIT)
         .agg(
             F.min("id").alias("first_id"),
-            F.max("id").alias("last_id"),
+            F.max(last_id).alias("last_id"),
             F.min_by("is_header", "id").alias("headed"),
             *more,
         )
@@ -200,11 +219,12 @@ def _settled(name: str) -> Column:
 
 def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """All lines but the headers, with ``line_no`` first and the columns of their split."""
-    return (
-        lines.join(splits, _SPLIT)
-        .where((F.col("offset") > 0) | (F.col("id") > F.col("first_id")))
-        .select((F.col("id") + F.col("shift")).alias("line_no"), "*")
-    )
+    return _with_line_numbers(lines.join(splits, _SPLIT))
+
+
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    below_header = (F.col("offset") > 0) | (F.col("id") > F.col("first_id"))
+    return lines.where(below_header).select((F.col("id") + F.col("shift")).alias("line_no"), "*")
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,13 @@
-"""What validating a file stores. The ratings here are made up."""
+"""What validating a file stores. The records here are made up, and some are damaged on purpose."""
+
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from screentally.model import SOURCE_FILES
+from screentally.session import settings
 from screentally.sources import csv_lines
 from screentally.sources.csv_files import CsvSource
 from screentally.storage.scratch import materialize
@@ -17,3 +24,41 @@ def test_a_sound_file_is_judged_without_storing_its_records(spark, tmp_path, mon
     (tmp_path / "ratings.csv").write_text("userId,movieId,rating,timestamp\n" + "1,2,3.5,4\n" * 100)
     assert CsvSource(spark, str(tmp_path), SOURCE_FILES["ratings"]).inspect().row_count == 100
     assert [table.count() for table in stored] == [1]
+
+
+@pytest.fixture
+def saved_tables(spark, monkeypatch):
+    """The folder, the columns and the number of rows of every table that is saved during the test."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        write(writer, path)
+        rows = spark.read.parquet(path)
+        tables.append((Path(urlparse(path).path), rows.columns, rows.count()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return tables
+
+
+@pytest.mark.parametrize(
+    "place, record, reason",
+    [(0, "movieId,tagId,relevance", "bad_number"), (250, "1,2", "field_count"), (299, "1,x7,0.5", "bad_number")],
+)
+def test_a_fault_is_located_without_storing_the_records(spark, tmp_path, saved_tables, place, record, reason):
+    header, sound = "movieId,tagId,relevance", ["1,2,0.5"] * 300
+    (parts := tmp_path / "genome-scores.csv").mkdir()
+    (parts / "part-2.csv").write_text("\n".join([header, "", *sound]))
+    (parts / "part-10.csv").write_text("\n".join([header, *sound[:place], record, *sound[place:], '1,"2', header]))
+    file = CsvSource(spark, str(tmp_path), SOURCE_FILES["genome_scores"])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        verdict = file.inspect()
+    assert verdict.detail == f"3 of 603 records, first {reason} on line {303 + place}"
+    assert [rows for _, _, rows in saved_tables] == [6]
+    assert verdict == file.check()
+
+
+def test_records_of_several_lines_are_judged_unsaved_and_leave_no_files(spark, tmp_path, saved_tables):
+    (tmp_path / "genome-tags.csv").write_text("tagId,tag\n" + '1,"two\nlines"\n' * 50 + "x7,a\n2,b\n")
+    verdict = CsvSource(spark, str(tmp_path), SOURCE_FILES["genome_tags"]).inspect()
+    assert verdict.detail == "1 of 52 records, first bad_number on line 102"
+    assert saved_tables and not any(folder.exists() or "tag" in columns for folder, columns, _ in saved_tables)

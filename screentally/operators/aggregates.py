@@ -74,13 +74,17 @@ def deal_with_neighbours(rows: DataFrame, key: Sequence[str], like: DataFrame) -
 
 
 def matches_in_place(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame | None:
-    """The rows whose ``on`` is in ``lookup``, if they can be found without a shuffle."""
-    if fits_broadcast(lookup):
-        return LookupJoin(rows, [on]).matches(lookup)
-    if task_count(rows) <= 1 or lookup.dtypes != rows.select(on).dtypes:
-        return None
-    known = dense_bitmap(lookup, on)
-    return None if known is None else members(rows, F.col(on), known)
+    """The rows whose ``on`` is in ``lookup``, if they can be found without a shuffle.
+
+    A hash table of ids takes over ten times their stored size. So many ids become a bitmap, even if Spark would
+    broadcast them as they are.
+    """
+    fits = fits_broadcast(lookup)
+    is_small = fits and task_count(lookup) <= 1
+    wants_bitmap = not is_small and task_count(rows) > 1 and lookup.dtypes == rows.select(on).dtypes
+    if wants_bitmap and (known := dense_bitmap(lookup, on)) is not None:
+        return members(rows, F.col(on), known)
+    return LookupJoin(rows, [on]).matches(lookup) if fits else None
 
 
 def hot_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:

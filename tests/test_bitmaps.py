@@ -7,9 +7,10 @@ from screentally.operators import bitmaps, tasks
 from screentally.operators.dedup import keep_first_known
 from screentally.operators.frames import small_frame
 from screentally.operators.ranking import number_saved_rows
+from screentally.session import settings
 from screentally.storage.scratch import materialize
 from screentally.storage.warehouse import conform
-from tests.support import shuffles_of, tuples
+from tests.support import executed_plan, shuffles_of, tuples
 
 IDS = [-(2**63), *(number for number in range(-3_000, 3_000) if number % 7), 2**63 - 1]
 
@@ -55,3 +56,15 @@ def test_first_lines_of_known_movies_are_kept_with_or_without_a_bitmap(spark, mo
     assert [row[:3] for row in found] == [line for line in lines[: len(movies)] if line[2] in known]
     if has_bitmap:
         assert len({(user, task) for _, user, _, task in found}) < 1.2 * len({user for _, user, _, _ in found})
+
+
+@pytest.mark.parametrize("step, has_bitmap", [(2, True), (2_000, False)])
+def test_many_ids_within_the_broadcast_threshold_become_a_bitmap_if_they_can(spark, step, has_bitmap):
+    known = range(-3_000 * step, 3_000 * step, step)
+    lines = list(enumerate([None, *range(-1_000 * step, 1_000 * step, step // 2)]))
+    rows = materialize(small_frame(spark, lines, "line_no bigint, movie_id bigint"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        kept = keep_first_known(rows, ["movie_id"], saved(spark, [None, 0, *known], "movie_id"), "movie_id")
+        plan = executed_plan(kept)
+        assert tuples(kept) == [line for line in lines if line[1] in known]
+    assert ("_words" in plan) == has_bitmap and "SortMergeJoin" not in plan

reload_changes: clean the catalogue once per load

Symptom: Every load deduplicated and parsed the movie lines four times, and rebuilt the movie ids for each table that refers to them.
Evidence: In Spark's event log on 0.1 GB, movies, genres and movie_genres took 45 stages over the two loads, and seven of the eight tables went back to the raw movies.
Fix: A load saves the cleaned catalogue and its genres first, and makes those three tables and the known movie ids from the saved copy.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2959 -> 2766 s, shuffle 10.49 -> 10.37 GB, spill 0.00 -> 0.00 GB, read 19.06 -> 15.87 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 14501 -> 11095 s, shuffle 64.81 -> 64.31 GB, spill 0.00 -> 0.00 GB, read 122.88 -> 101.96 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 3472 -> 2395 s, shuffle 10.37 -> 10.26 GB, spill 0.00 -> 0.00 GB, read 19.53 -> 16.23 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -12,6 +12,7 @@ from screentally.cleaning import activity, catalogue, genome
 from screentally.functions.genres import pack_genres
 from screentally.functions.times import to_epoch
 from screentally.sources.raw_tables import RawTables
+from screentally.storage.scratch import materialize
 from screentally.tables import Tables
 
 
@@ -84,6 +85,14 @@ class CleanedTables(Tables):
         recent = self.raw["ratings"].where(F.col("epoch_s") >= to_epoch(start))
         return activity.clean_ratings(recent, self.movie_ids).where(F.col("rating_date") >= start)
 
+    def with_saved_catalogue(self) -> CleanedTables:
+        """The same tables for a job that needs them all. Seven depend on the catalogue, so it is cleaned now, once."""
+        tables = CleanedTables(self.raw)
+        tables.entries = materialize(self.entries)
+        tables.genres = materialize(tables.genres)
+        tables.movie_ids = tables.entries.select("movie_id")
+        return tables
+
 
 def open_cleaned(spark: SparkSession, data_dir: str) -> CleanedTables:
     """The cleaned tables of a data folder."""

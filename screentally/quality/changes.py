@@ -57,8 +57,11 @@ def changed_rows(name: str, old: Tables, new: Tables) -> DataFrame:
     same = F.struct(*(f"old_{column}" for column in others)) == F.struct(*(f"new_{column}" for column in others))
     change = F.when(surplus > 0, "added").when(surplus < 0, "removed").when(~same, "changed")
     balance = F.sum(F.when(is_on["new"], 1).otherwise(-1)).alias("surplus")
+    totals = [balance, *(value.alias(column) for column, value in values.items())]
+    # Equal tags aside, a screened table has each key once.
+    may_be_hot = name == "tags" or not (old.screened and new.screened)
     return (
-        aggregate_by(both, key, [balance, *(value.alias(column) for column, value in values.items())])
+        aggregate_by(both, key, totals, may_be_hot=may_be_hot)
         .withColumn("change", change)
         .where(F.col("change").isNotNull())
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest(F.abs(surplus), F.lit(1)))))

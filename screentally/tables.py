@@ -30,6 +30,8 @@ class Tables(Mapping[str, DataFrame]):
 
     # True once a load has made sure that no key is repeated.
     keys_checked = False
+    # True if a load has cleaned and screened the rows. Then no user has rated a movie twice in one second either.
+    screened = False
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in TABLES:
@@ -99,7 +101,8 @@ class Tables(Mapping[str, DataFrame]):
 class TableSet(Tables):
     """Eight ready-made DataFrames, such as those read from a warehouse or a database."""
 
-    def __init__(self, frames: Mapping[str, DataFrame], keys_checked: bool = False):
+    def __init__(self, frames: Mapping[str, DataFrame], keys_checked: bool = False, screened: bool = False):
         for name in TABLES:
             setattr(self, name, frames[name])
         self.keys_checked = keys_checked
+        self.screened = screened

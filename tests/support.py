@@ -73,6 +73,11 @@ def task_loads_of(spark: SparkSession) -> AbstractContextManager[list[int]]:
     return _per_stage(spark, lambda stage: stage.shuffleReadRecords() // max(stage.numTasks(), 1))
 
 
+def reads_of(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """Like :func:`shuffles_of`, with the number of rows that each stage read from files."""
+    return _per_stage(spark, lambda stage: stage.inputRecords())
+
+
 @contextmanager
 def _per_stage(spark: SparkSession, figure: Callable) -> Iterator[list[int]]:
     context, group, rows = spark.sparkContext, uuid.uuid4().hex, []

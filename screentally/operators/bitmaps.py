@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screentally.operators.joins import fits_broadcast
+from screentally.storage.scratch import materialize
 
 BLOCK_BITS = 10
 WORDS = 2**BLOCK_BITS // 64
@@ -23,12 +24,21 @@ PLACES_PER_KEY = 16
 MAX_PLACES = 2**28
 
 
-def dense_bitmap(rows: DataFrame, column: str) -> DataFrame | None:
-    """The bitmap of a column, which is read twice; None if its ids are too many or too far apart for one."""
+def dense_bitmap(rows: DataFrame, column: str, unique: bool = False) -> DataFrame | None:
+    """The bitmap of a column, which is read twice; None if its ids are too many or too far apart for one.
+
+    If they must be ``unique``, the bitmap is saved, and is None too unless every row has an id of its own.
+    """
     if dict(rows.dtypes)[column] != "bigint":
         return None
-    ids, blocks = rows.agg(F.count(column), F.approx_count_distinct(block_of(F.col(column)))).first()
-    return _bitmap(rows, F.col(column)) if blocks <= min(MAX_BLOCKS, ids / MIN_IDS_PER_BLOCK) else None
+    ids, blocks = rows.agg(F.count("*" if unique else column), F.approx_count_distinct(block_of(F.col(column)))).first()
+    if blocks > min(MAX_BLOCKS, ids / MIN_IDS_PER_BLOCK):
+        return None
+    bitmap = _bitmap(rows, F.col(column))
+    if not unique:
+        return bitmap
+    saved = materialize(bitmap)
+    return saved if saved.agg(F.sum(ids_in_block())).first()[0] == ids else None
 
 
 def members(rows: DataFrame, value: Column, bitmap: DataFrame) -> DataFrame:

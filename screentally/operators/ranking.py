@@ -49,14 +49,11 @@ def number_saved_rows(rows: DataFrame, position: str = "line_no", number: str =
 
     If the positions fit a bitmap, each row looks its number up there and none is shuffled.
     """
-    bitmap = bitmaps.dense_bitmap(rows, position) if task_count(rows) > 1 else None
+    # Rows that share a position would get one number.
+    bitmap = bitmaps.dense_bitmap(rows, position, unique=True) if task_count(rows) > 1 else None
     if bitmap is None:
         return number_rows(rows, position, number)
-    bitmap = materialize(bitmap)
     blocks = bitmap.select("_block", bitmaps.ids_in_block().alias("count"))
-    # Rows that share a position would get one number.
-    if blocks.agg(F.sum("count")).first()[0] != rows.count():
-        return number_rows(rows, position, number)
     placed = rows.withColumn("_block", bitmaps.block_of(F.col(position)))
     return placed.join(F.broadcast(bitmap.join(_offsets(blocks), "_block")), "_block").select(
         *rows.columns, (F.col("_offset") + bitmaps.place_in_block(F.col(position))).alias(number)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from screentally.operators import bitmaps, tasks
 from screentally.operators.dedup import keep_first_known
 from screentally.operators.frames import small_frame
-from screentally.operators.ranking import number_saved_rows
+from screentally.operators.ranking import number_rows, number_saved_rows
 from screentally.session import settings
 from screentally.storage.scratch import materialize
 from screentally.storage.warehouse import conform
-from tests.support import executed_plan, shuffles_of, tuples
+from tests.support import executed_plan, reads_of, shuffles_of, tuples
 
 IDS = [-(2**63), *(number for number in range(-3_000, 3_000) if number % 7), 2**63 - 1]
 
@@ -38,6 +38,19 @@ def test_rows_that_share_a_position_get_numbers_of_their_own(spark):
     assert tuples(numbered.select("row_id", "line_no")) == list(enumerate(ids, start=1))
 
 
+def test_rows_are_not_read_just_to_count_them(spark):
+    lines = saved(spark, IDS, "line_no")
+    with reads_of(spark) as read:
+        assert tuples(number_saved_rows(lines).select("row_id", "line_no")) == list(enumerate(IDS, start=1))
+    assert read.count(len(IDS)) == 3
+
+
+@pytest.mark.parametrize("kept", ["line_no IS NULL OR line_no <> 0", "line_no IS NULL", "line_no = 0"])
+def test_missing_positions_and_no_rows_are_numbered_as_without_a_bitmap(spark, kept):
+    lines = saved(spark, [None, *IDS], "line_no").where(kept)
+    assert tuples(number_saved_rows(lines)) == tuples(number_rows(lines))
+
+
 def test_scattered_ids_and_too_many_get_no_bitmap(spark, monkeypatch):
     assert bitmaps.dense_bitmap(spark.range(0, 10**6, 1_000), "id") is None
     monkeypatch.setattr(bitmaps, "MAX_BLOCKS", 5)

@@ -19,6 +19,7 @@ from screentally.operators.sampling import Sample, sample_exact
 from screentally.session import run_together
 from screentally.sources.csv_lines import (
     MixedHeadersError,
+    Parsed,
     Tally,
     has_open_quotes,
     read_header_line,
@@ -77,7 +78,7 @@ class CsvSource:
 
     def check(self) -> FileCheck:
         """Check the header and every record."""
-        return self._verdict(lambda: tally_records(self._parsed))
+        return self._verdict(lambda: self._parsed.tally)
 
     def inspect(self) -> FileCheck:
         """Like :meth:`check`, for a file whose rows are not wanted. They are counted as they are parsed, not stored."""
@@ -85,7 +86,7 @@ class CsvSource:
 
     def rows(self) -> DataFrame:
         """The typed rows of a file that has passed :meth:`check`."""
-        return self._parsed.drop("reason")
+        return self._parsed.rows.drop("reason")
 
     def _verdict(self, tally: Callable[[], Tally]) -> FileCheck:
         verdict = self.check_header()
@@ -130,11 +131,12 @@ class CsvSource:
         return parse_records(records, source=self._source, header=self._header)
 
     @cached_property
-    def _parsed(self) -> DataFrame:
+    def _parsed(self) -> Parsed:
         """The parsed records, written out so that the text is parsed only once."""
         if self._has_record_per_line:
             return read_parsed_lines(*self._file, self._parse)
-        return materialize_result(self._spark, lambda: self._parse(read_records(*self._file)), compact=True)
+        rows = materialize_result(self._spark, lambda: self._parse(read_records(*self._file)), compact=True)
+        return Parsed(rows, tally_records(rows))
 
 
 class Extract(NamedTuple):

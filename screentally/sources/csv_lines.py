@@ -41,6 +41,13 @@ class Tally(NamedTuple):
     reason: str | None
 
 
+class Parsed(NamedTuple):
+    """The parsed records of a file, and their :class:`Tally`."""
+
+    rows: DataFrame
+    tally: Tally
+
+
 def read_header_line(spark: SparkSession, path: str) -> str:
     """The first line of a file, or of one of a folder's part files; '' if there is none."""
     first = _read_lines(spark, path).where(F.col("offset") == 0).select(_without_return(F.col("text"))).first()
@@ -54,26 +61,21 @@ def has_open_quotes(spark: SparkSession, path: str) -> bool:
 
 def read_parsed_lines(
     spark: SparkSession, path: str, header_line: str, parse: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+) -> Parsed:
     """``line_no`` and what ``parse`` makes of ``csv_text``, for a file in which every line is a record.
 
     Lines are parsed in the scan, so their text is neither stored nor shuffled. Headers and empty lines are left out.
     """
     lines = _single_line_records(spark, path, header_line)
     parsed = materialize(parse(lines))
-    splits = _splits(parsed).select(*_SPLIT, "first_id", "shift")
-    return _numbered(parsed, splits).where(~F.col("is_empty")).drop(*lines.columns, *splits.columns)
+    splits, tally = _splits_and_tally(parsed)
+    return Parsed(_numbered(parsed, splits).where(~F.col("is_empty")).drop(*lines.columns, *splits.columns), tally)
 
 
 def tally_lines(spark: SparkSession, path: str, header_line: str, parse: Callable[[DataFrame], DataFrame]) -> Tally:
     """The :class:`Tally` of what :func:`read_parsed_lines` gives, from one scan that stores no line."""
-    parsed = parse(_single_line_records(spark, path, header_line))
-    # Lines that read like the header stay apart, since only the first line of a part is one.
-    alike = parsed.groupBy(*_SPLIT, "is_empty", "reason", "is_header", F.when(F.col("is_header"), F.col("id")))
-    groups = alike.agg(F.min("id").alias("id"), F.max("id").alias("last"), F.count("*").alias("records"))
-    verdicts = F.collect_list(F.when(~F.col("is_empty"), F.struct("id", "reason", "records"))).alias("verdicts")
-    splits = _splits(groups, verdicts, last_id="last")
-    return tally_records(_with_line_numbers(splits.select("*", F.inline("verdicts"))), F.col("records"))
+    _, tally = _splits_and_tally(parse(_single_line_records(spark, path, header_line)))
+    return tally
 
 
 def tally_records(parsed: DataFrame, records: Column | int = 1) -> Tally:
@@ -193,6 +195,17 @@ def _splits(lines: DataFrame, *more: Column, last_id: str = "id") -> DataFrame:
     return splits
 
 
+def _splits_and_tally(parsed: DataFrame) -> tuple[DataFrame, Tally]:
+    """The :func:`_splits` of parsed lines and their :class:`Tally`, both from one scan."""
+    # Lines that read like the header stay apart, since only the first line of a part is one.
+    alike = parsed.groupBy(*_SPLIT, "is_empty", "reason", "is_header", F.when(F.col("is_header"), F.col("id")))
+    groups = alike.agg(F.min("id").alias("id"), F.max("id").alias("last"), F.count("*").alias("records"))
+    verdicts = F.collect_list(F.when(~F.col("is_empty"), F.struct("id", "reason", "records"))).alias("verdicts")
+    splits = _splits(groups, verdicts, last_id="last")
+    tally = tally_records(_with_line_numbers(splits.select("*", F.inline("verdicts"))), F.col("records"))
+    return splits.select(*_SPLIT, "first_id", "shift"), tally
+
+
 def _settle_beginnings(splits: DataFrame) -> DataFrame:
     """For each split: whether it begins ``inside`` quotes, its ``first_record``, and its part's ``unclosed`` one."""
     in_part = Window.partitionBy("part").orderBy("offset")

@@ -1,11 +1,13 @@
-"""What reading a source file saves on the way. The scores here are made up."""
+"""What reading a source file saves and scans on the way. The records here are made up, and some are damaged."""
 
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 
 from screentally.model import SOURCE_FILES
 from screentally.sources.csv_files import CsvSource
+from tests.support import reads_of
 
 ROWS = 50_000
 
@@ -18,3 +20,28 @@ def test_parsed_lines_are_saved_without_paying_for_their_numbers(spark, tmp_path
     groups = [pq.read_metadata(urlparse(file).path).row_group(0).to_dict() for file in rows.inputFiles()]
     assert rows.count() == ROWS
     assert sum(column["total_compressed_size"] for group in groups for column in group["columns"]) < ROWS
+
+
+def test_saved_lines_are_numbered_and_judged_in_one_scan(spark, tmp_path):
+    (tmp_path / "genome-scores.csv").write_text("movieId,tagId,relevance\n" + "1,2,0.5\n" * ROWS)
+    with reads_of(spark) as read:
+        assert CsvSource(spark, str(tmp_path), SOURCE_FILES["genome_scores"]).check().row_count == ROWS
+    # Once as text, and once as saved.
+    assert read.count(ROWS + 1) == 2
+
+
+@pytest.mark.parametrize(
+    "name, records, lines, fault",
+    [
+        ("genome_scores", [], [], None),
+        ("genome_scores", ["", "NA,NA,NA", ",,", "\r", "1,2,0.5", "1,2,0.5"], [3, 4, 6, 7], None),
+        ("genome_scores", ["", "movieId,tagId,relevance", "1,2"], [3, 4], "2 of 2 records, first bad_number on line 3"),
+        ("links", ["movieId,imdbId,tmdbId", "", "movieId,imdbId,tmdbId", "1,,"], [2, 4, 5], None),
+    ],
+)
+def test_the_verdict_covers_exactly_the_rows_that_are_read(spark, tmp_path, name, records, lines, fault):
+    source = SOURCE_FILES[name]
+    (tmp_path / source.file_name).write_text("\n".join([",".join(source.header), *records]))
+    file = CsvSource(spark, str(tmp_path), source)
+    assert (file.check().row_count, file.check().detail) == (None if fault else len(lines), fault)
+    assert sorted(row.line_no for row in file.rows().collect()) == lines

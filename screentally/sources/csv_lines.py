@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from screentally.operators.ranking import ROW_BITS
 from screentally.session import shuffle_partitions
 from screentally.sources.csv_records import ends_inside_quotes
 from screentally.storage import scratch
@@ -203,7 +204,7 @@ def _splits_and_tally(parsed: DataFrame) -> tuple[DataFrame, Tally]:
     verdicts = F.collect_list(F.when(~F.col("is_empty"), F.struct("id", "reason", "records"))).alias("verdicts")
     splits = _splits(groups, verdicts, last_id="last")
     tally = tally_records(_with_line_numbers(splits.select("*", F.inline("verdicts"))), F.col("records"))
-    return splits.select(*_SPLIT, "first_id", "shift"), tally
+    return splits.select(*_SPLIT, "first_id", "last_id", "shift"), tally
 
 
 def _settle_beginnings(splits: DataFrame) -> DataFrame:
@@ -218,6 +219,7 @@ def _settle_beginnings(splits: DataFrame) -> DataFrame:
         .select(
             *_SPLIT,
             "first_id",
+            "last_id",
             "shift",
             "inside",
             F.coalesce(F.max(next_record).over(_before(in_part)), first_line).alias("first_record"),
@@ -231,8 +233,13 @@ def _settled(name: str) -> Column:
 
 
 def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """All lines but the headers, with ``line_no`` first and the columns of their split."""
-    return _with_line_numbers(lines.join(splits, _SPLIT))
+    """All lines but the headers, with ``line_no`` first and the columns of their split.
+
+    Every read of the lines repeats this join, so it goes by ids, not by paths. A split has a range of one task's ids.
+    """
+    same_task = F.shiftright("id", ROW_BITS) == F.shiftright("first_id", ROW_BITS)
+    in_split = same_task & F.col("id").between(F.col("first_id"), F.col("last_id"))
+    return _with_line_numbers(lines.drop(*_SPLIT).join(splits, in_split))
 
 
 def _with_line_numbers(lines: DataFrame) -> DataFrame:

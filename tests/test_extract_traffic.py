@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from screentally.model import SOURCE_FILES
+from screentally.session import settings
 from screentally.sources.csv_files import CsvSource
-from tests.support import reads_of
+from tests.support import physical_plan, reads_of, tuples
 
 ROWS = 50_000
 
@@ -45,3 +46,13 @@ def test_the_verdict_covers_exactly_the_rows_that_are_read(spark, tmp_path, name
     file = CsvSource(spark, str(tmp_path), source)
     assert (file.check().row_count, file.check().detail) == (None if fault else len(lines), fault)
     assert sorted(row.line_no for row in file.rows().collect()) == lines
+
+
+def test_parts_that_share_a_task_are_numbered_without_reading_their_paths(spark, tmp_path):
+    (parts := tmp_path / "genome-scores.csv").mkdir()
+    for part, records in enumerate(["1,1,0\n", "", "2,1,0\n\nNA,1,0\n", "3,1,0\n3,1,0\n"]):
+        (parts / f"{part}.csv").write_text(f"movieId,tagId,relevance\n{records}")
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        rows = CsvSource(spark, str(tmp_path), SOURCE_FILES["genome_scores"]).rows()
+    assert tuples(rows.select("line_no", "movie_id")) == [(2, 1), (3, 2), (6, 3), (7, 3), (5, None)]
+    assert "part#" not in physical_plan(rows)
